@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import DIMENSIONS, FACT, FACT_KEYS, Table, Tables
 from tickerstar.operators.sets import union_all
+from tickerstar.operators.sizing import unsplit
 from tickerstar.operators.skew import lookup
 
 
@@ -85,7 +86,7 @@ def with_orphan_flag(facts: DataFrame, star: Tables) -> DataFrame:
     for dimension in DIMENSIONS:
         key = dimension.fact_key
         known = star[dimension].selectExpr(f"{dimension.key} AS {key}", f"true AS has_{key}")
-        flagged = lookup(flagged, known.distinct(), [key], salt_by=("id", *FACT_KEYS))
+        flagged = lookup(flagged, unsplit(known).distinct(), [key], salt_by=("id", *FACT_KEYS))
     missing = " OR ".join(f"{key} IS NOT NULL AND has_{key} IS NULL" for key in FACT_KEYS)
     return flagged.selectExpr(*facts.columns, f"({missing}) AS is_orphan")
 

@@ -2,54 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from tickerstar.etl.cleansing import cleansed
+from tickerstar.etl.cleansing import cleanse
 from tickerstar.functions.dates import calendar_attributes
-from tickerstar.functions.sql import exprs
-from tickerstar.model import DATE, DIMENSIONS, LABELS, NAMES, Dimension
+from tickerstar.functions.sql import exprs, listed
+from tickerstar.model import DATE, DIMENSIONS, Dimension
 from tickerstar.operators.numbering import number_rows
-from tickerstar.operators.sets import unseen
+from tickerstar.operators.sets import union_all, unseen
 from tickerstar.session import for_each
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
+_IDENTITIES = {name: d.types[name] for d in DIMENSIONS for name in d.identity}
+_COUNTS = [f"count_if(dimension_no = {at}) AS {d.name}" for at, d in enumerate(DIMENSIONS)]
+
 
 def merge_dimensions(staged: DataFrame, store: TableStore) -> dict[Dimension, DataFrame]:
-    """Append unseen members to every dimension of the store, unpublished, and return them.
+    """Append unseen members to the store's dimensions, unpublished, and return them.
 
-    Staging is scanned once for all five. It shrinks to its distinct companies and its distinct
-    combinations of labels and date before anything is shuffled.
+    One scan of staging and one shuffle, of distinct members only, serve all five dimensions.
+    A dimension that gains nothing is neither written nor returned.
     """
-    spark = staged.sparkSession
-    small = (*LABELS, "loaddate")
-    candidates = (
-        staged.selectExpr("id", *cleansed(*NAMES, *small))
-        .groupingSets([NAMES, small], *NAMES, *small)
-        .agg(*exprs("min(id) AS id", "grouping(stockcode) = 0 AS is_company"))
+    offered = cleanse(staged).selectExpr("id", _stacked(*DIMENSIONS))
+    stored = union_all(store[d].selectExpr(_stacked(d)) for d in DIMENSIONS)
+    members = unseen(offered, stored, ["dimension_no", *_IDENTITIES]).where(
+        f"dimension_no <> {DIMENSIONS.index(DATE)} OR loaddate IS NOT NULL"
     )
-    with working_folder(spark) as folder:
-        candidates = materialize(candidates, folder)
+    counts = Observation()
+    members = members.observe(counts, *exprs(*_COUNTS))
+    with working_folder(store.spark) as folder:
+        members = materialize(members, folder)
+        gains = counts.get
 
-        def merge(dimension: Dimension) -> DataFrame:
-            wide = candidates.where(f"is_company = {dimension.identity == NAMES}")
-            added = new_members(dimension, wide, store[dimension], store.next_key(dimension))
-            return store.append(dimension, added)
+        def append(dimension: Dimension) -> DataFrame:
+            own = members.where(f"dimension_no = {DIMENSIONS.index(dimension)}")
+            return store.append(dimension, _keyed(dimension, own, store.next_key(dimension)))
 
-        return for_each(spark, DIMENSIONS, merge)
+        return for_each(store.spark, [d for d in DIMENSIONS if gains[d.name]], append)
 
 
 def new_members(
     dimension: Dimension, wide: DataFrame, stored: DataFrame, first_key: int
 ) -> DataFrame:
-    """The members that `stored` lacks, keyed from `first_key` in order of first appearance."""
-    members = unseen(wide, stored, dimension.identity)
-    if dimension is DATE:
-        members = with_calendar(members.dropna())
-    return number_rows(members, ["id"], dimension.key, first_key).selectExpr(*dimension.columns)
+    """The members that one dimension lacks, keyed from `first_key` in order of first appearance."""
+    return _keyed(dimension, unseen(wide, stored, dimension.identity), first_key)
 
 
 def with_calendar(dates: DataFrame) -> DataFrame:
     """Add the day, weekday, month, quarter and year of `loaddate`."""
     attributes = calendar_attributes("loaddate")
     return dates.selectExpr("*", *(f"{rule} AS {name}" for name, rule in attributes.items()))
+
+
+def _keyed(dimension: Dimension, members: DataFrame, first_key: int) -> DataFrame:
+    if dimension is DATE:
+        members = with_calendar(members.where("loaddate IS NOT NULL"))
+    return number_rows(members, ["id"], dimension.key, first_key).selectExpr(*dimension.columns)
+
+
+def _stacked(*dimensions: Dimension) -> str:
+    """A row for each dimension, with its number and with null for the columns of the others."""
+
+    def member(dimension: Dimension) -> str:
+        columns = (
+            name if name in dimension.identity else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in _IDENTITIES.items()
+        )
+        return f"struct({DIMENSIONS.index(dimension)} AS dimension_no, {listed(columns)})"
+
+    return f"inline(array({listed(map(member, dimensions))}))"

@@ -12,7 +12,7 @@ from tickerstar.etl.constraints import Audit
 from tickerstar.etl.dimensions import merge_dimensions
 from tickerstar.etl.loading import replace_star
 from tickerstar.etl.refresh import Load, new_wide_rows
-from tickerstar.etl.star import denormalize, with_keys
+from tickerstar.etl.star import denormalize, first_free_key, with_keys
 from tickerstar.model import DIMENSIONS, FACT, STAGING, WIDE_FACTS, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.sources.csv import Handoff
@@ -38,7 +38,7 @@ def fact_task(staged: DataFrame, star: Tables, dimensions: Tables, path: str) ->
     """Hand off the stored facts and the new ones, keyed by the merged `dimensions`, as CSV."""
     spark = staged.sparkSession
     stored = with_finite_measures(star[FACT])
-    (first_id,) = stored.selectExpr("coalesce(max(id) + 1, 0)").first()
+    first_id = first_free_key(star, FACT)
     with working_folder(spark) as folder:
         new_rows = materialize(new_wide_rows(staged, star), folder)
         added = with_keys(number_rows(new_rows, ["id"], "id", first_id), dimensions)

@@ -76,12 +76,15 @@ def merge(
 ) -> Load:
     """Write and check the rows that staging adds to the store, without publishing them."""
     first_keys = {table: store.next_key(table) for table in STAR}
-    new_rows = new_wide_rows(staged, store)
+    before = store.snapshot()
     with working_folder(store.spark) as folder:
+
+        def number_new_rows() -> DataFrame:
+            new_rows = materialize(new_wide_rows(staged, before), folder)
+            return number_rows(new_rows, ["id"], "id", first_keys[FACT])
+
         added, numbered = in_parallel(
-            store.spark,
-            lambda: merge_dimensions(staged, store),
-            lambda: number_rows(materialize(new_rows, folder), ["id"], "id", first_keys[FACT]),
+            store.spark, lambda: merge_dimensions(staged, store), number_new_rows
         )
         on_progress(DIMENSIONS_WRITTEN)
         added[FACT] = store.append(FACT, with_keys(numbered, store))

@@ -55,28 +55,30 @@ def append_pages(
     """The writes of `ingest_pages`, for callers that publish the store themselves."""
     spark = store.spark
     pages = _without_ingested(pages, store)
-    stamp = f"TIMESTAMP_NTZ '{load_time.isoformat(' ')}'" if load_time else "fetched_at"
-
-    def append_records(rows: DataFrame) -> DataFrame:
-        records = rows.where("reason IS NULL").selectExpr(
-            "page_id", "row_no", *RECORD, f"{stamp} AS loaddatetime"
-        )
-        first_id = store.next_key(STAGING, first=1)
-        order = ["page_id", "row_no"]
-        numbered = number_rows(records, order, "id", first_id, block_bits=_PAGE_BLOCK_BITS)
-        return store.append(TRACED_STAGING, numbered)
-
+    first_id = store.next_key(STAGING, first=1)
     with working_folder(spark) as folder:
         parsed = materialize(listing_records(pages, layout), folder)
+        records = with_load_time(parsed.where("reason IS NULL"), load_time)
         appended, _, _ = in_parallel(
             spark,
-            lambda: append_records(parsed),
+            lambda: store.append(TRACED_STAGING, with_serial_ids(records, first_id)),
             lambda: store.append(REJECTED_ROWS, parsed.where("reason IS NOT NULL")),
             lambda: store.append(INGESTED_PAGES, pages),
         )
     return appended
 
 
+def with_load_time(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """Add `loaddatetime`. It never comes from the clock, so a retried task gives the same rows."""
+    stamp = f"TIMESTAMP_NTZ '{load_time.isoformat(' ')}'" if load_time else "fetched_at"
+    return records.selectExpr("*", f"{stamp} AS loaddatetime")
+
+
+def with_serial_ids(records: DataFrame, first_id: int) -> DataFrame:
+    """Add ids that count up from `first_id` without gaps, in page and row order."""
+    return number_rows(records, ["page_id", "row_no"], "id", first_id, block_bits=_PAGE_BLOCK_BITS)
+
+
 def _without_ingested(pages: DataFrame, store: TableStore) -> DataFrame:
     """Drop known pages. The join, which may move page bodies, is left out if ids do not overlap."""
     if store.is_empty(INGESTED_PAGES):

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerstar.etl.cleansing import cleansed, with_finite_measures
 from tickerstar.functions.sql import among, exprs
 from tickerstar.model import COMPANY, DATE, DIMENSIONS, FACT, WIDE, Dimension, Table, Tables
 from tickerstar.operators.sets import first_seen, union_all
+from tickerstar.operators.sizing import unsplit
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.store import TableStore
 
@@ -46,7 +46,7 @@ def with_keys(
     null, so a row without a market finds the null member.
     """
     for dimension in dimensions:
-        members = first_seen(star[dimension], dimension.identity, dimension.key)
+        members = first_seen(unsplit(star[dimension]), dimension.identity, dimension.key)
         members = members.withColumnRenamed(dimension.key, dimension.fact_key)
         wide = lookup(wide, members, dimension.identity, null_safe=True)
     return wide
@@ -64,6 +64,11 @@ def with_code_matches(rows: DataFrame, star: Tables) -> DataFrame:
     return lookup(rows, codes, ["stockcode"], null_safe=True).fillna({"n_code_members": 0})
 
 
+def first_free_key(source: Tables, table: Table, first: int = 0) -> int:
+    """One above the table's highest key, or `first` if the table is empty."""
+    return source[table].selectExpr(f"coalesce(max({table.key}) + 1, {first})").first()[0]
+
+
 def table_sizes(source: Tables, tables: Iterable[Table]) -> DataFrame:
     """Each table's number of rows, number of distinct keys and highest key."""
     return union_all(
@@ -82,12 +87,12 @@ def date_keys_of(staged: DataFrame, star: Tables) -> tuple[set[int], set[int], b
 
     The sets are limited by the calendar, whatever the number of rows.
     """
-    days = staged.selectExpr(*cleansed("loaddate"), "true AS is_staged").distinct()
-    dates = star[DATE].join(days, "loaddate", "full")
-    found = dates.select("date_key", "is_staged", F.isnull("loaddate")).collect()
-    covered = {key for key, is_staged, _ in found if is_staged and key is not None}
-    others = {key for key, is_staged, is_undated in found if not is_staged and not is_undated}
-    return covered, others, any(is_staged and is_undated for _, is_staged, is_undated in found)
+    days = staged.selectExpr("CAST(NULL AS bigint)", *cleansed("loaddate"))
+    found = star[DATE].selectExpr("date_key", "loaddate").union(days).distinct().collect()
+    staged_days = {day for key, day in found if key is None}
+    members = {key: day for key, day in found if key is not None and day is not None}
+    covered = {key for key, day in members.items() if day in staged_days}
+    return covered, members.keys() - covered, None in staged_days
 
 
 def facts_on_dates_of(staged: DataFrame, star: Tables) -> DataFrame:
@@ -96,8 +101,11 @@ def facts_on_dates_of(staged: DataFrame, star: Tables) -> DataFrame:
     This keeps the cost of a daily load independent of the length of history. An undated row could
     equal any fact whose date key is null or leads nowhere.
     """
+    is_store = isinstance(star, TableStore)
+    if is_store and star.is_empty(FACT):
+        return star[FACT]
     covered, others, has_undated = date_keys_of(staged, star)
-    if isinstance(star, TableStore):
+    if is_store:
         stored = {None if key is None else int(key) for key in star.periods(FACT)}
         return star.read(FACT, stored - others if has_undated else covered)
     if has_undated:

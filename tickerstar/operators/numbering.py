@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs, listed
+from tickerstar.operators.sizing import is_tiny
 from tickerstar.sources.scratch import materialize
 
 BLOCK_BITS = 14
@@ -31,6 +32,9 @@ def number_rows(
     is numbered alone, on top of the sizes of the blocks before it. The numbers depend only on the
     data, never on partitioning or retries. `rows` is read twice, so materialize a costly frame.
     """
+    if is_tiny(rows):
+        number = f"{start - 1}L + row_number() OVER (ORDER BY {listed(order)}) AS {name}"
+        return rows.coalesce(1).selectExpr(number, *(c for c in rows.columns if c != name))
     return _offsets(rows, order, "1L", name, start, block_bits, max_listed_blocks)
 
 

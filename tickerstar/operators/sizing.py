@@ -9,6 +9,7 @@ DEFAULT_BROADCAST_LIMIT = 16 << 20
 
 # A compressed file with less than this for each core has too few row groups to occupy them all.
 _BYTES_PER_CORE = 8 << 20
+_TINY_DIVISOR = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,8 +24,17 @@ def is_known_empty(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is known to be small enough for every executor to hold a copy."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the frame is known to be so small that one task is done with it in a moment."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows) // _TINY_DIVISOR
+
+
+def unsplit(rows: DataFrame) -> DataFrame:
+    """Put a tiny frame in one partition, so that grouping it needs no shuffle. Others stay as is."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -36,3 +46,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if estimated_bytes(rows) < cores * _BYTES_PER_CORE:
         return rows.repartition(cores, key)
     return rows
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

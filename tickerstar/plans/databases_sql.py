@@ -1,7 +1,7 @@
 """The results of `databases` in DuckDB SQL."""
 
 from tickerstar.plans.shared_sql import FACT, FINITE_MEASURES, merged
-from tickerstar.plans.warehouse_sql import LATEST_DAY
+from tickerstar.plans.warehouse_sql import DENORMALIZE_STAR, LATEST_DAY
 
 DATABASE_REFRESH = f"WITH {merged()} SELECT {FACT} FROM published"
 
@@ -12,3 +12,7 @@ FROM (FROM fact_marketwatch UNION ALL
       FROM pending_facts WHERE (SELECT count(DISTINCT id) = count(*) FROM both_loads))"""
 
 DATABASE_LATEST_DAY_EXTRACT = LATEST_DAY
+
+DATABASE_TABLE_SCAN = "SELECT * FROM dim_company"
+
+DATABASE_STAR_JOIN = DENORMALIZE_STAR

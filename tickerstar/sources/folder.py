@@ -1,37 +1,32 @@
-"""Read-only access to tables that lie side by side as `NAME.parquet`."""
+"""Read-only access to the tables in a folder."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.model import Table
+from tickerstar.sources.parquet import read_parquet
+from tickerstar.sources.store import TableStore
 
 
-def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Read Parquet files with the table's declared schema."""
-    return spark.read.schema(table.ddl).parquet(*paths)
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """The table without rows, in a form that the optimizer knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
-
-
-@dataclass
 class Folder:
-    """`Folder(spark, path)[FACT]` reads `path/fact_marketwatch.parquet`, listing it only once."""
+    """Tables that lie side by side as `NAME.parquet`, or that a store in the folder has published.
+
+    Each table is listed only once, however often it is asked for.
+    """
 
-    spark: SparkSession
-    path: str
-    _opened: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._store = TableStore(spark, path)
+        self._opened: dict[Table, DataFrame] = {}
 
     def location(self, table: Table) -> str:
         return f"{self.path}/{table.name}.parquet"
 
     def __getitem__(self, table: Table) -> DataFrame:
+        if table in self._store:
+            return self._store[table]
         if table not in self._opened:
             self._opened[table] = read_parquet(self.spark, table, self.location(table))
         return self._opened[table]

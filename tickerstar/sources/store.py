@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable
+from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from uuid import uuid4
@@ -22,7 +23,7 @@ from tickerstar.model import Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.session import for_each
 from tickerstar.sources.files import FileSystem
-from tickerstar.sources.folder import empty_table, read_parquet
+from tickerstar.sources.parquet import empty_table, read_parquet
 from tickerstar.sources.scratch import materialize, working_folder
 
 
@@ -62,6 +63,7 @@ class TableStore:
             for name, parts in manifest.get("tables", {}).items()
         }
         self._published = self._contents()
+        self._scans: dict[tuple, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
@@ -69,6 +71,12 @@ class TableStore:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._parts
 
+    def snapshot(self) -> Self:
+        """A view for reading the tables as they are now, while this object goes on changing."""
+        frozen = copy(self)
+        frozen._parts, frozen._highest_keys = deepcopy((self._parts, self._highest_keys))
+        return frozen
+
     def is_empty(self, table: Table) -> bool:
         return not self._parts.get(table.name)
 
@@ -148,11 +156,11 @@ class TableStore:
     def copy_from(self, source: Tables, tables: Iterable[Table]) -> Self:
         """Make the tables equal to those of `source`, unchecked."""
 
-        def copy(table: Table) -> None:
+        def fill(table: Table) -> None:
             rows = source[table]
             self.truncate(table).append(table, rows)
 
-        for_each(self.spark, tables, copy)
+        for_each(self.spark, tables, fill)
         return self
 
     def publish(self) -> Self:
@@ -178,14 +186,20 @@ class TableStore:
         return read_parquet(self.spark, table, *paths)
 
     def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
-        intact = [f"{self.path}/{part.folder}" for part in parts if not part.superseded]
-        scans = [self._scan(table, intact)] if intact else []
+        intact = [part for part in parts if not part.superseded]
+        scans = [self._open(table, intact)] if intact else []
         for part in parts:
             if part.superseded:
-                rows = self._scan(table, [f"{self.path}/{part.folder}"])
-                scans.append(rows.where(_in_periods(table, part.periods)))
+                scans.append(self._open(table, [part]).where(_in_periods(table, part.periods)))
         return union_all(scans) if scans else empty_table(self.spark, table)
 
+    def _open(self, table: Table, parts: list[Part]) -> DataFrame:
+        """Parts never change, so their files are listed only once."""
+        paths = [f"{self.path}/{part.folder}" for part in parts]
+        if (table, *paths) not in self._scans:
+            self._scans[table, *paths] = self._scan(table, paths)
+        return self._scans[table, *paths]
+
     def _contents(self) -> dict:
         return {
             "marks": dict(self.marks),
