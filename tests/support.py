@@ -32,7 +32,7 @@ def arrow_table(ddl, rows):
 
 
 def frame(spark, ddl, rows):
-    return spark.createDataFrame(arrow_table(ddl, rows))
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
 def write_folder(folder, contents):

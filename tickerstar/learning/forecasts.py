@@ -1,7 +1,7 @@
 """Forecast each stock's next close, with a range.
 
 Returns are measured in units of the stock's recent volatility, which leans on its sector's while
-the stock's own history is short. One ridge regression over all stocks predicts the next return from
+the stock's own history is short. One regression over all stocks predicts the next return from
 the stock's and the sector's last ones, and the quantiles of its errors give the range. Every input
 of a forecast is known on its date, so the model can be tested on later dates.
 """
@@ -23,7 +23,8 @@ from tickerstar.sources.scratch import materialize
 
 VOLATILITY_CLOSES = 60
 SECTOR_WEIGHT_IN_CLOSES = 5
-RIDGE = 100.0
+MIN_DATES = 20
+STANDARD_ERRORS = 2.5
 
 # A larger change is a split or a wrong price, and tells nothing about the next one.
 _LARGEST_RETURN = 0.6
@@ -137,15 +138,29 @@ def _history(star: Tables) -> DataFrame:
 
 
 def _fit(days: DataFrame, coverage: float) -> Model:
-    """Spark sums the normal equations; only their twelve numbers are solved locally."""
+    """Spark sums the normal equations for each date; only those sums are solved locally."""
     examples = days.where("next_return IS NOT NULL")
     target = "next_return / volatility"
-    sums = (f"array({listed(f'sum({a} * {b})' for b in (*_INPUTS, target))})" for a in _INPUTS)
-    equations = np.nan_to_num(np.array(examples.selectExpr(*sums).first(), dtype=float))
-    weights = np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(len(_INPUTS)), equations[:, -1])
-    model = Model(tuple(weights.tolist()))
+    sums = listed(f"array({listed(f'sum({a} * {b})' for b in (*_INPUTS, target))})" for a in _INPUTS)
+    by_date = sorted(examples.groupBy("next_date").agg(*exprs(f"array({sums})")).collect())
+    model = Model(_credible_weights(np.array([equations for _, equations in by_date])))
 
     tail = (1 - coverage) / 2
     quantiles = f"percentile_approx({target} - ({model.expected}), array({tail}D, {1 - tail}D))"
     (errors,) = examples.selectExpr(quantiles).first()
     return Model(model.weights, min(errors[0], 0.0), max(errors[1], 0.0)) if errors else model
+
+
+def _credible_weights(by_date: np.ndarray) -> tuple[float, ...]:
+    """Least-squares weights, shrunk to 0 unless they are well beyond chance.
+
+    All stocks share a date's news, so the evidence for a weight is counted in dates, not in rows.
+    Without any, the forecast is the last close.
+    """
+    if len(by_date) < MIN_DATES:
+        return (0.0,) * len(_INPUTS)
+    products, targets = by_date[:, :, :-1], by_date[:, :, -1]
+    inverse = np.linalg.pinv(products.sum(axis=0))
+    weights = inverse @ targets.sum(axis=0)
+    chance = STANDARD_ERRORS**2 * (((targets - products @ weights) @ inverse) ** 2).sum(axis=0)
+    return tuple(w - c / w if w * w > c else 0.0 for w, c in zip(weights.tolist(), chance.tolist()))

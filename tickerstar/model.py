@@ -30,6 +30,11 @@ class Table:
     def columns(self) -> tuple[str, ...]:
         return tuple(self.types)
 
+    @property
+    def casts(self) -> list[str]:
+        """Expressions that pick the table's columns by name and give them their declared types."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
     @property
     def key(self) -> str:
         return self.columns[0]

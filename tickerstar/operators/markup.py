@@ -7,6 +7,7 @@ over once, in Arrow batches, and is scanned in one pass without building a tree.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -96,20 +97,26 @@ def scan_page(html: str, selector: RowSelector) -> list[tuple[list[str], ...]]:
     width, container_id = len(text_field) + len(attribute_fields), selector.container_id
 
     rows: list[tuple[list[str], ...]] = []
-    # Each open element as its tag, its attribute text and the rows that it lies within.
-    stack: list[tuple[str, str, tuple]] = [("", "", ())]
+    # Each open element as its tag, its attribute text, the rows that it lies within and the depth
+    # of the next such tag further out. `depths` has the innermost of each tag, 0 if none is open.
+    stack: list[tuple[str, str, tuple, int]] = [("", "", (), 0)]
+    depths: dict[str, int] = defaultdict(int)
+
+    def end_from(depth: int) -> None:
+        while len(stack) > depth:
+            ended, _, _, depths[ended] = stack.pop()
+
     pieces = iter(_MARKUP.split(html)[1:])
     for is_end, tag, attributes, text in zip(pieces, pieces, pieces, pieces):
         if is_end:
-            if stack[-1][0] == tag:
-                stack.pop()
-            else:
-                _end_element(stack, tag.lower())
+            # A stray end tag is ignored, and none reaches outside its table.
+            if (depth := depths[tag.lower()]) and depth >= depths["table"]:
+                end_from(depth)
         elif tag:
             tag = tag.lower()
             if tag in _HOLDERS and stack[-1][0] not in _HOLDERS[tag]:
-                if holder := _innermost(stack, _HOLDERS[tag]):
-                    del stack[holder + 1 :]
+                if holder := max(depths[name] for name in _HOLDERS[tag]):
+                    end_from(holder + 1)
             within = stack[-1][2]
             if tag in row_tags and any(_is_at(stack, tag, p, container_id) for p in paths):
                 rows.append(tuple([] for _ in range(width)))
@@ -120,29 +127,15 @@ def scan_page(html: str, selector: RowSelector) -> list[tuple[list[str], ...]]:
                         for row in within:
                             row[at].append(value)
             if tag not in _VOID:
-                stack.append((tag, attributes, within))
+                stack.append((tag, attributes, within, depths[tag]))
+                depths[tag] = len(stack) - 1
         if text and stack[-1][0] in text_field:
-            parent, _, within = stack[-1]
+            parent, _, within, _ = stack[-1]
             for row in within:
                 row[text_field[parent]].append(unescape(text))
     return rows
 
 
-def _innermost(stack: list, tags: tuple[str, ...]) -> int:
-    """The depth of the innermost open element with one of the tags, or 0."""
-    depth = len(stack) - 1
-    while depth and stack[depth][0] not in tags:
-        depth -= 1
-    return depth
-
-
-def _end_element(stack: list, tag: str) -> None:
-    """End the element and all within it. A stray end tag does not reach outside its table."""
-    depth = _innermost(stack, (tag, "table"))
-    if stack[depth][0] == tag:
-        del stack[depth:]
-
-
 def _is_at(stack: list, tag: str, path: list[str], container_id: str) -> bool:
     """Whether an element that starts now lies at the path below the container."""
     container, *between = stack[-len(path) :]

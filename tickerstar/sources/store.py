@@ -177,7 +177,7 @@ class TableStore:
         return self
 
     def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*table.columns)
+        return rows.selectExpr(*table.casts)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
