@@ -15,7 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

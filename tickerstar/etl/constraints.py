@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.model import DIMENSIONS, FACT, FACT_KEYS, Table, Tables
+from tickerstar.model import DIMENSIONS, FACT, FACT_KEYS, STAR, Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.operators.sizing import unsplit
 from tickerstar.operators.skew import lookup
@@ -94,35 +94,86 @@ def with_orphan_flag(facts: DataFrame, star: Tables) -> DataFrame:
 def enforce(
     offered: Mapping[Table, DataFrame], star: Tables, first_keys: Mapping[Table, int] | None = None
 ) -> dict[Table, Audit]:
-    """Audit the offered rows in one job, and raise `ConstraintError` if any of them is bad.
+    """Audit rows offered to the star's tables, and raise `ConstraintError` if any of them is bad.
 
     Fact keys are looked up in `star`. When the rows are added to stored tables, `first_keys` gives
     each table's first free key. A key below it counts as taken, so stored facts need not be read.
     """
+    faults = {table: _row_faults(table, first_keys) for table in offered}
+    sizes, is_sound = _screen(offered, star, faults)
+    if is_sound:
+        return {table: Audit(sizes.get(table, 0)) for table in offered}
+    bad = _count_bad_rows(offered, star, faults)
+    raise ConstraintError({t: Audit(sizes.get(t, 0), bad.get(t, 0)) for t in offered})
 
-    def faults(table: Table, rows: DataFrame) -> DataFrame:
-        tests = [f"{column} IS NULL" for column in (table.key, *table.required)]
-        if first_keys:
-            tests.append(f"{table.key} < {first_keys[table]}")
+
+def _row_faults(table: Table, first_keys: Mapping[Table, int] | None) -> str:
+    """A test for the faults that a row shows by itself."""
+    tests = [f"{column} IS NULL" for column in (table.key, *table.required)]
+    if first_keys:
+        tests.append(f"{table.key} < {first_keys[table]}")
+    return f"({' OR '.join(tests)})"
+
+
+def _screen(
+    offered: Mapping[Table, DataFrame], star: Tables, faults: Mapping[Table, str]
+) -> tuple[dict[Table, int], bool]:
+    """Each table's size, and whether all constraints hold. This is exact, yet needs no join.
+
+    Keys become bits of 64-bit words, which merge before the shuffle. A key is repeated if a word
+    has fewer bits than rows, and missing if facts set a bit that no member does.
+    """
+
+    def entry(table: Table, key: str, role: int, is_bad: str = "false") -> str:
+        fields = f"{STAR.index(table)} AS table_no, {key} AS key_value, {role} AS role"
+        return f"struct({fields}, {is_bad} AS is_bad)"
+
+    def bits(role: int) -> str:
+        bit = "shiftleft(1L, CAST(key_value & 63 AS int))"
+        return f"bit_or(IF(role = {role} AND key_value IS NOT NULL, {bit}, 0L))"
+
+    own, used, held = range(3)
+    sources = []
+    for table, rows in offered.items():
+        uses = [entry(d, d.fact_key, used) for d in DIMENSIONS if table is FACT]
+        sources.append((rows, [entry(table, table.key, own, faults[table]), *uses]))
+    sources += [(star[d], [entry(d, d.key, held)]) for d in DIMENSIONS if FACT in offered]
+    is_repeated = f"count_if(role = {own}) > bit_count({bits(own)})"
+    is_missing = f"({bits(used)} & ~{bits(held)}) <> 0"
+    found = (
+        union_all(rows.selectExpr(f"inline(array({listed(entries)}))") for rows, entries in sources)
+        .groupBy(*exprs("table_no", "shiftright(key_value, 6)"))
+        .agg(
+            *exprs(
+                f"count_if(role = {own}) AS n_rows",
+                f"max(is_bad) OR {is_repeated} OR {is_missing} AS is_faulty",
+            )
+        )
+        .groupBy("table_no")
+        .agg(*exprs("sum(n_rows) AS n_rows", "max(is_faulty) AS is_faulty"))
+        .collect()
+    )
+    return {STAR[row.table_no]: row.n_rows for row in found}, not any(r.is_faulty for r in found)
+
+
+def _count_bad_rows(
+    offered: Mapping[Table, DataFrame], star: Tables, faults: Mapping[Table, str]
+) -> dict[Table, int]:
+    """Each bad row counts once, however many faults it has; every copy of a key is bad."""
+
+    def judged(table: Table, rows: DataFrame) -> DataFrame:
+        is_bad = faults[table]
         if table is FACT:
-            rows = with_orphan_flag(rows, star)
-            tests.append("is_orphan")
+            rows, is_bad = with_orphan_flag(rows, star), f"{is_bad} OR is_orphan"
         return rows.selectExpr(
-            f"{tables.index(table)} AS position",
-            f"{table.key} AS key_value",
-            f"({' OR '.join(tests)}) AS is_bad",
+            f"{STAR.index(table)} AS table_no", f"{table.key} AS key_value", f"{is_bad} AS is_bad"
         )
 
-    tables = list(offered)
     counts = (
-        union_all(faults(table, rows) for table, rows in offered.items())
-        .groupBy("position", "key_value")
-        .agg(*exprs("count(*) AS n_rows", "count_if(is_bad) AS n_bad"))
-        .groupBy("position")
-        .agg(*exprs("sum(n_rows)", "sum(IF(n_rows > 1, n_rows, n_bad))"))
+        union_all(judged(table, rows) for table, rows in offered.items())
+        .groupBy("table_no", "key_value")
+        .agg(*exprs("IF(count(*) > 1, count(*), count_if(is_bad)) AS n_bad"))
+        .groupBy("table_no")
+        .sum("n_bad")
     )
-    found = {tables[position]: Audit(*figures) for position, *figures in counts.collect()}
-    audits = {table: found.get(table, Audit()) for table in tables}
-    if any(audit.bad_rows for audit in audits.values()):
-        raise ConstraintError(audits)
-    return audits
+    return {STAR[table_no]: n_bad for table_no, n_bad in counts.collect()}

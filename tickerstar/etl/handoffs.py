@@ -41,8 +41,9 @@ def fact_task(staged: DataFrame, star: Tables, dimensions: Tables, path: str) ->
     first_id = first_free_key(star, FACT)
     with working_folder(spark) as folder:
         new_rows = materialize(new_wide_rows(staged, star), folder)
-        added = with_keys(number_rows(new_rows, ["id"], "id", first_id), dimensions)
-        facts = stored.union(materialize(added.selectExpr(*FACT.columns), folder))
+        keyed = with_keys(new_rows, dimensions).selectExpr(*FACT.columns)
+        added = number_rows(keyed, ["id"], "id", first_id, same_order=new_rows)
+        facts = stored.unionByName(materialize(added, folder))
         handoff = Handoff(spark, path).copy_from({FACT: facts}, [FACT]).publish()
     return Load(handoff, {FACT: first_id})
 

@@ -83,7 +83,7 @@ def load_facts(pending: DataFrame, dimensions: Tables, path: str, load_name: str
 
 
 def _with_verdicts(rows: DataFrame, stored: DataFrame, dimensions: Tables) -> DataFrame:
-    """Judge distinct pending rows. Only stored ids within their range are read."""
+    """Give distinct pending rows their verdicts. Only stored ids within their range are read."""
     lowest, highest = rows.selectExpr("min(id)", "max(id)").first()
     in_range = "false" if lowest is None else f"id BETWEEN {lowest} AND {highest}"
     claims = rows.selectExpr("id", "false AS is_taken").union(stored.selectExpr("id", "true"))

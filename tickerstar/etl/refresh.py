@@ -18,11 +18,11 @@ from tickerstar.etl.constraints import enforce
 from tickerstar.etl.dimensions import merge_dimensions
 from tickerstar.etl.star import date_keys_of, denormalize, facts_on_dates_of, with_keys
 from tickerstar.functions.dates import date_of, month_start
-from tickerstar.model import DIMENSIONS, FACT, STAR, WIDE, Table, Tables
+from tickerstar.model import DATE, FACT, STAR, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import first_seen, unseen
 from tickerstar.operators.sizing import is_known_empty
-from tickerstar.session import in_parallel
+from tickerstar.session import for_each, in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
@@ -50,48 +50,60 @@ def adopt_star(star: Tables, path: str) -> TableStore:
 
     Only NaN and infinite measures change: they become null.
     """
-    facts = star[FACT]
-    store = TableStore(facts.sparkSession, path)
-    in_parallel(
-        store.spark,
-        lambda: store.copy_from({FACT: with_finite_measures(facts)}, [FACT]),
-        lambda: store.copy_from(star, DIMENSIONS),
-    )
-    return store.publish()
+    return _copy_star(star, TableStore(star[DATE].sparkSession, path)).publish()
 
 
-def refresh(staged: DataFrame, path: str, on_progress: Callable[[str], None] = _log.info) -> Load:
+def refresh(
+    staged: DataFrame,
+    path: str,
+    on_progress: Callable[[str], None] = _log.info,
+    start_from: Tables | None = None,
+) -> Load:
     """Merge staged rows into the warehouse at `path`, check what was added and publish it.
 
     A load that fails at any point publishes nothing, and repeating a load changes nothing.
-    `on_progress` hears of each finished stage and may raise to call the load off.
+    `on_progress` hears of each finished stage and may raise to call the load off. With
+    `start_from`, the rows are merged into a copy of that star, which becomes the warehouse.
     """
-    load = merge(staged, TableStore(staged.sparkSession, path), on_progress)
+    load = merge(staged, TableStore(staged.sparkSession, path), on_progress, start_from)
     load.star.publish()
     return load
 
 
 def merge(
-    staged: DataFrame, store: TableStore, on_progress: Callable[[str], None] = _log.info
+    staged: DataFrame,
+    store: TableStore,
+    on_progress: Callable[[str], None] = _log.info,
+    start_from: Tables | None = None,
 ) -> Load:
-    """Write and check the rows that staging adds to the store, without publishing them."""
-    first_keys = {table: store.next_key(table) for table in STAR}
-    before = store.snapshot()
-    with working_folder(store.spark) as folder:
+    """The writes and checks of `refresh`, for callers that publish the store themselves.
 
-        def number_new_rows() -> DataFrame:
-            new_rows = materialize(new_wide_rows(staged, before), folder)
-            return number_rows(new_rows, ["id"], "id", first_keys[FACT])
+    Finding the new members and finding the new wide rows do not depend on each other, so they run
+    side by side.
+    """
+    stored = start_from or store.snapshot()
 
-        added, numbered = in_parallel(
-            store.spark, lambda: merge_dimensions(staged, store), number_new_rows
+    def write_dimensions() -> tuple[Load, dict[Table, DataFrame]]:
+        if start_from:
+            _copy_star(start_from, store)
+        load = Load(store, {table: store.next_key(table) for table in STAR})
+        return load, merge_dimensions(staged, store)
+
+    with working_folder(store.spark) as folder:
+        (load, added), new_rows = in_parallel(
+            store.spark,
+            write_dimensions,
+            lambda: materialize(new_wide_rows(staged, stored), folder),
         )
         on_progress(DIMENSIONS_WRITTEN)
-        added[FACT] = store.append(FACT, with_keys(numbered, store))
+        # Keys come first, so that numbering shuffles narrow rows.
+        facts = with_keys(new_rows, store).selectExpr(*FACT.columns)
+        numbered = number_rows(facts, ["id"], "id", load.first_keys[FACT], same_order=new_rows)
+        added[FACT] = store.append(FACT, numbered)
         on_progress(FACTS_WRITTEN)
-    enforce(added, store, first_keys)
+    enforce(added, store, load.first_keys)
     on_progress(CHECKS_PASSED)
-    return Load(store, first_keys)
+    return load
 
 
 def new_wide_rows(staged: DataFrame, star: Tables) -> DataFrame:
@@ -140,3 +152,11 @@ def _in_month(month: date | None) -> str:
         return "loaddatetime IS NULL"
     start = f"TIMESTAMP_NTZ '{month}'"
     return f"loaddatetime >= {start} AND loaddatetime < {start} + INTERVAL 1 MONTH"
+
+
+def _copy_star(star: Tables, store: TableStore) -> TableStore:
+    def copy(table: Table) -> None:
+        store.truncate(table).append(table, with_finite_measures(star[table]))
+
+    for_each(store.spark, STAR, copy)
+    return store

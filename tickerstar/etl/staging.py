@@ -11,7 +11,7 @@ from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout, listing_records
 from tickerstar.etl.star import denormalize, facts_on_dates_of
 from tickerstar.functions.dates import date_of
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.model import NAMES, RECORD, STAGING, WIDE, Table, Tables
+from tickerstar.model import NAMES, STAGING, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import first_seen
 from tickerstar.operators.skew import lookup

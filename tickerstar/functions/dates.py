@@ -33,6 +33,17 @@ def time_slot(time: str, minutes: int) -> str:
     return f"floor(({minute}) / {minutes})"
 
 
+def instant_in(zone: str, time: str) -> str:
+    """The instant at which clocks in the zone show the local time."""
+    return f"CAST(concat(CAST({time} AS string), ' {zone}') AS timestamp_ltz)"
+
+
+def local_time_in(zone: str, instant: str) -> str:
+    """The local time that clocks in the zone show at the instant."""
+    utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 1 MICROSECOND"
+    return f"convert_timezone('UTC', '{zone}', {utc})"
+
+
 def calendar_attributes(date: str) -> dict[str, str]:
     """The columns that the date dimension derives from a date, with full English names."""
     return {

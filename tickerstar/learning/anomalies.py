@@ -1,22 +1,22 @@
 """Score staged rows for likely scraping errors, before they are loaded.
 
-The warehouse teaches each stock's usual figures, how much they vary, and its labels. Prices drift,
-stocks split and firms change, so a row is also compared with the stock's other staged days of the
-same week. Only what disagrees with both counts against it. Two of the signals, the implied number
-of shares and the implied earnings, hardly move with the market and so expose one wrong cell.
+The warehouse teaches each stock's usual figures, how much they vary, and its labels. But prices
+drift, stocks split and firms change, so a row is also compared with the stock's staged days just
+before and after it. Only what disagrees with all three counts against it. Two of the signals, the
+implied number of shares and the implied earnings, hardly move with the market, and so they expose
+a single wrong cell.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickerstar.analytics.daily import STOCK_DAY, daily_facts
+from tickerstar.analytics.daily import BY_STOCK, STOCK_DAY, daily_facts
 from tickerstar.etl.cleansing import cleanse
 from tickerstar.etl.star import with_members
 from tickerstar.functions.numbers import cap_amount
-from tickerstar.functions.sql import exprs, listed, names_where
+from tickerstar.functions.sql import exprs, listed, quoted
 from tickerstar.model import LABELS, MEASURES, Tables
-from tickerstar.operators.sizing import spread
 from tickerstar.operators.skew import lookup
 from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize
@@ -35,6 +35,7 @@ _SIGNALS = {
 }
 _LABELS = ("companyfullname", *LABELS)
 _ALL = (*_SIGNALS, *_LABELS)
+_WITNESSES = ("usual", "day_before", "day_after")
 
 
 def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
@@ -44,46 +45,55 @@ def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
     an unusual label and the absence of a figure that the stock normally has each score
     `SUSPECT_SCORE`. `has_history` tells whether the warehouse knows the stock.
     """
-    wide = cleanse(spread(staged, "id")).selectExpr("*", f"{cap_amount('marketcap')} AS cap")
+    wide = cleanse(staged).selectExpr("*", f"{cap_amount('marketcap')} AS cap")
     rows, profiles = in_parallel(
         staged.sparkSession,
-        lambda: materialize(_signals(wide).selectExpr("*", "trunc(loaddate, 'WEEK') AS week")),
+        lambda: materialize(_signals(wide)),
         lambda: materialize(stock_profiles(star)),
     )
-    days = rows.dropna(subset=STOCK_DAY).groupBy(*STOCK_DAY, "week").agg(
-        *exprs(*(f"max_by({name}, id) AS {name}" for name in _ALL))
-    )
-    weeks = _typical(days, ("stockcode", "week"), "recent")
-    compared = lookup(lookup(rows, weeks, ["stockcode", "week"]), profiles, ["stockcode"])
+    compared = lookup(lookup(rows, _neighbouring_days(rows), STOCK_DAY), profiles, ["stockcode"])
 
     deviations = {name: _deviation(name) for name in _ALL}
     deviations["identity"] = f"IF(stockcode IS NULL OR loaddate IS NULL, {SUSPECT_SCORE}D, 0D)"
     scored = compared.selectExpr(
         "id",
         *STOCK_DAY,
-        "usual_days IS NOT NULL AS has_history",
-        *(f"{rule} AS off_{name}" for name, rule in deviations.items()),
+        "usual IS NOT NULL AS has_history",
+        f"array({listed(deviations.values())}) AS deviations",
     )
+    names = f"array({listed(map(quoted, deviations))})"
     return scored.selectExpr(
         "id",
         *STOCK_DAY,
-        f"greatest({listed(f'off_{name}' for name in deviations)}) AS score",
+        "array_max(deviations) AS score",
         f"score >= {SUSPECT_SCORE} AS is_suspect",
-        f"{names_where({n: f'off_{n} >= {SUSPECT_SCORE}' for n in deviations})} AS reasons",
+        f"filter({names}, (name, at) -> deviations[at] >= {SUSPECT_SCORE}) AS reasons",
         "has_history",
     )
 
 
 def stock_profiles(star: Tables) -> DataFrame:
-    """Each stock's usual signals and labels, and each signal's spread, from its daily facts."""
+    """Each stock's `usual` signals and labels, and each signal's `spread`, from its daily facts.
+
+    A signal that is mostly missing is usually null.
+    """
     keys = ("company_key", "market_key", "shariah_key", "sector_key")
-    days = with_members(daily_facts(star, *keys, "cap", *MEASURES), star, _LABELS)
-    # For normal data the interquartile range is 1.349 standard deviations.
-    spreads = (
-        f"(percentile({name}, 0.75) - percentile({name}, 0.25)) / 1.349 AS spread_{name}"
-        for name in _SIGNALS
+    days = _signals(with_members(daily_facts(star, *keys, "cap", *MEASURES), star, _LABELS))
+    usual, spreads = [], []
+    for name in _SIGNALS:
+        quartiles = f"percentile({name}, array(0.25, 0.5, 0.75))"
+        usual.append(f"IF(2 * count({name}) > count(*), {quartiles}[1], NULL) AS {name}")
+        # For normal data the interquartile range is 1.349 standard deviations.
+        spreads.append(f"({quartiles}[2] - {quartiles}[0]) / 1.349 AS {name}")
+    usual += [f"mode({name}, true) AS {name}" for name in _LABELS]
+    profiles = days.groupBy("stockcode").agg(
+        *exprs(
+            "count(*) AS n_days",
+            f"struct({listed(usual)}) AS usual",
+            f"struct({listed(spreads)}) AS spread",
+        )
     )
-    return _typical(_signals(days), ("stockcode",), "usual", *spreads)
+    return profiles.where(f"n_days >= {MIN_DAYS}")
 
 
 def _signals(rows: DataFrame) -> DataFrame:
@@ -96,28 +106,23 @@ def _signals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typical(days: DataFrame, group: tuple[str, ...], prefix: str, *extra: str) -> DataFrame:
-    """Medians and commonest labels. A signal that is mostly missing is typically null."""
-    medians = (
-        f"IF(2 * count({name}) > count(*), median({name}), NULL) AS {prefix}_{name}"
-        for name in _SIGNALS
+def _neighbouring_days(rows: DataFrame) -> DataFrame:
+    """For each stock and staged date, the last row of the date before and of the date after."""
+    days = rows.dropna(subset=STOCK_DAY).groupBy(*STOCK_DAY)
+    last = days.agg(*exprs(*(f"max_by({name}, id) AS {name}" for name in _ALL)))
+    return last.selectExpr(*STOCK_DAY, f"struct({listed(_ALL)}) AS day").selectExpr(
+        *STOCK_DAY,
+        f"lag(day) OVER ({BY_STOCK}) AS day_before",
+        f"lead(day) OVER ({BY_STOCK}) AS day_after",
     )
-    modes = (f"mode({name}, true) AS {prefix}_{name}" for name in _LABELS)
-    typical = days.groupBy(*group).agg(*exprs(f"count(*) AS {prefix}_days", *medians, *modes, *extra))
-    return typical.where(f"{prefix}_days >= {MIN_DAYS}")
 
 
 def _deviation(name: str) -> str:
-    """The smaller of the distances to the warehouse and to the week; 0 if neither knows the stock."""
-
-    def against(prefix: str) -> str:
-        typical = f"{prefix}_{name}"
-        if name in _LABELS:
-            distance = f"IF({name} = {typical}, 0D, {SUSPECT_SCORE}D)"
-        else:
-            scale = f"greatest(spread_{name}, {_SIGNALS[name][1]}D)"
-            missing = f"IF({typical} IS NULL, 0D, {SUSPECT_SCORE}D)"
-            distance = f"IF({name} IS NULL, {missing}, abs({name} - {typical}) / {scale})"
-        return f"IF({prefix}_days IS NULL, NULL, {distance})"
-
-    return f"coalesce(least({against('usual')}, {against('recent')}), 0D)"
+    """The distance to the witness that agrees best, or 0 if there is no witness."""
+    if name in _LABELS:
+        agrees = f"greatest({listed(f'{name} = {witness}.{name}' for witness in _WITNESSES)})"
+        return f"IF(NOT {agrees}, {SUSPECT_SCORE}D, 0D)"
+    nearest = f"least({listed(f'abs({name} - {witness}.{name})' for witness in _WITNESSES)})"
+    scale = f"greatest(spread.{name}, {_SIGNALS[name][1]}D)"
+    has_it = (f"IF({witness} IS NULL, NULL, {witness}.{name} IS NOT NULL)" for witness in _WITNESSES)
+    return f"coalesce({nearest} / {scale}, IF(least({listed(has_it)}), {SUSPECT_SCORE}D, 0D))"

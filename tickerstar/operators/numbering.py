@@ -22,6 +22,7 @@ def number_rows(
     name: str,
     start: int = 0,
     *,
+    same_order: DataFrame | None = None,
     block_bits: int = BLOCK_BITS,
     max_listed_blocks: int = MAX_LISTED_BLOCKS,
 ) -> DataFrame:
@@ -30,35 +31,46 @@ def number_rows(
     The order must be unique and begin with a non-null bigint. That column is cut into blocks of
     `2 ** block_bits` values, which limits a task's work however the values are spread. Each block
     is numbered alone, on top of the sizes of the blocks before it. The numbers depend only on the
-    data, never on partitioning or retries. `rows` is read twice, so materialize a costly frame.
+    data, never on partitioning or retries.
+
+    Counting the blocks takes an extra pass. `same_order` may give it a cheaper frame that has the
+    same order values, such as the rows before their lookups.
     """
-    if is_tiny(rows):
+    counted = rows if same_order is None else same_order
+    if is_tiny(counted):
         number = f"{start - 1}L + row_number() OVER (ORDER BY {listed(order)}) AS {name}"
         return rows.coalesce(1).selectExpr(number, *(c for c in rows.columns if c != name))
-    return _offsets(rows, order, "1L", name, start, block_bits, max_listed_blocks)
+    starts = _block_starts(counted, order[0], "1L", start, block_bits, max_listed_blocks)
+    return _with_offsets(rows, order, "1L", name, starts, block_bits)
 
 
-def _offsets(
-    rows: DataFrame, order: Sequence[str], size: str, name: str, start: int, bits: int, limit: int
+def _block_starts(
+    rows: DataFrame, column: str, size: str, start: int, bits: int, limit: int
 ) -> DataFrame:
-    """Set `name` to `start` plus the total `size` of all earlier rows."""
-    blocked = rows.selectExpr("*", f"shiftright({order[0]}, {bits}) AS _block")
-    blocks = blocked.groupBy("_block").agg(*exprs(f"sum({size}) AS _size"))
+    """For each `_block` of the column, `_first`: `start` plus the `size` of all earlier rows."""
+    blocks = rows.groupBy(*exprs(f"shiftright({column}, {bits}) AS _number")).agg(
+        *exprs(f"sum({size}) AS _size")
+    )
     known = sorted(blocks.take(limit + 1))
     if len(known) <= limit:
         firsts = accumulate((total for _, total in known), initial=start)
         values = listed(f"({block}L, {first}L)" for (block, _), first in zip(known, firsts))
         query = f"VALUES {values or '(0L, 0L)'} AS starts(_block, _first)"
-        starts = F.broadcast(rows.sparkSession.sql(query))
-    else:
-        # Too many blocks to list: their starts are the same problem, only smaller.
-        blocks = materialize(blocks.toDF("_child", "_weight"))
-        starts = _offsets(blocks, ["_child"], "_weight", "_offset", start, BLOCK_BITS, limit)
-        starts = starts.selectExpr("_child AS _block", "_offset AS _first")
+        return F.broadcast(rows.sparkSession.sql(query))
+    # Too many blocks to list: their starts are the same problem, only smaller.
+    blocks = materialize(blocks.toDF("_child", "_weight"))
+    coarser = _block_starts(blocks, "_child", "_weight", start, BLOCK_BITS, limit)
+    starts = _with_offsets(blocks, ["_child"], "_weight", "_offset", coarser, BLOCK_BITS)
+    return starts.selectExpr("_child AS _block", "_offset AS _first")
+
+
+def _with_offsets(
+    rows: DataFrame, order: Sequence[str], size: str, name: str, starts: DataFrame, bits: int
+) -> DataFrame:
     running = f"PARTITION BY _block ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING"
-    kept = [column for column in rows.columns if column != name]
     return (
-        blocked.selectExpr("*", f"sum({size}) OVER ({running}) - {size} AS _within")
+        rows.selectExpr("*", f"shiftright({order[0]}, {bits}) AS _block")
+        .selectExpr("*", f"sum({size}) OVER ({running}) - {size} AS _within")
         .join(starts, "_block", "left")
-        .selectExpr(f"_first + _within AS {name}", *kept)
+        .selectExpr(f"_first + _within AS {name}", *(c for c in rows.columns if c != name))
     )

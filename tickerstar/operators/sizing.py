@@ -48,5 +48,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def packed(files: DataFrame) -> DataFrame:
+    """Give each task many small files. Spark would start a task for every few dozen of them."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, estimated_bytes(files) // _BYTES_PER_CORE))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -41,7 +41,7 @@ def pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold all of staging into the star, and return all published facts with their members."""
     data = Folder(spark, data_dir)
-    star = refresh(data[STAGING], working_copy(data)).star
+    star = refresh(data[STAGING], scratch_path(spark, "warehouse"), start_from=data).star
     return with_members(star[FACT], star)
 
 
@@ -56,7 +56,7 @@ def initial_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only the newest staged day into the star, and return the facts that this adds."""
     data = Folder(spark, data_dir)
-    load = refresh(latest_day(data[STAGING]), working_copy(data))
+    load = refresh(latest_day(data[STAGING]), scratch_path(spark, "warehouse"), start_from=data)
     return with_members(load.added(FACT), load.star)
 
 

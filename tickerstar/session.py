@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

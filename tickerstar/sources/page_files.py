@@ -10,7 +10,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.functions.sql import exprs
-from tickerstar.operators.sizing import spread
+from tickerstar.operators.sizing import packed, spread
 from tickerstar.sources.files import FileSystem
 
 # Subfolders keep any one folder small and let executors share the listing.
@@ -50,7 +50,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file whole, as a pages table. Its path and its age stand in for url and time."""
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
-    return files.selectExpr(
+    return packed(files).selectExpr(
         "CAST(substring_index(_metadata.file_name, '.', 1) AS bigint) AS page_id",
         "path AS url",
         "CAST(content AS string) AS html",

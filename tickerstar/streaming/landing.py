@@ -21,6 +21,8 @@ from tickerstar.sources.files import FileSystem
 from tickerstar.sources.scratch import working_folder
 from tickerstar.sources.store import TableStore
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def read_landing(
     spark: SparkSession, table: Table, folder: str, max_bytes_per_batch: int | None = None
@@ -64,14 +66,22 @@ def replay(
     """
     spark = rows.sparkSession
     shares = listed(f"{at / n_batches}D" for at in range(1, n_batches))
-    (cuts,) = rows.selectExpr(f"percentile_approx({table.key}, array({shares}), 100)").first()
-    bounds = pairwise([None, *(cuts or [0] * (n_batches - 1)), None])
-    batches = [rows.where(_between(table.key, *ends)) for ends in bounds]
+    cuts, n_rows = rows.selectExpr(
+        f"percentile_approx({table.key}, array({shares}), 100)", "count(*)"
+    ).first()
+    bounds = list(pairwise([None, *(cuts or [0] * (n_batches - 1)), None]))
+    # Every core should find a file of its own in each batch.
+    n_files = n_batches * spark.sparkContext.defaultParallelism
+    file_rows = max(_MIN_ROWS_PER_FILE, n_rows // n_files + 1)
+
+    def prepare(at: int) -> None:
+        batch = rows.where(_between(table.key, *bounds[at]))
+        batch.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder}/{at}")
 
     with working_folder(spark) as folder:
         files, landing = FileSystem(spark, folder), f"{folder}/landing"
         files.make_folder(landing)
-        for_each(spark, range(n_batches), lambda at: batches[at].write.parquet(f"{folder}/{at}"))
+        for_each(spark, range(n_batches), prepare)
         for run in (range(n_batches - 1), [n_batches - 1]):
             query = job(read_landing(spark, table, landing)).start()
             try:
