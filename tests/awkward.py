@@ -21,9 +21,11 @@ NAMES += [" PADDED ", "LONG " * 900, "STRAßE HOLDINGS", "ALPHA BERHADS", None]
 MARKETS = ["MAIN", "MAIN", "MAIN", "Main ", "ACE", "N/A", "", None]
 LABELS = ["Yes", "Yes", "No", " yes", "YEſ", "nan", "Review", None]
 SECTORS = ["Energy"] * 8 + ["ENERGY", "Media, Telecoms", "Farming", "-", "#N/A", None]
-CAPS = ["1.20b", "1200.0m", "350.5m", "7K", " 0.001k\t", "0m", "999999.999B", "1.2345b", " ", "", None]
+CAPS = ["1.20b", "1200.0m", "350.5m", "7K", " 0.001k\t", "0m", "999999.999B", "1.2345b", " ", ""]
+CAPS += [None]
 NUMBERS = ["1.50", "1.5", "3", "0.75", " +4 ", ".5", "5.", "1e1", "-0", "0", "-3.2", "12.25", "6"]
-NUMBERS += ["-", "1,234", "5%", "1d", "0x1p3", "1_000", "NaN", "inf", "1e999", "\x0b1", "١", "", None]
+NUMBERS += ["-", "1,234", "5%", "1d", "0x1p3", "1_000", "NaN", "inf", "1e999", "\x0b1", "١"]
+NUMBERS += ["", None]
 DOUBLES = [1.5, 1.5, 1.5, 3.0, 0.75, 4.0, 5.0, 10.0, 12.25, 900.0, 0.0, -0.0, -3.2, NAN, INF, None]
 DAYS = [date(2022, 12, 31), date(2023, 3, 11), date(2023, 3, 12)]
 DAYS += [date(2024, 2, 24) + timedelta(days) for days in range(16)]
@@ -35,7 +37,8 @@ def listing_row(record):
     """The markup of one record, in the site's usual layout."""
     name, short, code, market, label, sector, *cells = (escape(value or "") for value in record)
     return (
-        f'<tr><td><a href="#quote">{short} ({code})</a><span>{market}</span><br><h3>{name}</h3></td>'
+        f'<tr><td><a href="#quote">{short} ({code})</a>'
+        f"<span>{market}</span><br><h3>{name}</h3></td>"
         f'<td><img src="{IMAGES}{label}.png"></td><td><h3>{sector}</h3></td>'
         + "".join(f"<td>{cell}</td>" for cell in cells)
         + "</tr>"
@@ -44,7 +47,8 @@ def listing_row(record):
 
 def listing_page(*rows):
     header = "<tr><th>Company</th></tr>"
-    return f'<html><body><div id="companyInfo"><table>{header}{"".join(rows)}</table></div></body></html>'
+    table = f"<table>{header}{''.join(rows)}</table>"
+    return f'<html><body><div id="companyInfo">{table}</div></body></html>'
 
 
 def date_member(key, day):
@@ -66,7 +70,8 @@ def awkward_tables(seed):
 
     def record():
         company = companies[-1] if rng.random() < 0.33 else pick(companies)
-        figures = [pick(CAPS), *(pick(NUMBERS[:13] if rng.random() < 0.7 else NUMBERS) for _ in range(4))]
+        figures = [pick(CAPS)]
+        figures += [pick(NUMBERS[:13] if rng.random() < 0.7 else NUMBERS) for _ in range(4)]
         if rng.random() < 0.05:
             figures = ["\n ", *figures[:4]]
         return (*company, pick(MARKETS), pick(LABELS), pick(SECTORS), *figures)
@@ -74,7 +79,8 @@ def awkward_tables(seed):
     known = companies[3:] + companies[5:8]
     dimensions = {
         model.COMPANY: [(key, *member) for key, member in zip(keys(len(known)), known)],
-        model.MARKET: [(4, "MAIN"), (2, "MAIN"), (7, "N/A"), (9, "Main ")] + [(8, None)] * (seed % 2),
+        model.MARKET: [(4, "MAIN"), (2, "MAIN"), (7, "N/A"), (9, "Main ")]
+        + [(8, None)] * (seed % 2),
         model.SHARIAH: [(0, "Yes"), (1, "No"), (3, " yes"), (5, "YEſ"), (6, "Unknown")],
         model.SECTOR: [(1, "Energy"), (2, "ENERGY"), (3, "Farming"), (5, "Energy"), (8, "Unknown")],
         model.DATE: [date_member(90 - 3 * at, day) for at, day in enumerate(DAYS[:-2] + DAYS[4:7])],
@@ -105,9 +111,11 @@ def awkward_tables(seed):
         when = day[0] and datetime.combine(day[0], pick(TIMES))
         return (*company, market[0], label[0], sector[0], *figures, when)
 
-    staged = [(*record(), moment(DAYS[2:])) for _ in range(600)] + list(map(staged_from, facts[:200]))
+    staged = [(*record(), moment(DAYS[2:])) for _ in range(600)]
+    staged += map(staged_from, facts[:200])
     staged += staged[:60]
-    staged.sort(key=lambda row: (row[-1] or datetime(2024, 3, 1)) + timedelta(pick([0, 0, 0, 1, 9])))
+    delays = [timedelta(days) for days in (0, 0, 0, 1, 9)]
+    staged.sort(key=lambda row: (row[-1] or datetime(2024, 3, 1)) + pick(delays))
 
     pending = [fact(pick([None, facts[0][0], *range(7000, 7100)])) for _ in range(120)]
     return {
@@ -115,7 +123,7 @@ def awkward_tables(seed):
         model.FACT: rng.sample(facts, len(facts)),
         model.STAGING: [(key, *row) for key, row in zip(keys(len(staged)), staged)][::-1],
         model.PAGES: [
-            (key, f"https://listings.example/{pick('aaaAbcdefg')}", _page(rng, record), moment(DAYS[-6:]))
+            (key, f"/listings/{pick('aaaAbcdefg')}", _page(rng, record), moment(DAYS[-6:]))
             for key in keys(120)
         ],
         model.HANDOFF_FILES: [(key, _csv_file(rng, record, moment)) for key in keys(30)],
@@ -150,13 +158,15 @@ def _page(rng, record):
 def _csv_file(rng, record, moment):
     text = io.StringIO()
     line_end = rng.choice(["\n", "\r\n", "\r\n\r\n"])
-    writer = csv.writer(text, lineterminator=line_end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow(["", *model.STAGING.columns])
     odd_times = ["2023-02-30 10:00:00", "2023-06-01T10:00:00", "2023-06-01 24:00:00", "2023-06-01"]
     odd_times += ["2023-06-01 10:00:00.5", "2023-06-01 10:00:00.1234567", "2023-06-01 10:00:60"]
     for index in range(rng.choice([0, 3, 12, 20])):
         record_id = rng.choice(["", "-1", "1.0", "9" * 19, "007"]) if rng.random() < 0.15 else index
-        fields = [index, record_id, *record(), rng.choice(odd_times) if rng.random() < 0.2 else moment()]
+        fields = [index, record_id, *record()]
+        fields.append(rng.choice(odd_times) if rng.random() < 0.2 else moment())
         writer.writerow(rng.choice([fields] * 10 + [fields[:-1], [*fields, ""], [" "]]))
     whole = rng.choice(["", "", "\n"]) + text.getvalue()
     return whole[: rng.choice([0, rng.randrange(len(whole)), *[len(whole)] * 4])]

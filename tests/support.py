@@ -74,7 +74,8 @@ def assert_same_rows(actual, expected):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same column names, types and rows."""
-    assert _signature(actual) == _signature(expected), f"{_signature(actual)} {_signature(expected)}"
+    got, wanted = _signature(actual), _signature(expected)
+    assert got == wanted, f"{got} != {wanted}"
     assert_same_rows(actual, expected)
 
 
@@ -84,7 +85,8 @@ def _signature(table):
 
 def _sort_key(row):
     exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), [(isinstance(value, float), value if isinstance(value, float) else 0) for value in row]
+    doubles = [(1, value) if isinstance(value, float) else (0, 0) for value in row]
+    return repr(exact), doubles
 
 
 def _close(got, wanted):

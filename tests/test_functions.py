@@ -39,7 +39,8 @@ CASES = {
             "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
             "2024-02-29 23:59:59.5": datetime(2024, 2, 29, 23, 59, 59, 500000),
         }
-        | dict.fromkeys(["2023-02-29 00:00:00", "2024", "2024-03-10T02:30:00", "0000-01-01 00:00:00"])
+        | dict.fromkeys(["2023-02-29 00:00:00", "0000-01-01 00:00:00"])
+        | dict.fromkeys(["2024", "2024-03-10T02:30:00"])
         | dict.fromkeys(["2024-03-10 02:30:00\n", "2024-03-10 02:30:00.", "2024-03-10 24:00:00"]),
     ),
     "hour_start": (
@@ -67,7 +68,7 @@ CASES = {
 @pytest.mark.parametrize("name", CASES)
 def test_rule(spark, name):
     rule, expected = CASES[name]
-    rows = frame(spark, "x string", [(value,) for value in expected]).selectExpr("x", f"{rule} AS y")
+    rows = frame(spark, "x string", zip(expected)).selectExpr("x", f"{rule} AS y")
     assert {row["x"]: row["y"] for row in rows.toArrow().to_pylist()} == expected
 
 

@@ -113,7 +113,7 @@ def test_coverage_gaps(spark, crawl):
     expected = []
     for url in {page["url"] for page in crawl.pages}:
         covered = {page["day"] for page in crawl.pages if page["url"] == url and page["rows"]}
-        runs = (list(run) for is_covered, run in groupby(days, covered.__contains__) if not is_covered)
+        runs = (list(run) for seen, run in groupby(days, covered.__contains__) if not seen)
         expected += [(url, run[0], run[-1], len(run)) for run in runs]
     assert_same_rows(quality.crawl_coverage_gaps(spark, crawl.folder), expected)
 

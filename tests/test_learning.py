@@ -49,7 +49,7 @@ def test_yield_estimates_beat_the_median_and_ignore_the_test_month(data):
     _, model_error, median_error = yields.yield_errors(estimates).first()
     assert model_error <= 0.8 * median_error
 
-    raised = "IF(loaddate >= DATE '2023-12-01' AND dividentyield >= 0, 50 + dividentyield, dividentyield)"
+    raised = "dividentyield + IF(loaddate >= DATE '2023-12-01' AND dividentyield >= 0, 50, 0)"
     facts = with_members(data[FACT], data, ["loaddate"]).withColumn("dividentyield", F.expr(raised))
     again = yields.estimate_yields(with_facts(data, facts.repartition(3)))
     assert tuples(again.drop("known_yield")) == tuples(estimates.drop("known_yield"))
@@ -88,7 +88,7 @@ def test_planted_errors_are_suspect_and_most_other_rows_are_not(data):
 
 def test_forecast_ranges_hold_on_later_dates_and_errors_match_the_last_close(data):
     report = forecasts.backtest(data).toArrow().to_pandas()
-    overall = {name: np.average(report[name], weights=report.n_forecasts) for name in report.columns[2:]}
+    overall = report[report.columns[2:]].apply(np.average, weights=report.n_forecasts)
     assert 0.85 <= overall["share_in_range"] <= 0.95
     assert overall["model_error"] <= 1.02 * overall["naive_error"]
 
@@ -100,7 +100,10 @@ def test_forecast_ranges_hold_on_later_dates_and_errors_match_the_last_close(dat
         (learning.estimate_dividend_yield, "estimated_yield >= 0"),
         (learning.company_peer_clusters, "cluster_no BETWEEN 0 AND 7"),
         (learning.unusual_listing_scores, "score >= 0 AND is_suspect = (size(reasons) > 0)"),
-        (learning.forecast_next_close, "0 < low_close AND forecast_close BETWEEN low_close AND high_close"),
+        (
+            learning.forecast_next_close,
+            "0 < low_close AND forecast_close BETWEEN low_close AND high_close",
+        ),
     ],
 )
 def test_awkward_and_empty_tables(spark, awkward_dir, empty_dir, plan, rule):

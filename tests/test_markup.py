@@ -1,4 +1,4 @@
-"""The page scanner. All markup, including the deliberately broken kind, is made up for the tests."""
+"""The page scanner. All markup, the deliberately broken kind too, is made up for the tests."""
 
 import pytest
 from hypothesis import given
@@ -45,7 +45,7 @@ def test_cell_texts(html, expected):
 
 def test_container_path_tags_and_attributes_are_parameters():
     selector = RowSelector("menu", ("ul/li",), ("a",), (("a", "href"), ("li", "class")))
-    html = '<nav id="menu"><ul><li class=x><a href="/?a&amp;b&copy=1">One</a></li><li></li></ul></nav>'
+    html = '<nav id="menu"><ul><li class=x><a href="/?a&amp;b&copy=1">One</a></li><li></li></ul>'
     assert selector.fields == ["a_texts", "a_href", "li_class"]
     assert scan_page(html, selector) == [(["One"], ["/?a&b&copy=1"], ["x"]), ([], [], [])]
 
@@ -57,12 +57,17 @@ def scanned(html):
     ]
 
 
-@given(st.lists(st.text("ab <>&\"'\r\né", max_size=4), min_size=11, max_size=11), st.integers(0, 600))
+@given(
+    record=st.lists(st.text("ab <>&\"'\r\né", max_size=4), min_size=11, max_size=11),
+    length=st.integers(0, 600),
+)
 def test_a_page_cut_off_anywhere_reads_as_its_tree_does(record, length):
     html = listing_page(listing_row(record), listing_row(record))[:length]
     assert scanned(html) == [brute_force.raw_texts(row) for row in brute_force.listing_rows(html)]
 
 
-@pytest.mark.parametrize("junk", ["<b>", "</i>", "<b></i>", "<b><td>", "<", "<!--", "<a x='", "<a ="])
+@pytest.mark.parametrize(
+    "junk", ["<b>", "</i>", "<b></i>", "<b><td>", "<", "<!--", "<a x='", "<a ="]
+)
 def test_long_runs_of_broken_markup_take_linear_time(junk):
     assert len(scan_page(junk * 200_000, SELECTOR)) == 0

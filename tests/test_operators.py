@@ -21,11 +21,11 @@ def rng():
     return random.Random(7)
 
 
-@pytest.mark.parametrize("max_listed_blocks", [4096, 4])
-def test_numbering_is_dense_for_clustered_sparse_and_negative_ids(large_spark, rng, max_listed_blocks):
-    ids = {*range(-300, 900, 2), *(rng.randrange(-(1 << 63), 1 << 63) for _ in range(200))}
+@pytest.mark.parametrize("n_sparse", [100, 2000], ids=["listed blocks", "nested blocks"])
+def test_numbering_is_dense_for_clustered_sparse_and_negative_ids(large_spark, rng, n_sparse):
+    ids = {*range(-300, 900, 2), *(rng.randrange(-(1 << 63), 1 << 63) for _ in range(n_sparse))}
     rows = frame(large_spark, "id bigint", [(value,) for value in ids]).repartition(5)
-    numbered = number_rows(rows, ["id"], "n", 10, block_bits=4, max_listed_blocks=max_listed_blocks)
+    numbered = number_rows(rows, ["id"], "n", 10, block_bits=4)
     assert_same_rows(numbered, enumerate(sorted(ids), 10))
 
 
@@ -50,7 +50,11 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join_and_spreads_the_hot_key(
 
 def test_greatest_before_carries_values_across_the_blocks_of_a_hot_key(spark, rng):
     rows = [
-        (at, "hot" if at % 3 == 0 else str(rng.randrange(300)), rng.choice([None, at - rng.randrange(400)]))
+        (
+            at,
+            "hot" if at % 3 == 0 else str(rng.randrange(300)),
+            rng.choice([None, at - rng.randrange(400)]),
+        )
         for at in range(3000)
     ]
     expected, seen = [], defaultdict(list)
@@ -58,7 +62,9 @@ def test_greatest_before_carries_values_across_the_blocks_of_a_hot_key(spark, rn
         expected.append((*row, max((v for v in seen[row[1]] if v is not None), default=None)))
         seen[row[1]].append(row[2])
     table = frame(spark, "id bigint, key string, value bigint", rows)
-    result = greatest_before(table, key="key", order=["id"], block="id DIV 7", value="value", name="top")
+    result = greatest_before(
+        table, key="key", order=["id"], block="id DIV 7", value="value", name="top"
+    )
     assert_same_rows(result, expected)
 
 
@@ -103,7 +109,8 @@ def test_clipping_gives_the_same_in_one_task_and_by_passes(spark, groups, limit)
             if remaining == kept:
                 break
             kept, passes = remaining, passes + 1
-        expected.append((name, len(values), passes, len(kept), statistics.mean(kept), min(kept), max(kept)))
+        figures = (len(kept), statistics.mean(kept), min(kept), max(kept))
+        expected.append((name, len(values), passes, *figures))
     clipped = sigma_clip(grouped(spark, groups), ["name"], "x", max_values_in_one_task=limit)
     assert max(row[2] for row in expected) >= 3
     assert_same_rows(clipped, expected)
@@ -118,7 +125,9 @@ def test_components_of_long_chains_and_a_hub(spark, rng):
     assert_same_rows(component_roots(frame(spark, "a bigint, b bigint", edges)), expected)
 
 
-@pytest.mark.parametrize("limits", [{}, {"crowded_bucket": 2, "tile_size": 3}], ids=["plain", "crowded"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"crowded_bucket": 2, "tile_size": 3}], ids=["plain", "crowded"]
+)
 def test_similar_pairs(spark, rng, limits):
     stems = ["".join(rng.choices("ABCDEFGH", k=9)) for _ in range(80)]
     names = [f"{stem} CONSOLIDATED HOLDINGS" for stem in stems]

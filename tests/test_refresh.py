@@ -24,7 +24,7 @@ def assert_star(spark, path, expected=EXPECTED):
 
 
 def stop_at(stage, skip=0):
-    """A listener that fails the load when the stage is reached, after letting it pass `skip` times."""
+    """A listener that fails the load at the stage, after letting it pass `skip` times."""
     passes = iter(range(skip))
 
     def listener(reached):
@@ -92,7 +92,7 @@ def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, path):
 
 
 def test_the_four_tasks_with_csv_in_between_give_the_known_star(spark, path, tmp_path):
-    extracts, dimensions, facts = (str(tmp_path / name) for name in ("extract", "dimensions", "facts"))
+    extracts, dimensions, facts = (str(tmp_path / name) for name in ("source", "members", "facts"))
     first = {table: rows[:1] for table, rows in EXPECTED.items()}
     stored = adopt_star(golden.star(spark, first), path)
     extracted = handoffs.extract_task(golden.staged(spark), stored, extracts)

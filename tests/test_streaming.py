@@ -70,14 +70,17 @@ def test_a_late_row_is_counted_once_and_does_not_become_current(deliver):
 
 
 def test_a_repeat_is_dropped_however_late_it_comes(deliver):
-    deliver(loads.distinct_records, STAGING, [quote(1, 0, "1.5"), quote(2, 90_000, "1.5"), {"id": 3}])
-    store = deliver(loads.distinct_records, STAGING, [quote(4, 9, "1.5"), quote(5, 9, "1.50"), {"id": 6}])
+    first = [quote(1, 0, "1.5"), quote(2, 90_000, "1.5"), {"id": 3}]
+    late = [quote(4, 9, "1.5"), quote(5, 9, "1.50"), {"id": 6}]
+    deliver(loads.distinct_records, STAGING, first)
+    store = deliver(loads.distinct_records, STAGING, late)
     prices = store[loads.DISTINCT_RECORDS].select("lastprice")
     assert_same_rows(prices, [("1.5",), ("1.5",), ("1.50",), (None,)])
 
 
 def test_a_late_row_revises_its_own_bar_only(deliver):
-    deliver(monitors.hourly_bars, STAGING, [quote(5, 10, "2"), quote(6, 59, "3"), quote(7, 60, "4")])
+    on_time = [quote(5, 10, "2"), quote(6, 59, "3"), quote(7, 60, "4")]
+    deliver(monitors.hourly_bars, STAGING, on_time)
     store = deliver(monitors.hourly_bars, STAGING, [quote(1, 10, "9")], crash=True)
     bars = [row[1:7] for row in tuples(store[monitors.HOURLY_BARS])]
     assert bars == [(minute(0), 9.0, 9.0, 2.0, 3.0, 3), (minute(60), 4.0, 4.0, 4.0, 4.0, 1)]
@@ -96,7 +99,7 @@ def test_a_late_fetch_joins_two_sessions_across_midnight(deliver):
     def fetch(at, html="<p>"):
         return (at, "u", html, minute(at))
 
-    store = deliver(monitors.fetch_sessions, PAGES, [fetch(-5000), fetch(40), fetch(100), fetch(131)])
+    store = deliver(monitors.fetch_sessions, PAGES, map(fetch, [-5000, 40, 100, 131]))
     assert store[monitors.FETCH_SESSIONS].count() == 4
     store = deliver(monitors.fetch_sessions, PAGES, [fetch(70, html="")], crash=True)
     assert_same_rows(

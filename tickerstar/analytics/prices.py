@@ -15,8 +15,11 @@ from tickerstar.operators.ranking import top_per_group
 
 def returns_and_averages(star: Tables) -> DataFrame:
     """Each close with its change, its plain and exponential 20-close mean and its 52-week range."""
-    series = closes(star).groupBy("stockcode").agg(
-        *exprs("sort_array(collect_list(struct(loaddate, close_price))) AS days")
+    series = (
+        closes(star)
+        .repartition("stockcode")
+        .groupBy("stockcode")
+        .agg(*exprs("sort_array(collect_list(struct(loaddate, close_price))) AS days"))
     )
     # Each smoothed value needs the one before it, which a window cannot provide.
     smoothed = """aggregate(
@@ -45,7 +48,8 @@ def returns_and_averages(star: Tables) -> DataFrame:
 
 def monthly_bars(star: Tables) -> DataFrame:
     """Each stock's first, highest, lowest and last close of a month, and its change on the last."""
-    bars = closes(star).groupBy("stockcode", F.expr(f"{month_start('loaddate')} AS month_start")).agg(
+    days = closes(star).selectExpr("*", f"{month_start('loaddate')} AS month_start")
+    bars = days.groupBy("stockcode", "month_start").agg(
         *exprs(
             "min_by(close_price, loaddate) AS open_price",
             "max(close_price) AS high_price",

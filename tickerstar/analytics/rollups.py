@@ -47,7 +47,14 @@ def calendar_rollup(star: Tables) -> DataFrame:
         .agg(*exprs(grain, "count(DISTINCT stockcode) AS n_stockcodes"))
     )
     return join_groups(figures, stocks, ["grain", *grains]).selectExpr(
-        "grain", *grains, "n_facts", "n_stockcodes", "n_dates", "min_price", "max_price", "mean_price"
+        "grain",
+        *grains,
+        "n_facts",
+        "n_stockcodes",
+        "n_dates",
+        "min_price",
+        "max_price",
+        "mean_price",
     )
 
 

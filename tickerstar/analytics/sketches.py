@@ -14,7 +14,9 @@ from tickerstar.model import FACT, MEASURES, Table, Tables
 from tickerstar.sources.store import TableStore
 
 STOCK_SKETCHES = Table(
-    "stock_sketches", "sector string, loaddate date, n_facts bigint, stocks binary", period="loaddate"
+    "stock_sketches",
+    "sector string, loaddate date, n_facts bigint, stocks binary",
+    period="loaddate",
 )
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -52,7 +54,7 @@ def measure_quantiles(star: Tables, rank_error: float = 0.001) -> DataFrame:
     summaries = listed(
         f"""struct('{measure}' AS measure_name, count({measure}) AS n_values,
                    min({measure}) AS min_value, max({measure}) AS max_value,
-                   percentile_approx({measure}, array({shares}), {round(1 / rank_error)}) AS cuts)"""
+                   percentile_approx({measure}, array({shares}), {int(1 / rank_error)}) AS cuts)"""
         for measure in MEASURES
     )
     return (

@@ -61,8 +61,8 @@ def foreign_key_violations(star: Tables) -> DataFrame:
     The fact is scanned once. Facts and members meet in an aggregation, not in a join, so a hot
     key is counted before the shuffle and a repeated member multiplies nothing.
     """
-    keys = listed(f"struct({at} AS position, {key} AS key_value)" for at, key in enumerate(FACT_KEYS))
-    uses = star[FACT].selectExpr(f"inline(array({keys}))", "id", "false AS is_member")
+    keys = f"posexplode(array({listed(FACT_KEYS)})) AS (position, key_value)"
+    uses = star[FACT].selectExpr(keys, "id", "false AS is_member")
     members = [
         star[dimension].selectExpr(
             f"{at} AS position", f"{dimension.key} AS key_value", "true AS is_member"

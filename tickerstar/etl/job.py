@@ -42,6 +42,7 @@ def catch_up(spark: SparkSession, staging_path: str, warehouse_path: str) -> Tab
     mark = f"staging:{staging.path}"
     first_id, next_id = warehouse.marks.get(mark), staging.next_key(STAGING, first=1)
     if first_id != next_id:
-        merge(staging[STAGING] if first_id is None else staging.read_from(STAGING, first_id), warehouse)
+        unread = staging[STAGING] if first_id is None else staging.read_from(STAGING, first_id)
+        merge(unread, warehouse)
         warehouse.marks[mark] = next_id
     return warehouse.publish()

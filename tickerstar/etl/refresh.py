@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from tickerstar.etl.cleansing import cleanse, with_finite_measures
 from tickerstar.etl.constraints import enforce
 from tickerstar.etl.dimensions import merge_dimensions
-from tickerstar.etl.star import date_keys_of, denormalize, facts_on_dates_of, with_keys
+from tickerstar.etl.star import date_keys_of, facts_on_dates_of, with_keys, with_members
 from tickerstar.functions.dates import date_of, month_start
-from tickerstar.model import DATE, FACT, STAR, WIDE, Table, Tables
+from tickerstar.model import DATE, FACT, MEASURES, STAR, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
-from tickerstar.operators.sets import first_seen, unseen
+from tickerstar.operators.sets import first_seen, narrowed_to, unseen
 from tickerstar.operators.sizing import is_known_empty
 from tickerstar.session import for_each, in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
@@ -108,10 +108,11 @@ def merge(
 
 def new_wide_rows(staged: DataFrame, star: Tables) -> DataFrame:
     """The distinct wide rows that no stored fact shows, each with its lowest staged id."""
-    facts = facts_on_dates_of(staged, star)
+    wide, facts = cleanse(staged), facts_on_dates_of(staged, star)
     if is_known_empty(facts):
-        return first_seen(cleanse(staged), WIDE)
-    return unseen(cleanse(staged), denormalize(star, facts), WIDE)
+        return first_seen(wide, WIDE)
+    facts = narrowed_to(with_finite_measures(facts), wide, ("marketcap", *MEASURES))
+    return unseen(wide, with_members(facts, star), WIDE)
 
 
 def reload_days(staged: DataFrame, path: str) -> Load:

@@ -141,13 +141,10 @@ def archive_loaded(staged: DataFrame, star: Tables, path: str) -> TableStore:
         staged = staged.join(store[ARCHIVE], "id", "left_anti")
     stored = first_seen(denormalize(star, facts_on_dates_of(staged, star)), WIDE)
     raw = [column for column in STAGING.columns if column not in ("id", *NAMES)]
-    matched = lookup(
-        cleanse(staged, f"struct({listed(raw)}) AS raw"),
-        stored.withColumnRenamed("id", "fact_id"),
-        WIDE,
-        null_safe=True,
-    )
+    wide = cleanse(staged, f"struct({listed(raw)}) AS raw")
     with working_folder(spark) as folder:
+        stored = materialize(stored.withColumnRenamed("id", "fact_id"), folder)
+        matched = lookup(wide, stored, WIDE, null_safe=True)
         rows = materialize(matched.selectExpr("id", *NAMES, "raw.*", "fact_id"), folder)
         in_parallel(
             spark,

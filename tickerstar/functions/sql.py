@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def exprs(*expressions: str) -> list[Column]:
     """Columns for `agg`, which unlike `selectExpr` does not take text."""

@@ -17,6 +17,7 @@ from tickerstar.etl.star import with_members
 from tickerstar.functions.numbers import cap_amount
 from tickerstar.functions.sql import exprs, listed, quoted
 from tickerstar.model import LABELS, MEASURES, Tables
+from tickerstar.operators.sizing import spread
 from tickerstar.operators.skew import lookup
 from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize
@@ -45,7 +46,7 @@ def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
     an unusual label and the absence of a figure that the stock normally has each score
     `SUSPECT_SCORE`. `has_history` tells whether the warehouse knows the stock.
     """
-    wide = cleanse(staged).selectExpr("*", f"{cap_amount('marketcap')} AS cap")
+    wide = cleanse(spread(staged, "id")).selectExpr("*", f"{cap_amount('marketcap')} AS cap")
     rows, profiles = in_parallel(
         staged.sparkSession,
         lambda: materialize(_signals(wide)),
@@ -124,5 +125,5 @@ def _deviation(name: str) -> str:
         return f"IF(NOT {agrees}, {SUSPECT_SCORE}D, 0D)"
     nearest = f"least({listed(f'abs({name} - {witness}.{name})' for witness in _WITNESSES)})"
     scale = f"greatest(spread.{name}, {_SIGNALS[name][1]}D)"
-    has_it = (f"IF({witness} IS NULL, NULL, {witness}.{name} IS NOT NULL)" for witness in _WITNESSES)
+    has_it = (f"nvl2({witness}, {witness}.{name} IS NOT NULL, NULL)" for witness in _WITNESSES)
     return f"coalesce({nearest} / {scale}, IF(least({listed(has_it)}), {SUSPECT_SCORE}D, 0D))"

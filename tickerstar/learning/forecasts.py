@@ -141,7 +141,8 @@ def _fit(days: DataFrame, coverage: float) -> Model:
     """Spark sums the normal equations for each date; only those sums are solved locally."""
     examples = days.where("next_return IS NOT NULL")
     target = "next_return / volatility"
-    sums = listed(f"array({listed(f'sum({a} * {b})' for b in (*_INPUTS, target))})" for a in _INPUTS)
+    equations = (listed(f"sum({a} * {b})" for b in (*_INPUTS, target)) for a in _INPUTS)
+    sums = listed(f"array({equation})" for equation in equations)
     by_date = sorted(examples.groupBy("next_date").agg(*exprs(f"array({sums})")).collect())
     model = Model(_credible_weights(np.array([equations for _, equations in by_date])))
 

@@ -46,4 +46,5 @@ def peer_clusters(star: Tables, n_clusters: int = 8, seed: int = 1) -> DataFrame
 def _latest_traits(star: Tables) -> DataFrame:
     complete = " AND ".join(f"{finite(trait)} IS NOT NULL" for trait in TRAITS[1:])
     facts = dated_facts(star, complete).selectExpr("*", f"ln({cap_amount('marketcap')}) AS log_cap")
-    return last_per_group(facts.where("log_cap IS NOT NULL"), ["stockcode"], ["loaddate", "id"], TRAITS)
+    valued = facts.where("log_cap IS NOT NULL")
+    return last_per_group(valued, ["stockcode"], ["loaddate", "id"], TRAITS)

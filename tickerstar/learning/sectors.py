@@ -41,8 +41,10 @@ def predict_sectors(staged: DataFrame) -> DataFrame:
         lookup(clues, model, ["clue"], salt_by=["stockcode"])
         .selectExpr(
             "*",
-            f"nullif(n_sector - {own}, 0) / (n_all - CAST(known_sector IS NOT NULL AS int)) AS prior",
-            f"IF(clue = '', ln(prior), log1p((n_together - {own}) / ({SMOOTHING}D * prior))) AS weight",
+            "n_all - CAST(known_sector IS NOT NULL AS int) AS n_others",
+            f"nullif(n_sector - {own}, 0) / n_others AS prior",
+            f"log1p((n_together - {own}) / ({SMOOTHING}D * prior)) AS lift",
+            "IF(clue = '', ln(prior), lift) AS weight",
         )
         .groupBy("stockcode", "known_sector", "sector")
         # Whole numbers add up to the same total in any order.
@@ -87,5 +89,7 @@ def _described_stocks(staged: DataFrame) -> DataFrame:
     }
     named = listed(f"concat('{name}=', {rule})" for name, rule in traits.items())
     return typed.selectExpr(
-        "stockcode", "known_sector", f"array_union(words, array_compact(array('', {named}))) AS clues"
+        "stockcode",
+        "known_sector",
+        f"array_union(words, array_compact(array('', {named}))) AS clues",
     )

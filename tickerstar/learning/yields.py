@@ -63,7 +63,8 @@ def yield_errors(estimates: DataFrame) -> DataFrame:
 
 def _described_facts(star: Tables) -> DataFrame:
     facts = with_finite_measures(star[FACT])
-    dates = with_members(facts.select("loaddate_key").distinct(), star, ["loaddate"], ["loaddate_key"])
+    used_keys = facts.select("loaddate_key").distinct()
+    dates = with_members(used_keys, star, ["loaddate"], salt_by=["loaddate_key"])
     test_month = dates.selectExpr(month_start("max(loaddate)")).scalar()
     shares = finite(f"try_divide({cap_amount('marketcap')}, lastprice)")
     return (

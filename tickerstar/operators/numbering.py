@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.operators.sizing import is_tiny
+from tickerstar.operators.sizing import unsplit
 from tickerstar.sources.scratch import materialize
 
 BLOCK_BITS = 14
-MAX_LISTED_BLOCKS = 4096
+MAX_LISTED_BLOCKS = 256
 
 
 def number_rows(
@@ -24,7 +23,6 @@ def number_rows(
     *,
     same_order: DataFrame | None = None,
     block_bits: int = BLOCK_BITS,
-    max_listed_blocks: int = MAX_LISTED_BLOCKS,
 ) -> DataFrame:
     """Set `name` to `start`, `start + 1` and so on, following `order`.
 
@@ -36,41 +34,37 @@ def number_rows(
     Counting the blocks takes an extra pass. `same_order` may give it a cheaper frame that has the
     same order values, such as the rows before their lookups.
     """
-    counted = rows if same_order is None else same_order
-    if is_tiny(counted):
-        number = f"{start - 1}L + row_number() OVER (ORDER BY {listed(order)}) AS {name}"
-        return rows.coalesce(1).selectExpr(number, *(c for c in rows.columns if c != name))
-    starts = _block_starts(counted, order[0], "1L", start, block_bits, max_listed_blocks)
-    return _with_offsets(rows, order, "1L", name, starts, block_bits)
-
-
-def _block_starts(
-    rows: DataFrame, column: str, size: str, start: int, bits: int, limit: int
-) -> DataFrame:
-    """For each `_block` of the column, `_first`: `start` plus the `size` of all earlier rows."""
-    blocks = rows.groupBy(*exprs(f"shiftright({column}, {bits}) AS _number")).agg(
-        *exprs(f"sum({size}) AS _size")
-    )
-    known = sorted(blocks.take(limit + 1))
-    if len(known) <= limit:
-        firsts = accumulate((total for _, total in known), initial=start)
-        values = listed(f"({block}L, {first}L)" for (block, _), first in zip(known, firsts))
-        query = f"VALUES {values or '(0L, 0L)'} AS starts(_block, _first)"
-        return F.broadcast(rows.sparkSession.sql(query))
-    # Too many blocks to list: their starts are the same problem, only smaller.
-    blocks = materialize(blocks.toDF("_child", "_weight"))
-    coarser = _block_starts(blocks, "_child", "_weight", start, BLOCK_BITS, limit)
-    starts = _with_offsets(blocks, ["_child"], "_weight", "_offset", coarser, BLOCK_BITS)
-    return starts.selectExpr("_child AS _block", "_offset AS _first")
+    if same_order is None:
+        rows = same_order = unsplit(rows)
+    return _with_offsets(rows, same_order, order, "1L", name, start, block_bits)
 
 
 def _with_offsets(
-    rows: DataFrame, order: Sequence[str], size: str, name: str, starts: DataFrame, bits: int
+    rows: DataFrame,
+    counted: DataFrame,
+    order: Sequence[str],
+    size: str,
+    name: str,
+    start: int,
+    bits: int,
 ) -> DataFrame:
+    """Set `name` to `start` plus the total `size` of all earlier rows."""
+    block = f"shiftright({order[0]}, {bits})"
     running = f"PARTITION BY _block ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING"
-    return (
-        rows.selectExpr("*", f"shiftright({order[0]}, {bits}) AS _block")
-        .selectExpr("*", f"sum({size}) OVER ({running}) - {size} AS _within")
-        .join(starts, "_block", "left")
-        .selectExpr(f"_first + _within AS {name}", *(c for c in rows.columns if c != name))
+    placed = rows.selectExpr("*", f"{block} AS _block").selectExpr(
+        "*", f"sum({size}) OVER ({running}) - {size} AS _within"
     )
+
+    blocks = counted.groupBy(*exprs(block)).agg(*exprs(f"sum({size})")).toDF("_number", "_size")
+    known = sorted(blocks.take(MAX_LISTED_BLOCKS + 1))
+    if len(known) <= MAX_LISTED_BLOCKS:
+        firsts = accumulate((total for _, total in known), initial=start)
+        entries = listed(f"{number}L, {first}L" for (number, _), first in zip(known, firsts))
+        placed = placed.selectExpr("*", f"map({entries or '0L, 0L'})[_block] AS _first")
+    else:
+        # Too many blocks to list. Finding their starts is the same problem, only far smaller.
+        blocks = materialize(blocks)
+        starts = _with_offsets(blocks, blocks, ["_number"], "_size", "_start", start, BLOCK_BITS)
+        starts = starts.selectExpr("_number AS _block", "_start AS _first")
+        placed = placed.join(starts, "_block", "left")
+    return placed.selectExpr(f"_first + _within AS {name}", *(c for c in rows.columns if c != name))

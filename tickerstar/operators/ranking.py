@@ -69,7 +69,8 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
         f"_before <= {middle[1]} AND _before + _size > {middle[0]}"
     )
     counts = _value_counts(banded, group, value)
-    near = lookup(counts, materialize(bands), [*group, "_band"], "inner", null_safe=True, salt_by=[value])
+    keys = [*group, "_band"]
+    near = lookup(counts, materialize(bands), keys, "inner", null_safe=True, salt_by=[value])
     central = _with_n_below(near, group, value).where(
         f"n_below <= {middle[1]} AND n_below + _copies > {middle[0]}"
     )

@@ -6,8 +6,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickerstar.functions.sql import exprs
+from tickerstar.functions.sql import exprs, listed
+from tickerstar.operators.sizing import estimated_bytes, fits_broadcast
+
+_FAR_LARGER = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,3 +46,18 @@ def unseen(
 ) -> DataFrame:
     """Like `first_seen`, but only the combinations that `stored` lacks."""
     return compare_sets(incoming, stored, columns, order).where("NOT is_stored").drop("is_stored")
+
+
+def narrowed_to(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least those stored rows that equal an incoming one in the columns.
+
+    When a small batch meets a far larger table, the batch's hashes are broadcast and the table is
+    filtered as it is scanned, so that it need not be shuffled. Otherwise nothing is filtered.
+    """
+    if fits_broadcast(stored) or not fits_broadcast(incoming):
+        return stored
+    if estimated_bytes(stored) < _FAR_LARGER * estimated_bytes(incoming):
+        return stored
+    digest = f"xxhash64({listed(columns)})"
+    wanted = F.broadcast(incoming.selectExpr(f"{digest} AS _wanted"))
+    return stored.join(wanted, F.expr(f"{digest} = _wanted"), "left_semi")

@@ -66,13 +66,13 @@ def _band_hashes(trigrams: str, threshold: float) -> Column:
     """One hash for each band of MinHash values of an array of trigram hashes."""
     width = max(1, round(log(_BAND_AGREEMENT) / log(min(threshold, 0.95))))
     n_bands = ceil(log(MISS_RATE) / log(1 - min(threshold, 0.95) ** width))
-    factors = np.random.default_rng(0).integers(1 << 63, size=(n_bands, width, 1), dtype=np.int64) | 1
+    factors = np.random.default_rng(0).integers(1 << 63, size=(n_bands, width, 1)) | 1
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(sets: pa.Array) -> pa.Array:
         members, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
-        bands = [np.minimum.reduceat(band * members, starts, axis=1).sum(axis=0) for band in factors]
+        bands = [np.minimum.reduceat(odd * members, starts, axis=1).sum(axis=0) for odd in factors]
         offsets = np.arange(len(sets) + 1, dtype=np.int32) * n_bands
         return pa.ListArray.from_arrays(offsets, np.stack(bands, axis=1).ravel())
 
@@ -124,9 +124,12 @@ def _verified(candidates: DataFrame, distinct: DataFrame, threshold: float) -> D
     )
 
 
-def _member_pairs(pairs: DataFrame, names: DataFrame, distinct: DataFrame, tile_size: int) -> DataFrame:
+def _member_pairs(
+    pairs: DataFrame, names: DataFrame, distinct: DataFrame, tile_size: int
+) -> DataFrame:
     """Turn pairs of names into pairs of the rows that bear them."""
-    members = lookup(names, distinct.select("name", "n_members"), ["name"], "inner", salt_by=["key"])
+    sizes = distinct.select("name", "n_members")
+    members = lookup(names, sizes, ["name"], "inner", salt_by=["key"])
     for side in "ab":
         pairs = _tiled_join(
             pairs.selectExpr("*", f"name_{side} AS bucket", f"size_{side} AS size"),

@@ -9,7 +9,7 @@ DEFAULT_BROADCAST_LIMIT = 16 << 20
 
 # A compressed file with less than this for each core has too few row groups to occupy them all.
 _BYTES_PER_CORE = 8 << 20
-_TINY_DIVISOR = 32
+_TINY_BYTES = 64 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,24 +27,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the frame is known to be so small that one task is done with it in a moment."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows) // _TINY_DIVISOR
-
-
 def unsplit(rows: DataFrame) -> DataFrame:
-    """Put a tiny frame in one partition, so that grouping it needs no shuffle. Others stay as is."""
-    return rows.coalesce(1) if is_tiny(rows) else rows
+    """Keep a frame of a few kilobytes in one partition, so that grouping it needs no shuffle."""
+    is_tiny = estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_limit(rows))
+    return rows.coalesce(1) if is_tiny else rows
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
     A large input already has enough splits and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores, key)
+        return rows.repartition(cores, *keys)
     return rows
 
 

@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerstar.functions.sql import exprs, listed
+from tickerstar.functions.sql import EARLIER_ROWS, exprs, listed
 from tickerstar.operators.sizing import fits_broadcast
 
 _MIN_TASKS = 32
@@ -67,20 +67,16 @@ def greatest_before(
     decrease along the order. A hot key is cut into these blocks, which are scanned separately,
     and only one maximum for each block passes through the key's own task.
     """
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     is_hot = f"{pieces_per_key(rows, [key])} > 1"
     blocked = rows.selectExpr("*", f"IF({is_hot}, {block}, NULL) AS _block")
+    across = f"PARTITION BY {key} ORDER BY _block {EARLIER_ROWS}"
+    within = f"PARTITION BY {key}, _block ORDER BY {listed(order)} {EARLIER_ROWS}"
     carried = (
         blocked.where("_block IS NOT NULL")
         .groupBy(key, "_block")
         .agg(*exprs(f"max({value}) AS _greatest"))
-        .selectExpr(
-            key,
-            "_block",
-            f"max(_greatest) OVER (PARTITION BY {key} ORDER BY _block {earlier}) AS _carried",
-        )
+        .selectExpr(key, "_block", f"max(_greatest) OVER ({across}) AS _carried")
     )
-    within = f"max({value}) OVER (PARTITION BY {key}, _block ORDER BY {listed(order)} {earlier})"
     return blocked.join(carried, [key, "_block"], "left").selectExpr(
-        *rows.columns, f"greatest(_carried, {within}) AS {name}"
+        *rows.columns, f"greatest(_carried, max({value}) OVER ({within})) AS {name}"
     )

@@ -26,7 +26,8 @@ compared AS (
     FROM snapshots s JOIN stocks k ON s.loaddate >= k.first_date AND s.before IS NOT NULL
     LEFT JOIN daily new ON new.stockcode = k.stockcode AND new.loaddate = s.loaddate
     LEFT JOIN daily old ON old.stockcode = k.stockcode AND old.loaddate = s.before)
-SELECT stockcode, loaddate, change_type, if(change_type = 'changed', differing, []) AS changed_columns
+SELECT stockcode, loaddate, change_type,
+       if(change_type = 'changed', differing, []) AS changed_columns
 FROM compared WHERE change_type IS NOT NULL"""
 
 COMPANY_LINEAGE = f"""
@@ -34,7 +35,8 @@ WITH RECURSIVE links AS (
     SELECT a.company_key AS a, b.company_key AS b
     FROM dim_company a JOIN dim_company b USING (stockcode) WHERE stockcode NOT IN {PLACEHOLDERS}
     UNION
-    SELECT a.company_key, b.company_key FROM dim_company a JOIN dim_company b USING (companyfullname)
+    SELECT a.company_key, b.company_key
+    FROM dim_company a JOIN dim_company b USING (companyfullname)
     WHERE companyfullname NOT IN {PLACEHOLDERS}),
 reached AS (
     SELECT company_key, company_key AS other FROM dim_company
@@ -50,7 +52,8 @@ FROM members WINDOW w AS (PARTITION BY lineage_key)"""
 # Every qualifying pair. The plan may miss one that lies close to the threshold.
 ALL_SIMILAR_NAMES = f"""
 WITH names AS (
-    SELECT company_key, upper(trim(regexp_replace(companyfullname, '[^A-Za-z0-9]+', ' ', 'g'))) AS name
+    SELECT company_key,
+           upper(trim(regexp_replace(companyfullname, '[^A-Za-z0-9]+', ' ', 'g'))) AS name
     FROM dim_company WHERE companyfullname NOT IN {PLACEHOLDERS}),
 trigrams AS (
     SELECT *, count(*) OVER (PARTITION BY company_key) AS size
@@ -119,7 +122,8 @@ FROM (SELECT sector, loaddate, count(*) AS n_stocks,
 
 SECTOR_RETURN_CORRELATIONS = f"""
 WITH {DAILY},
-days AS (SELECT sector, loaddate, avg(ln(ratio)) AS r FROM closes WHERE ratio IS NOT NULL GROUP BY ALL)
+days AS (
+    SELECT sector, loaddate, avg(ln(ratio)) AS r FROM closes WHERE ratio IS NOT NULL GROUP BY ALL)
 SELECT a.sector AS sector_a, b.sector AS sector_b, count(*) AS n_dates,
        if(count(DISTINCT a.r) > 1 AND count(DISTINCT b.r) > 1, corr(a.r, b.r), NULL) AS correlation
 FROM days a JOIN days b ON a.loaddate = b.loaddate AND a.sector < b.sector
@@ -166,7 +170,8 @@ bars AS (
     FROM closes GROUP BY ALL)
 SELECT bars.*, bars.close_price / before.close_price AS month_ratio
 FROM bars LEFT JOIN bars before
-  ON before.stockcode = bars.stockcode AND before.month_start + INTERVAL 1 MONTH = bars.month_start"""
+  ON before.stockcode = bars.stockcode
+ AND before.month_start + INTERVAL 1 MONTH = bars.month_start"""
 
 FILL_PRICE_GAPS = f"""
 WITH {DAILY},
@@ -198,7 +203,8 @@ FROM (SELECT *, ln(ratio) AS r, avg(ln(ratio)) OVER (PARTITION BY loaddate) AS m
 GROUP BY stockcode"""
 
 FREQUENT_STOCKCODES = """
-SELECT month_start, stockcode, (sum(count(*)) OVER (PARTITION BY month_start))::BIGINT AS month_rows,
+SELECT month_start, stockcode,
+       (sum(count(*)) OVER (PARTITION BY month_start))::BIGINT AS month_rows,
        count(*) AS approx_rows
 FROM (SELECT date_trunc('month', loaddatetime)::DATE AS month_start, stockcode FROM staged_listings)
 WHERE stockcode IS NOT NULL AND month_start IS NOT NULL

@@ -17,7 +17,7 @@ _FIELDS = ", ".join(
     f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(_COLUMNS.split(", "), 2)
 )
 
-# `complete`: the records with 14 fields. A file is cut into fields, each with the mark that ends it,
+# `complete`: the records with 14 fields. A file is cut into fields, each with its ending mark,
 # and a field's record is the number of line ends before it.
 COMPLETE_RECORDS = rf"""
 pieces AS (

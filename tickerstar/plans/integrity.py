@@ -60,4 +60,5 @@ def load_facts_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sound pending facts to a copy of the fact, and return each row's verdict."""
     data = Folder(spark, data_dir)
     store = TableStore(spark, scratch_path(spark, "facts")).copy_from(data, [FACT]).publish()
-    return load_facts(data[PENDING_FACTS], CandidateStar(data), store.path, "pending")[LAST_VERDICTS]
+    loaded = load_facts(data[PENDING_FACTS], CandidateStar(data), store.path, load_name="pending")
+    return loaded[LAST_VERDICTS]

@@ -106,7 +106,8 @@ def merged(source: str = "staged_listings", stored: str = "true") -> str:
             FROM wide w ANTI JOIN {joined("old_")} s ON {same(WIDE, "w", "s")} GROUP BY {WIDE})""",
         f"added_facts AS (SELECT {FACT} FROM unseen w {lookups})",
         "next_fact_marketwatch AS (FROM old_fact_marketwatch UNION ALL FROM added_facts)",
-        f"published AS (SELECT *, id IN (SELECT id FROM unseen) AS is_added FROM {joined('next_')})",
+        f"""published AS (
+            SELECT *, id IN (SELECT id FROM unseen) AS is_added FROM {joined("next_")})""",
     ]
     return ",\n".join(parts)
 

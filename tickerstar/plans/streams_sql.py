@@ -32,7 +32,8 @@ FROM {PRICES} GROUP BY ALL"""
 
 STREAM_PRICE_ALERTS = f"""
 SELECT *, lag(id) OVER w AS previous_id, lag(price) OVER w AS previous_price
-FROM (FROM {PRICES} QUALIFY loaddatetime = max(loaddatetime) OVER (PARTITION BY stockcode ORDER BY id))
+FROM (FROM {PRICES}
+      QUALIFY loaddatetime = max(loaddatetime) OVER (PARTITION BY stockcode ORDER BY id))
 WINDOW w AS (PARTITION BY stockcode ORDER BY id)
 QUALIFY price >= 2 * previous_price OR price <= previous_price / 2"""
 

@@ -65,7 +65,7 @@ class _Stopped(Exception):
 
 
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a refresh halfway, run it twice more, and size up the star each time."""
+    """A recovery drill: stop a refresh halfway, run it twice more, and size up each outcome."""
 
     def stop_before_facts(stage: str) -> None:
         if stage == DIMENSIONS_WRITTEN:
@@ -111,12 +111,13 @@ def truncate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     filled.copy_from(Folder(spark, data_dir), tables).publish()
     truncate_star(spark, filled.path)
     emptied = TableStore(spark, filled.path)
-    columns = listed(f"'{t.name}', array({listed(map(quoted, emptied[t].columns))})" for t in tables)
-    before = table_sizes(filled, tables).selectExpr("table_name", "n_rows AS rows_before")
-    after = table_sizes(emptied, tables).selectExpr("table_name", "n_rows AS rows_after")
-    return before.join(after, "table_name").selectExpr(
-        "*", f"map({columns})[table_name] AS column_names"
-    )
+    return union_all(
+        emptied[table]
+        .selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_after")
+        .withColumn("rows_before", filled[table].selectExpr("count(*)").scalar())
+        .selectExpr("*", f"array({listed(map(quoted, table.columns))}) AS column_names")
+        for table in (emptied.definition(table.name) for table in tables)
+    ).select("table_name", "rows_before", "rows_after", "column_names")
 
 
 def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ FROM wide GROUP BY {WIDE}"""
 
 _NEW_KEYS = " ".join(
     f"""LEFT JOIN (SELECT old_key, dense_rank() OVER (ORDER BY lowest) - 1 AS new_key
-                   FROM (SELECT {key} AS old_key, min({key}) OVER (PARTITION BY {identity}) AS lowest
+                   FROM (SELECT {key} AS old_key,
+                                min({key}) OVER (PARTITION BY {identity}) AS lowest
                          FROM {name})) AS {fact_key}s ON {fact_key}s.old_key = f.{fact_key}"""
     for name, (key, fact_key, identity) in DIMENSIONS.items()
 )

@@ -8,7 +8,7 @@ from tickerstar.analytics.daily import STOCK_DAY, closes
 from tickerstar.etl.cleansing import cleanse, cleansed, quoted_prices
 from tickerstar.etl.star import denormalize
 from tickerstar.functions.numbers import numeral
-from tickerstar.functions.sql import exprs, listed
+from tickerstar.functions.sql import EARLIER_ROWS, exprs, listed
 from tickerstar.functions.text import is_placeholder, stripped
 from tickerstar.model import RECORD, WIDE, Tables
 from tickerstar.operators.sets import compare_sets, union_all
@@ -99,29 +99,29 @@ def late_rows(staged: DataFrame) -> DataFrame:
         "id", *cleansed(*STOCK_DAY)
     )
     days = rows.groupBy(*STOCK_DAY).agg(*exprs("min(id) AS first_id", "max(id) AS last_id"))
-    later = "PARTITION BY stockcode ORDER BY loaddate DESC"
-    later += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later_days = f"PARTITION BY stockcode ORDER BY loaddate DESC {EARLIER_ROWS}"
     stocks = (
-        days.selectExpr("*", f"min(first_id) OVER ({later}) < last_id AS is_overtaken")
+        days.selectExpr("*", f"min(first_id) OVER ({later_days}) AS overtaken_at")
         .groupBy("stockcode")
-        .agg(*exprs("collect_list(struct(loaddate, first_id, last_id, is_overtaken)) AS days"))
+        .agg(*exprs("collect_list(struct(loaddate, first_id, last_id, overtaken_at)) AS days"))
     )
     # Each day that has late rows, with the later days that began before it ended.
     overtaken = stocks.selectExpr(
         "stockcode",
-        """inline(transform(filter(days, day -> day.is_overtaken), day -> struct(
+        """inline(transform(filter(days, day -> day.overtaken_at < day.last_id), day -> struct(
                day.loaddate AS loaddate,
+               day.overtaken_at AS overtaken_at,
                filter(days, d -> d.loaddate > day.loaddate AND d.first_id < day.last_id) AS later
            )))""",
     )
     return (
         lookup(rows, materialize(overtaken), STOCK_DAY, "inner")
+        .where("id > overtaken_at")
         .selectExpr(
             *rows.columns,
             "array_max(filter(later, d -> d.first_id < id).loaddate) AS newest_date_before",
             "datediff(newest_date_before, loaddate) AS days_late",
         )
-        .where("newest_date_before IS NOT NULL")
     )
 
 
@@ -135,7 +135,7 @@ def price_jumps(staged: DataFrame, star: Tables, factor: float = 2.0) -> DataFra
     )
     stored = closes(star).selectExpr(*STOCK_DAY, "close_price")
     # A staged day has no close and so sorts before the close of its own date.
-    earlier = "OVER (PARTITION BY stockcode ORDER BY loaddate, close_price ROWS UNBOUNDED PRECEDING)"
+    earlier = "OVER (PARTITION BY stockcode ORDER BY loaddate, close_price)"
     history = (
         union_all([stored, prices.selectExpr(*STOCK_DAY).distinct()])
         .selectExpr(

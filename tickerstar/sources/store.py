@@ -57,6 +57,7 @@ class TableStore:
         manifest = json.loads(self._files.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
+        self._columns: dict[str, dict[str, str]] = manifest.get("columns", {})
         self._highest_keys: dict[str, int] = manifest.get("highest_keys", {})
         self._parts = {
             name: [Part(**part) for part in parts]
@@ -71,6 +72,10 @@ class TableStore:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._parts
 
+    def definition(self, name: str) -> Table:
+        """A table's columns as the store has recorded them."""
+        return Table(name, listed(map(" ".join, self._columns[name].items())))
+
     def snapshot(self) -> Self:
         """A view for reading the tables as they are now, while this object goes on changing."""
         frozen = copy(self)
@@ -103,8 +108,12 @@ class TableStore:
         return self._read_parts(table, parts).where(f"{table.key} >= {first_key}")
 
     def create(self, *tables: Table) -> Self:
-        """Declare empty tables. Tables that exist keep their rows."""
+        """Declare empty tables. One that exists keeps its rows and types, and may gain columns."""
         for table in tables:
+            declared = self._columns.get(table.name, {})
+            if any(declared.get(name, kind) != kind for name, kind in table.types.items()):
+                raise TypeError(f"{table.name} is stored with other column types: {declared}")
+            self._columns[table.name] = declared | table.types
             self._parts.setdefault(table.name, [])
         return self
 
@@ -129,11 +138,12 @@ class TableStore:
 
     def discard(self, table: Table, periods: Collection[object] | None = None) -> None:
         """Drop all rows, or those of some periods, without rewriting any. Keys are not reused."""
+        self.create(table)
         if periods is None:
             self._parts[table.name] = []
             return
         dropped = _labels(periods)
-        parts = self._parts.get(table.name, [])
+        parts = self._parts[table.name]
         for part in parts:
             part.superseded |= not dropped.isdisjoint(part.periods)
             part.periods = [period for period in part.periods if period not in dropped]
@@ -153,6 +163,14 @@ class TableStore:
             self._highest_keys.pop(table.name, None)
         return self
 
+    def consolidate(self, table: Table) -> Self:
+        """Rewrite a table that many small loads have built as one part, ordered by period."""
+        rows = self[table]
+        if table.period:
+            rows = rows.hint("rebalance", table.period).sortWithinPartitions(table.period)
+        self.replace(table, rows)
+        return self
+
     def copy_from(self, source: Tables, tables: Iterable[Table]) -> Self:
         """Make the tables equal to those of `source`, unchecked."""
 
@@ -203,6 +221,7 @@ class TableStore:
     def _contents(self) -> dict:
         return {
             "marks": dict(self.marks),
+            "columns": dict(self._columns),
             "highest_keys": dict(self._highest_keys),
             "tables": {name: list(map(asdict, parts)) for name, parts in self._parts.items()},
         }

@@ -54,7 +54,8 @@ def each_batch(
         store.marks[mark] = batch_id
         store.publish()
 
-    return stream.writeStream.option("checkpointLocation", f"{path}/_streams/{name}").foreachBatch(step)
+    progress = f"{path}/_streams/{name}"
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(step)
 
 
 def replay(

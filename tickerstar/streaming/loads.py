@@ -13,7 +13,7 @@ from tickerstar.etl.refresh import merge
 from tickerstar.etl.staging import append_pages
 from tickerstar.etl.star import with_keys
 from tickerstar.model import FACT_KEYS, RECORD, WIDE, Table, Tables, typed
-from tickerstar.operators.sets import unseen
+from tickerstar.operators.sets import narrowed_to, unseen
 from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore, periods_of
@@ -22,7 +22,9 @@ from tickerstar.streaming.landing import each_batch
 DISTINCT_RECORDS = Table(
     "distinct_records", f"{typed(RECORD, 'string')}, loaddate date", period="loaddate"
 )
-RESOLVED_ROWS = Table("resolved_rows", f"id bigint, {typed(FACT_KEYS, 'bigint')}, is_resolved boolean")
+RESOLVED_ROWS = Table(
+    "resolved_rows", f"id bigint, {typed(FACT_KEYS, 'bigint')}, is_resolved boolean"
+)
 UNRESOLVED_ROWS = Table("unresolved_rows", RESOLVED_ROWS.ddl)
 
 
@@ -42,7 +44,7 @@ def distinct_records(staged: DataFrame, path: str) -> DataStreamWriter:
     def append_unseen(batch: DataFrame, store: TableStore) -> None:
         records = batch.selectExpr("id", *RECORD, *cleansed("loaddate"))
         passed = store.read(DISTINCT_RECORDS, periods_of(DISTINCT_RECORDS, records))
-        store.append(DISTINCT_RECORDS, unseen(records, passed, WIDE))
+        store.append(DISTINCT_RECORDS, unseen(records, narrowed_to(passed, records, WIDE), WIDE))
 
     return each_batch(staged, path, "distinct_records", append_unseen)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickerstar.etl.cleansing import quoted_prices
 from tickerstar.functions.dates import date_of, hour_start, time_slot
-from tickerstar.functions.sql import exprs
+from tickerstar.functions.sql import EARLIER_ROWS, exprs
 from tickerstar.model import STAGING, Table
 from tickerstar.operators.numbering import BLOCK_BITS
 from tickerstar.operators.ranking import last_per_group
@@ -18,7 +18,9 @@ from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore, revise_periods
 from tickerstar.streaming.landing import each_batch
 
-CURRENT_LISTINGS = Table("current_listings", f"{STAGING.ddl}, n_rows bigint, first_seen timestamp_ntz")
+CURRENT_LISTINGS = Table(
+    "current_listings", f"{STAGING.ddl}, n_rows bigint, first_seen timestamp_ntz"
+)
 # A bar keeps the time and id of its first and last price, so that a late row can take their place.
 HOURLY_BARS = Table(
     "hourly_bars",
@@ -27,8 +29,12 @@ HOURLY_BARS = Table(
     "close_time timestamp_ntz, close_id bigint, loaddate date",
     period="loaddate",
 )
-LAST_PRICES = Table("last_prices", "id bigint, stockcode string, loaddatetime timestamp_ntz, price double")
-PRICE_ALERTS = Table("price_alerts", f"{LAST_PRICES.ddl}, previous_id bigint, previous_price double")
+LAST_PRICES = Table(
+    "last_prices", "id bigint, stockcode string, loaddatetime timestamp_ntz, price double"
+)
+PRICE_ALERTS = Table(
+    "price_alerts", f"{LAST_PRICES.ddl}, previous_id bigint, previous_price double"
+)
 FETCH_SESSIONS = Table(
     "fetch_sessions",
     "url string, first_fetch timestamp_ntz, last_fetch timestamp_ntz, n_fetches bigint, "
@@ -159,7 +165,7 @@ def fetch_sessions(pages: DataFrame, path: str, gap_minutes: int = 30) -> DataSt
         reachable = [day for day in store.periods(FETCH_SESSIONS) if day >= str(since)]
         pieces = _merged_sessions(single).unionByName(store.read(FETCH_SESSIONS, reachable))
         in_order = "PARTITION BY url ORDER BY first_fetch"
-        reach = f"max(last_fetch) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        reach = f"max(last_fetch) OVER ({in_order} {EARLIER_ROWS})"
         numbered = pieces.selectExpr("*", f"first_fetch > {reach} + {gap} AS is_start").selectExpr(
             "*", f"count_if(is_start) OVER ({in_order}) AS session_no"
         )
