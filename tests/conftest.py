@@ -49,6 +49,11 @@ def medium_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def largest_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

@@ -24,8 +24,8 @@ def with_facts(data, facts):
     return {table: data[table] for table in STAR} | {FACT: materialize(facts.select(*FACT.columns))}
 
 
-def test_sector_accuracy_beats_the_commonest_sector(spark, data_root):
-    predictions = sectors.predict_sectors(Folder(spark, f"{data_root}/sf0.1")[STAGING])
+def test_sector_accuracy_beats_the_commonest_sector(spark, largest_dir):
+    predictions = sectors.predict_sectors(Folder(spark, largest_dir)[STAGING])
     n_labelled, accuracy, commonest = sectors.sector_accuracy(predictions).first()
     assert n_labelled >= 1000 and accuracy >= commonest + 0.2
 

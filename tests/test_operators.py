@@ -12,7 +12,9 @@ from tickerstar.operators.clipping import sigma_clip
 from tickerstar.operators.components import component_roots
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.ranking import exact_median, value_ranks
+from tickerstar.operators.sets import narrowed_to
 from tickerstar.operators.similarity import similar_pairs
+from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
 from tickerstar.operators.skew import greatest_before, lookup
 
 
@@ -33,7 +35,7 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join_and_spreads_the_hot_key(
     rows = [(at, None if at % 3 == 0 else rng.randrange(500)) for at in range(6000)]
     table = [(None, -1), *((key, 2 * key) for key in range(400))]
     session = large_spark.newSession()
-    session.conf.set("spark.tickerstar.broadcastLimitBytes", "-1")
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -48,6 +50,15 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join_and_spreads_the_hot_key(
     assert max(Counter(row[3] for row in placed).values()) < len(rows) / 6
 
 
+def test_a_large_table_is_narrowed_to_the_rows_of_a_small_batch(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    stored = session.range(5000).selectExpr("nullif(id, 7) AS key", "CAST(id AS double) AS x")
+    batch = frame(session, "key bigint, x double", [(None, 7.0), (0, -0.0), (3, 4.0), (3, 4.0)])
+    assert_same_rows(narrowed_to(stored, batch, ["key", "x"]), [(0, 0.0), (None, 7.0)])
+    assert narrowed_to(stored, stored, ["key"]) is stored
+
+
 def test_greatest_before_carries_values_across_the_blocks_of_a_hot_key(spark, rng):
     rows = [
         (

@@ -54,6 +54,19 @@ def test_replacing_a_period_keeps_the_others_and_reuses_no_key(spark, store):
     assert reopened.truncate(EVENTS).next_key(EVENTS) == 0
 
 
+def test_consolidating_keeps_rows_and_keys_in_fewer_files(store):
+    store.discard(EVENTS, [MONDAY])
+    store.consolidate().publish()
+    assert (ids(store[EVENTS]), store.next_key(EVENTS)) == ([2, 3, 7], 8)
+    assert len(store[EVENTS].inputFiles()) == 1
+
+
+def test_a_table_keeps_its_definition_when_emptied_and_refuses_other_types(spark, store):
+    assert TableStore(spark, store.truncate(EVENTS).publish().path).definitions() == [EVENTS]
+    with pytest.raises(TypeError):
+        store.create(Table(EVENTS.name, "id string"))
+
+
 def test_a_load_without_rows_adds_no_version(spark, store):
     store.append(EVENTS, store[EVENTS].where("id < 0"))
     assert store.publish().version == 1

@@ -1,11 +1,11 @@
-"""Price series of single stocks. Splits and wrong prices are shown as they were scraped."""
+"""Price series of single stocks. Only `split_adjusted` changes a scraped price."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerstar.analytics.daily import BY_STOCK, closes, with_previous_close
+from tickerstar.analytics.daily import BY_STOCK, STOCK_DAY, closes, with_previous_close
 from tickerstar.functions.dates import month_start
 from tickerstar.functions.sql import exprs
 from tickerstar.model import DATE, Tables
@@ -140,3 +140,28 @@ def risk_figures(star: Tables) -> DataFrame:
             )
         )
     )
+
+
+def split_adjusted(star: Tables, tolerance: float = 0.05) -> DataFrame:
+    """Each close as it would be with today's number of shares, so that a split is no price fall.
+
+    Market value over price implies the number of shares. A split is a step of that number by a
+    whole factor, up or down, between two steady stretches; a wrong price is a step there and back.
+    `split_factor` is the new shares for each old one, and 1 on all other dates.
+    """
+    counted = closes(star, "cap").selectExpr("*", "ln(cap) - ln(close_price) AS log_shares")
+    # Closes without a market value form a series of their own, in which no step is found.
+    known = "OVER (PARTITION BY stockcode, log_shares IS NULL ORDER BY loaddate)"
+    steps = counted.repartition("stockcode").selectExpr(
+        "*", f"log_shares - lag(log_shares) {known} AS step"
+    )
+    whole = "rint(exp(abs(step)))"
+    is_split = f"""{whole} >= 2 AND abs(abs(step) - ln({whole})) < {tolerance}
+        AND abs(lag(step) {known}) < {tolerance} AND abs(lead(step) {known}) < {tolerance}"""
+    splits = steps.selectExpr(
+        *STOCK_DAY, "close_price", f"IF({is_split}, pow({whole}, sign(step)), 1D) AS split_factor"
+    )
+    newest_first = Window.partitionBy("stockcode").orderBy(F.desc("loaddate"))
+    return splits.withColumn("from_here", F.product("split_factor").over(newest_first)).selectExpr(
+        *splits.columns, "close_price * split_factor / from_here AS adjusted_close"
+    )

@@ -54,8 +54,13 @@ def replace_star(offered: Tables, path: str) -> dict[Table, Audit]:
 
 
 def truncate_star(spark: SparkSession, path: str) -> None:
-    """Empty the fact and its dimensions in one step. Other tables of the store keep their rows."""
-    TableStore(spark, path).truncate(*STAR).publish()
+    """Empty the fact and its dimensions in one step. Other tables of the store keep their rows.
+
+    The marks of earlier loads go too, so that the next run loads all of staging again.
+    """
+    store = TableStore(spark, path).truncate(*STAR)
+    store.marks.clear()
+    store.publish()
 
 
 def load_facts(pending: DataFrame, dimensions: Tables, path: str, load_name: str) -> TableStore:

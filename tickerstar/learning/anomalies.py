@@ -42,9 +42,10 @@ _WITNESSES = ("usual", "day_before", "day_after")
 def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
     """One row for each staged row: `score`, `is_suspect` and the `reasons` for suspicion.
 
-    The score is the row's largest deviation in robust standard deviations. A missing code or time,
-    an unusual label and the absence of a figure that the stock normally has each score
-    `SUSPECT_SCORE`. `has_history` tells whether the warehouse knows the stock.
+    Each signal deviates by some number of robust standard deviations, and becomes a reason from
+    `SUSPECT_SCORE` on. A missing code or time, an unusual label and the absence of a figure that
+    the stock normally has count exactly that much. The score is the root of the summed squares.
+    `has_history` tells whether the warehouse knows the stock.
     """
     wide = cleanse(spread(staged, "id")).selectExpr("*", f"{cap_amount('marketcap')} AS cap")
     rows, profiles = in_parallel(
@@ -66,8 +67,8 @@ def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
     return scored.selectExpr(
         "id",
         *STOCK_DAY,
-        "array_max(deviations) AS score",
-        f"score >= {SUSPECT_SCORE} AS is_suspect",
+        "sqrt(aggregate(deviations, 0D, (total, next) -> total + next * next)) AS score",
+        f"array_max(deviations) >= {SUSPECT_SCORE} AS is_suspect",
         f"filter({names}, (name, at) -> deviations[at] >= {SUSPECT_SCORE}) AS reasons",
         "has_history",
     )

@@ -85,6 +85,11 @@ def price_returns_and_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.returns_and_averages(Folder(spark, data_dir))
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's closes with its splits detected and earlier prices adjusted for them."""
+    return prices.split_adjusted(Folder(spark, data_dir))
+
+
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's first, highest, lowest and last close per month."""
     return prices.monthly_bars(Folder(spark, data_dir))

@@ -218,3 +218,20 @@ FROM (SELECT DISTINCT sector, loaddate FROM dated) d
 JOIN dated f
   ON f.sector IS NOT DISTINCT FROM d.sector AND f.loaddate BETWEEN d.loaddate - 29 AND d.loaddate
 GROUP BY ALL"""
+
+SPLIT_ADJUSTED_CLOSES = f"""
+WITH {DAILY},
+shares AS (
+    SELECT id, stockcode, loaddate,
+           cap / lastprice / lag(cap / lastprice) OVER (PARTITION BY stockcode ORDER BY loaddate)
+               AS growth
+    FROM last_priced WHERE cap > 0),
+splits AS (
+    SELECT id, if(growth > 1, round(growth), 1 / round(1 / growth)) AS factor FROM shares
+    WINDOW w AS (PARTITION BY stockcode ORDER BY loaddate)
+    QUALIFY abs(ln(growth / factor)) < 0.05 AND abs(ln(lag(growth) OVER w)) < 0.05
+        AND abs(ln(lead(growth) OVER w)) < 0.05)
+SELECT stockcode, loaddate, lastprice AS close_price, coalesce(factor, 1) AS split_factor,
+       lastprice / coalesce(product(factor) OVER (PARTITION BY stockcode ORDER BY loaddate
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjusted_close
+FROM last_priced LEFT JOIN splits USING (id)"""

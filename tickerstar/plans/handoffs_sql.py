@@ -2,6 +2,8 @@
 
 from tickerstar.plans.shared_sql import (
     DIMENSIONS,
+    FACT,
+    MEMBERS,
     NAMES,
     PLACEHOLDERS,
     RECORD,
@@ -78,3 +80,8 @@ SELECT file_id, column_name,
        count(value) AS n_values, count(*) - count(value) AS n_missing,
        count(*) FILTER (regexp_full_match(value, '0[0-9]+')) AS n_leading_zero
 FROM cells GROUP BY file_id, column_name"""
+
+# CSV turns an empty name or code into null on its way to the dimension task.
+HANDOFF_TASKS_TO_WAREHOUSE = f"""
+WITH {merged(f"({EXTRACT_SOURCES_TO_CSV})", stored="false")}
+SELECT {FACT}, {MEMBERS} FROM published"""

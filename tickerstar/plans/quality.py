@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerstar.model import PAGES, STAGING
-from tickerstar.quality import crawl, staged
+from tickerstar.model import COMPANY, PAGES, STAGING
+from tickerstar.quality import crawl, repairs, staged
 from tickerstar.sources.folder import Folder
 
 
@@ -49,3 +49,13 @@ def crawl_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetches differ from the previous fetch of the same address."""
     return crawl.page_changes(Folder(spark, data_dir)[PAGES])
+
+
+def standard_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged label with the commonest spelling of it."""
+    return repairs.label_spellings(Folder(spark, data_dir)[STAGING])
+
+
+def restore_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company members whose code lost its leading zeros, with the code that it was."""
+    return repairs.restored_codes(Folder(spark, data_dir)[COMPANY])

@@ -70,3 +70,20 @@ FROM (SELECT *, lag(page_id) OVER w AS previous_page_id,
                   WHEN lag(html) OVER w = html THEN 'same' ELSE 'changed' END AS status
       FROM listing_pages WHERE html IS NOT NULL AND fetched_at IS NOT NULL
       WINDOW w AS (PARTITION BY url ORDER BY fetched_at, page_id))"""
+
+STANDARD_LABEL_SPELLINGS = rf"""
+SELECT column_name, label, count(*) AS n_rows,
+       first(label) OVER (
+           PARTITION BY column_name, translate(trim(label, E' \t\r\n'),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           ORDER BY count(*) DESC, label) AS standard
+FROM {cleansed()} UNPIVOT (label FOR column_name IN (marketname, shariah, sector))
+GROUP BY column_name, label"""
+
+RESTORE_STOCK_CODES = f"""
+SELECT company_key, companyfullname, stockcode, first(stockcode) OVER w AS restored_code,
+       first(company_key) OVER w AS restored_key
+FROM dim_company WHERE companyfullname NOT IN {PLACEHOLDERS} AND ltrim(stockcode, '0') <> ''
+WINDOW w AS (PARTITION BY companyfullname, ltrim(stockcode, '0')
+             ORDER BY length(stockcode) DESC, company_key)
+QUALIFY stockcode <> restored_code"""

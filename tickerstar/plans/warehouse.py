@@ -106,9 +106,8 @@ def renumber_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all seven tables, empty the six of the star, and compare their sizes and columns."""
-    tables = (STAGING, *STAR)
     filled = TableStore(spark, scratch_path(spark, "warehouse"))
-    filled.copy_from(Folder(spark, data_dir), tables).publish()
+    filled.copy_from(Folder(spark, data_dir), (STAGING, *STAR)).publish()
     truncate_star(spark, filled.path)
     emptied = TableStore(spark, filled.path)
     return union_all(
@@ -116,7 +115,7 @@ def truncate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_after")
         .withColumn("rows_before", filled[table].selectExpr("count(*)").scalar())
         .selectExpr("*", f"array({listed(map(quoted, table.columns))}) AS column_names")
-        for table in (emptied.definition(table.name) for table in tables)
+        for table in emptied.definitions()
     ).select("table_name", "rows_before", "rows_after", "column_names")
 
 

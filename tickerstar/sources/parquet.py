@@ -1,4 +1,4 @@
-"""Reading tables with their declared schemas."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.model import Table
 
+# Narrow rows compress so well that a row group of the default size would be too much for one task.
+_ROWS_PER_GROUP = 500_000
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new table. It is an error if the path exists."""
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
+
 
 def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Read Parquet files with the table's declared schema."""

@@ -15,9 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.sources.files import FileSystem
-
-# Narrow rows compress so well that a row group of the default size would be too much for a task.
-_ROWS_PER_GROUP = 250_000
+from tickerstar.sources.parquet import write_parquet
 
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -39,7 +37,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once, into a new table in `folder` or in scratch, and read them back."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
-    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -23,7 +23,7 @@ from tickerstar.model import Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.session import for_each
 from tickerstar.sources.files import FileSystem
-from tickerstar.sources.parquet import empty_table, read_parquet
+from tickerstar.sources.parquet import empty_table, read_parquet, write_parquet
 from tickerstar.sources.scratch import materialize, working_folder
 
 
@@ -32,15 +32,25 @@ class ConcurrentLoadError(RuntimeError):
 
 
 @dataclass
-class Part:
+class _Part:
     """One written folder. If `superseded`, it also holds periods that it no longer serves."""
 
     folder: str
-    highest_key: int | None = None
-    periods: list[str | None] = field(default_factory=list)
+    highest_key: int | None
+    periods: list[str | None]
     superseded: bool = False
 
 
+@dataclass
+class _Entry:
+    """What a manifest says about one table."""
+
+    columns: dict[str, str] = field(default_factory=dict)
+    period: str | None = None
+    highest_key: int | None = None
+    parts: list[_Part] = field(default_factory=list)
+
+
 class TableStore:
     """The newest published version at `path`, plus whatever this object has changed since.
 
@@ -57,11 +67,9 @@ class TableStore:
         manifest = json.loads(self._files.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
-        self._columns: dict[str, dict[str, str]] = manifest.get("columns", {})
-        self._highest_keys: dict[str, int] = manifest.get("highest_keys", {})
-        self._parts = {
-            name: [Part(**part) for part in parts]
-            for name, parts in manifest.get("tables", {}).items()
+        self._entries = {
+            name: _Entry(**entry | {"parts": [_Part(**part) for part in entry["parts"]]})
+            for name, entry in manifest.get("tables", {}).items()
         }
         self._published = self._contents()
         self._scans: dict[tuple, DataFrame] = {}
@@ -70,32 +78,36 @@ class TableStore:
         return self.read(table)
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._parts
+        return table.name in self._entries
 
-    def definition(self, name: str) -> Table:
-        """A table's columns as the store has recorded them."""
-        return Table(name, listed(map(" ".join, self._columns[name].items())))
+    def definitions(self) -> list[Table]:
+        """The store's tables, with the columns that it has recorded for them."""
+        return [
+            Table(name, listed(map(" ".join, entry.columns.items())), period=entry.period)
+            for name, entry in self._entries.items()
+        ]
 
     def snapshot(self) -> Self:
         """A view for reading the tables as they are now, while this object goes on changing."""
         frozen = copy(self)
-        frozen._parts, frozen._highest_keys = deepcopy((self._parts, self._highest_keys))
+        frozen._entries = deepcopy(self._entries)
         return frozen
 
     def is_empty(self, table: Table) -> bool:
-        return not self._parts.get(table.name)
+        return not self._entry(table).parts
 
     def next_key(self, table: Table, first: int = 0) -> int:
         """One above the highest key that the table has held since it was last truncated."""
-        return self._highest_keys.get(table.name, first - 1) + 1
+        highest = self._entry(table).highest_key
+        return first if highest is None else highest + 1
 
     def periods(self, table: Table) -> set[str | None]:
         """The periods that the table holds, as text."""
-        return {period for part in self._parts.get(table.name, []) for period in part.periods}
+        return {period for part in self._entry(table).parts for period in part.periods}
 
     def read(self, table: Table, periods: Collection[object] | None = None) -> DataFrame:
         """The table, or just some of its periods. Parts without those are not even listed."""
-        parts = self._parts.get(table.name, [])
+        parts = self._entry(table).parts
         if periods is None:
             return self._read_parts(table, parts)
         wanted = _labels(periods)
@@ -104,50 +116,44 @@ class TableStore:
 
     def read_from(self, table: Table, first_key: int) -> DataFrame:
         """The rows with a key of at least `first_key`, which is what later loads have added."""
-        parts = [part for part in self._parts.get(table.name, []) if part.highest_key >= first_key]
+        parts = [part for part in self._entry(table).parts if part.highest_key >= first_key]
         return self._read_parts(table, parts).where(f"{table.key} >= {first_key}")
 
     def create(self, *tables: Table) -> Self:
         """Declare empty tables. One that exists keeps its rows and types, and may gain columns."""
         for table in tables:
-            declared = self._columns.get(table.name, {})
-            if any(declared.get(name, kind) != kind for name, kind in table.types.items()):
-                raise TypeError(f"{table.name} is stored with other column types: {declared}")
-            self._columns[table.name] = declared | table.types
-            self._parts.setdefault(table.name, [])
+            entry = self._entries.setdefault(table.name, _Entry(period=table.period))
+            columns = entry.columns | table.types
+            if not entry.columns.items() <= columns.items():
+                raise TypeError(f"{table.name} is stored with other column types: {entry.columns}")
+            entry.columns = columns
         return self
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the rows, matching columns by name, and return them as read from their files."""
+        entry = self.create(table)._entry(table)
         folder = f"{table.name}/{uuid4().hex}"
         observation = Observation()
         observed = self._shaped(table, rows).observe(observation, F.expr(_summary(table)))
         self._write(observed, f"{self.path}/{folder}")
         summary = json.loads(observation.get["summary"])
-
-        self.create(table)
         if not summary["n_rows"]:
             return empty_table(self.spark, table)
+
         periods = sorted(summary.get("periods", [])) + ([None] if summary.get("undated") else [])
-        part = Part(folder, summary.get("highest_key"), periods)
-        self._parts[table.name].append(part)
-        if part.highest_key is not None:
-            before = self._highest_keys.get(table.name, part.highest_key)
-            self._highest_keys[table.name] = max(before, part.highest_key)
+        part = _Part(folder, summary.get("highest_key"), periods)
+        entry.parts.append(part)
+        entry.highest_key = max({entry.highest_key, part.highest_key} - {None}, default=None)
         return self._read_parts(table, [part])
 
     def discard(self, table: Table, periods: Collection[object] | None = None) -> None:
         """Drop all rows, or those of some periods, without rewriting any. Keys are not reused."""
-        self.create(table)
-        if periods is None:
-            self._parts[table.name] = []
-            return
-        dropped = _labels(periods)
-        parts = self._parts[table.name]
-        for part in parts:
+        entry = self.create(table)._entry(table)
+        dropped = self.periods(table) if periods is None else _labels(periods)
+        for part in entry.parts:
             part.superseded |= not dropped.isdisjoint(part.periods)
             part.periods = [period for period in part.periods if period not in dropped]
-        self._parts[table.name] = [part for part in parts if part.periods]
+        entry.parts = [part for part in entry.parts if part.periods]
 
     def replace(
         self, table: Table, rows: DataFrame, periods: Collection[object] | None = None
@@ -157,18 +163,10 @@ class TableStore:
         return self.append(table, rows)
 
     def truncate(self, *tables: Table) -> Self:
-        """Empty the tables and restart their keys."""
+        """Empty the tables and restart their keys. Their definitions stay."""
         for table in tables:
             self.discard(table)
-            self._highest_keys.pop(table.name, None)
-        return self
-
-    def consolidate(self, table: Table) -> Self:
-        """Rewrite a table that many small loads have built as one part, ordered by period."""
-        rows = self[table]
-        if table.period:
-            rows = rows.hint("rebalance", table.period).sortWithinPartitions(table.period)
-        self.replace(table, rows)
+            self._entry(table).highest_key = None
         return self
 
     def copy_from(self, source: Tables, tables: Iterable[Table]) -> Self:
@@ -181,6 +179,16 @@ class TableStore:
         for_each(self.spark, tables, fill)
         return self
 
+    def consolidate(self) -> Self:
+        """Rewrite each table that many small loads have built as one part, ordered by period."""
+
+        def rewrite(table: Table) -> None:
+            order = table.period or table.key
+            self.replace(table, self[table].hint("rebalance", order).sortWithinPartitions(order))
+
+        for_each(self.spark, (t for t in self.definitions() if self._entry(t).parts[1:]), rewrite)
+        return self
+
     def publish(self) -> Self:
         """Show all changes to later readers at once. Without changes no version is added."""
         contents = self._contents()
@@ -198,12 +206,15 @@ class TableStore:
         return rows.selectExpr(*table.casts)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        write_parquet(rows, path)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return read_parquet(self.spark, table, *paths)
 
-    def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _entry(self, table: Table) -> _Entry:
+        return self._entries.get(table.name, _Entry())
+
+    def _read_parts(self, table: Table, parts: list[_Part]) -> DataFrame:
         intact = [part for part in parts if not part.superseded]
         scans = [self._open(table, intact)] if intact else []
         for part in parts:
@@ -211,7 +222,7 @@ class TableStore:
                 scans.append(self._open(table, [part]).where(_in_periods(table, part.periods)))
         return union_all(scans) if scans else empty_table(self.spark, table)
 
-    def _open(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _open(self, table: Table, parts: list[_Part]) -> DataFrame:
         """Parts never change, so their files are listed only once."""
         paths = [f"{self.path}/{part.folder}" for part in parts]
         if (table, *paths) not in self._scans:
@@ -219,12 +230,8 @@ class TableStore:
         return self._scans[table, *paths]
 
     def _contents(self) -> dict:
-        return {
-            "marks": dict(self.marks),
-            "columns": dict(self._columns),
-            "highest_keys": dict(self._highest_keys),
-            "tables": {name: list(map(asdict, parts)) for name, parts in self._parts.items()},
-        }
+        tables = {name: asdict(entry) for name, entry in self._entries.items()}
+        return {"marks": dict(self.marks), "tables": tables}
 
 
 def periods_of(table: Table, rows: DataFrame) -> list[object]:
