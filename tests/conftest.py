@@ -10,7 +10,7 @@ from tickerstar.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving time, where a local time that shifts would show."""
+    """A session that retries tasks, in a time zone where a local time that shifts would show."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
@@ -20,7 +20,7 @@ def spark():
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

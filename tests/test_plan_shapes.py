@@ -47,7 +47,7 @@ def test_each_page_is_parsed_once_even_when_its_rows_are_filtered(explained):
 
 
 def test_filters_and_column_choice_reach_the_scan(explained):
-    assert "GreaterThanOrEqual(loaddatetime,2024-05-31" in explained(steps.latest_day_rows)
+    assert "GreaterThanOrEqual(id," in explained(steps.latest_day_rows)
     bars = explained(analytics.monthly_price_bars)
     assert "GreaterThan(lastprice,0.0)" in bars
     assert "struct<id:bigint,company_key:bigint,lastprice:double,loaddate_key:bigint>" in bars

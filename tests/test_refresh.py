@@ -1,6 +1,8 @@
 """What the loads promise: known keys, no change on a repeat, and nothing published on a failure."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests import golden
 from tests.golden import EXPECTED, STAGED
@@ -49,6 +51,17 @@ def test_one_load_of_shuffled_compacted_rows_gives_the_same_star(spark, path, tm
     assert (tmp_path / "compacted" / "loaddate=2021-07-01").is_dir()
 
 
+def test_tasks_that_fail_once_change_no_key(spark, path):
+    @F.udf("boolean")
+    def fails_once(_):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return True
+
+    refresh(golden.staged(spark).where(fails_once("id")), path)
+    assert_star(spark, path)
+
+
 def test_a_load_that_stops_after_all_its_writes_publishes_nothing(spark, path):
     with pytest.raises(InterruptedError):
         refresh(golden.staged(spark, STAGED[4:]), path, stop_at(refreshing.CHECKS_PASSED))

@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tickerstar.etl.cleansing import cleanse, with_finite_measures
 from tickerstar.etl.constraints import enforce
 from tickerstar.etl.dimensions import merge_dimensions
+from tickerstar.etl.staging import period_filters
 from tickerstar.etl.star import date_keys_of, facts_on_dates_of, with_keys, with_members
 from tickerstar.functions.dates import date_of, month_start
 from tickerstar.model import DATE, FACT, MEASURES, STAR, WIDE, Table, Tables
@@ -137,24 +137,15 @@ def backfill(
     Each month is published with a mark, so a restart under the same `name` skips finished months.
     """
     store = TableStore(staged.sparkSession, path)
-    months = staged.selectExpr(month_start(date_of("loaddatetime"))).distinct().collect()
-    for month in sorted((month for (month,) in months), key=lambda month: month or date.max):
+    for month, in_month in period_filters(staged, month_start(date_of("loaddatetime"))).items():
         mark = f"{name}:{month or 'undated'}"
         if mark not in store.marks:
-            merge(staged.where(_in_month(month)), store, on_progress)
+            merge(staged.where(in_month), store, on_progress)
             store.marks[mark] = store.version + 1
             store.publish()
     return store
 
 
-def _in_month(month: date | None) -> str:
-    """A test on the bare column, so that Parquet skips the row groups of other months."""
-    if month is None:
-        return "loaddatetime IS NULL"
-    start = f"TIMESTAMP_NTZ '{month}'"
-    return f"loaddatetime >= {start} AND loaddatetime < {start} + INTERVAL 1 MONTH"
-
-
 def _copy_star(star: Tables, store: TableStore) -> TableStore:
     def copy(table: Table) -> None:
         store.truncate(table).append(table, with_finite_measures(star[table]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from tickerstar.etl.cleansing import cleanse, cleansed
 from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout, listing_records
 from tickerstar.etl.star import denormalize, facts_on_dates_of
 from tickerstar.functions.dates import date_of
-from tickerstar.functions.sql import exprs, listed
+from tickerstar.functions.sql import among, exprs, listed
 from tickerstar.model import NAMES, STAGING, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import first_seen
@@ -103,10 +103,23 @@ def mark_latest_day(staged: DataFrame) -> DataFrame:
     )
 
 
+def period_filters(staged: DataFrame, period: str) -> dict[date | None, str]:
+    """For each value of a date expression, oldest first and null last, a filter for its rows.
+
+    Spark cannot skip Parquet row groups by a local time, but it can by id, and ids roughly follow
+    time. So each filter also names the period's range of ids.
+    """
+    spans = staged.groupBy(*exprs(period)).agg(*exprs("min(id)", "max(id)")).collect()
+    return {
+        value: f"id BETWEEN {lowest} AND {highest} AND {among(period, 'date', [value])}"
+        for value, lowest, highest in sorted(spans, key=lambda span: span[0] or date.max)
+    }
+
+
 def latest_day(staged: DataFrame) -> DataFrame:
-    """The rows of the newest load date. The bound is a literal, so it reaches the Parquet scan."""
-    (day,) = newest_load_time(staged).selectExpr(date_of("max_loaddatetime")).first()
-    return staged.where(f"loaddatetime >= TIMESTAMP_NTZ '{day}'" if day else "false")
+    """The rows of the newest load date; none if no row has a time."""
+    days = period_filters(staged.where("loaddatetime IS NOT NULL"), date_of("loaddatetime"))
+    return staged.where(days[max(days)] if days else "false")
 
 
 def compact(staged: DataFrame, path: str) -> DataFrame:

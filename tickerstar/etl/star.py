@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,7 @@ def with_members(
     facts: DataFrame,
     star: Tables,
     columns: Iterable[str] = WIDE,
-    salt_by: Iterable[str] = ("id",),
+    salt_by: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Add the named dimension columns to facts. A null or unmatched key gives nulls."""
     columns = set(columns)
@@ -27,7 +27,7 @@ def with_members(
         if wanted := [column for column in dimension.columns[1:] if column in columns]:
             key = dimension.fact_key
             members = star[dimension].selectExpr(f"{dimension.key} AS {key}", *wanted)
-            facts = lookup(facts, members, [key], salt_by=tuple(salt_by))
+            facts = lookup(facts, members, [key], salt_by=salt_by)
     return facts
 
 
@@ -38,14 +38,15 @@ def denormalize(star: Tables, facts: DataFrame | None = None) -> DataFrame:
 
 
 def with_keys(
-    wide: DataFrame, star: Tables, dimensions: Iterable[Dimension] = DIMENSIONS
+    wide: DataFrame, star: Tables, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Add each dimension's key to wide rows: the lowest whose member matches, null if none does.
 
     Companies match on both names and the code, so a rename never multiplies a row. Null matches
     null, so a row without a market finds the null member.
     """
-    for dimension in dimensions:
+    # Companies come last. Theirs is the lookup that may shuffle, and by then the rows are narrower.
+    for dimension in reversed(dimensions):
         members = first_seen(unsplit(star[dimension]), dimension.identity, dimension.key)
         members = members.withColumnRenamed(dimension.key, dimension.fact_key)
         wide = lookup(wide, members, dimension.identity, null_safe=True)

@@ -36,7 +36,7 @@ _SIGNALS = {
 }
 _LABELS = ("companyfullname", *LABELS)
 _ALL = (*_SIGNALS, *_LABELS)
-_WITNESSES = ("usual", "day_before", "day_after")
+_WITNESSES = ("usual", "before", "after")
 
 
 def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
@@ -60,7 +60,7 @@ def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
     scored = compared.selectExpr(
         "id",
         *STOCK_DAY,
-        "usual IS NOT NULL AS has_history",
+        "n_days IS NOT NULL AS has_history",
         f"array({listed(deviations.values())}) AS deviations",
     )
     names = f"array({listed(map(quoted, deviations))})"
@@ -75,26 +75,20 @@ def score_listings(staged: DataFrame, star: Tables) -> DataFrame:
 
 
 def stock_profiles(star: Tables) -> DataFrame:
-    """Each stock's `usual` signals and labels, and each signal's `spread`, from its daily facts.
+    """Each stock's usual signals and labels, and each signal's spread, from its daily facts.
 
     A signal that is mostly missing is usually null.
     """
     keys = ("company_key", "market_key", "shariah_key", "sector_key")
     days = _signals(with_members(daily_facts(star, *keys, "cap", *MEASURES), star, _LABELS))
-    usual, spreads = [], []
+    figures = ["count(*) AS n_days", *(f"mode({name}, true) AS usual_{name}" for name in _LABELS)]
     for name in _SIGNALS:
         quartiles = f"percentile({name}, array(0.25, 0.5, 0.75))"
-        usual.append(f"IF(2 * count({name}) > count(*), {quartiles}[1], NULL) AS {name}")
+        figures.append(f"IF(2 * count({name}) > count(*), {quartiles}[1], NULL) AS usual_{name}")
         # For normal data the interquartile range is 1.349 standard deviations.
-        spreads.append(f"({quartiles}[2] - {quartiles}[0]) / 1.349 AS {name}")
-    usual += [f"mode({name}, true) AS {name}" for name in _LABELS]
-    profiles = days.groupBy("stockcode").agg(
-        *exprs(
-            "count(*) AS n_days",
-            f"struct({listed(usual)}) AS usual",
-            f"struct({listed(spreads)}) AS spread",
-        )
-    )
+        figures.append(f"({quartiles}[2] - {quartiles}[0]) / 1.349 AS spread_{name}")
+    # Days are gathered first, because partial percentiles are larger than the rows behind them.
+    profiles = days.repartition("stockcode").groupBy("stockcode").agg(*exprs(*figures))
     return profiles.where(f"n_days >= {MIN_DAYS}")
 
 
@@ -112,19 +106,20 @@ def _neighbouring_days(rows: DataFrame) -> DataFrame:
     """For each stock and staged date, the last row of the date before and of the date after."""
     days = rows.dropna(subset=STOCK_DAY).groupBy(*STOCK_DAY)
     last = days.agg(*exprs(*(f"max_by({name}, id) AS {name}" for name in _ALL)))
-    return last.selectExpr(*STOCK_DAY, f"struct({listed(_ALL)}) AS day").selectExpr(
+    return last.selectExpr(
         *STOCK_DAY,
-        f"lag(day) OVER ({BY_STOCK}) AS day_before",
-        f"lead(day) OVER ({BY_STOCK}) AS day_after",
+        *(f"lag({name}) OVER ({BY_STOCK}) AS before_{name}" for name in _ALL),
+        *(f"lead({name}) OVER ({BY_STOCK}) AS after_{name}" for name in _ALL),
     )
 
 
 def _deviation(name: str) -> str:
     """The distance to the witness that agrees best, or 0 if there is no witness."""
     if name in _LABELS:
-        agrees = f"greatest({listed(f'{name} = {witness}.{name}' for witness in _WITNESSES)})"
+        agrees = f"greatest({listed(f'{name} = {witness}_{name}' for witness in _WITNESSES)})"
         return f"IF(NOT {agrees}, {SUSPECT_SCORE}D, 0D)"
-    nearest = f"least({listed(f'abs({name} - {witness}.{name})' for witness in _WITNESSES)})"
-    scale = f"greatest(spread.{name}, {_SIGNALS[name][1]}D)"
-    has_it = (f"nvl2({witness}, {witness}.{name} IS NOT NULL, NULL)" for witness in _WITNESSES)
+    nearest = f"least({listed(f'abs({name} - {witness}_{name})' for witness in _WITNESSES)})"
+    scale = f"greatest(spread_{name}, {_SIGNALS[name][1]}D)"
+    # A witness that exists has a hash for every label.
+    has_it = (f"nvl2({w}_sector, {w}_{name} IS NOT NULL, NULL)" for w in _WITNESSES)
     return f"coalesce({nearest} / {scale}, IF(least({listed(has_it)}), {SUSPECT_SCORE}D, 0D))"

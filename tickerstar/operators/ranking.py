@@ -64,14 +64,14 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
     a second ranks only the bands in the middle. `rows` is read twice.
     """
     middle = ("(n_values - 1) DIV 2", "n_values DIV 2")
-    banded = _banded(rows.selectExpr(*group, value), value)
+    banded = _banded(rows, value)
     bands = _band_offsets(banded, group, "count(*)").where(
         f"_before <= {middle[1]} AND _before + _size > {middle[0]}"
     )
-    counts = _value_counts(banded, group, value)
     keys = [*group, "_band"]
-    near = lookup(counts, materialize(bands), keys, "inner", null_safe=True, salt_by=[value])
-    central = _with_n_below(near, group, value).where(
+    near = lookup(banded, materialize(bands), keys, "inner", null_safe=True, salt_by=rows.columns)
+    counts = _value_counts(near, [*group, "_before", "n_values"], value)
+    central = _with_n_below(counts, group, value).where(
         f"n_below <= {middle[1]} AND n_below + _copies > {middle[0]}"
     )
     return central.groupBy(*group).agg(*exprs(f"min({value}) / 2 + max({value}) / 2 AS {name}"))

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs
+from tickerstar.operators.sizing import spread
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 
 MISS_RATE = 0.001
-CROWDED_BUCKET = 64
+CROWDED_BUCKET = 32
 TILE_SIZE = 256
 
 # Bands are made so long that a pair at the threshold agrees in about this share of them.
@@ -37,7 +38,7 @@ def similar_pairs(
     """
     trigrams = "array_distinct(regexp_extract_all(name, '(?s)(?=(...)).', 1))"
     distinct = materialize(
-        names.where("length(name) >= 3")
+        spread(names.where("length(name) >= 3"), "name")
         .groupBy("name")
         .agg(*exprs("min(key) AS id", "count(*) AS n_members"))
         .selectExpr("*", f"transform({trigrams}, trigram -> xxhash64(trigram)) AS trigrams")
@@ -113,6 +114,8 @@ def _verified(candidates: DataFrame, distinct: DataFrame, threshold: float) -> D
         pairs = lookup(pairs, sets, [f"id_{side}"], salt_by=[f"id_{other}"])
     return (
         pairs.selectExpr("*", "size(array_intersect(set_a, set_b)) AS n_shared")
+        # Implied by the last test, but it intersects the sets only once and stops most pairs.
+        .where(f"n_shared + 1 > (size(set_a) + size(set_b)) * {threshold / (1 + threshold)}D")
         .selectExpr(
             "name_a",
             "size_a",

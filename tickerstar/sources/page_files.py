@@ -25,7 +25,7 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
     """
     files = FileSystem(pages.sparkSession, folder)
     files.make_folder(folder)
-    uri = files.uri(folder)
+    uri = files.uri(folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = pyarrow.fs.FileSystem.from_uri(uri)
