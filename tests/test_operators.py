@@ -14,8 +14,9 @@ from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.ranking import exact_median, value_ranks
 from tickerstar.operators.sets import narrowed_to
 from tickerstar.operators.similarity import similar_pairs
-from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
+from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING, fits_broadcast, is_large
 from tickerstar.operators.skew import greatest_before, lookup
+from tickerstar.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -50,6 +51,18 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join_and_spreads_the_hot_key(
     assert max(Counter(row[3] for row in placed).values()) < len(rows) / 6
 
 
+def test_a_table_that_only_looks_small_on_disk_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "100000")
+
+    def table(length):
+        ids = session.range(1000, numPartitions=1)
+        return materialize(ids.selectExpr("id", f"space({length}) AS text"))
+
+    assert fits_broadcast(table(10))
+    assert not is_large(table(500)) and not fits_broadcast(table(500))
+
+
 def test_a_large_table_is_narrowed_to_the_rows_of_a_small_batch(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "1000")

@@ -14,7 +14,8 @@ from tickerstar.etl.loading import QUARANTINED_FACTS, load_facts, replace_star,
 from tickerstar.etl.refresh import adopt_star, backfill, refresh, reload_days
 from tickerstar.etl.renumbering import renumber
 from tickerstar.etl.star import facts_on_dates_of
-from tickerstar.model import FACT, MARKET, SECTOR, STAGING, STAR, WIDE_FACTS
+from tickerstar.model import COMPANY, FACT, MARKET, SECTOR, STAGING, STAR, WIDE_FACTS
+from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
 from tickerstar.sources.csv import Handoff
 from tickerstar.sources.store import TableStore
 
@@ -92,6 +93,20 @@ def test_a_restarted_backfill_continues_after_the_last_finished_month(spark, pat
     assert_star(spark, path)
 
 
+def test_a_small_load_into_a_far_larger_star_adds_only_its_unseen_rows(spark, path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "50000")
+    others = range(-20_000, 0)
+    stored = EXPECTED | {
+        COMPANY: EXPECTED[COMPANY][:2] + [(key, f"FIRM {key}", None, str(key)) for key in others],
+        FACT: EXPECTED[FACT][:2] + [(key, key, 0, 0, 0, "1b", key, 1, 1, 1, 0) for key in others],
+    }
+    adopt_star(golden.star(session, stored), path)
+    load = refresh(golden.staged(session), path)
+    assert_same_rows(load.added(COMPANY), EXPECTED[COMPANY][2:])
+    assert_same_rows(load.added(FACT), EXPECTED[FACT][2:])
+
+
 def test_a_new_date_reads_no_stored_facts(spark, path):
     store = adopt_star(golden.star(spark, EXPECTED | {FACT: EXPECTED[FACT][:3]}), path)
     assert not facts_on_dates_of(golden.staged(spark, STAGED[4:]), store).inputFiles()

@@ -9,7 +9,7 @@ from tickerstar.functions.dates import calendar_attributes
 from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import DATE, DIMENSIONS, Dimension
 from tickerstar.operators.numbering import number_rows
-from tickerstar.operators.sets import union_all, unseen
+from tickerstar.operators.sets import narrowed_to, union_all, unseen
 from tickerstar.session import for_each
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
@@ -24,8 +24,11 @@ def merge_dimensions(staged: DataFrame, store: TableStore) -> dict[Dimension, Da
     One scan of staging and one shuffle, of distinct members only, serve all five dimensions.
     A dimension that gains nothing is neither written nor returned.
     """
-    offered = cleanse(staged).selectExpr("id", _stacked(*DIMENSIONS))
-    stored = union_all(store[d].selectExpr(_stacked(d)) for d in DIMENSIONS)
+    wide = cleanse(staged)
+    offered = wide.selectExpr("id", _stacked(*DIMENSIONS))
+    stored = union_all(
+        narrowed_to(store[d], wide, d.identity).selectExpr(_stacked(d)) for d in DIMENSIONS
+    )
     members = unseen(offered, stored, ["dimension_no", *_IDENTITIES]).where(
         f"dimension_no <> {DIMENSIONS.index(DATE)} OR loaddate IS NOT NULL"
     )

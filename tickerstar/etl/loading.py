@@ -17,7 +17,7 @@ from tickerstar.model import (
     Tables,
 )
 from tickerstar.operators.skew import lookup
-from tickerstar.session import in_parallel
+from tickerstar.session import for_each, in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
@@ -48,11 +48,24 @@ def replace_star(offered: Tables, path: str) -> dict[Table, Audit]:
     """
     star = {table: offered[table] for table in STAR}
     audits = enforce(star, star)
-    star[FACT] = with_finite_measures(star[FACT])
-    TableStore(star[FACT].sparkSession, path).copy_from(star, STAR).publish()
+    copy_star(star, TableStore(star[FACT].sparkSession, path)).publish()
     return audits
 
 
+def copy_star(star: Tables, store: TableStore) -> TableStore:
+    """Put a star in the store, unchecked and unpublished, with null for NaN and infinity.
+
+    The marks of earlier loads no longer apply and are dropped.
+    """
+
+    def copy(table: Table) -> None:
+        store.truncate(table).append(table, with_finite_measures(star[table]))
+
+    for_each(store.spark, STAR, copy)
+    store.marks.clear()
+    return store
+
+
 def truncate_star(spark: SparkSession, path: str) -> None:
     """Empty the fact and its dimensions in one step. Other tables of the store keep their rows.
 

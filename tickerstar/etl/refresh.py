@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tickerstar.etl.cleansing import cleanse, with_finite_measures
 from tickerstar.etl.constraints import enforce
 from tickerstar.etl.dimensions import merge_dimensions
+from tickerstar.etl.loading import copy_star
 from tickerstar.etl.staging import period_filters
 from tickerstar.etl.star import date_keys_of, facts_on_dates_of, with_keys, with_members
 from tickerstar.functions.dates import date_of, month_start
@@ -22,7 +23,7 @@ from tickerstar.model import DATE, FACT, MEASURES, STAR, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import first_seen, narrowed_to, unseen
 from tickerstar.operators.sizing import is_known_empty
-from tickerstar.session import for_each, in_parallel
+from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
@@ -50,7 +51,7 @@ def adopt_star(star: Tables, path: str) -> TableStore:
 
     Only NaN and infinite measures change: they become null.
     """
-    return _copy_star(star, TableStore(star[DATE].sparkSession, path)).publish()
+    return copy_star(star, TableStore(star[DATE].sparkSession, path)).publish()
 
 
 def refresh(
@@ -81,11 +82,12 @@ def merge(
     Finding the new members and finding the new wide rows do not depend on each other, so they run
     side by side.
     """
+    store.create(*STAR)
     stored = start_from or store.snapshot()
 
     def write_dimensions() -> tuple[Load, dict[Table, DataFrame]]:
         if start_from:
-            _copy_star(start_from, store)
+            copy_star(start_from, store)
         load = Load(store, {table: store.next_key(table) for table in STAR})
         return load, merge_dimensions(staged, store)
 
@@ -144,11 +146,3 @@ def backfill(
             store.marks[mark] = store.version + 1
             store.publish()
     return store
-
-
-def _copy_star(star: Tables, store: TableStore) -> TableStore:
-    def copy(table: Table) -> None:
-        store.truncate(table).append(table, with_finite_measures(star[table]))
-
-    for_each(store.spark, STAR, copy)
-    return store

@@ -80,14 +80,17 @@ def with_serial_ids(records: DataFrame, first_id: int) -> DataFrame:
 
 
 def _without_ingested(pages: DataFrame, store: TableStore) -> DataFrame:
-    """Drop known pages. The join, which may move page bodies, is left out if ids do not overlap."""
+    """Drop known pages, going by their ids alone for as long as possible.
+
+    New pages usually lie above all known ones. Then a range filter finds them, and the bodies of
+    the old pages are neither read nor shuffled.
+    """
     if store.is_empty(INGESTED_PAGES):
         return pages
-    lowest, highest = pages.selectExpr("min(page_id)", "max(page_id)").first()
-    if lowest is None or lowest >= store.next_key(INGESTED_PAGES):
-        return pages
-    known = store.read_from(INGESTED_PAGES, lowest).where(f"page_id <= {highest}")
-    return pages.join(known, "page_id", "left_anti")
+    new_ids = store.without_known_keys(INGESTED_PAGES, pages.select("page_id"))
+    (lowest,) = new_ids.selectExpr("min(page_id)").first()
+    recent = pages.where("false" if lowest is None else f"page_id >= {lowest}")
+    return store.without_known_keys(INGESTED_PAGES, recent)
 
 
 def newest_load_time(staged: DataFrame) -> DataFrame:
@@ -150,8 +153,7 @@ def archive_loaded(staged: DataFrame, star: Tables, path: str) -> TableStore:
     """
     spark = staged.sparkSession
     store = TableStore(spark, path)
-    if not store.is_empty(ARCHIVE):
-        staged = staged.join(store[ARCHIVE], "id", "left_anti")
+    staged = store.without_known_keys(ARCHIVE, staged)
     stored = first_seen(denormalize(star, facts_on_dates_of(staged, star)), WIDE)
     raw = [column for column in STAGING.columns if column not in ("id", *NAMES)]
     wide = cleanse(staged, f"struct({listed(raw)}) AS raw")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tickerstar.etl.cleansing import cleansed, with_finite_measures
 from tickerstar.functions.sql import among, exprs
 from tickerstar.model import COMPANY, DATE, DIMENSIONS, FACT, WIDE, Dimension, Table, Tables
-from tickerstar.operators.sets import first_seen, union_all
+from tickerstar.operators.sets import narrowed_to, union_all
 from tickerstar.operators.sizing import unsplit
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.store import TableStore
@@ -45,12 +45,15 @@ def with_keys(
     Companies match on both names and the code, so a rename never multiplies a row. Null matches
     null, so a row without a market finds the null member.
     """
-    # Companies come last. Theirs is the lookup that may shuffle, and by then the rows are narrower.
+    keyed = wide
+    # Companies come last. That is the lookup that may shuffle, and by then the rows are narrower.
     for dimension in reversed(dimensions):
-        members = first_seen(unsplit(star[dimension]), dimension.identity, dimension.key)
-        members = members.withColumnRenamed(dimension.key, dimension.fact_key)
-        wide = lookup(wide, members, dimension.identity, null_safe=True)
-    return wide
+        members = unsplit(narrowed_to(star[dimension], wide, dimension.identity))
+        lowest = members.groupBy(*dimension.identity).agg(
+            *exprs(f"min({dimension.key}) AS {dimension.fact_key}")
+        )
+        keyed = lookup(keyed, lowest, dimension.identity, null_safe=True)
+    return keyed
 
 
 def with_code_matches(rows: DataFrame, star: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.operators.sizing import estimated_bytes, fits_broadcast
+from tickerstar.operators.sizing import estimated_bytes, fits_broadcast, is_large
 
 _FAR_LARGER = 8
 
@@ -54,10 +54,10 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, columns: Sequence[str])
     When a small batch meets a far larger table, the batch's hashes are broadcast and the table is
     filtered as it is scanned, so that it need not be shuffled. Otherwise nothing is filtered.
     """
-    if fits_broadcast(stored) or not fits_broadcast(incoming):
-        return stored
-    if estimated_bytes(stored) < _FAR_LARGER * estimated_bytes(incoming):
+    if not is_large(stored) or estimated_bytes(stored) < _FAR_LARGER * estimated_bytes(incoming):
         return stored
     digest = f"xxhash64({listed(columns)})"
-    wanted = F.broadcast(incoming.selectExpr(f"{digest} AS _wanted"))
-    return stored.join(wanted, F.expr(f"{digest} = _wanted"), "left_semi")
+    wanted = incoming.selectExpr(f"{digest} AS _wanted")
+    if not fits_broadcast(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), F.expr(f"{digest} = _wanted"), "left_semi")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 BROADCAST_LIMIT_SETTING = "spark.tickerstar.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 << 20
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 
+# Rows are taken to need between these many times as much memory as they need in Parquet.
+_LEAST_EXPANSION, _MOST_EXPANSION = 4, 128
 # A compressed file with less than this for each core has too few row groups to occupy them all.
 _BYTES_PER_CORE = 8 << 20
 _TINY_BYTES = 64 << 10
@@ -17,14 +19,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of the rows, which takes a pass over them."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            sizes.append(f"coalesce(octet_length(CAST({name} AS string)), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def is_known_empty(rows: DataFrame) -> bool:
     """Whether the optimizer can tell, without running a job, that the frame has no rows."""
     return rows._jdf.queryExecution().optimizedPlan().maxRows().toString() == "Some(0)"
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the estimate alone rules a broadcast out."""
+    return estimated_bytes(rows) * _LEAST_EXPANSION > _broadcast_limit(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is known to be small enough for every executor to hold a copy."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
+    """Whether every executor can hold a copy. Where the estimate leaves doubt, it is measured."""
+    limit = _broadcast_limit(rows)
+    if estimated_bytes(rows) * _MOST_EXPANSION <= limit:
+        return True
+    return not is_large(rows) and measured_bytes(rows) <= limit
 
 
 def unsplit(rows: DataFrame) -> DataFrame:

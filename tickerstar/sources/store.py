@@ -80,6 +80,12 @@ class TableStore:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._entries
 
+    def require(self, *tables: Table) -> Self:
+        """Raise unless the tables exist. Without this, a missing table reads as empty."""
+        if missing := [table.name for table in tables if table not in self]:
+            raise FileNotFoundError(f"no store at {self.path} has {listed(missing)}")
+        return self
+
     def definitions(self) -> list[Table]:
         """The store's tables, with the columns that it has recorded for them."""
         return [
@@ -119,6 +125,15 @@ class TableStore:
         parts = [part for part in self._entry(table).parts if part.highest_key >= first_key]
         return self._read_parts(table, parts).where(f"{table.key} >= {first_key}")
 
+    def without_known_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks. If all lie above its keys, nothing is joined."""
+        if self.is_empty(table):
+            return rows
+        (lowest,) = rows.selectExpr(f"min({table.key})").first()
+        if lowest is None or lowest >= self.next_key(table):
+            return rows
+        return rows.join(self.read_from(table, lowest), table.key, "left_anti")
+
     def create(self, *tables: Table) -> Self:
         """Declare empty tables. One that exists keeps its rows and types, and may gain columns."""
         for table in tables:
