@@ -82,9 +82,11 @@ def lineages(star: Tables) -> DataFrame:
     values = companies.selectExpr(
         "company_key", "posexplode(array(stockcode, companyfullname)) AS (kind, value)"
     ).where(f"NOT {is_placeholder('value')}")
-    shared = values.groupBy("kind", "value").agg(
-        *exprs("min(company_key) AS lowest_key", "count(*) AS n_members")
-    ).where("n_members > 1")
+    shared = (
+        values.groupBy("kind", "value")
+        .agg(*exprs("min(company_key) AS lowest_key", "count(*) AS n_members"))
+        .where("n_members > 1")
+    )
     links = lookup(values, shared, ["kind", "value"], "inner", salt_by=["company_key"])
     roots = component_roots(links.selectExpr("company_key", "lowest_key"))
 

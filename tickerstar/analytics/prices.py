@@ -83,22 +83,24 @@ def filled_panel(star: Tables) -> DataFrame:
 
 def unchanged_runs(star: Tables, min_closes: int = 5) -> DataFrame:
     """Stretches of consecutive closes at one price: a sign of suspension or of stale pages."""
-    starts = closes(star).selectExpr(
+    days = closes(star).selectExpr(
         "*",
         f"row_number() OVER ({BY_STOCK}) AS close_no",
         f"lag(close_price) OVER ({BY_STOCK}) AS previous_close",
         f"lag(loaddate) OVER ({BY_STOCK}) AS previous_date",
         "count(*) OVER (PARTITION BY stockcode) AS n_all",
         "max(loaddate) OVER (PARTITION BY stockcode) AS final_date",
-    ).where("NOT close_price <=> previous_close")
-    return starts.selectExpr(
+    )
+    # Only the first close of each run is kept; the next one kept tells where the run ended.
+    runs = days.where("NOT close_price <=> previous_close").selectExpr(
         "stockcode",
         "loaddate AS first_date",
         f"coalesce(lead(previous_date) OVER ({BY_STOCK}), final_date) AS last_date",
         "close_price AS price",
         f"coalesce(lead(close_no) OVER ({BY_STOCK}), n_all + 1) - close_no AS n_closes",
         f"lead(close_no) OVER ({BY_STOCK}) IS NULL AS is_ongoing",
-    ).where(f"n_closes >= {min_closes}")
+    )
+    return runs.where(f"n_closes >= {min_closes}")
 
 
 def top_movers(star: Tables, size: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerstar.analytics.daily import dated_facts
-from tickerstar.etl.cleansing import with_finite_measures
+from tickerstar.etl.cleansing import identified, with_finite_measures
 from tickerstar.etl.star import with_members
 from tickerstar.functions.dates import date_of, month_start
 from tickerstar.functions.sql import exprs, listed
@@ -73,7 +73,7 @@ def frequent_codes(staged: DataFrame, one_in: int = 100) -> DataFrame:
     in a frequent slot, and a month has at most `one_in` of those. The second pass counts only their
     codes, so the many rare codes are never shuffled, and `approx_rows` even comes out exact.
     """
-    rows = staged.where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL").selectExpr(
+    rows = identified(staged).selectExpr(
         f"{month_start(date_of('loaddatetime'))} AS month_start",
         "stockcode",
         f"pmod(xxhash64(stockcode), {one_in * _SLOTS_PER_FREQUENT_CODE}) AS slot",

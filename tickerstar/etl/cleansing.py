@@ -49,11 +49,15 @@ def with_finite_measures(facts: DataFrame) -> DataFrame:
     )
 
 
+def identified(staged: DataFrame) -> DataFrame:
+    """The staged rows whose stock and time are both known."""
+    return staged.where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL")
+
+
 def quoted_prices(staged: DataFrame) -> DataFrame:
-    """The staged rows that say what a known stock cost at a known time."""
-    return staged.selectExpr(
-        "id", "stockcode", "loaddatetime", f"{numeral('lastprice')} AS price"
-    ).where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL AND price > 0")
+    """The identified rows that have a readable price above 0."""
+    columns = ("id", "stockcode", "loaddatetime", f"{numeral('lastprice')} AS price")
+    return identified(staged).selectExpr(*columns).where("price > 0")
 
 
 def repair_shifted(staged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickerstar.etl.cleansing import cleansed, with_finite_measures
+from tickerstar.etl.cleansing import cleansed, identified, with_finite_measures
 from tickerstar.etl.star import with_members
 from tickerstar.functions.dates import month_start
 from tickerstar.functions.sql import exprs, listed
@@ -50,9 +50,8 @@ def upsert_quotes(staged: DataFrame, path: str) -> TableStore:
     `outcome` tells what this upsert did to each row: `inserted`, `updated` or `kept`.
     """
     store = TableStore(staged.sparkSession, path)
-    known = staged.where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL")
     newest = last_per_group(
-        known, ["stockcode"], ["loaddatetime", "id"], [*_QUOTE[:-1], "loaddatetime"]
+        identified(staged), ["stockcode"], ["loaddatetime", "id"], [*_QUOTE[:-1], "loaddatetime"]
     )
     offer = listed(["companyfullname", "marketcap", *cleansed(*MEASURES, "loaddate")])
     offers = newest.selectExpr("stockcode", f"struct({offer}) AS offer")
@@ -74,7 +73,7 @@ def company_versions(staged: DataFrame) -> DataFrame:
 
     A date counts with its last record. `valid_to` is exclusive, and null for the current version.
     """
-    known = staged.where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL").selectExpr(
+    known = identified(staged).selectExpr(
         "id", "loaddatetime", *cleansed("stockcode", "loaddate", *_TRACKED)
     )
     days = last_per_group(known, ["stockcode", "loaddate"], ["loaddatetime", "id"], _TRACKED)

@@ -11,10 +11,9 @@ from tickerstar.etl.cleansing import with_finite_measures
 from tickerstar.etl.constraints import Audit
 from tickerstar.etl.dimensions import merge_dimensions
 from tickerstar.etl.loading import replace_star
-from tickerstar.etl.refresh import Load, new_wide_rows
-from tickerstar.etl.star import denormalize, first_free_key, with_keys
+from tickerstar.etl.refresh import Load, as_facts, new_wide_rows
+from tickerstar.etl.star import denormalize, first_free_key
 from tickerstar.model import DIMENSIONS, FACT, STAGING, WIDE_FACTS, Table, Tables
-from tickerstar.operators.numbering import number_rows
 from tickerstar.sources.csv import Handoff
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
@@ -41,9 +40,7 @@ def fact_task(staged: DataFrame, star: Tables, dimensions: Tables, path: str) ->
     first_id = first_free_key(star, FACT)
     with working_folder(spark) as folder:
         new_rows = materialize(new_wide_rows(staged, star), folder)
-        keyed = with_keys(new_rows, dimensions).selectExpr(*FACT.columns)
-        added = number_rows(keyed, ["id"], "id", first_id, same_order=new_rows)
-        facts = stored.unionByName(materialize(added, folder))
+        facts = stored.unionByName(materialize(as_facts(new_rows, dimensions, first_id), folder))
         handoff = Handoff(spark, path).copy_from({FACT: facts}, [FACT]).publish()
     return Load(handoff, {FACT: first_id})
 

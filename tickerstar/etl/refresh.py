@@ -98,10 +98,7 @@ def merge(
             lambda: materialize(new_wide_rows(staged, stored), folder),
         )
         on_progress(DIMENSIONS_WRITTEN)
-        # Keys come first, so that numbering shuffles narrow rows.
-        facts = with_keys(new_rows, store).selectExpr(*FACT.columns)
-        numbered = number_rows(facts, ["id"], "id", load.first_keys[FACT], same_order=new_rows)
-        added[FACT] = store.append(FACT, numbered)
+        added[FACT] = store.append(FACT, as_facts(new_rows, store, load.first_keys[FACT]))
         on_progress(FACTS_WRITTEN)
     enforce(added, store, load.first_keys)
     on_progress(CHECKS_PASSED)
@@ -117,6 +114,12 @@ def new_wide_rows(staged: DataFrame, star: Tables) -> DataFrame:
     return unseen(wide, with_members(facts, star), WIDE)
 
 
+def as_facts(wide: DataFrame, dimensions: Tables, first_id: int) -> DataFrame:
+    """Give written wide rows their keys and then their ids, so that narrow rows are shuffled."""
+    keyed = with_keys(wide, dimensions).selectExpr(*FACT.columns)
+    return number_rows(keyed, ["id"], "id", first_id, same_order=wide)
+
+
 def reload_days(staged: DataFrame, path: str) -> Load:
     """Replace the facts of every date that staging covers. Other dates' files are not touched."""
     store = TableStore(staged.sparkSession, path)

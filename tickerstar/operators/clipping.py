@@ -93,6 +93,8 @@ def _clip_by_passes(
         "double('-Infinity') AS low",
         "double('Infinity') AS high",
     )
+    goes_on = """(min < max AND reach > 0 AND reach < double('Infinity')
+                  AND (min < mean - reach OR max > mean + reach))"""
     finished = []
     while not ranges.isEmpty():
         inside = lookup(counts, ranges, group, "inner", null_safe=True, salt_by=["value"]).where(
@@ -111,8 +113,6 @@ def _clip_by_passes(
                 )
             )
         ).withColumn("n_values", F.expr("coalesce(n_values, n_kept)"))
-        goes_on = "min < max AND reach > 0 AND (min < mean - reach OR max > mean + reach)"
-        goes_on = f"({goes_on} AND reach < double('Infinity'))"
         finished.append(measured.where(f"{goes_on} IS NOT TRUE"))
         ranges = measured.where(goes_on).selectExpr(
             *group,

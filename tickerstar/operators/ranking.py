@@ -12,8 +12,8 @@ from tickerstar.functions.sql import exprs, listed
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 
-# Neighbouring bands of values differ by about six percent.
-BANDS_PER_UNIT = 16
+# Neighbouring bands of values differ by about three percent.
+BANDS_PER_UNIT = 32
 
 
 def last_per_group(

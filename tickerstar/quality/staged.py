@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickerstar.analytics.daily import STOCK_DAY, closes
-from tickerstar.etl.cleansing import cleanse, cleansed, quoted_prices
+from tickerstar.etl.cleansing import cleanse, cleansed, identified, quoted_prices
 from tickerstar.etl.star import denormalize
 from tickerstar.functions.numbers import numeral
 from tickerstar.functions.sql import EARLIER_ROWS, exprs, listed
@@ -95,9 +95,7 @@ def late_rows(staged: DataFrame) -> DataFrame:
     Only the first id of each stock and date can move the stock's newest date forward. So the scan
     runs over those few summaries, and a heavily polled stock's rows are never sorted together.
     """
-    rows = staged.where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL").selectExpr(
-        "id", *cleansed(*STOCK_DAY)
-    )
+    rows = identified(staged).selectExpr("id", *cleansed(*STOCK_DAY))
     days = rows.groupBy(*STOCK_DAY).agg(*exprs("min(id) AS first_id", "max(id) AS last_id"))
     later_days = f"PARTITION BY stockcode ORDER BY loaddate DESC {EARLIER_ROWS}"
     stocks = (
@@ -130,9 +128,7 @@ def price_jumps(staged: DataFrame, star: Tables, factor: float = 2.0) -> DataFra
 
     The as-of search runs over distinct stock days, and its result is joined back to the rows.
     """
-    prices = materialize(
-        quoted_prices(staged).selectExpr("id", *cleansed(*STOCK_DAY), "price")
-    )
+    prices = materialize(quoted_prices(staged).selectExpr("id", *cleansed(*STOCK_DAY), "price"))
     stored = closes(star).selectExpr(*STOCK_DAY, "close_price")
     # A staged day has no close and so sorts before the close of its own date.
     earlier = "OVER (PARTITION BY stockcode ORDER BY loaddate, close_price)"

@@ -13,15 +13,13 @@ from tickerstar.functions.sql import exprs
 from tickerstar.operators.sizing import packed, spread
 from tickerstar.sources.files import FileSystem
 
-# Subfolders keep any one folder small and let executors share the listing.
-PAGES_PER_FOLDER = 10_000
 
-
-def write_page_files(pages: DataFrame, folder: str) -> int:
+def write_page_files(pages: DataFrame, folder: str, n_subfolders: int = 64) -> int:
     """Save each non-empty page as its own UTF-8 file, byte for byte, and return their number.
 
     Spark's writers name their own files and add line ends, so executors write these directly. A
     file gets its name only when it is complete, and a retried task writes the same bytes again.
+    Files are dealt out to subfolders, so that executors can share the listing when they are read.
     """
     files = FileSystem(pages.sparkSession, folder)
     files.make_folder(folder)
@@ -31,10 +29,10 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
         target, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             page_ids = batch["page_id"].to_pylist()
-            for subfolder in {page_id // PAGES_PER_FOLDER for page_id in page_ids}:
+            for subfolder in {page_id % n_subfolders for page_id in page_ids}:
                 target.create_dir(f"{root}/{subfolder}")
             for page_id, html in zip(page_ids, batch["html"]):
-                path = f"{root}/{page_id // PAGES_PER_FOLDER}/{page_id}.html"
+                path = f"{root}/{page_id % n_subfolders}/{page_id}.html"
                 unfinished = f"{path}.{uuid4().hex}.tmp"
                 with target.open_output_stream(unfinished) as stream:
                     stream.write(html.as_buffer())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickerstar.etl.cleansing import quoted_prices
+from tickerstar.etl.cleansing import identified, quoted_prices
 from tickerstar.functions.dates import date_of, hour_start, time_slot
 from tickerstar.functions.sql import EARLIER_ROWS, exprs
 from tickerstar.model import STAGING, Table
@@ -55,7 +55,7 @@ def current_listings(staged: DataFrame, path: str) -> DataStreamWriter:
             store.replace(CURRENT_LISTINGS, changed.unionByName(unchanged))
 
     newest = last_per_group(
-        staged.where("stockcode IS NOT NULL AND loaddatetime IS NOT NULL"),
+        identified(staged),
         ["stockcode"],
         ["loaddatetime", "id"],
         [column for column in STAGING.columns if column != "stockcode"],
