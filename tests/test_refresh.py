@@ -14,7 +14,7 @@ from tickerstar.etl.loading import QUARANTINED_FACTS, load_facts, replace_star,
 from tickerstar.etl.refresh import adopt_star, backfill, refresh, reload_days
 from tickerstar.etl.renumbering import renumber
 from tickerstar.etl.star import facts_on_dates_of
-from tickerstar.model import COMPANY, FACT, MARKET, SECTOR, STAGING, STAR, WIDE_FACTS
+from tickerstar.model import COMPANY, DIMENSIONS, FACT, MARKET, SECTOR, STAGING, STAR, WIDE_FACTS
 from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
 from tickerstar.sources.csv import Handoff
 from tickerstar.sources.store import TableStore
@@ -131,6 +131,17 @@ def test_the_four_tasks_with_csv_in_between_give_the_known_star(spark, path, tmp
     assert_star(spark, path)
 
 
+def test_merging_the_same_staging_into_the_dimensions_again_adds_nothing(spark, path):
+    load = handoffs.dimension_task(golden.staged(spark), golden.star(spark), path)
+    assert all(load.added(dimension).isEmpty() for dimension in DIMENSIONS)
+
+
+def test_the_latest_day_runs_from_midnight_and_needs_a_time(spark):
+    undated = [(9, *STAGED[0][1:-1], None)]
+    assert_same_rows(staging.latest_day(golden.staged(spark, STAGED + undated)), STAGED[4:])
+    assert staging.latest_day(golden.staged(spark, undated)).isEmpty()
+
+
 def test_a_refused_star_leaves_the_previous_one_and_names_its_faults(spark, path):
     replace_star(golden.star(spark), path)
     faulty = EXPECTED | {SECTOR: [(0, "Technology"), (0, None), (None, "Energy")]}
@@ -141,6 +152,26 @@ def test_a_refused_star_leaves_the_previous_one_and_names_its_faults(spark, path
     assert_star(spark, path)
 
 
+@pytest.mark.parametrize(
+    ("keys", "used", "n_bad"),
+    [
+        ([-65, -1, 0, 63, 64], [-65, 63, None], (0, 0)),
+        ([-1, 0, 63], [64, -65, 127, 0], (0, 3)),
+        ([63, 63, 127], [63], (2, 0)),
+    ],
+    ids=["sound", "missing", "repeated"],
+)
+def test_keys_that_differ_by_a_multiple_of_64_are_told_apart(spark, keys, used, n_bad):
+    facts = [{"id": at, "market_key": key} for at, key in enumerate(used)]
+    star = golden.star(spark, EXPECTED | {MARKET: zip(keys), FACT: facts})
+    try:
+        audits = enforce({table: star[table] for table in (MARKET, FACT)}, star)
+    except ConstraintError as refusal:
+        assert any(n_bad)
+        audits = refusal.audits
+    assert (audits[MARKET].bad_rows, audits[FACT].bad_rows) == n_bad
+
+
 def test_an_added_key_below_the_first_free_one_is_refused(spark):
     star = golden.star(spark)
     with pytest.raises(ConstraintError, match="1 in dim_market"):
