@@ -23,7 +23,6 @@ from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize
 
 SUSPECT_SCORE = 6.0
-MIN_DAYS = 3
 
 # Each signal's rule, and the least spread assumed for it however still its history is.
 _SIGNALS = {
@@ -88,8 +87,7 @@ def stock_profiles(star: Tables) -> DataFrame:
         # For normal data the interquartile range is 1.349 standard deviations.
         figures.append(f"({quartiles}[2] - {quartiles}[0]) / 1.349 AS spread_{name}")
     # Days are gathered first, because partial percentiles are larger than the rows behind them.
-    profiles = days.repartition("stockcode").groupBy("stockcode").agg(*exprs(*figures))
-    return profiles.where(f"n_days >= {MIN_DAYS}")
+    return days.repartition("stockcode").groupBy("stockcode").agg(*exprs(*figures))
 
 
 def _signals(rows: DataFrame) -> DataFrame:

@@ -21,13 +21,14 @@ from tickerstar.model import Tables
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 
-VOLATILITY_CLOSES = 60
+HALF_LIFE_IN_CLOSES = 40
 SECTOR_WEIGHT_IN_CLOSES = 5
-MIN_DATES = 20
+DOUBT_IN_DATES = 20
 STANDARD_ERRORS = 2.5
 
-# A larger change is a split or a wrong price, and tells nothing about the next one.
-_LARGEST_RETURN = 0.6
+# A change of this size counts half. Far larger ones are splits or wrong prices, which tell next to
+# nothing about the following change, so their weight fades smoothly.
+_DOUBTFUL_CHANGE = 0.3
 _DEFAULT_VOLATILITY = 0.02
 _INPUTS = ("1D", "coalesce(own / volatility, 0D)", "coalesce(sector_return / volatility, 0D)")
 
@@ -115,39 +116,59 @@ def _history(star: Tables) -> DataFrame:
             "close_price",
             "elapsed",
             f"IF({is_slip}, previous_close, close_price) AS base",
-            f"IF(abs(change) < {_LARGEST_RETURN}, change / sqrt(elapsed), NULL) AS own",
+            f"{_trust('change')} AS trust",
+            "trust * change / sqrt(elapsed) AS own",
         )
     )
     sectors = returns.groupBy(*SECTOR_DAY).agg(
-        *exprs("avg(own) AS sector_return", "avg(abs(own)) AS sector_volatility")
+        *exprs(
+            "try_divide(sum(own), sum(trust)) AS sector_return",
+            "try_divide(sum(abs(own)), sum(trust)) AS sector_volatility",
+        )
     )
-    recent = f"OVER ({BY_STOCK} ROWS {VOLATILITY_CLOSES - 1} PRECEDING)"
     prior = f"coalesce(nullif(sector_volatility, 0), {_DEFAULT_VOLATILITY}D)"
+    numbered = lookup(returns, sectors, SECTOR_DAY, null_safe=True).selectExpr(
+        "*", f"CAST(row_number() OVER ({BY_STOCK}) AS bigint) AS n_closes"
+    )
     return materialize(
-        lookup(returns, sectors, SECTOR_DAY, null_safe=True).selectExpr(
-            "* EXCEPT (id, elapsed, sector_volatility)",
-            f"(coalesce(sum(abs(own)) {recent}, 0) + {SECTOR_WEIGHT_IN_CLOSES} * {prior})"
-            f" / (count(own) {recent} + {SECTOR_WEIGHT_IN_CLOSES}) AS volatility",
-            f"CAST(row_number() OVER ({BY_STOCK}) AS bigint) AS n_closes",
+        numbered.selectExpr(
+            "* EXCEPT (id, elapsed, trust, sector_volatility)",
+            f"({_fading_sum('abs(own)')} + {SECTOR_WEIGHT_IN_CLOSES} * {prior})"
+            f" / ({_fading_sum('trust')} + {SECTOR_WEIGHT_IN_CLOSES}) AS volatility",
             f"lead(elapsed, 1, 1) OVER ({BY_STOCK}) AS horizon",
             f"lead(loaddate) OVER ({BY_STOCK}) AS next_date",
             f"lead(close_price) OVER ({BY_STOCK}) AS next_close",
-            f"lead(own) OVER ({BY_STOCK}) AS next_return",
         )
     )
 
 
+def _trust(change: str) -> str:
+    return f"(1 / (1 + pow(({change}) / {_DOUBTFUL_CHANGE}, 4)))"
+
+
+def _fading_sum(value: str) -> str:
+    """The sum over a stock's whole history so far, in which older closes count ever less."""
+    growth = f"pow(2, n_closes / {HALF_LIFE_IN_CLOSES})"
+    return f"coalesce(sum({value} * {growth}) OVER ({BY_STOCK}) / {growth}, 0)"
+
+
 def _fit(days: DataFrame, coverage: float) -> Model:
-    """Spark sums the normal equations for each date; only those sums are solved locally."""
-    examples = days.where("next_return IS NOT NULL")
-    target = "next_return / volatility"
-    equations = (listed(f"sum({a} * {b})" for b in (*_INPUTS, target)) for a in _INPUTS)
+    """Spark sums the normal equations for each date; only those sums are solved locally.
+
+    Every return takes part: in the regression by its trust, and in the range at full weight.
+    """
+    change = "(ln(next_close) - ln(base))"
+    examples = days.where("next_close IS NOT NULL").selectExpr(
+        "*", f"{change} / sqrt(horizon) / volatility AS target", f"{_trust(change)} AS trust"
+    )
+    equations = (listed(f"sum(trust * {a} * {b})" for b in (*_INPUTS, "target")) for a in _INPUTS)
     sums = listed(f"array({equation})" for equation in equations)
     by_date = sorted(examples.groupBy("next_date").agg(*exprs(f"array({sums})")).collect())
-    model = Model(_credible_weights(np.array([equations for _, equations in by_date])))
+    shape = (len(by_date), len(_INPUTS), len(_INPUTS) + 1)
+    model = Model(_credible_weights(np.reshape([equations for _, equations in by_date], shape)))
 
     tail = (1 - coverage) / 2
-    quantiles = f"percentile_approx({target} - ({model.expected}), array({tail}D, {1 - tail}D))"
+    quantiles = f"percentile_approx(target - ({model.expected}), array({tail}D, {1 - tail}D))"
     (errors,) = examples.selectExpr(quantiles).first()
     return Model(model.weights, min(errors[0], 0.0), max(errors[1], 0.0)) if errors else model
 
@@ -156,12 +177,13 @@ def _credible_weights(by_date: np.ndarray) -> tuple[float, ...]:
     """Least-squares weights, shrunk to 0 unless they are well beyond chance.
 
     All stocks share a date's news, so the evidence for a weight is counted in dates, not in rows.
-    Without any, the forecast is the last close.
+    Few dates also understate the chance itself, so the weights grow in with their number. Without
+    any evidence, the forecast is the last close.
     """
-    if len(by_date) < MIN_DATES:
-        return (0.0,) * len(_INPUTS)
     products, targets = by_date[:, :, :-1], by_date[:, :, -1]
     inverse = np.linalg.pinv(products.sum(axis=0))
     weights = inverse @ targets.sum(axis=0)
     chance = STANDARD_ERRORS**2 * (((targets - products @ weights) @ inverse) ** 2).sum(axis=0)
-    return tuple(w - c / w if w * w > c else 0.0 for w, c in zip(weights.tolist(), chance.tolist()))
+    credit = len(by_date) / (len(by_date) + DOUBT_IN_DATES)
+    pairs = zip(weights.tolist(), chance.tolist())
+    return tuple(credit * (w - c / w) if w * w > c else 0.0 for w, c in pairs)

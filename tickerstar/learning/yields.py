@@ -2,9 +2,9 @@
 
 Yield is the share of earnings paid out, divided by the price/earnings ratio, and firms keep that
 share steady. So the model learns the median payout of similar firms: those of the same sector,
-market and number of shares, or of ever wider groups where there are too few. Without a ratio it
-learns the yield itself. Medians come from histograms of fixed bands, so training is one
-aggregation whose size does not grow with the facts, and the result does not depend on row order.
+market and number of shares, blended with that of ever wider groups the fewer facts there are.
+Without a ratio it learns the yield itself. Medians come from histograms of fixed bands, so training
+is one aggregation whose size does not grow with the facts or depend on their order.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from tickerstar.model import FACT, Tables
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 
-MIN_FACTS_PER_GROUP = 5
+# What the wider groups suggest counts as much as this many facts of a group itself.
+WIDER_WEIGHT_IN_FACTS = 1
 
 # From the most specific group to the widest. The last level is the plain median of all yields.
 _LEVELS = (("basis", "sector", "marketname", "shares"), ("basis", "sector"), ("basis",))
@@ -38,16 +39,19 @@ def estimate_yields(star: Tables) -> DataFrame:
     model = materialize(_train(facts.where("row_kind = 'train'")))
     rows = facts.where("row_kind IN ('missing', 'test')")
     for at, group in enumerate([*_GROUPS, _OVERALL]):
-        medians = model.toDF("group_id", f"median_{at}")
+        medians = model.toDF("group_id", f"median_{at}", f"n_facts_{at}")
         rows = lookup(rows.selectExpr("*", f"{group} AS group_id"), medians, ["group_id"])
         rows = rows.drop("group_id")
-    closest = f"coalesce({listed(f'median_{at}' for at in range(len(_GROUPS)))})"
+    blend = f"median_{len(_GROUPS) - 1}"
+    for at in reversed(range(len(_GROUPS) - 1)):
+        trust = f"n_facts_{at} / (n_facts_{at} + {WIDER_WEIGHT_IN_FACTS})"
+        blend = f"({blend} + coalesce({trust} * (median_{at} - {blend}), 0))"
     overall = f"median_{len(_GROUPS)}"
     return rows.selectExpr(
         "id",
         "row_kind",
         "known_yield",
-        f"coalesce({finite(f'{closest} / scale')}, {overall}) AS estimated_yield",
+        f"coalesce({finite(f'{blend} / scale')}, {overall}) AS estimated_yield",
         f"{overall} AS median_yield",
     )
 
@@ -104,9 +108,4 @@ def _train(facts: DataFrame) -> DataFrame:
         .count()
     )
     median = f"expm1(percentile(band, 0.5, count) / {_BANDS_PER_UNIT}) AS median"
-    return (
-        histograms.groupBy("group_id")
-        .agg(*exprs(median, "sum(count) AS n_facts"))
-        .where(f"n_facts >= {MIN_FACTS_PER_GROUP} OR group_id = {_OVERALL}")
-        .drop("n_facts")
-    )
+    return histograms.groupBy("group_id").agg(*exprs(median, "sum(count) AS n_facts"))

@@ -3,122 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs
 from tickerstar.operators.sets import union_all
 from tickerstar.operators.skew import lookup
-from tickerstar.sources.scratch import materialize
+from tickerstar.sources.scratch import materialize, working_folder
 
-MAX_VALUES_IN_ONE_TASK = 100_000
+# Sums of doubles differ in their last digits with the order of the rows. This much leeway keeps a
+# value that lies exactly on the boundary, whatever the partitioning.
+LEEWAY = 1e-9
 
-_RESULT = "n_values bigint, n_rounds int, n_kept bigint, mean double, min double, max double"
 
-
-def sigma_clip(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    sigmas: float = 3.0,
-    max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, group: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Per group, drop values over `sigmas` sample deviations from the mean until none are.
 
     The result has `n_values` at the start, `n_rounds` that removed something, and the `n_kept`,
     `mean`, `min` and `max` of the rest. Values must be finite, and `sigmas` at least 1.
-    A group of a checked, small size is finished inside one task. Larger groups are never gathered:
-    each pass over them is an aggregation.
-    """
-    counts = materialize(
-        rows.groupBy(*group, F.expr(f"{value} AS value")).agg(*exprs("count(*) AS copies"))
-    )
-    large = counts.groupBy(*group).count().where(f"count > {max_values_in_one_task}")
-    if large.isEmpty():
-        return _clip_within_tasks(counts, group, sigmas)
-    large = materialize(large)
-    small = lookup(counts, large, group, "left_anti", null_safe=True, salt_by=["value"])
-    return _clip_within_tasks(small, group, sigmas).unionByName(
-        _clip_by_passes(counts, large, group, sigmas)
-    )
 
-
-def _clip_within_tasks(counts: DataFrame, group: Sequence[str], sigmas: float) -> DataFrame:
-    @F.arrow_udf(f"struct<{_RESULT}>")
-    def clip(groups: pa.Array) -> pa.Array:
-        values, copies = (field.to_numpy() for field in groups.flatten().flatten())
-        ends = np.cumsum(groups.value_lengths().to_numpy())[:-1]
-        pairs = zip(np.split(values, ends), np.split(copies, ends))
-        return pa.array([_clip(*pair, sigmas) for pair in pairs])
-
-    gathered = counts.groupBy(*group).agg(
-        *exprs("sort_array(collect_list(struct(value, copies))) AS counts")
-    )
-    return gathered.withColumn("clipped", clip("counts")).selectExpr(*group, "clipped.*")
-
-
-def _clip(values: np.ndarray, copies: np.ndarray, sigmas: float) -> dict[str, float]:
-    """Clip one group, given as its distinct values in order and how often each occurs."""
-    n_values, passes = int(copies.sum()), 0
-    while len(values) > 1:
-        size = copies.sum()
-        mean = values @ copies / size
-        deviation = np.sqrt((values - mean) ** 2 @ copies / (size - 1))
-        outside = np.abs(values - mean) > sigmas * deviation
-        if outside.all() or not outside.any():
-            break
-        values, copies, passes = values[~outside], copies[~outside], passes + 1
-    return {
-        "n_values": n_values,
-        "n_rounds": passes,
-        "n_kept": int(copies.sum()),
-        "mean": float(values @ (copies / copies.sum())),
-        "min": float(values[0]),
-        "max": float(values[-1]),
-    }
-
-
-def _clip_by_passes(
-    counts: DataFrame, groups: DataFrame, group: Sequence[str], sigmas: float
-) -> DataFrame:
-    """What remains of a group is always a range of values, so only its two ends are carried on."""
-    state = ("n_values", "n_rounds", "low", "high")
-    ranges = groups.selectExpr(
-        *group,
-        "CAST(NULL AS bigint) AS n_values",
-        "0 AS n_rounds",
-        "double('-Infinity') AS low",
-        "double('Infinity') AS high",
+    No group is ever gathered. What remains of one is always a range of values, so each pass is an
+    aggregation over the values within the ranges of the groups that are still shrinking.
+    """
+    figures = exprs(
+        "coalesce(max(n_values), count(*)) AS n_values",
+        "count(*) AS n_kept",
+        "avg(value) AS mean",
+        "min(value) AS min",
+        "max(value) AS max",
+        f"{sigmas * (1 + LEEWAY)!r}D * stddev_samp(value) AS reach",
     )
-    goes_on = """(min < max AND reach > 0 AND reach < double('Infinity')
-                  AND (min < mean - reach OR max > mean + reach))"""
+    shrinks = "min < max AND reach > 0 AND (min < mean - reach OR max > mean + reach)"
+    shrinks = f"({shrinks} AND reach < double('Infinity')) IS TRUE"
     finished = []
-    while not ranges.isEmpty():
-        inside = lookup(counts, ranges, group, "inner", null_safe=True, salt_by=["value"]).where(
-            "value BETWEEN low AND high"
-        )
-        means = inside.groupBy(*group).agg(*exprs("sum(value * copies) / sum(copies) AS mean"))
-        inside = lookup(inside, materialize(means), group, null_safe=True, salt_by=["value"])
-        variance = "try_divide(sum(pow(value - mean, 2) * copies), sum(copies) - 1)"
-        measured = materialize(
-            inside.groupBy(*group, *state, "mean").agg(
-                *exprs(
-                    "sum(copies) AS n_kept",
-                    "min(value) AS min",
-                    "max(value) AS max",
-                    f"{sigmas}D * sqrt({variance}) AS reach",
+    with working_folder(rows.sparkSession) as folder:
+        values = materialize(rows.selectExpr(*group, f"{value} AS value"), folder)
+        remaining = values.selectExpr("*", "CAST(NULL AS bigint) AS n_values")
+        for n_passes in count():
+            measured = materialize(remaining.groupBy(*group).agg(*figures))
+            finished.append(
+                measured.where(f"NOT {shrinks}").selectExpr(
+                    *group, "n_values", f"{n_passes} AS n_rounds", "n_kept", "mean", "min", "max"
                 )
             )
-        ).withColumn("n_values", F.expr("coalesce(n_values, n_kept)"))
-        finished.append(measured.where(f"{goes_on} IS NOT TRUE"))
-        ranges = measured.where(goes_on).selectExpr(
-            *group,
-            "n_values",
-            "n_rounds + 1 AS n_rounds",
-            "greatest(low, mean - reach) AS low",
-            "least(high, mean + reach) AS high",
-        )
-    return union_all(finished).drop("low", "high", "reach")
+            ranges = measured.where(shrinks).selectExpr(
+                *group,
+                "n_values",
+                "greatest(min, mean - reach) AS low",
+                "least(max, mean + reach) AS high",
+            )
+            if ranges.isEmpty():
+                return union_all(finished)
+            ranged = lookup(values, ranges, group, "inner", null_safe=True, salt_by=["value"])
+            remaining = ranged.where("value BETWEEN low AND high")
