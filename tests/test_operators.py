@@ -8,15 +8,23 @@ from itertools import combinations
 import pytest
 
 from tests.support import assert_same_rows, frame, tuples
+from tickerstar.etl.star import with_members
+from tickerstar.model import COMPANY, NAMES
 from tickerstar.operators.clipping import sigma_clip
 from tickerstar.operators.components import component_roots
-from tickerstar.operators.numbering import number_rows
+from tickerstar.operators.numbering import number_rows, number_sorted
 from tickerstar.operators.ranking import exact_median, value_ranks
 from tickerstar.operators.sets import narrowed_to
 from tickerstar.operators.similarity import similar_pairs
-from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING, fits_broadcast, is_large
+from tickerstar.operators.sizing import (
+    BROADCAST_LIMIT_SETTING,
+    estimated_bytes,
+    fits_broadcast,
+    is_large,
+)
 from tickerstar.operators.skew import greatest_before, lookup
 from tickerstar.sources.scratch import materialize
+from tickerstar.sources.store import TableStore
 
 
 @pytest.fixture
@@ -63,6 +71,19 @@ def test_a_table_that_only_looks_small_on_disk_is_not_broadcast(spark):
     assert not is_large(table(500)) and not fits_broadcast(table(500))
 
 
+def test_members_that_share_a_very_long_name_are_not_broadcast_at_the_default_limit(spark, path):
+    members = spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS company_key",
+        *(f"repeat('X', {n}) AS {name}" for name, n in zip(NAMES, (4500, 1, 1))),
+    )
+    facts = spark.range(10**8).selectExpr("id", "id AS company_key")
+    stored = TableStore(spark, path).copy_from({COMPANY: members}, [COMPANY])
+    for star in (stored, {COMPANY: materialize(members)}):
+        assert estimated_bytes(star[COMPANY]) < 512 << 10 and not fits_broadcast(star[COMPANY])
+        plan = with_members(facts, star, NAMES)._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan
+
+
 def test_a_large_table_is_narrowed_to_the_rows_of_a_small_batch(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
@@ -122,8 +143,8 @@ def test_value_ranks(spark, groups):
     assert_same_rows(value_ranks(grouped(spark, groups), ["name"], "x"), expected)
 
 
-@pytest.mark.parametrize("limit", [1000, 2])
-def test_clipping_gives_the_same_in_one_task_and_by_passes(spark, groups, limit):
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_clipping_equals_brute_force(request, groups, session):
     expected = []
     for name, values in groups.items():
         kept, passes = values, 0
@@ -135,11 +156,27 @@ def test_clipping_gives_the_same_in_one_task_and_by_passes(spark, groups, limit)
             kept, passes = remaining, passes + 1
         figures = (len(kept), statistics.mean(kept), min(kept), max(kept))
         expected.append((name, len(values), passes, *figures))
-    clipped = sigma_clip(grouped(spark, groups), ["name"], "x", max_values_in_one_task=limit)
+    clipped = sigma_clip(grouped(request.getfixturevalue(session), groups), ["name"], "x")
     assert max(row[2] for row in expected) >= 3
     assert_same_rows(clipped, expected)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_values_at_exactly_three_deviations_stay_under_any_partitioning(spark, n_partitions):
+    groups = {
+        str(tenths): [value / 10 for value in (*[tenths] * 17, tenths - 6, tenths + 6)]
+        for tenths in range(60, 120)
+    }
+    clipped = sigma_clip(grouped(spark, groups).repartition(n_partitions), ["name"], "x")
+    assert tuples(clipped.select("n_rounds", "n_kept")) == [(0, 19)] * 60
+
+
+def test_numbering_by_text_follows_the_sorted_order(large_spark, rng):
+    names = {f"{rng.choice('aAéz')}{rng.randrange(10**6)}" for _ in range(500)}
+    numbered = number_sorted(frame(large_spark, "name string", zip(names)), ["name"], "n", 1)
+    assert_same_rows(numbered, enumerate(sorted(names), 1))
+
+
 def test_components_of_long_chains_and_a_hub(spark, rng):
     chain = rng.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((n, n + 1) for n in range(200, 300)), (500, 500)]

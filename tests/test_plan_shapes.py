@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tickerstar.etl.star import denormalize
+from tickerstar.model import FACT
+from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
 from tickerstar.plans import analytics, ingestion, integrity, quality, steps, warehouse
+from tickerstar.sources.folder import Folder
 
 
 @pytest.fixture
@@ -53,10 +57,38 @@ def test_filters_and_column_choice_reach_the_scan(explained):
     assert "struct<id:bigint,company_key:bigint,lastprice:double,loaddate_key:bigint>" in bars
 
 
+def test_the_calendar_rollup_scans_the_fact_once(explained):
+    assert explained(analytics.calendar_rollup).count("fact_marketwatch.parquet") == 1
+
+
 def test_a_top_list_is_trimmed_before_its_shuffle(explained):
     assert "10, Partial" in explained(analytics.top_daily_movers)
 
 
-def test_a_dimension_that_is_not_known_to_be_small_is_salted_not_broadcast(explained, large_spark):
-    text = explained(steps.company_keys, large_spark)
+def test_without_adaptive_skew_joins_a_large_dimension_is_salted_not_broadcast(explained, spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    text = explained(steps.company_keys, session)
     assert "Broadcast" not in text and "_salt" in text
+
+
+def test_a_large_dimension_costs_no_extra_pass_and_its_hot_key_is_split(spark, largest_dir):
+    session = spark.newSession()
+    for name, value in {
+        BROADCAST_LIMIT_SETTING: "20000",
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }.items():
+        session.conf.set(name, value)
+    data, n_read = Folder(session, largest_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    wide = denormalize(data, data[FACT].repartition(8).mapInArrow(counted, FACT.ddl))
+    assert len(wide.toArrow()) == n_read.value == data[FACT].count()
+    assert "skew=true" in wide._jdf.queryExecution().executedPlan().toString()

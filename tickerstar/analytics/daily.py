@@ -7,35 +7,45 @@ one row for each date, so a window over one stock is limited by the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tickerstar.etl.star import with_members
 from tickerstar.functions.numbers import cap_amount, finite
 from tickerstar.functions.sql import exprs
-from tickerstar.model import FACT, MEASURES, Tables
+from tickerstar.model import COMPANY, DATE, FACT, MEASURES, Tables
+from tickerstar.operators.sizing import fits_broadcast, measure
 
 STOCK_DAY = ("stockcode", "loaddate")
 BY_STOCK = "PARTITION BY stockcode ORDER BY loaddate"
+IS_PRICED = "lastprice > 0 AND lastprice < double('Infinity')"
 
-_FIGURES = {"cap": cap_amount("marketcap"), **{measure: finite(measure) for measure in MEASURES}}
+_KEYS = ("company_key", "loaddate_key")
+_FIGURES = {"cap": cap_amount("marketcap"), **{name: finite(name) for name in MEASURES}}
 
 
 def dated_facts(star: Tables, condition: str = "true") -> DataFrame:
     """The facts that meet the condition and whose stock code and date are known, with both."""
-    facts = with_members(star[FACT].where(condition), star, STOCK_DAY)
-    return facts.where("stockcode IS NOT NULL AND loaddate IS NOT NULL")
+    return _with_stock_and_date(star[FACT].where(condition), star)
 
 
 def daily_facts(star: Tables, *columns: str, condition: str = "true") -> DataFrame:
     """The last fact of each stock and date, with the named keys, finite measures or `cap`."""
-    picks = [f"max_by({_FIGURES.get(column, column)}, id) AS {column}" for column in columns]
-    return dated_facts(star, condition).groupBy(*STOCK_DAY).agg(*exprs("max(id) AS id", *picks))
+    facts = star[FACT].where(condition).selectExpr(
+        *dict.fromkeys(["id", *_KEYS, *(name for name in columns if name not in _FIGURES)]),
+        *(f"{_FIGURES[name]} AS {name}" for name in columns if name in _FIGURES),
+    )
+    measure(star[COMPANY], star[DATE])
+    if not fits_broadcast(star[COMPANY]):
+        # The join will shuffle, so a heavily polled stock is reduced by its keys before it.
+        facts = _last_of_each(facts, _KEYS, columns)
+    return _last_of_each(_with_stock_and_date(facts, star), STOCK_DAY, columns)
 
 
 def closes(star: Tables, *columns: str) -> DataFrame:
     """Like `daily_facts` among the facts with a real price, which becomes `close_price`."""
-    priced = "lastprice > 0 AND lastprice < double('Infinity')"
-    last = daily_facts(star, "lastprice", *columns, condition=priced)
+    last = daily_facts(star, "lastprice", *columns, condition=IS_PRICED)
     return last.withColumnRenamed("lastprice", "close_price")
 
 
@@ -46,3 +56,13 @@ def with_previous_close(prices: DataFrame) -> DataFrame:
         f"lag(close_price) OVER ({BY_STOCK}) AS previous_close",
         "close_price / previous_close AS ratio",
     )
+
+
+def _with_stock_and_date(facts: DataFrame, star: Tables) -> DataFrame:
+    joined = with_members(facts, star, STOCK_DAY)
+    return joined.where("stockcode IS NOT NULL AND loaddate IS NOT NULL")
+
+
+def _last_of_each(facts: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    picks = [f"max_by({name}, id) AS {name}" for name in columns if name not in group]
+    return facts.groupBy(*group).agg(*exprs("max(id) AS id", *picks))

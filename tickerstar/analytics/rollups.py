@@ -10,7 +10,6 @@ from tickerstar.etl.star import with_members
 from tickerstar.functions.numbers import finite
 from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import FACT, Tables
-from tickerstar.operators.ranking import join_groups
 
 
 def calendar_rollup(star: Tables) -> DataFrame:
@@ -19,8 +18,12 @@ def calendar_rollup(star: Tables) -> DataFrame:
     grain = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' "
     grain += "ELSE 'all' END AS grain"
     price = f"IF(lastprice > 0, {finite('lastprice')}, NULL)"
-    by_key = star[FACT].groupBy("loaddate_key").agg(
+    facts = with_members(star[FACT], star, ["stockcode", "loaddate", *grains])
+    # One scan gives a row for each date, with the figures, and one for each stock and month.
+    by_date, by_stock = [*grains, "loaddate"], [*grains, "stockcode"]
+    summaries = facts.groupingSets([by_date, by_stock], *by_date, "stockcode").agg(
         *exprs(
+            "grouping(stockcode) = 1 AS is_date",
             "count(*) AS n_facts",
             f"count({price}) AS n_prices",
             f"sum({price}) AS price_sum",
@@ -28,34 +31,19 @@ def calendar_rollup(star: Tables) -> DataFrame:
             f"max({price}) AS max_price",
         )
     )
-    days = with_members(by_key, star, ["loaddate", *grains], salt_by=["loaddate_key"])
-    figures = days.rollup(*grains).agg(
+    once = "FILTER (WHERE is_date)"
+    figures = summaries.rollup(*grains).agg(
         *exprs(
             grain,
-            "sum(n_facts) AS n_facts",
-            "count(DISTINCT loaddate) AS n_dates",
+            f"sum(n_facts) {once} AS n_facts",
+            "count(DISTINCT stockcode) AS n_stockcodes",
+            "CAST(size(collect_set(loaddate)) AS bigint) AS n_dates",
             "min(min_price) AS min_price",
             "max(max_price) AS max_price",
-            "try_divide(sum(price_sum), sum(n_prices)) AS mean_price",
+            f"try_divide(sum(price_sum) {once}, sum(n_prices) {once}) AS mean_price",
         )
     )
-    stock_months = with_members(star[FACT], star, ["stockcode", *grains])
-    stocks = (
-        stock_months.selectExpr("stockcode", *grains)
-        .distinct()
-        .rollup(*grains)
-        .agg(*exprs(grain, "count(DISTINCT stockcode) AS n_stockcodes"))
-    )
-    return join_groups(figures, stocks, ["grain", *grains]).selectExpr(
-        "grain",
-        *grains,
-        "n_facts",
-        "n_stockcodes",
-        "n_dates",
-        "min_price",
-        "max_price",
-        "mean_price",
-    )
+    return figures.selectExpr("grain", "* EXCEPT (grain)")
 
 
 def market_sector_cube(star: Tables) -> DataFrame:

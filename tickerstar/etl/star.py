@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +10,13 @@ from tickerstar.etl.cleansing import cleansed, with_finite_measures
 from tickerstar.functions.sql import among, exprs
 from tickerstar.model import COMPANY, DATE, DIMENSIONS, FACT, WIDE, Dimension, Table, Tables
 from tickerstar.operators.sets import narrowed_to, union_all
-from tickerstar.operators.sizing import unsplit
+from tickerstar.operators.sizing import measure, unsplit
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.store import TableStore
 
+# All load dates of some staged rows, as `YYYY-MM-DD` or None. Knowing them saves a pass.
+Days = Collection[str | None]
+
 
 def with_members(
     facts: DataFrame,
@@ -23,11 +26,13 @@ def with_members(
 ) -> DataFrame:
     """Add the named dimension columns to facts. A null or unmatched key gives nulls."""
     columns = set(columns)
-    for dimension in DIMENSIONS:
-        if wanted := [column for column in dimension.columns[1:] if column in columns]:
-            key = dimension.fact_key
-            members = star[dimension].selectExpr(f"{dimension.key} AS {key}", *wanted)
-            facts = lookup(facts, members, [key], salt_by=salt_by)
+    wanted = {d: [name for name in d.columns[1:] if name in columns] for d in DIMENSIONS}
+    tables = {dimension: star[dimension] for dimension in DIMENSIONS if wanted[dimension]}
+    measure(*tables.values())
+    for dimension, table in tables.items():
+        key = dimension.fact_key
+        members = table.selectExpr(f"{dimension.key} AS {key}", *wanted[dimension])
+        facts = lookup(facts, members, [key], salt_by=salt_by, taken_from=table, adaptive=True)
     return facts
 
 
@@ -47,12 +52,15 @@ def with_keys(
     """
     keyed = wide
     # Companies come last. That is the lookup that may shuffle, and by then the rows are narrower.
-    for dimension in reversed(dimensions):
-        members = unsplit(narrowed_to(star[dimension], wide, dimension.identity))
-        lowest = members.groupBy(*dimension.identity).agg(
+    tables = {d: narrowed_to(star[d], wide, d.identity) for d in reversed(dimensions)}
+    measure(*tables.values())
+    for dimension, table in tables.items():
+        lowest = unsplit(table).groupBy(*dimension.identity).agg(
             *exprs(f"min({dimension.key}) AS {dimension.fact_key}")
         )
-        keyed = lookup(keyed, lowest, dimension.identity, null_safe=True)
+        keyed = lookup(
+            keyed, lowest, dimension.identity, null_safe=True, taken_from=table, adaptive=True
+        )
     return keyed
 
 
@@ -86,20 +94,24 @@ def table_sizes(source: Tables, tables: Iterable[Table]) -> DataFrame:
     )
 
 
-def date_keys_of(staged: DataFrame, star: Tables) -> tuple[set[int], set[int], bool]:
+def date_keys_of(
+    staged: DataFrame, star: Tables, days: Days | None = None
+) -> tuple[set[int], set[int], bool]:
     """The star's date keys that staging covers, its other keys, and whether any row is undated.
 
     The sets are limited by the calendar, whatever the number of rows.
     """
-    days = staged.selectExpr("CAST(NULL AS bigint)", *cleansed("loaddate"))
-    found = star[DATE].selectExpr("date_key", "loaddate").union(days).distinct().collect()
-    staged_days = {day for key, day in found if key is None}
+    dates = star[DATE].selectExpr("date_key", "loaddate")
+    if days is None:
+        dates = dates.union(staged.selectExpr("NULL", *cleansed("loaddate"))).distinct()
+    found = [(key, day and str(day)) for key, day in dates.collect()]
+    staged_days = {day for key, day in found if key is None} if days is None else days
     members = {key: day for key, day in found if key is not None and day is not None}
     covered = {key for key, day in members.items() if day in staged_days}
     return covered, members.keys() - covered, None in staged_days
 
 
-def facts_on_dates_of(staged: DataFrame, star: Tables) -> DataFrame:
+def facts_on_dates_of(staged: DataFrame, star: Tables, days: Days | None = None) -> DataFrame:
     """The stored facts that a staged row could equal, which are those with one of its dates.
 
     This keeps the cost of a daily load independent of the length of history. An undated row could
@@ -108,7 +120,7 @@ def facts_on_dates_of(staged: DataFrame, star: Tables) -> DataFrame:
     is_store = isinstance(star, TableStore)
     if is_store and star.is_empty(FACT):
         return star[FACT]
-    covered, others, has_undated = date_keys_of(staged, star)
+    covered, others, has_undated = date_keys_of(staged, star, days)
     if is_store:
         stored = {None if key is None else int(key) for key in star.periods(FACT)}
         return star.read(FACT, stored - others if has_undated else covered)

@@ -39,6 +39,14 @@ def number_rows(
     return _with_offsets(rows, same_order, order, "1L", name, start, block_bits)
 
 
+def number_sorted(
+    rows: DataFrame, order: Sequence[str], name: str, start: int, folder: str | None = None
+) -> DataFrame:
+    """Like `number_rows` for a unique order of any types. It first sorts them into `folder`."""
+    placed = rows.orderBy(*order).selectExpr("*", f"monotonically_increasing_id() AS {name}")
+    return number_rows(materialize(placed, folder), [name], name, start)
+
+
 def _with_offsets(
     rows: DataFrame,
     counted: DataFrame,

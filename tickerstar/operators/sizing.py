@@ -2,30 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 BROADCAST_LIMIT_SETTING = "spark.tickerstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# Rows are taken to need between these many times as much memory as they need in Parquet.
+# Rows are taken to need at least so many times as much memory as they need in Parquet. Only rows of
+# fixed width have such an upper limit too: repeated long texts compress without bound.
 _LEAST_EXPANSION, _MOST_EXPANSION = 4, 128
 # A compressed file with less than this for each core has too few row groups to occupy them all.
 _BYTES_PER_CORE = 8 << 20
 _TINY_BYTES = 64 << 10
 
+# A frame's files are fixed when it is made, so its size holds for as long as the frame lives.
+_known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, from file sizes. It is huge where Spark knows nothing."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of the rows, which takes a pass over them."""
-    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary") or "<" in kind:
-            sizes.append(f"coalesce(octet_length(CAST({name} AS string)), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+def row_bytes(columns: Iterable[tuple[str, str]]) -> str:
+    """An expression for the uncompressed size of a row with these names and types."""
+    sizes = [
+        f"8 + coalesce(octet_length(CAST({name} AS string)), 0)" if _varies(kind) else "8"
+        for name, kind in columns
+    ]
+    return " + ".join(["8L", *sizes])
+
+
+def note_size(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Remember the frame's uncompressed size, so that it need not be measured."""
+    _known_sizes[rows] = n_bytes
+    return rows
+
+
+def measure(*frames: DataFrame) -> None:
+    """Learn the uncompressed sizes of those frames that might fit a broadcast, in one job."""
+    doubtful = [rows for rows in frames if rows not in _known_sizes and not is_large(rows)]
+    if doubtful:
+        sized = (
+            rows.selectExpr(str(at), row_bytes(rows.dtypes)) for at, rows in enumerate(doubtful)
+        )
+        stacked = unsplit(reduce(DataFrame.union, sized).toDF("at", "size"))
+        sizes = dict(stacked.groupBy("at").sum("size").collect())
+        for at, rows in enumerate(doubtful):
+            note_size(rows, sizes.get(at, 0))
 
 
 def is_known_empty(rows: DataFrame) -> bool:
@@ -41,9 +68,12 @@ def is_large(rows: DataFrame) -> bool:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether every executor can hold a copy. Where the estimate leaves doubt, it is measured."""
     limit = _broadcast_limit(rows)
-    if estimated_bytes(rows) * _MOST_EXPANSION <= limit:
-        return True
-    return not is_large(rows) and measured_bytes(rows) <= limit
+    if rows not in _known_sizes:
+        is_fixed_width = not any(_varies(kind) for _, kind in rows.dtypes)
+        if is_fixed_width and estimated_bytes(rows) * _MOST_EXPANSION <= limit:
+            return True
+        measure(rows)
+    return _known_sizes.get(rows, limit + 1) <= limit
 
 
 def unsplit(rows: DataFrame) -> DataFrame:
@@ -63,11 +93,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share costly work on the rows: enough for all cores, at any size."""
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(estimated_bytes(rows) // _BYTES_PER_CORE, shuffle_partitions)
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def packed(files: DataFrame) -> DataFrame:
     """Give each task many small files. Spark would start a task for every few dozen of them."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.coalesce(max(cores, estimated_bytes(files) // _BYTES_PER_CORE))
 
 
+def _varies(kind: str) -> bool:
+    return kind in ("string", "binary") or "<" in kind
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -13,6 +13,7 @@ from tickerstar.operators.sizing import fits_broadcast
 
 _MIN_TASKS = 32
 _SLOTS_PER_TASK = 16
+_ADAPTIVE_SKEW_JOIN = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -38,6 +39,8 @@ def lookup(
     *,
     null_safe: bool = False,
     salt_by: Sequence[str] = ("id",),
+    taken_from: DataFrame | None = None,
+    adaptive: bool = False,
 ) -> DataFrame:
     """Join `table`, which has few rows for each key, to `rows`, which may have very many.
 
@@ -45,15 +48,23 @@ def lookup(
     hot keys are dealt out by a hash of `salt_by`, and only the table rows of those keys are copied.
     The salt comes from the data, so a retried task sends each row to the same place again.
     With `null_safe`, a null key matches a null key.
+
+    `taken_from` is a frame at least as large as `table`, whose size may already be known. Finding
+    the hot keys takes a pass over `rows`; with `adaptive`, they are left to Spark's adaptive skew
+    join instead, wherever the session has it on.
     """
     helpers = {column: f"_lookup_{column}" for column in on}
     columns = [f"{column} AS {helpers.get(column, column)}" for column in table.columns]
     tests = [f"{column} {'<=>' if null_safe else '='} {helpers[column]}" for column in on]
-    if fits_broadcast(table):
+    # Without a hint, Spark would go by the compressed size and might broadcast the table anyway.
+    if (taken_from is not None and fits_broadcast(taken_from)) or fits_broadcast(table):
         table = F.broadcast(table.selectExpr(*columns))
+    elif adaptive and set(map(rows.sparkSession.conf.get, _ADAPTIVE_SKEW_JOIN)) == {"true"}:
+        table = table.selectExpr(*columns).hint("merge")
     else:
         pieces = pieces_per_key(rows, on)
         table = table.selectExpr(*columns, f"explode(sequence(0L, {pieces} - 1L)) AS _salt")
+        table = table.hint("merge")
         tests.append(f"pmod(xxhash64({listed(salt_by)}), {pieces}) = _salt")
     return rows.join(table, F.expr(" AND ".join(tests)), how).drop(*helpers.values(), "_salt")
 

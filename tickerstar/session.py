@@ -16,6 +16,7 @@ Result = TypeVar("Result")
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load runs more distinct stages than the default cache of compiled code holds.
