@@ -1,6 +1,6 @@
 """A two-batch load that is small enough to work out by hand. The companies are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tests.support import frame
 from tickerstar.model import COMPANY, DATE, FACT, MARKET, SECTOR, SHARIAH, STAGING
@@ -44,3 +44,20 @@ def staged(spark, rows=STAGED):
 
 def star(spark, contents=EXPECTED):
     return {table: frame(spark, table.ddl, rows) for table, rows in contents.items()}
+
+
+def series(spark, **closes):
+    """A star with a stock and a sector for each list of daily closes, all of one market value."""
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(max(map(len, closes.values())))]
+    facts = [
+        (len(days) * stock + day, stock, 0, 0, stock, "1b", price, None, None, None, day)
+        for stock, prices in enumerate(closes.values())
+        for day, price in enumerate(prices)
+    ]
+    contents = {
+        COMPANY: [(key, code, code, code) for key, code in enumerate(closes)],
+        SECTOR: enumerate(closes),
+        DATE: enumerate(days),
+        FACT: facts,
+    }
+    return star(spark, EXPECTED | contents)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import golden
 from tests.support import assert_same_rows, frame, tuples
 from tickerstar.etl.star import with_members
 from tickerstar.learning import anomalies, forecasts, peers, sectors, yields
@@ -86,6 +87,18 @@ def test_planted_errors_are_suspect_and_most_other_rows_are_not(data):
     assert scores[~(scores.id % 199).isin([0, 50])].is_suspect.mean() <= 0.1
 
 
+def test_a_single_stored_day_is_history(spark):
+    star = golden.star(spark, golden.EXPECTED | {FACT: golden.EXPECTED[FACT][:1]})
+    scores = anomalies.score_listings(golden.staged(spark), star)
+    known = scores.select("stockcode", "has_history").distinct()
+    assert tuples(known) == [("0012", True), ("5235SS", False)]
+
+
+def test_even_huge_returns_widen_the_forecast_range(spark):
+    forecast = forecasts.next_closes(golden.series(spark, A=[10, 30] * 8)).first()
+    assert forecast.low_close < 15 and forecast.high_close > 60
+
+
 def test_forecast_ranges_hold_on_later_dates_and_errors_match_the_last_close(data):
     report = forecasts.backtest(data).toArrow().to_pandas()
     overall = report[report.columns[2:]].apply(np.average, weights=report.n_forecasts)

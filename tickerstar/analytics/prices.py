@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tickerstar.analytics.daily import BY_STOCK, STOCK_DAY, closes, with_previous_close
 from tickerstar.functions.dates import month_start
-from tickerstar.functions.sql import exprs
+from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import DATE, Tables
 from tickerstar.operators.calendars import observed_calendar
 from tickerstar.operators.ranking import top_per_group
 
+# The splits in use besides those by a whole factor, as new shares for each old one.
+_FRACTIONAL_SPLITS = ("5 / 4", "4 / 3", "3 / 2", "5 / 3", "5 / 2")
+_FOLD_BLOCK = 32
+
 
 def returns_and_averages(star: Tables) -> DataFrame:
     """Each close with its change, its plain and exponential 20-close mean and its 52-week range."""
@@ -21,15 +25,10 @@ def returns_and_averages(star: Tables) -> DataFrame:
         .groupBy("stockcode")
         .agg(*exprs("sort_array(collect_list(struct(loaddate, close_price))) AS days"))
     )
-    # Each smoothed value needs the one before it, which a window cannot provide.
-    smoothed = """aggregate(
-        days.close_price,
-        CAST(array() AS array<double>),
-        (done, price) -> array_append(
-            done, coalesce(2D / 21 * price + 19D / 21 * try_element_at(done, -1), price)))"""
-    days = series.selectExpr(
+    smoothed = _smoothed("prices", weight=2 / 21)
+    days = series.selectExpr("*", "days.close_price AS prices").selectExpr(
         "stockcode",
-        f"inline(arrays_zip(days.loaddate, days.close_price, {smoothed})) "
+        f"inline(arrays_zip(days.loaddate, prices, {smoothed})) "
         "AS (loaddate, close_price, smoothed)",
     )
     year = f"OVER ({BY_STOCK} RANGE 363 PRECEDING)"
@@ -46,6 +45,26 @@ def returns_and_averages(star: Tables) -> DataFrame:
     )
 
 
+def _smoothed(prices: str, weight: float) -> str:
+    """The exponential mean at each element of an array.
+
+    Each value needs the one before it, which a window cannot provide. A fold copies what it has
+    built at every step, so the array is folded in short blocks, each from the value before it.
+    """
+
+    def next_mean(mean: str) -> str:
+        return f"coalesce({weight!r}D * price + {1 - weight!r}D * {mean}, price)"
+
+    numbers = f"sequence(0, CAST((size({prices}) - 1) DIV {_FOLD_BLOCK} AS int))"
+    block = f"slice({prices}, n * {_FOLD_BLOCK} + 1, {_FOLD_BLOCK})"
+    block_end = f"aggregate({block}, ends[n], (mean, price) -> {next_mean('mean')})"
+    carry = f"(ends, n) -> array_append(ends, {block_end})"
+    starts = f"aggregate({numbers}, array(double(NULL)), {carry})"
+    step = f"(means, price) -> array_append(means, {next_mean('element_at(means, -1)')})"
+    means = f"slice(aggregate({block}, array(start), {step}), 2, {_FOLD_BLOCK})"
+    return f"flatten(transform({starts}, (start, n) -> {means}))"
+
+
 def monthly_bars(star: Tables) -> DataFrame:
     """Each stock's first, highest, lowest and last close of a month, and its change on the last."""
     days = closes(star).selectExpr("*", f"{month_start('loaddate')} AS month_start")
@@ -147,23 +166,44 @@ def risk_figures(star: Tables) -> DataFrame:
 def split_adjusted(star: Tables, tolerance: float = 0.05) -> DataFrame:
     """Each close as it would be with today's number of shares, so that a split is no price fall.
 
-    Market value over price implies the number of shares. A split is a step of that number by a
-    whole factor, up or down, between two steady stretches; a wrong price is a step there and back.
-    `split_factor` is the new shares for each old one, and 1 on all other dates.
+    Market value over price implies the number of shares. A split is a step of that number, up or
+    down, by a whole factor or a simple ratio such as 3 for 2, in which the price moves rather than
+    the market value. A wrong price is a step there and back, so the steps on both sides must be
+    steady. `split_factor` is the new shares for each old one, and 1 on all other dates.
+
+    At either end of a series one side is missing, and `is_confirmed` is false. Such a split is
+    applied all the same, unless it is tenfold: a misplaced point is then the likelier cause.
     """
     counted = closes(star, "cap").selectExpr("*", "ln(cap) - ln(close_price) AS log_shares")
     # Closes without a market value form a series of their own, in which no step is found.
     known = "OVER (PARTITION BY stockcode, log_shares IS NULL ORDER BY loaddate)"
     steps = counted.repartition("stockcode").selectExpr(
-        "*", f"log_shares - lag(log_shares) {known} AS step"
+        "*",
+        f"log_shares - lag(log_shares) {known} AS step",
+        f"ln(cap) - lag(ln(cap)) {known} AS value_step",
     )
-    whole = "rint(exp(abs(step)))"
-    is_split = f"""{whole} >= 2 AND abs(abs(step) - ln({whole})) < {tolerance}
-        AND abs(lag(step) {known}) < {tolerance} AND abs(lead(step) {known}) < {tolerance}"""
-    splits = steps.selectExpr(
-        *STOCK_DAY, "close_price", f"IF({is_split}, pow({whole}, sign(step)), 1D) AS split_factor"
+    ratios = f"array(greatest(rint(exp(abs(step))), 2), {listed(_FRACTIONAL_SPLITS)})"
+    misses = f"transform({ratios}, r -> struct(abs(abs(step) - ln(r)) AS miss, r AS ratio))"
+    judged = steps.selectExpr(
+        "*",
+        f"array_min({misses}) AS nearest",
+        f"abs(lag(step) {known}) AS before",
+        f"abs(lead(step) {known}) AS after",
+    )
+    is_split = f"""greatest(nearest.miss, before, after) < {tolerance}
+        AND 2 * abs(value_step) < abs(step)"""
+    splits = judged.selectExpr(
+        *STOCK_DAY,
+        "close_price",
+        f"IF({is_split}, pow(nearest.ratio, sign(step)), 1D) AS split_factor",
+        f"IF({is_split}, before + after IS NOT NULL, NULL) AS is_confirmed",
+        "IF(is_confirmed OR nearest.ratio <> 10, split_factor, 1D) AS applied",
     )
     newest_first = Window.partitionBy("stockcode").orderBy(F.desc("loaddate"))
-    return splits.withColumn("from_here", F.product("split_factor").over(newest_first)).selectExpr(
-        *splits.columns, "close_price * split_factor / from_here AS adjusted_close"
+    return splits.withColumn("from_here", F.product("applied").over(newest_first)).selectExpr(
+        *STOCK_DAY,
+        "close_price",
+        "split_factor",
+        "close_price * applied / from_here AS adjusted_close",
+        "is_confirmed",
     )

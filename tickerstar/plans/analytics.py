@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerstar.analytics import companies, prices, rollups, sectors, sketches
+from tickerstar.analytics import companies, factors, prices, rollups, sectors, sketches
 from tickerstar.model import COMPANY, STAGING
 from tickerstar.sources.folder import Folder
 from tickerstar.sources.scratch import scratch_path
@@ -124,3 +124,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_stockcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks that take at least a hundredth of a month's staged rows."""
     return sketches.frequent_codes(Folder(spark, data_dir)[STAGING])
+
+
+def factor_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five portfolios by valuation, yield and profitability fared in each following month."""
+    return factors.portfolio_returns(Folder(spark, data_dir))

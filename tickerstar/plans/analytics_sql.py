@@ -78,7 +78,7 @@ passes AS (
     FROM daily WHERE priceearningratio > 0 GROUP BY ALL
     UNION ALL
     SELECT loaddate, sector, n_values, n_rounds + 1, remaining
-    FROM (SELECT *, [x FOR x IN kept IF abs(x - mean) <= 3 * deviation] AS remaining
+    FROM (SELECT *, [x FOR x IN kept IF abs(x - mean) <= 3.000000003 * deviation] AS remaining
           FROM (SELECT *, list_avg(kept) AS mean, list_stddev_samp(kept) AS deviation
                 FROM passes WHERE list_min(kept) < list_max(kept)))
     WHERE len(remaining) < len(kept))
@@ -222,16 +222,44 @@ GROUP BY ALL"""
 SPLIT_ADJUSTED_CLOSES = f"""
 WITH {DAILY},
 shares AS (
-    SELECT id, stockcode, loaddate,
-           cap / lastprice / lag(cap / lastprice) OVER (PARTITION BY stockcode ORDER BY loaddate)
-               AS growth
-    FROM last_priced WHERE cap > 0),
+    SELECT id, stockcode, loaddate, cap / lastprice / lag(cap / lastprice) OVER w AS growth,
+           cap / lag(cap) OVER w AS value_growth, greatest(growth, 1 / growth) AS size
+    FROM last_priced WHERE cap > 0 WINDOW w AS (PARTITION BY stockcode ORDER BY loaddate)),
+steps AS (
+    SELECT *, lag(size) OVER w AS size_before, lead(size) OVER w AS size_after
+    FROM shares WINDOW w AS (PARTITION BY stockcode ORDER BY loaddate)),
 splits AS (
-    SELECT id, if(growth > 1, round(growth), 1 / round(1 / growth)) AS factor FROM shares
-    WINDOW w AS (PARTITION BY stockcode ORDER BY loaddate)
-    QUALIFY abs(ln(growth / factor)) < 0.05 AND abs(ln(lag(growth) OVER w)) < 0.05
-        AND abs(ln(lead(growth) OVER w)) < 0.05)
+    SELECT id, ratio, if(growth > 1, ratio, 1 / ratio) AS factor,
+           size_before IS NOT NULL AND size_after IS NOT NULL AS is_confirmed
+    FROM (SELECT *, unnest([greatest(round(size), 2), 5 / 4, 4 / 3, 3 / 2, 5 / 3, 5 / 2]) AS ratio
+          FROM steps)
+    WHERE abs(ln(size / ratio)) < 0.05 AND 2 * abs(ln(value_growth)) < ln(size)
+        AND ln(coalesce(size_before, 1)) < 0.05 AND ln(coalesce(size_after, 1)) < 0.05
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY abs(ln(size / ratio))) = 1)
 SELECT stockcode, loaddate, lastprice AS close_price, coalesce(factor, 1) AS split_factor,
-       lastprice / coalesce(product(factor) OVER (PARTITION BY stockcode ORDER BY loaddate
-           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjusted_close
+       lastprice / coalesce(product(if(is_confirmed OR ratio <> 10, factor, 1)) OVER (
+           PARTITION BY stockcode ORDER BY loaddate
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjusted_close,
+       is_confirmed
 FROM last_priced LEFT JOIN splits USING (id)"""
+
+FACTOR_PORTFOLIO_RETURNS = f"""
+WITH {DAILY},
+month_ends AS (
+    FROM last_priced QUALIFY loaddate = max(loaddate) OVER (PARTITION BY stockcode, month_start)),
+followed AS (
+    SELECT e.*, n.lastprice / e.lastprice AS ratio
+    FROM month_ends e LEFT JOIN month_ends n
+    ON n.stockcode = e.stockcode AND n.month_start = e.month_start + INTERVAL 1 MONTH),
+members AS (
+    SELECT month_start, measure, ratio,
+           (1 + 5 * (rank() OVER (w ORDER BY value) - 1) // count(*) OVER w)::INT AS quintile
+    FROM followed
+    UNPIVOT (value FOR measure IN (priceearningratio, dividentyield, returnonequity))
+    WHERE measure <> 'priceearningratio' OR value > 0
+    WINDOW w AS (PARTITION BY month_start, measure))
+SELECT month_start, measure, quintile, count(*) AS n_stocks, count(ratio) AS n_ratios,
+       avg(ratio) AS mean_ratio,
+       product(coalesce(avg(ratio), 1))
+           OVER (PARTITION BY measure, quintile ORDER BY month_start) AS growth
+FROM members GROUP BY month_start, measure, quintile"""
