@@ -9,17 +9,19 @@ of runs, and the number of times a hash is rewritten, grow with the logarithm of
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerstar.functions.sql import quoted
 from tickerstar.llm.frames import setting
 from tickerstar.sources.files import FileSystem
 
-# Lets a join rely on the order within each bucket's file.
-_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class LineIndex:
@@ -32,22 +34,30 @@ class LineIndex:
     def __init__(self, spark: SparkSession, path: str, fanout: int = 3, buckets: int | None = None):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
-        self.spark, self.path, self.fanout = spark, path, fanout
         self._files = FileSystem(spark, path)
+        self.spark, self.path, self.fanout = spark, self._files.qualified(path), fanout
         manifest = self._files.last_file(f"{path}/_manifests", ".json")
         state = json.loads(self._files.read_text(manifest)) if manifest else {}
-        default_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        default_buckets = buckets or int(spark.conf.get(_SHUFFLE_PARTITIONS))
         self.version: int = state.get("version", 0)
         self.buckets: int = state.get("buckets", default_buckets)
         self.levels: list[list[str]] = state.get("levels", [[]])
 
+    @contextmanager
+    def merging(self) -> Iterator[None]:
+        """Within the block, shuffles match the buckets and joins rely on the order of the runs."""
+        with (
+            setting(self.spark, _SHUFFLE_PARTITIONS, str(self.buckets)),
+            setting(self.spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
+        ):
+            yield
+
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes among `lines` that no other owner has claimed, each with its smallest owner.
 
         A batch that is sent again meets only its own claims, and so gets the same answer.
         """
         claims = lines.groupBy("hash").agg(F.min("owner").alias("owner"))
-        claims = claims.repartition(self.buckets, "hash")
         is_taken = F.expr("hash = seen AND owner <> holder")
         for run in (run for level in reversed(self.levels) for run in level):
             held = self._read(run).toDF("seen", "holder").hint("merge")
@@ -56,7 +66,7 @@ class LineIndex:
 
     def admit(self, lines: DataFrame) -> DataFrame:
         """Add a batch's `unseen` hashes as a new run, and return that run."""
-        with setting(self.spark, _SORTED_BUCKETS, "true"):
+        with self.merging():
             run = self._write(self.unseen(lines))
             levels = self._compacted([[*self.levels[0], run], *self.levels[1:]])
         state = {"version": self.version + 1, "buckets": self.buckets, "levels": levels}
@@ -83,10 +93,10 @@ class LineIndex:
 
     def _read(self, run: str) -> DataFrame:
         """Spark learns of buckets only from its catalog. The entry is external and short-lived."""
-        table = f"line_run_{uuid4().hex}"
+        table, location = f"line_run_{uuid4().hex}", quoted(f"{self.path}/{run}")
         self.spark.sql(
             f"CREATE TABLE {table} (hash binary, owner bigint) USING parquet CLUSTERED BY (hash) "
-            f"SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION '{self.path}/{run}'"
+            f"SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION {location}"
         )
         try:
             return self.spark.table(table)
