@@ -24,6 +24,7 @@ from tickerstar.session import in_parallel
 _KNOT_QUANTILES = (0.005, 0.05, 0.25, 0.75, 0.95, 0.995)
 _STEPS = 300
 _FOLDS = 2
+_NOISE_PENALTY = 100
 
 
 @dataclass(frozen=True)
@@ -64,20 +65,14 @@ def fit_on_statistics(good: np.ndarray, mixed: np.ndarray, prior: float | None)
     """The model for rows of `STATISTICS` of positive and of unlabelled texts."""
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros((1, len(STATISTICS))), np.zeros(1), 0.5)
+    assumed = prior
+    if prior is None:
+        prior = estimate_prior(good, mixed)
+        # Too high a prior forces junk to pass, while too low a one only damps the good scores.
+        assumed = prior * max(1 - _sampling_error(good, mixed) / 2, 0.75)
     knots = _knots(good, mixed)
-    good, mixed = _ramps(good, knots), _ramps(mixed, knots)
-    prior = estimate_prior(good, mixed) if prior is None else prior
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_good, on_mixed = good @ weights, mixed @ weights
-        # What calling bad texts good costs: the cost on all texts, less that on the good share.
-        negative_risk = _softplus(on_mixed).mean() - prior * _softplus(on_good).mean()
-        negative_slope = _mean_of(mixed, _sigmoid(on_mixed)) - prior * _mean_of(good, _sigmoid(on_good))
-        if negative_risk < 0:
-            return -negative_slope
-        return negative_slope - prior * _mean_of(good, _sigmoid(-on_good))
-
-    return QualityModel(knots, _minimise(gradient, good.shape[1], len(good)), prior)
+    weights = _least_risk(_ramps(good, knots), _ramps(mixed, knots), assumed)
+    return QualityModel(knots, weights, prior)
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -92,14 +87,16 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     on_good, on_mixed = np.zeros(len(good)), np.zeros(len(mixed))
     for fold in range(_FOLDS):
         held = slice(fold, None, _FOLDS)
-        weights = _separate(np.delete(good, held, 0), np.delete(mixed, held, 0))
-        on_good[held], on_mixed[held] = good[held] @ weights, mixed[held] @ weights
+        seen = np.delete(good, held, 0), np.delete(mixed, held, 0)
+        knots = _knots(*seen)
+        weights = _separate(*(_ramps(rows, knots) for rows in seen))
+        on_good[held] = _ramps(good[held], knots) @ weights
+        on_mixed[held] = _ramps(mixed[held], knots) @ weights
 
     cuts = np.sort(on_good)
     good_above = 1 - np.searchsorted(cuts, cuts) / len(good)
     mixed_above = 1 - np.searchsorted(np.sort(on_mixed), cuts) / len(mixed)
-    slack = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (good, mixed))
-    best = np.argmin((mixed_above + slack) / good_above)
+    best = np.argmin((mixed_above + _sampling_error(good, mixed)) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
 
@@ -140,20 +137,42 @@ def _ramps(statistics: np.ndarray, knots: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(ramps)), ramps.reshape(len(ramps), -1)]).astype(np.float32)
 
 
-def _separate(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Logistic regression of one set of rows against another, each with the same total weight."""
+def _sampling_error(*samples: np.ndarray) -> float:
+    """How far shares in the samples may be from the true ones, at 95 percent confidence each."""
+    return sum(float(np.sqrt(np.log(2 / 0.05) / (2 * len(rows)))) for rows in samples)
+
+
+def _least_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+    """The weights with the least non-negative risk, under the logistic loss."""
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        on_good, on_mixed = good @ weights, mixed @ weights
+        # What passing bad texts costs: the cost of passing all texts, less that of the good share.
+        risk = _softplus(on_mixed).mean() - prior * _softplus(on_good).mean()
+        slope = _mean_of(mixed, _sigmoid(on_mixed)) - prior * _mean_of(good, _sigmoid(on_good))
+        # Only overfitting can push that cost below zero, and then the step is taken back.
+        return -slope if risk < 0 else slope - prior * _mean_of(good, _sigmoid(-on_good))
+
+    return _minimise(gradient, good)
+
+
+def _separate(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """Logistic regression of one set of rows against the other, each with the same total weight."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        pull = _mean_of(first, _sigmoid(-(first @ weights)))
-        return _mean_of(second, _sigmoid(second @ weights)) - pull
+        pull = _mean_of(good, _sigmoid(-(good @ weights)))
+        return _mean_of(mixed, _sigmoid(mixed @ weights)) - pull
+
+    return _minimise(gradient, good)
 
-    return _minimise(gradient, first.shape[1], len(first))
 
+def _minimise(gradient: Callable[[np.ndarray], np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Adam with a falling step, and a penalty on the weights that fades as the rows grow.
 
-def _minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int, n_rows: int) -> np.ndarray:
-    """Adam with a falling step, and a penalty on the weights that fades as the rows grow."""
-    weights, mean, square = np.zeros((3, size), np.float32)
-    penalty = (np.arange(size) > 0).astype(np.float32) * (0.1 / n_rows)
+    It falls mostly on inputs that vary among the good texts, as those can only fit sampling noise.
+    """
+    weights, mean, square = np.zeros((3, good.shape[1]), np.float32)
+    penalty = (0.02 + _NOISE_PENALTY * good.var(axis=0)) / len(good)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + penalty * weights
         mean = 0.9 * mean + 0.1 * slope

@@ -31,6 +31,7 @@ STATISTICS = (
     "top_word_share",
     "repeated_word_share",
     "repeated_trigram_share",
+    "echoed_word_share",
 )
 
 
@@ -43,6 +44,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words = Words(texts)
     n_words, lengths = np.maximum(words.counts, 1), words.ends - words.starts
     singles, trigrams = words.bags(1), words.bags(3)
+    is_echo = np.append(words.hashes == np.roll(words.hashes, 1), False)
+    is_echo[words.bounds] = False
     return np.column_stack(
         [
             characters,
@@ -52,6 +55,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             _by_text(np.maximum, singles.weights - 1, singles.bounds) / n_words,
             _by_text(np.add, singles.weights - 1, singles.bounds) / n_words,
             _by_text(np.add, trigrams.weights - 1, trigrams.bounds) / n_words,
+            _by_text(np.add, is_echo[:-1], words.bounds) / n_words,
         ]
     )
 
