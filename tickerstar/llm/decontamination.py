@@ -43,7 +43,7 @@ def find_contamination(
     Words inside an occurrence are hit. `items` lists the ids that occur, sorted as strings.
 
     A null text has no words, and an item without words has no window. An item with a null id hits
-    words but is not listed. Repeated items count once. Every document row is judged on its own text.
+    words but is not listed. Repeated items count once. Each row is judged on its own text.
     """
     report = _report(docs, benchmark, window_words, shingle_words, containment)
     return report.drop(*IDENTITY)
@@ -122,7 +122,9 @@ def _windows(
 def _prefixes(windows: DataFrame, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The shingles of which every occurrence holds one: the rarest in the whole corpus."""
     members = windows.selectExpr(
-        "*", "size(shingles) - needed + 1 AS prefix_size", "posexplode(shingles) AS (place, shingle)"
+        "*",
+        "size(shingles) - needed + 1 AS prefix_size",
+        "posexplode(shingles) AS (place, shingle)",
     ).drop("shingles")
     sightings = text_function(
         partial(_sightings, bitmap=_bitmap(members), sizes=sizes), "array<bigint>"
@@ -183,7 +185,8 @@ def _passing(
         firsts.append(first[chosen])
     first = np.concatenate(firsts)
     order = np.argsort(first, kind="stable")
-    return np.concatenate(shingles)[order], first[order], np.searchsorted(first[order], words.bounds)
+    first = first[order]
+    return np.concatenate(shingles)[order], first, np.searchsorted(first, words.bounds)
 
 
 def _shingles(texts: pa.Array, size: int) -> pa.Array:
@@ -203,11 +206,12 @@ def _probe(texts: pa.Array, bitmap: np.ndarray, sizes: Sequence[int], reach: int
     text = owners(bounds)
     origin = words.bounds[text]
     context_first = np.maximum(first - reach, origin)
+    context_last = np.minimum(first + reach, words.bounds[text + 1] - 1)
     found = struct_lists(
         bounds,
         shingle=shingles,
         at=first - origin,
         context_at=context_first - origin,
-        context=words.excerpts(context_first, np.minimum(first + reach, words.bounds[text + 1] - 1)),
+        context=words.excerpts(context_first, context_last),
     )
     return pa.StructArray.from_arrays([words.counts, found], ["n_words", "found"])

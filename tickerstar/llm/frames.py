@@ -24,7 +24,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def identified(docs: DataFrame) -> DataFrame:
     """`doc_id`, a non-null `text` and the columns of `IDENTITY`."""
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", f"{TEXT} AS text", *_IDENTITY_COLUMNS)
+    columns = ("CAST(doc_id AS bigint) AS doc_id", f"{TEXT} AS text")
+    return docs.selectExpr(*columns, *_IDENTITY_COLUMNS)
 
 
 def id_of(rank: str) -> str:

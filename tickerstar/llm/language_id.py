@@ -73,7 +73,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         logits, counts, known_share = self.evidence(texts)
-        chances = _softmax(logits * self.sharpness * counts[:, None] ** self.growth + self.log_priors)
+        scale = self.sharpness * counts[:, None] ** self.growth
+        chances = _softmax(logits * scale + self.log_priors)
         language = np.where(has_letter, np.array(self.languages)[chances.argmax(1)], UNDETERMINED)
         score = np.where(language == UNDETERMINED, 0.0, chances.max(axis=1))
         rejected = ~has_letter | (score < self.min_score) | (known_share < self.min_known_share)
@@ -187,7 +188,8 @@ def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     buckets = np.empty((n_places, len(_ORDERS)), np.uint32)
     is_subword = np.empty(buckets.shape, bool)
 
-    code, inside = data[:n_places].astype(np.uint32), is_letter[:n_places] | is_letter[1:][:n_places]
+    code = data[:n_places].astype(np.uint32)
+    inside = is_letter[:n_places] | is_letter[1:][:n_places]
     for column, order in enumerate(_ORDERS):
         code = (code << 8) | data[order - 1 :][:n_places]
         buckets[:, column] = np.maximum(code * np.uint32(2654435761) >> (32 - _BUCKET_BITS), 1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerstar.functions.sql import EARLIER_ROWS, exprs
 from tickerstar.llm.frames import settle
 
-_SLOT_COLUMNS = ("slot_length", "first_turn", "n_turns", "per_bin", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "slot_length first_turn n_turns per_bin first_sequence first_offset".split()
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

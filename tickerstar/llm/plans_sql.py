@@ -63,3 +63,17 @@ referring AS (
 SELECT page_id, payload_bytes, payload_digest,
     CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM referring"""
+
+# The verdicts of the listed rules. Those of mined rules cannot be stated here.
+LISTED_URL_VERDICTS = f"""
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
+addresses AS (
+    SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest,
+        split_part(split_part(rest, '#', 1), '?', 1) AS located,
+        translate(split_part(located, '/', 1), {_LOWER}) AS host, located[length(host) + 1:] AS path
+    FROM pages)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM addresses LEFT JOIN rules ON suffix('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""

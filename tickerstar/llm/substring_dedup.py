@@ -45,8 +45,8 @@ def dedup_passages(
     paragraphs stays in its document with the smallest id and is cut out of all others. An exact
     repeat of `passage_words` words or more is found wherever it lies, and is cut out but for at
     most `passage_words - similarity.min_words` words at either end. Nothing shorter than a
-    paragraph is ever touched. `source_ids` are the documents that keep what was removed, and
-    `is_shared` is true on both sides of a repeat.
+    paragraph is ever touched. `source_ids` are the first documents of the repeats that were cut,
+    and `is_shared` is true on both sides of a repeat.
 
     A null text is empty. Repeats within one document stay. Rows with the same id, or with null ids,
     count as one document, and null ids come last. Every row is returned.
@@ -63,8 +63,10 @@ def dedup_passages(
     find_anchors = text_function(
         partial(_anchors, shingle_words=similarity.min_words, passage_words=passage_words), _UNITS
     )
-    paragraphs = rows.select(*IDENTITY, F.inline(find_paragraphs("text"))).join(roots, "node", "left")
-    paragraphs = paragraphs.selectExpr(*IDENTITY, "start", "end", "coalesce(root, node) AS node")
+    paragraphs = rows.select(*IDENTITY, F.inline(find_paragraphs("text")))
+    paragraphs = paragraphs.join(roots, "node", "left").selectExpr(
+        *IDENTITY, "start", "end", "coalesce(root, node) AS node"
+    )
     anchors = rows.select(*IDENTITY, F.inline(find_anchors("text")))
 
     repeats = _repeats(paragraphs).unionByName(_repeats(anchors)).groupBy(*IDENTITY).agg(
@@ -116,7 +118,7 @@ def _anchors(texts: pa.Array, shingle_words: int, passage_words: int) -> pa.Arra
     every = np.arange(max(len(words.starts) - shingle_words + 1, 0))
     hashes = words.hash_runs(every, shingle_words)
 
-    # With its place in the low half, a minimum says where it came from. Its reach doubles each step.
+    # With its place in the low half, a minimum says where it lies. Its reach doubles each step.
     minima, reach = (hashes << np.uint64(32)) | every.astype(np.uint64), 1
     while (step := min(reach, passage_words - shingle_words + 1 - reach)) > 0:
         minima, reach = np.minimum(minima[:-step], minima[step:]), reach + step

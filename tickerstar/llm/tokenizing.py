@@ -61,7 +61,8 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pc.dictionary_encode(byte_strings(data, cuts))
-    encoded = _encode_each(tokenizer, chunks.dictionary.cast(pa.large_string())).take(chunks.indices)
+    distinct = chunks.dictionary.cast(pa.large_string())
+    encoded = _encode_each(tokenizer, distinct).take(chunks.indices)
     bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
     return encoded.values.to_numpy(), bounds.astype(np.int64)
 
@@ -81,8 +82,8 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
 def _mark_word_ends(data: np.ndarray, between: np.ndarray) -> None:
     """Mark the gaps between bytes that no match of the byte-level pattern spans or looks across.
 
-    Those are the gaps from a letter to a non-letter, and before a space next to a visible character.
-    Only ASCII bytes are trusted, since other characters may be letters or white space.
+    Those are the gaps from a letter to a non-letter, and before a space next to a visible
+    character. Only ASCII bytes are trusted, since other characters may be letters or white space.
     """
     is_letter = (data | 0x20) - ord("a") < 26
     between |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)

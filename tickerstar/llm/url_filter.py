@@ -74,9 +74,9 @@ def listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
         f"{ascii_lower('host')} AS domain", "coalesce(path, '') AS prefix", "verdict"
     )
     depth = rules.agg(*exprs(r"coalesce(max(size(split(domain, '\\.'))), 1)")).first()[0]
-    domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
+    domains = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
     parsed = urls.selectExpr("url", f"{_HOST} AS host", f"{_PATH} AS path")
-    tried = parsed.selectExpr("url", "path", f"explode({domains}) AS domain")
+    tried = parsed.selectExpr("url", "path", f"explode(array_distinct({domains})) AS domain")
     return (
         lookup(tried, rules, ["domain"], "inner", salt_by=["url"])
         .where("startswith(path, prefix)")
@@ -100,9 +100,9 @@ def mine_rules(
     A rule needs a share of `min_support`, and at least `min_urls`, of the distinct labelled URLs
     behind it. It is pruned if it is no more confident than the same rule with one token less.
 
-    Itemsets grow exponentially with the basket, so each URL contributes its `basket_tokens` frequent
-    tokens that say most about the verdict. Matching later uses all tokens. Rows with a null are
-    skipped, repeats count once, and a URL with both verdicts counts for both.
+    Itemsets grow exponentially with the basket, so each URL contributes its `basket_tokens`
+    frequent tokens that say most about the verdict. Matching later uses all tokens. Rows with a
+    null are skipped, repeats count once, and a URL with both verdicts counts for both.
     """
     spark = labelled.sparkSession
     examples = labelled.where(f"url IS NOT NULL AND verdict IN ('{ALLOW}', '{BLOCK}')")
@@ -140,10 +140,10 @@ def mine_rules(
 
 
 def _pruned(rules: DataFrame) -> DataFrame:
-    shortened = "explode(transform(antecedent, token -> array_remove(antecedent, token))) AS shorter"
+    shortened = "transform(antecedent, token -> array_remove(antecedent, token))"
     rivals = rules.selectExpr("antecedent AS shorter", "verdict", "confidence AS rival")
     return (
-        rules.selectExpr("*", shortened)
+        rules.selectExpr("*", f"explode({shortened}) AS shorter")
         .join(rivals, ["shorter", "verdict"], "left")
         .groupBy(*rules.columns)
         .agg(*exprs("coalesce(max(rival), 0) AS rival"))
@@ -159,7 +159,8 @@ def _with_rarest_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
 
 def _mined_verdicts(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """Match through an inverted index, which lists each rule under its rarest token."""
-    held = urls.selectExpr("url", f"{_TOKENS} AS tokens").selectExpr("*", "explode(tokens) AS rarest")
+    held = urls.selectExpr("url", f"{_TOKENS} AS tokens")
+    held = held.selectExpr("*", "explode(tokens) AS rarest")
     return (
         lookup(held, mined, ["rarest"], "inner", salt_by=["url"])
         .where("forall(antecedent, token -> array_contains(tokens, token))")

@@ -12,7 +12,6 @@ from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,7 +20,7 @@ from tickerstar.functions.sql import exprs
 from tickerstar.llm.frames import LAST_RANK, id_of, settle, with_totals
 from tickerstar.llm.warc_format import read_records, record_member
 from tickerstar.operators.sizing import spread
-from tickerstar.sources.files import FileSystem
+from tickerstar.sources.files import FileSystem, list_files, open_on_executor
 from tickerstar.sources.scratch import working_folder
 
 RECORDS = pa.schema(
@@ -42,7 +41,9 @@ RECORDS = pa.schema(
 
 # The name that the WARC 1.1 standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD = 512
 
@@ -81,7 +82,8 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, uri=files.uri(folder), date=date, level=level)
     with working_folder(spark) as scratch:
-        digests = settle(rows.where(f"size >= {min_revisit_bytes}").select("rank", "digest"), scratch)
+        large = rows.where(f"size >= {min_revisit_bytes}")
+        digests = settle(large.select("rank", "digest"), scratch)
         firsts = with_totals(digests, "digest", {"original": "min(rank)"}, ["rank"])
         revisits = settle(firsts.where("original < rank").distinct(), scratch)
         records = rows.join(revisits, ["rank", "digest"], "left").selectExpr(
@@ -103,10 +105,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     that fails has an `error` and no payload, and does not hide the records after it. For a revisit,
     `payload_bytes` and `payload_digest` describe the payload that it stands for.
     """
-    reader = spark.read.format("binaryFile")
-    archives = reader.load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    uris = archives.selectExpr("_metadata.file_path AS uri")
-    return uris.mapInArrow(_read_archives, from_arrow_schema(RECORDS))
+    archives = list_files(spark, folder, "*.warc.gz").select("uri")
+    return archives.mapInArrow(_read_archives, from_arrow_schema(RECORDS))
 
 
 def page_id_of(record_id: str) -> str:
@@ -115,11 +115,7 @@ def page_id_of(record_id: str) -> str:
 
 
 def _record_id(rank: str) -> str:
-    return f"concat('<urn:page:', coalesce(CAST({id_of(rank)} AS string), 'none'), ':', digest, '>')"
-
-
-def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return f"concat('<urn:page:', coalesce(string({id_of(rank)}), 'none'), ':', digest, '>')"
 
 
 def _write_archive(
@@ -127,7 +123,7 @@ def _write_archive(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    target, root = _open(uri)
+    target, root = open_on_executor(uri)
     path = f"{root}/part-{TaskContext.get().partitionId():06}.warc.gz"
     unfinished, n_records = f"{path}.{uuid4().hex}.tmp", 0
     with target.open_output_stream(unfinished, None, _BATCH_BYTES) as stream:
@@ -155,7 +151,7 @@ def _member(row: dict, date: str, level: int) -> bytes:
 
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
-        source, path = _open(uri)
+        source, path = open_on_executor(uri)
         with source.open_input_file(path) as stream:
             yield from _in_batches({"file": uri, **record} for record in read_records(stream))
 
