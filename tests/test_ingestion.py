@@ -1,6 +1,7 @@
 """Pages to records to staging, against a second reading of the pages and against known answers."""
 
 import hashlib
+import os
 from collections import defaultdict
 from datetime import datetime
 from itertools import groupby
@@ -20,9 +21,16 @@ from tests.support import (
     tuples,
 )
 from tickerstar.etl.extraction import Layout, listing_records
-from tickerstar.etl.staging import REJECTED_ROWS, ingest_pages
+from tickerstar.etl.staging import (
+    INGESTED_FILES,
+    REJECTED_FILE_ROWS,
+    REJECTED_ROWS,
+    TRACED_STAGING,
+    ingest_crawls,
+    ingest_pages,
+)
 from tickerstar.model import PAGES, STAGING
-from tickerstar.plans import ingestion, quality, steps, streams, warehouse, warehouse_sql
+from tickerstar.plans import databases, ingestion, quality, steps, streams, warehouse, warehouse_sql
 from tickerstar.sources.store import TableStore
 
 RECORD = ("A & B BERHAD", "AB", "0012", "MAIN", "Yes", "Energy", "1.2b", "1.5", "12", "2.1", "8.4")
@@ -177,3 +185,33 @@ def test_layout_and_load_time_are_parameters(spark, path):
     pages = frame(spark, PAGES.ddl, [(1, "u", html, None)])
     appended = ingest_pages(pages, path, Layout("stocks", "/img/"), load_time=NOON)
     assert tuples(appended.select(*STAGING.columns)) == [(1, *RECORD, NOON)]
+
+
+def test_saved_files_count_once_each_whatever_their_names(spark, path, tmp_path):
+    def ingest_after_saving(*names, saved_at=1_700_000_000):
+        for file in (tmp_path / "saved pages" / name for name in names):
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_text(listing_page(ROW))
+            os.utime(file, (saved_at, saved_at))
+        store = ingest_crawls(spark, str(tmp_path / "saved pages"), path)
+        traced = store[TRACED_STAGING].join(store[INGESTED_FILES], "page_id")
+        return tuples(traced.select("id", "file"))
+
+    first = ["run9/0.html", "run9/A.html"]
+    assert ingest_after_saving(*first) == list(enumerate(first, 1))
+    second = ["run10/0.html", "run10/A.html"]
+    for names in (second, []):
+        assert ingest_after_saving(*names) == list(enumerate(first + second, 1))
+    assert ingest_after_saving(first[1], saved_at=1_700_000_060)[4:] == [(5, first[1])]
+    rejects = TableStore(spark, path)[REJECTED_FILE_ROWS].select("crawl_no", "row_no", "reason")
+    assert_same_rows(rejects, [(9, 0, "no_link")] * 3 + [(10, 0, "no_link")] * 2)
+
+
+def test_every_listing_row_reaches_a_database_as_a_record_or_as_a_reject(spark, crawl):
+    origins = ((page["page_id"], at) for page, at, _ in crawl.accepted)
+    expected = [(*origin, None, *row) for origin, row in zip(origins, crawl.staged)] + [
+        (page["page_id"], at, reason, *[None] * len(STAGING.columns))
+        for page, at, row in crawl.rows
+        if isinstance(reason := brute_force.record_or_reason(row), str)
+    ]
+    assert_same_rows(databases.database_ingest_pages(spark, crawl.folder), expected)

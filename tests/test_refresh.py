@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from tests import golden
 from tests.golden import EXPECTED, STAGED
 from tests.support import assert_same_rows, frame, tuples
-from tickerstar.etl import derived, handoffs, staging
+from tickerstar.etl import derived, job, staging
 from tickerstar.etl import refresh as refreshing
 from tickerstar.etl.constraints import Audit, ConstraintError, enforce
 from tickerstar.etl.loading import QUARANTINED_FACTS, load_facts, replace_star, truncate_star
 from tickerstar.etl.refresh import adopt_star, backfill, refresh, reload_days
 from tickerstar.etl.renumbering import renumber
 from tickerstar.etl.star import facts_on_dates_of
-from tickerstar.model import COMPANY, DIMENSIONS, FACT, MARKET, SECTOR, STAGING, STAR, WIDE_FACTS
+from tickerstar.model import COMPANY, FACT, MARKET, SECTOR, STAGING, STAR
 from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
-from tickerstar.sources.csv import Handoff
+from tickerstar.sources.folder import Folder
 from tickerstar.sources.store import TableStore
 
 
@@ -119,21 +119,49 @@ def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, path):
     assert set(before[FACT].inputFiles()) < set(after[FACT].inputFiles())
 
 
-def test_the_four_tasks_with_csv_in_between_give_the_known_star(spark, path, tmp_path):
-    extracts, dimensions, facts = (str(tmp_path / name) for name in ("source", "members", "facts"))
-    first = {table: rows[:1] for table, rows in EXPECTED.items()}
-    stored = adopt_star(golden.star(spark, first), path)
-    extracted = handoffs.extract_task(golden.staged(spark), stored, extracts)
-    merged = handoffs.dimension_task(extracted[STAGING], extracted, dimensions).star
-    handoffs.fact_task(extracted[STAGING], stored, merged, facts)
-    handoffs.load_task(merged, Handoff(spark, facts), path)
-    assert extracted[WIDE_FACTS].count() == 1
+def test_a_later_backfill_adds_the_new_rows_of_a_month_that_it_has_loaded(spark, path):
+    backfill(golden.staged(spark, STAGED[:3] + STAGED[4:]), path)
+    stages = []
+    store = backfill(golden.staged(spark), path, on_progress=stages.append)
+    assert stages.count(refreshing.FACTS_WRITTEN) == 1
+    assert_same_rows(store[FACT].drop("id"), [fact[1:] for fact in EXPECTED[FACT]])
+
+
+def test_an_emptied_warehouse_is_rebuilt_from_archived_rows_too(spark, path, tmp_path):
+    log = TableStore(spark, str(tmp_path / "staging"))
+    log.copy_from({STAGING: golden.staged(spark)}, [STAGING]).publish()
+    log = staging.archive_loaded(log[STAGING], job.catch_up(spark, log.path, path), log.path)
+    truncate_star(spark, path)
+    job.catch_up(spark, log.path, path)
+    assert log[STAGING].isEmpty()
     assert_star(spark, path)
 
 
-def test_merging_the_same_staging_into_the_dimensions_again_adds_nothing(spark, path):
-    load = handoffs.dimension_task(golden.staged(spark), golden.star(spark), path)
-    assert all(load.added(dimension).isEmpty() for dimension in DIMENSIONS)
+def test_seven_tables_are_created_empty_and_typed(spark, path, tmp_path):
+    job.create_tables(spark, str(tmp_path / "staging"), path)
+    for folder, tables in ((str(tmp_path / "staging"), [STAGING]), (path, STAR)):
+        store = TableStore(spark, folder)
+        assert {t.name: t.types for t in store.definitions()} == {t.name: t.types for t in tables}
+        assert all(store[t].isEmpty() and dict(store[t].dtypes) == t.types for t in tables)
+
+
+def test_after_a_bulk_load_one_date_opens_only_files_that_hold_it(spark, medium_dir, path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    data = Folder(session, medium_dir)
+    refresh(data[STAGING], path, start_from=data).star.copy_from(data, [STAGING]).publish()
+    store = TableStore(session, path)
+    for table in (FACT, STAGING):
+        place = [f"CAST({table.period} AS string)", "input_file_name()"]
+        holders = tuples(store[table].selectExpr(*place).distinct())
+        for period in [None, *sorted(store.periods(table) - {None})[::40]]:
+            rows = store.read(table, [period])
+            assert set(rows.inputFiles()) == {file for held, file in holders if held == period}
+            assert len(rows.inputFiles()) <= len(store[table].inputFiles()) / 3
+    newest, _ = staging.latest_day_of(store)
+    assert len(newest.inputFiles()) == 1
+    assert_same_rows(newest, staging.latest_day(data[STAGING]))
 
 
 def test_the_latest_day_runs_from_midnight_and_needs_a_time(spark):

@@ -6,7 +6,7 @@ import pytest
 from tests.support import frame, tuples
 from tickerstar.model import Table
 from tickerstar.sources.scratch import materialize, scratch_path, working_folder
-from tickerstar.sources.store import ConcurrentLoadError, TableStore
+from tickerstar.sources.store import ConcurrentLoadError, MissingVersionError, TableStore
 
 EVENTS = Table("events", "id bigint, day date", period="day")
 NOTES = Table("notes", "text string")
@@ -80,6 +80,54 @@ def test_the_second_of_two_concurrent_loads_is_refused(spark, store):
     assert ids(TableStore(spark, store.path)[EVENTS]) == [1, 2, 3, 7]
 
 
+def test_an_earlier_version_can_be_read_and_restored(spark, store):
+    store.truncate(EVENTS).publish()
+    assert ids(TableStore(spark, store.path, version=1)[EVENTS]) == [1, 2, 3, 7]
+    restored = TableStore(spark, store.restore(1).path)
+    assert ids(restored[EVENTS]) == [1, 2, 3, 7]
+    assert (restored.version, restored.next_key(EVENTS)) == (3, 8)
+    with pytest.raises(MissingVersionError):
+        store.restore(9)
+
+
+def test_expiry_removes_just_what_no_kept_version_needs(spark, store):
+    TableStore(spark, store.path).append(EVENTS, frame(spark, EVENTS.ddl, [(99, MONDAY)]))
+    for key in (8, 9):
+        store.replace(EVENTS, frame(spark, EVENTS.ddl, [(key, TUESDAY)]), [TUESDAY])
+        store.publish()
+    for keep, n_parts in ((2, 3), (5, 3), (1, 2), (1, 2)):
+        assert store.expire(keep) == []
+        assert len(list(Path(store.path, EVENTS.name).iterdir())) == n_parts
+        assert ids(TableStore(spark, store.path, 5 - n_parts)[EVENTS]) == [1, 3, 11 - n_parts]
+        with pytest.raises(MissingVersionError):
+            TableStore(spark, store.path, 4 - n_parts)
+    assert [file.stem for file in Path(store.path).rglob("[0-9]*.json")] == ["000000000003"]
+
+
+def test_expiry_closes_another_runs_versions_but_only_lists_its_files(spark, store, monkeypatch):
+    store.truncate(EVENTS).publish()
+    monkeypatch.setattr("tickerstar.sources.store._written_here", set())
+    unneeded = store.expire()
+    assert len(unneeded) == 3 and all(Path(path).exists() for path in unneeded)
+    with pytest.raises(MissingVersionError):
+        TableStore(spark, store.path, version=1)
+
+
+def test_views_show_what_is_published_and_come_back_from_the_path_alone(spark, store):
+    reader = spark.newSession()
+    store.offer_views("offered", [EVENTS, NOTES])
+    writer = TableStore(spark, store.path)
+    writer.replace(EVENTS, frame(spark, EVENTS.ddl, [(4, TUESDAY)]), [TUESDAY])
+    assert ids(reader.sql("SELECT * FROM offered.events")) == [1, 2, 3, 7]
+    writer.publish()
+    assert ids(reader.sql("SELECT * FROM offered.events")) == [1, 3, 4]
+
+    spark.sql("DROP DATABASE offered CASCADE")
+    TableStore(reader, store.path).publish()
+    assert dict(reader.table("offered.events").dtypes) == EVENTS.types
+    assert reader.table("offered.notes").isEmpty()
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     assert scratch_path(spark, "a").startswith(shared or "file://")

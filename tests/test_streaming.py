@@ -110,3 +110,26 @@ def test_a_late_fetch_joins_two_sessions_across_midnight(deliver):
             (minute(131), minute(131), 1, 0),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (monitors.current_listings, monitors.CURRENT_LISTINGS),
+        (monitors.price_alerts, monitors.LAST_PRICES),
+    ],
+)
+def test_a_batch_rewrites_only_the_buckets_of_its_own_stocks(deliver, job, table):
+    stocks = [quote(n, 0, "1") | {"stockcode": str(n)} for n in range(640)]
+    before = set(deliver(job, STAGING, stocks)[table].inputFiles())
+    after = deliver(job, STAGING, [quote(700, 1, "9") | {"stockcode": "5"}])[table]
+    (written,) = set(after.inputFiles()) - before
+    assert pq.read_table(written).num_rows < 30
+    assert_same_rows(after.select("id"), zip({*range(640), 700} - {5}))
+
+
+def test_a_stream_expires_the_copies_that_it_has_replaced(deliver, path, monkeypatch):
+    monkeypatch.setattr("tickerstar.streaming.landing.KEPT_VERSIONS", 1)
+    for row_id in range(3):
+        deliver(monitors.hourly_bars, STAGING, [quote(row_id, 0, "1")])
+    assert len(list(Path(path, monitors.HOURLY_BARS.name).iterdir())) == 1

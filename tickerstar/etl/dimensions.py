@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation
 
 from tickerstar.etl.cleansing import cleanse
 from tickerstar.functions.dates import calendar_attributes
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.model import DATE, DIMENSIONS, Dimension
+from tickerstar.model import DATE, DIMENSIONS, Dimension, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import narrowed_to, union_all, unseen
 from tickerstar.session import for_each
-from tickerstar.sources.scratch import materialize, working_folder
+from tickerstar.sources.scratch import materialize
 from tickerstar.sources.store import TableStore
 
 _IDENTITIES = {name: d.types[name] for d in DIMENSIONS for name in d.identity}
 _COUNTS = [f"count_if(dimension_no = {at}) AS {d.name}" for at, d in enumerate(DIMENSIONS)]
 
 
-def merge_dimensions(staged: DataFrame, store: TableStore) -> dict[Dimension, DataFrame]:
-    """Append unseen members to the store's dimensions, unpublished, and return them.
+def unseen_members(staged: DataFrame, stored: Tables, folder: str) -> dict[Dimension, DataFrame]:
+    """The staged members that each stored dimension lacks, written to `folder`, still without keys.
 
     One scan of staging and one shuffle, of distinct members only, serve all five dimensions.
-    A dimension that gains nothing is neither written nor returned.
+    A dimension that gains nothing is left out.
     """
     wide = cleanse(staged)
     offered = wide.selectExpr("id", _stacked(*DIMENSIONS))
-    stored = union_all(
-        narrowed_to(store[d], wide, d.identity).selectExpr(_stacked(d)) for d in DIMENSIONS
+    held = union_all(
+        narrowed_to(stored[d], wide, d.identity).selectExpr(_stacked(d)) for d in DIMENSIONS
     )
-    members = unseen(offered, stored, ["dimension_no", *_IDENTITIES]).where(
+    members = unseen(offered, held, ["dimension_no", *_IDENTITIES]).where(
         f"dimension_no <> {DIMENSIONS.index(DATE)} OR loaddate IS NOT NULL"
     )
     counts = Observation()
-    members = members.observe(counts, *exprs(*_COUNTS))
-    with working_folder(store.spark) as folder:
-        members = materialize(members, folder)
-        gains = counts.get
+    members = materialize(members.observe(counts, *exprs(*_COUNTS)), folder)
+    gains = counts.get
+    return {
+        dimension: members.where(f"dimension_no = {at}")
+        for at, dimension in enumerate(DIMENSIONS)
+        if gains[dimension.name]
+    }
+
+
+def append_members(
+    members: Mapping[Dimension, DataFrame], store: TableStore
+) -> dict[Dimension, DataFrame]:
+    """Give `unseen_members` the store's next keys, append them unpublished, and return them."""
 
-        def append(dimension: Dimension) -> DataFrame:
-            own = members.where(f"dimension_no = {DIMENSIONS.index(dimension)}")
-            return store.append(dimension, _keyed(dimension, own, store.next_key(dimension)))
+    def append(dimension: Dimension) -> DataFrame:
+        keyed = _keyed(dimension, members[dimension], store.next_key(dimension))
+        return store.append(dimension, keyed)
 
-        return for_each(store.spark, [d for d in DIMENSIONS if gains[d.name]], append)
+    return for_each(store.spark, members, append)
 
 
 def new_members(

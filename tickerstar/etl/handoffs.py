@@ -1,50 +1,141 @@
 """The refresh as four separate tasks that pass CSV files along.
 
 They suit a scheduler that retries each step, and people who want to look at the files in between.
+The dimension and fact tasks need nothing but the hand-offs before them. Each hands on the stored
+rows and the added rows as separate files, and marks the first added key of each table.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
 from tickerstar.etl.cleansing import with_finite_measures
-from tickerstar.etl.constraints import Audit
-from tickerstar.etl.dimensions import merge_dimensions
-from tickerstar.etl.loading import replace_star
+from tickerstar.etl.constraints import Audit, enforce
+from tickerstar.etl.dimensions import append_members, unseen_members
+from tickerstar.etl.loading import copy_star
 from tickerstar.etl.refresh import Load, as_facts, new_wide_rows
-from tickerstar.etl.star import denormalize, first_free_key
-from tickerstar.model import DIMENSIONS, FACT, STAGING, WIDE_FACTS, Table, Tables
-from tickerstar.sources.csv import Handoff
+from tickerstar.etl.star import denormalize
+from tickerstar.model import DIMENSIONS, FACT, STAGING, STAR, WIDE_FACTS, Table, Tables
+from tickerstar.operators.sets import union_all
+from tickerstar.session import in_parallel
+from tickerstar.sources.csv import INDEX, Handoff
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
+STORED_FACTS_WRITTEN = "stored facts written"
 
-def extract_task(staged: DataFrame, star: Tables, path: str) -> Handoff:
-    """Hand off staging, the fact joined to its dimensions, and the five dimensions as CSV."""
+_log = logging.getLogger(__name__)
+
+
+def export_sources(staged: DataFrame, star: Tables, path: str) -> Handoff:
+    """Write staging, the fact joined to its dimensions, and the five dimensions for other tools."""
     extracts = {STAGING: staged, WIDE_FACTS: denormalize(star)} | {d: star[d] for d in DIMENSIONS}
     return Handoff(staged.sparkSession, path).copy_from(extracts, extracts).publish()
 
 
-def dimension_task(staged: DataFrame, stored: Tables, path: str) -> Load:
-    """Publish the stored dimensions plus their unseen members as five tables at `path`."""
-    merged = TableStore(staged.sparkSession, path).copy_from(stored, DIMENSIONS)
-    first_keys = {dimension: merged.next_key(dimension) for dimension in DIMENSIONS}
-    merge_dimensions(staged, merged)
-    return Load(merged.publish(), first_keys)
+def extract_task(staged: DataFrame, star: Tables, path: str) -> Handoff:
+    """Hand off staging, the stored facts with their keys, and the five dimensions."""
+    extracts = {STAGING: staged} | {table: star[table] for table in STAR}
+    return Handoff(staged.sparkSession, path).copy_from(extracts, extracts).publish()
+
+
+def dimension_task(extract: Tables, path: str) -> Load:
+    """Hand off the extract's dimensions plus the members that only its staging has."""
+    return _hand_off(merge_dimensions_into(Handoff(extract[STAGING].sparkSession, path), extract))
+
+
+def merge_dimensions_into(target: TableStore, extract: Tables) -> Load:
+    """Write the merged dimensions to any kind of store, unpublished."""
+    with working_folder(target.spark) as folder:
+        members, _ = in_parallel(
+            target.spark,
+            lambda: unseen_members(extract[STAGING], extract, folder),
+            lambda: target.copy_from(extract, DIMENSIONS),
+        )
+        load = Load(target, {dimension: target.next_key(dimension) for dimension in DIMENSIONS})
+        append_members(members, target)
+    return load
+
+
+def fact_task(
+    extract: Tables,
+    dimensions: Tables | None,
+    path: str,
+    on_progress: Callable[[str], None] = _log.info,
+) -> Load:
+    """Hand off the extract's facts and the new ones, keyed by the merged `dimensions`.
 
+    Without those, the task merges the dimensions for itself while it looks for the new rows.
+    """
+    spark = extract[STAGING].sparkSession
+    handoff = Handoff(spark, path)
 
-def fact_task(staged: DataFrame, star: Tables, dimensions: Tables, path: str) -> Load:
-    """Hand off the stored facts and the new ones, keyed by the merged `dimensions`, as CSV."""
+    def merged_dimensions() -> Tables:
+        return dimensions or merge_dimensions_into(TableStore(spark, folder), extract).star
+
+    with working_folder(spark) as folder:
+        members, new_rows, _ = in_parallel(
+            spark,
+            merged_dimensions,
+            lambda: materialize(new_wide_rows(extract[STAGING], extract), folder),
+            lambda: handoff.truncate(FACT).append(FACT, with_finite_measures(extract[FACT])),
+        )
+        on_progress(STORED_FACTS_WRITTEN)
+        first_id = handoff.next_key(FACT)
+        # New ids have no gaps, so the index follows from them without a second numbering.
+        index = f"id + {handoff.n_rows(FACT) - first_id}L AS {INDEX}"
+        handoff.append(FACT, as_facts(new_rows, members, first_id).selectExpr("*", index))
+    return _hand_off(Load(handoff, {FACT: first_id}))
+
+
+def load_task(dimensions: Handoff, facts: Handoff, path: str) -> dict[Table, Audit]:
+    """Check the rows that the two tasks added, then make their six tables the warehouse at once."""
+    sources = {table: (facts if table is FACT else dimensions).require(table) for table in STAR}
+    first_keys = {table: source.marks[_first_key_mark(table)] for table, source in sources.items()}
+    star = {table: source[table] for table, source in sources.items()}
+    added = {table: sources[table].files_from(table, key) for table, key in first_keys.items()}
+    store = copy_star(star, TableStore(facts.spark, path))
+    audits = enforce(added, store, first_keys)
+    store.publish()
+    return audits
+
+
+def run_tasks(staged: DataFrame, star: Tables, path: str) -> TableStore:
+    """Run the four tasks in turn, with hand-offs in scratch, and return the warehouse at `path`."""
     spark = staged.sparkSession
-    stored = with_finite_measures(star[FACT])
-    first_id = first_free_key(star, FACT)
     with working_folder(spark) as folder:
-        new_rows = materialize(new_wide_rows(staged, star), folder)
-        facts = stored.unionByName(materialize(as_facts(new_rows, dimensions, first_id), folder))
-        handoff = Handoff(spark, path).copy_from({FACT: facts}, [FACT]).publish()
-    return Load(handoff, {FACT: first_id})
+        extract = extract_task(staged, star, f"{folder}/extract")
+        dimensions = dimension_task(extract, f"{folder}/dimensions").star
+        load_task(dimensions, fact_task(extract, dimensions, f"{folder}/facts").star, path)
+    return TableStore(spark, path)
+
+
+def account_for(source: Tables, tables: Iterable[Table]) -> DataFrame:
+    """Figures by which to tell that a task lost no row and kept null and empty text apart."""
+
+    def figures(table: Table) -> DataFrame:
+        texts = [name for name, kind in table.types.items() if kind == "string"]
+        n_null = " + ".join(f"count_if({name} IS NULL)" for name in texts)
+        n_empty = " + ".join(f"count_if({name} = '')" for name in texts)
+        return source[table].selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS n_rows",
+            f"max({table.key}) AS max_key",
+            f"{n_null or '0L'} AS n_null_texts",
+            f"{n_empty or '0L'} AS n_empty_texts",
+        )
+
+    return union_all(map(figures, tables))
+
+
+def _hand_off(load: Load) -> Load:
+    load.star.marks = {_first_key_mark(table): key for table, key in load.first_keys.items()}
+    load.star.publish()
+    return load
 
 
-def load_task(dimensions: Tables, facts: Tables, path: str) -> dict[Table, Audit]:
-    """Check the merged dimensions and the handed-off facts and make them the warehouse."""
-    return replace_star({d: dimensions[d] for d in DIMENSIONS} | {FACT: facts[FACT]}, path)
+def _first_key_mark(table: Table) -> str:
+    return f"first added key:{table.name}"

@@ -6,11 +6,14 @@ from pyspark.sql import SparkSession
 
 from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout
 from tickerstar.etl.refresh import merge
-from tickerstar.etl.staging import ingest_pages
+from tickerstar.etl.staging import ARCHIVE, ingest_pages
 from tickerstar.model import PAGES, STAGING, STAR
+from tickerstar.operators.sizing import is_known_empty
 from tickerstar.sources.parquet import read_parquet
 from tickerstar.sources.store import TableStore
 
+_BELOW_ALL_IDS = -(2**63)
+
 
 def create_tables(spark: SparkSession, staging_path: str, warehouse_path: str) -> None:
     """Create the staging table and the six warehouse tables, empty and typed, where missing."""
@@ -37,12 +40,18 @@ def catch_up(spark: SparkSession, staging_path: str, warehouse_path: str) -> Tab
     """Merge the staged rows that the warehouse has not seen yet, whatever their dates.
 
     The next staged id is published with the star, so later runs read only what has been appended.
+    Archived rows count as staged, so an emptied or restored warehouse gets them back.
     """
     staging, warehouse = TableStore(spark, staging_path), TableStore(spark, warehouse_path)
     mark = f"staging:{staging.path}"
-    first_id, next_id = warehouse.marks.get(mark), staging.next_key(STAGING, first=1)
+    first_id = warehouse.marks.get(mark, _BELOW_ALL_IDS)
+    next_id = staging.next_key(STAGING, first=1)
     if first_id != next_id:
-        unread = staging[STAGING] if first_id is None else staging.read_from(STAGING, first_id)
-        merge(unread, warehouse)
+        unread = staging.read_from(STAGING, first_id)
+        archived = staging.read_from(ARCHIVE, first_id).select(*STAGING.columns)
+        if is_known_empty(archived):
+            merge(unread, warehouse, days=staging.periods(STAGING, first_id))
+        else:
+            merge(unread.union(archived), warehouse)
         warehouse.marks[mark] = next_id
     return warehouse.publish()

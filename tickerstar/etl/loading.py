@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.etl.cleansing import with_finite_measures
@@ -52,7 +54,7 @@ def replace_star(offered: Tables, path: str) -> dict[Table, Audit]:
     return audits
 
 
-def copy_star(star: Tables, store: TableStore) -> TableStore:
+def copy_star(star: Tables, store: TableStore, tables: Sequence[Table] = STAR) -> TableStore:
     """Put a star in the store, unchecked and unpublished, with null for NaN and infinity.
 
     The marks of earlier loads no longer apply and are dropped.
@@ -61,7 +63,7 @@ def copy_star(star: Tables, store: TableStore) -> TableStore:
     def copy(table: Table) -> None:
         store.truncate(table).append(table, with_finite_measures(star[table]))
 
-    for_each(store.spark, STAR, copy)
+    for_each(store.spark, tables, copy)
     store.marks.clear()
     return store
 

@@ -7,6 +7,7 @@ New keys continue without gaps in order of first appearance, so they depend only
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame
 
 from tickerstar.etl.cleansing import cleanse, with_finite_measures
 from tickerstar.etl.constraints import enforce
-from tickerstar.etl.dimensions import merge_dimensions
+from tickerstar.etl.dimensions import append_members, unseen_members
 from tickerstar.etl.loading import copy_star
-from tickerstar.etl.staging import period_filters
-from tickerstar.etl.star import date_keys_of, facts_on_dates_of, with_keys, with_members
-from tickerstar.functions.dates import date_of, month_start
-from tickerstar.model import DATE, FACT, MEASURES, STAR, WIDE, Table, Tables
+from tickerstar.etl.staging import latest_day_of
+from tickerstar.etl.star import Days, date_keys_of, facts_on_dates_of, with_keys, with_members
+from tickerstar.functions.sql import among, exprs
+from tickerstar.model import DATE, DIMENSIONS, FACT, MEASURES, STAGING, STAR, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import first_seen, narrowed_to, unseen
 from tickerstar.operators.sizing import is_known_empty
 from tickerstar.session import in_parallel
+from tickerstar.sources.parquet import read_parquet
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
@@ -31,6 +33,7 @@ DIMENSIONS_WRITTEN = "dimensions written"
 FACTS_WRITTEN = "facts written"
 CHECKS_PASSED = "checks passed"
 
+_UNDATED = "undated"
 _log = logging.getLogger(__name__)
 
 
@@ -71,43 +74,60 @@ def refresh(
     return load
 
 
+def refresh_latest_day(staging: Tables, path: str, start_from: Tables | None = None) -> Load:
+    """Like `refresh`, for just the rows of the newest load date."""
+    rows, days = latest_day_of(staging)
+    load = merge(rows, TableStore(rows.sparkSession, path), start_from=start_from, days=days)
+    load.star.publish()
+    return load
+
+
 def merge(
     staged: DataFrame,
     store: TableStore,
     on_progress: Callable[[str], None] = _log.info,
     start_from: Tables | None = None,
+    days: Days | None = None,
 ) -> Load:
     """The writes and checks of `refresh`, for callers that publish the store themselves.
 
-    Finding the new members and finding the new wide rows do not depend on each other, so they run
-    side by side.
+    Copying the star, finding the new members and finding the new wide rows do not depend on each
+    other, so they run side by side.
     """
     store.create(*STAR)
     stored = start_from or store.snapshot()
+    load = Load(store, {})
 
-    def write_dimensions() -> tuple[Load, dict[Table, DataFrame]]:
+    def start(*tables: Table) -> None:
         if start_from:
-            copy_star(start_from, store)
-        load = Load(store, {table: store.next_key(table) for table in STAR})
-        return load, merge_dimensions(staged, store)
+            copy_star(start_from, store, tables)
+        load.first_keys.update({table: store.next_key(table) for table in tables})
+
+    def write_dimensions() -> dict[Table, DataFrame]:
+        members, _ = in_parallel(
+            store.spark, lambda: unseen_members(staged, stored, folder), lambda: start(*DIMENSIONS)
+        )
+        return append_members(members, store)
 
     with working_folder(store.spark) as folder:
-        (load, added), new_rows = in_parallel(
+        added, new_rows, _ = in_parallel(
             store.spark,
             write_dimensions,
-            lambda: materialize(new_wide_rows(staged, stored), folder),
+            lambda: materialize(new_wide_rows(staged, stored, days), folder),
+            lambda: start(FACT),
         )
         on_progress(DIMENSIONS_WRITTEN)
-        added[FACT] = store.append(FACT, as_facts(new_rows, store, load.first_keys[FACT]))
+        facts = as_facts(new_rows, store, load.first_keys[FACT])
+        added[FACT] = store.append(FACT, facts, is_clustered=days is not None and len(days) < 2)
         on_progress(FACTS_WRITTEN)
     enforce(added, store, load.first_keys)
     on_progress(CHECKS_PASSED)
     return load
 
 
-def new_wide_rows(staged: DataFrame, star: Tables) -> DataFrame:
+def new_wide_rows(staged: DataFrame, star: Tables, days: Days | None = None) -> DataFrame:
     """The distinct wide rows that no stored fact shows, each with its lowest staged id."""
-    wide, facts = cleanse(staged), facts_on_dates_of(staged, star)
+    wide, facts = cleanse(staged), facts_on_dates_of(staged, star, days)
     if is_known_empty(facts):
         return first_seen(wide, WIDE)
     facts = narrowed_to(with_finite_measures(facts), wide, ("marketcap", *MEASURES))
@@ -139,13 +159,26 @@ def backfill(
 ) -> TableStore:
     """Load staging one calendar month at a time, oldest first and undated rows last.
 
-    Each month is published with a mark, so a restart under the same `name` skips finished months.
+    Each month is published with its highest staged id. A later run under the same `name` skips
+    the months for which that id is unchanged, and so continues a stopped run or adds late rows.
+    The other months are split off in one pass, so that no load reads another month's rows.
     """
-    store = TableStore(staged.sparkSession, path)
-    for month, in_month in period_filters(staged, month_start(date_of("loaddatetime"))).items():
-        mark = f"{name}:{month or 'undated'}"
-        if mark not in store.marks:
-            merge(staged.where(in_month), store, on_progress)
-            store.marks[mark] = store.version + 1
+    spark = staged.sparkSession
+    store = TableStore(spark, path)
+    days, highest = defaultdict(set), {}
+    for day, last_id in staged.groupBy(*exprs(STAGING.period)).max("id").collect():
+        month = str(day)[:7] if day else _UNDATED
+        days[month].add(day and str(day))
+        highest[month] = max(last_id, highest.get(month, last_id))
+    due = sorted(month for month in days if store.marks.get(f"{name}:{month}") != highest[month])
+
+    month_of_row = f"coalesce(left(CAST({STAGING.period} AS string), 7), '{_UNDATED}') AS month"
+    rows = staged.selectExpr(*STAGING.columns, month_of_row).where(among("month", "string", due))
+    with working_folder(spark) as folder:
+        rows.write.partitionBy("month").parquet(folder)
+        for month in due:
+            monthly = read_parquet(spark, STAGING, f"{folder}/month={month}")
+            merge(monthly, store, on_progress, days=days[month])
+            store.marks[f"{name}:{month}"] = highest[month]
             store.publish()
     return store

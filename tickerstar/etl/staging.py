@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.etl.cleansing import cleanse, cleansed
 from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout, listing_records
-from tickerstar.etl.star import denormalize, facts_on_dates_of
+from tickerstar.etl.star import Days, denormalize, facts_on_dates_of
 from tickerstar.functions.dates import date_of
-from tickerstar.functions.sql import among, exprs, listed
+from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import NAMES, STAGING, WIDE, Table, Tables
-from tickerstar.operators.numbering import number_rows
+from tickerstar.operators.numbering import number_rows, number_sorted
 from tickerstar.operators.sets import first_seen
+from tickerstar.operators.sizing import is_known_empty
 from tickerstar.operators.skew import lookup
 from tickerstar.session import in_parallel
+from tickerstar.sources.page_files import SavedCrawls
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore
 
 # Staging with the origin of each record. The origin is null for rows that came from elsewhere.
-TRACED_STAGING = Table(STAGING.name, f"{STAGING.ddl}, page_id bigint, row_no int")
+TRACED_STAGING = replace(STAGING, ddl=f"{STAGING.ddl}, page_id bigint, row_no int")
 REJECTED_ROWS = Table(
     "rejected_rows", "page_id bigint, row_no int, url string, link_text string, reason string"
 )
 INGESTED_PAGES = Table("ingested_pages", "page_id bigint")
+INGESTED_FILES = Table(
+    "ingested_files", "page_id bigint, file string, saved_at bigint, crawl_no int, url string"
+)
+REJECTED_FILE_ROWS = replace(REJECTED_ROWS, ddl=f"{REJECTED_ROWS.ddl}, crawl_no int")
 ARCHIVE = Table("archived_listings", f"{STAGING.ddl}, fact_id bigint")
 
 # A page holds up to hundreds of records, so blocks of pages are kept smaller than blocks of rows.
 _PAGE_BLOCK_BITS = 8
+# Files get page ids far above those of any pages table, so that both can feed one staging log.
+_FIRST_FILE_ID = 1 << 62
 
 
 def ingest_pages(
@@ -53,17 +62,51 @@ def append_pages(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """The writes of `ingest_pages`, for callers that publish the store themselves."""
-    spark = store.spark
     pages = _without_ingested(pages, store)
+    appended, _ = in_parallel(
+        store.spark,
+        lambda: _append_records(listing_records(pages, layout), store, REJECTED_ROWS, load_time),
+        lambda: store.append(INGESTED_PAGES, pages),
+    )
+    return appended
+
+
+def ingest_crawls(
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    layout: Layout = DEFAULT_LAYOUT,
+    load_time: datetime | None = None,
+) -> TableStore:
+    """Append the records of the folder's new HTML files to the staging store at `path`.
+
+    Ids continue by crawl, url and row. `INGESTED_FILES` is published with the records and names the
+    file behind each page id, so every fetch counts exactly once, whatever its name or content.
+    """
+    store, crawls = TableStore(spark, path), SavedCrawls(spark, folder)
+    unseen = crawls.fetches().join(store[INGESTED_FILES], crawls.IDENTITY, "left_anti")
+    first_id = store.next_key(INGESTED_FILES, _FIRST_FILE_ID)
+    with working_folder(spark) as scratch:
+        order = ["crawl_no", "url", "file"]
+        numbered = number_sorted(materialize(unseen, scratch), order, "page_id", first_id, scratch)
+        files = store.append(INGESTED_FILES, numbered)
+        if not is_known_empty(files):
+            pages = crawls.with_html(numbered).drop(*crawls.IDENTITY)
+            _append_records(listing_records(pages, layout), store, REJECTED_FILE_ROWS, load_time)
+    return store.create(TRACED_STAGING).publish()
+
+
+def _append_records(
+    parsed: DataFrame, store: TableStore, rejects: Table, load_time: datetime | None
+) -> DataFrame:
     first_id = store.next_key(STAGING, first=1)
-    with working_folder(spark) as folder:
-        parsed = materialize(listing_records(pages, layout), folder)
+    with working_folder(store.spark) as folder:
+        parsed = materialize(parsed, folder)
         records = with_load_time(parsed.where("reason IS NULL"), load_time)
-        appended, _, _ = in_parallel(
-            spark,
+        appended, _ = in_parallel(
+            store.spark,
             lambda: store.append(TRACED_STAGING, with_serial_ids(records, first_id)),
-            lambda: store.append(REJECTED_ROWS, parsed.where("reason IS NOT NULL")),
-            lambda: store.append(INGESTED_PAGES, pages),
+            lambda: store.append(rejects, parsed.where("reason IS NOT NULL")),
         )
     return appended
 
@@ -106,23 +149,27 @@ def mark_latest_day(staged: DataFrame) -> DataFrame:
     )
 
 
-def period_filters(staged: DataFrame, period: str) -> dict[date | None, str]:
-    """For each value of a date expression, oldest first and null last, a filter for its rows.
+def latest_day(staged: DataFrame) -> DataFrame:
+    """The rows of the newest load date; none if no row has a time."""
+    return latest_day_of({STAGING: staged})[0]
 
-    Spark cannot skip Parquet row groups by a local time, but it can by id, and ids roughly follow
-    time. So each filter also names the period's range of ids.
-    """
-    spans = staged.groupBy(*exprs(period)).agg(*exprs("min(id)", "max(id)")).collect()
-    return {
-        value: f"id BETWEEN {lowest} AND {highest} AND {among(period, 'date', [value])}"
-        for value, lowest, highest in sorted(spans, key=lambda span: span[0] or date.max)
-    }
 
+def latest_day_of(staging: Tables) -> tuple[DataFrame, Days]:
+    """The rows of the newest load date, and that date.
 
-def latest_day(staged: DataFrame) -> DataFrame:
-    """The rows of the newest load date; none if no row has a time."""
-    days = period_filters(staged.where("loaddatetime IS NOT NULL"), date_of("loaddatetime"))
-    return staged.where(days[max(days)] if days else "false")
+    A store knows the date and its files from the manifest. A plain table has to be searched. Spark
+    cannot skip its row groups by a local time, but it can by id, and ids roughly follow time.
+    """
+    if isinstance(staging, TableStore):
+        days = sorted(staging.periods(STAGING) - {None})[-1:]
+        return staging.read(STAGING, days), days
+    staged = staging[STAGING]
+    newest = f"max(struct({STAGING.period}, -id))"
+    (found,) = staged.where("loaddatetime IS NOT NULL").selectExpr(newest).first()
+    if found is None:
+        return staged.where("false"), []
+    day, negated_id = found
+    return staged.where(f"id >= {-negated_id} AND {STAGING.period} = DATE '{day}'"), [str(day)]
 
 
 def compact(staged: DataFrame, path: str) -> DataFrame:

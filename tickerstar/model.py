@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 class Table:
     """A table's name and columns. The first column is its key.
 
-    `required` names the columns that may not be null. `period` names a column of dates, months or
-    date keys by which the stored table can be read and replaced in pieces.
+    `required` names the columns that may not be null. `period` is a column or an expression with
+    few values, such as dates or hash buckets, by which the stored table is laid out, so that it can
+    be read and replaced in pieces.
     """
 
     name: str
@@ -68,7 +69,9 @@ WIDE = (*RECORD, "loaddate")
 
 PAGES = Table("listing_pages", "page_id bigint, url string, html string, fetched_at timestamp_ntz")
 STAGING = Table(
-    "staged_listings", f"id bigint, {typed(RECORD, 'string')}, loaddatetime timestamp_ntz"
+    "staged_listings",
+    f"id bigint, {typed(RECORD, 'string')}, loaddatetime timestamp_ntz",
+    period="CAST(loaddatetime AS date)",
 )
 HANDOFF_FILES = Table("handoff_files", "file_id bigint, csv_text string")
 

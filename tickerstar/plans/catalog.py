@@ -31,5 +31,5 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

@@ -3,6 +3,7 @@
 from tickerstar.plans.shared_sql import (
     DIMENSIONS,
     FACT,
+    KEYS,
     MEMBERS,
     NAMES,
     PLACEHOLDERS,
@@ -12,6 +13,7 @@ from tickerstar.plans.shared_sql import (
     merged,
     numeral,
     timestamp,
+    union,
 )
 
 _COLUMNS = f"id, {RECORD}, loaddatetime"
@@ -81,7 +83,30 @@ SELECT file_id, column_name,
        count(*) FILTER (regexp_full_match(value, '0[0-9]+')) AS n_leading_zero
 FROM cells GROUP BY file_id, column_name"""
 
-# CSV turns an empty name or code into null on its way to the dimension task.
-HANDOFF_TASKS_TO_WAREHOUSE = f"""
-WITH {merged(f"({EXTRACT_SOURCES_TO_CSV})", stored="false")}
-SELECT {FACT}, {MEMBERS} FROM published"""
+HANDOFF_TASKS_TO_WAREHOUSE = f"WITH {merged()} SELECT {FACT}, {MEMBERS} FROM published"
+
+_TEXTS = {
+    "staged_listings": RECORD,
+    "fact_marketwatch": "marketcap",
+    "dim_company": NAMES,
+    "dim_market": "marketname",
+    "dim_shariah": "shariah",
+    "dim_sector": "sector",
+    "dim_date": "dayofweek, month",
+}
+_ACCOUNTS = union(
+    f"""SELECT '{task}' AS task, '{name}' AS table_name, count(*) AS n_rows,
+               max({KEYS.get(name, "id")}) AS max_key,
+               {each(_TEXTS[name], "count(*) FILTER (@ IS NULL)", " + ")} AS n_null_texts,
+               {each(_TEXTS[name], "count(*) FILTER (@ = '')", " + ")} AS n_empty_texts
+        FROM {"" if task == "extract" else "next_"}{name}"""
+    for task, names in {
+        "extract": _TEXTS,
+        "dimensions": DIMENSIONS,
+        "fact": ["fact_marketwatch"],
+        "load": KEYS,
+    }.items()
+    for name in names
+)
+
+RETRY_HANDOFF_TASKS = f"WITH {merged()} {_ACCOUNTS}"

@@ -1,4 +1,8 @@
-"""The learned models. Those with a known answer write and log how well they did on it."""
+"""The learned models.
+
+Those with a known answer log how well they did on it. Given a `report_dir`, they also append those
+figures to a table of JSON lines in that folder.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerstar.learning import anomalies, forecasts, peers, sectors, yields
 from tickerstar.model import STAGING
 from tickerstar.sources.folder import Folder
-from tickerstar.sources.scratch import materialize, scratch_path
+from tickerstar.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 
-def predict_company_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_company_sector(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Each stock's scraped sector beside the one that all other stocks suggest for it."""
     predictions = materialize(sectors.predict_sectors(Folder(spark, data_dir)[STAGING]))
-    _report("sector-accuracy", sectors.sector_accuracy(predictions))
+    _report("sector-accuracy", sectors.sector_accuracy(predictions), report_dir)
     return predictions
 
 
-def estimate_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_dividend_yield(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Estimated yields for the facts that lack one, and for the held-out last month."""
     estimates = materialize(yields.estimate_yields(Folder(spark, data_dir)))
-    _report("yield-errors", yields.yield_errors(estimates))
+    _report("yield-errors", yields.yield_errors(estimates), report_dir)
     return estimates.drop("median_yield")
 
 
@@ -49,6 +57,8 @@ def backtest_close_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest(Folder(spark, data_dir))
 
 
-def _report(name: str, figures: DataFrame) -> None:
-    folder = scratch_path(figures.sparkSession, name)
-    _log.info("%s: %s, saved in %s", name, materialize(figures, folder).first().asDict(), folder)
+def _report(name: str, figures: DataFrame, report_dir: str | None) -> None:
+    figures = materialize(figures)
+    _log.info("%s: %s", name, figures.first().asDict())
+    if report_dir:
+        figures.selectExpr("*", "now() AS measured_at").write.json(f"{report_dir}/{name}", "append")

@@ -125,12 +125,20 @@ def wide_facts_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def created_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the seven typed tables, append the folder's rows to them and report their sizes."""
+    """Create the seven tables, show them empty and typed, and count the rows they then take."""
     data, path, tables = Folder(spark, data_dir), scratch_path(spark, "tables"), (STAGING, *STAR)
     job.create_tables(spark, staging_path=path, warehouse_path=path)
-    store = TableStore(spark, path)
+    store = TableStore(spark, path).require(*tables)
+    created = union_all(
+        store[table].selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{table.ddl}' AS column_types",
+            "count(*) AS n_rows_when_created",
+        )
+        for table in store.definitions()
+    )
     for_each(spark, tables, lambda table: store.append(table, data[table]))
-    return table_sizes(store.publish(), tables)
+    return created.join(table_sizes(store.publish(), tables), "table_name")
 
 
 def newest_load_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,15 @@ SELECT row_number() OVER (ORDER BY id) - 1 AS row_index, id,
        {each(f"{NAMES}, {_LABELS}", "nullif(@, '') AS @")}, {MEASURES}, loaddate
 FROM {joined()}"""
 
+_SPARK_TYPE = """CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+    WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END"""
+
 CREATED_TABLES = union(
-    f"""SELECT '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT {key}) AS n_keys,
-               max({key}) AS max_key FROM {name}"""
+    f"""SELECT '{name}' AS table_name,
+               (SELECT string_agg(column_name || ' ' || {_SPARK_TYPE}, ', ') FROM (DESCRIBE {name}))
+                   AS column_types,
+               0::BIGINT AS n_rows_when_created, count(*) AS n_rows,
+               count(DISTINCT {key}) AS n_keys, max({key}) AS max_key FROM {name}"""
     for name, key in ({"staged_listings": "id"} | KEYS).items()
 )
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.etl import derived, job
+from tickerstar.etl import refresh as refreshing
 from tickerstar.etl.loading import truncate_star
 from tickerstar.etl.refresh import DIMENSIONS_WRITTEN, adopt_star, backfill, refresh, reload_days
 from tickerstar.etl.renumbering import TRACED_FACT, renumber
-from tickerstar.etl.staging import latest_day
 from tickerstar.etl.star import denormalize, table_sizes, with_code_matches, with_keys, with_members
 from tickerstar.functions.dates import month_start
 from tickerstar.functions.sql import listed, quoted
@@ -18,8 +20,8 @@ from tickerstar.model import COMPANY, DATE, FACT, PAGES, STAGING, STAR, WIDE
 from tickerstar.operators.sets import union_all
 from tickerstar.session import in_parallel
 from tickerstar.sources.folder import Folder
-from tickerstar.sources.scratch import scratch_path
-from tickerstar.sources.store import TableStore
+from tickerstar.sources.scratch import materialize, scratch_path
+from tickerstar.sources.store import MissingVersionError, TableStore
 
 
 def working_copy(data: Folder) -> str:
@@ -56,28 +58,34 @@ def initial_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only the newest staged day into the star, and return the facts that this adds."""
     data = Folder(spark, data_dir)
-    load = refresh(latest_day(data[STAGING]), scratch_path(spark, "warehouse"), start_from=data)
+    load = refreshing.refresh_latest_day(data, scratch_path(spark, "warehouse"), start_from=data)
     return with_members(load.added(FACT), load.star)
 
 
-class _Stopped(Exception):
-    """The failure that the recovery drill forces."""
+class Stopped(Exception):
+    """The failure that a recovery drill forces."""
+
+
+def stop_at(stage: str) -> Callable[[str], None]:
+    """A listener that stops a job when it reaches the stage."""
+
+    def listener(reached: str) -> None:
+        if reached == stage:
+            raise Stopped
+
+    return listener
 
 
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh halfway, run it twice more, and size up each outcome."""
 
-    def stop_before_facts(stage: str) -> None:
-        if stage == DIMENSIONS_WRITTEN:
-            raise _Stopped
-
     def seen_after(attempt: int) -> DataFrame:
         return table_sizes(TableStore(spark, path), STAR).selectExpr(f"{attempt} AS attempt", "*")
 
     data = Folder(spark, data_dir)
     path = working_copy(data)
-    with suppress(_Stopped):
-        refresh(data[STAGING], path, on_progress=stop_before_facts)
+    with suppress(Stopped):
+        refresh(data[STAGING], path, on_progress=stop_at(DIMENSIONS_WRITTEN))
     views = [seen_after(1)]
     for attempt in (2, 3):
         refresh(data[STAGING], path)
@@ -104,6 +112,53 @@ def renumber_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return renumber(Folder(spark, data_dir), scratch_path(spark, "warehouse"))[TRACED_FACT]
 
 
+def restore_and_expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: undo a renumbering, expire old versions, and size up what can be read."""
+
+    def sizes_of_readable_versions() -> DataFrame:
+        found = []
+        for version_no, version in enumerate(versions, 1):
+            with suppress(MissingVersionError):
+                sizes = table_sizes(TableStore(spark, path, version), STAR)
+                found.append(sizes.selectExpr(f"{version_no} AS version_no", "* EXCEPT (n_keys)"))
+        return materialize(union_all(found))
+
+    data = Folder(spark, data_dir)
+    path = working_copy(data)
+    versions = [TableStore(spark, path).version]
+    refreshed = refresh(data[STAGING], path).star
+    versions += [refreshed.version, renumber(refreshed, path).version]
+    restored = TableStore(spark, path).restore(refreshed.version)
+    versions.append(restored.version)
+
+    before = sizes_of_readable_versions()
+    restored.expire(keep=1)
+    after = sizes_of_readable_versions().drop("max_key").withColumnRenamed("n_rows", "rows_after")
+    return before.join(after, ["version_no", "table_name"], "left")
+
+
+def sql_over_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One SQL statement over the star's catalog views, answered before and after a refresh."""
+    data, database = Folder(spark, data_dir), f"star_{uuid4().hex}"
+    statement = f"""
+        SELECT loaddate, marketname, shariah, sector,
+               count(*) AS n_facts, count(DISTINCT stockcode) AS n_stocks, max(id) AS max_id
+        FROM {database}.fact_marketwatch
+        LEFT JOIN {database}.dim_company USING (company_key)
+        LEFT JOIN {database}.dim_market USING (market_key)
+        LEFT JOIN {database}.dim_shariah USING (shariah_key)
+        LEFT JOIN {database}.dim_sector USING (sector_key)
+        LEFT JOIN {database}.dim_date ON date_key = loaddate_key
+        GROUP BY ALL"""
+    path = TableStore(spark, working_copy(data)).offer_views(database, STAR).path
+    try:
+        before = materialize(spark.sql(statement)).selectExpr("'before' AS stage", "*")
+        refresh(data[STAGING], path)
+        return before.union(spark.sql(statement).selectExpr("'after'", "*"))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def truncate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all seven tables, empty the six of the star, and compare their sizes and columns."""
     filled = TableStore(spark, scratch_path(spark, "warehouse"))

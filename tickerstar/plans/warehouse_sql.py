@@ -68,6 +68,43 @@ WITH pointed AS (
 SELECT row_number() OVER (ORDER BY old_id) - 1 AS id, *
 FROM (SELECT * EXCLUDE id, min(id) AS old_id, count(*) AS n_merged FROM pointed GROUP BY ALL)"""
 
+_RENUMBERED_SIZES = {
+    name: f"SELECT DISTINCT {identity} FROM next_{name}"
+    for name, (_, _, identity) in DIMENSIONS.items()
+} | {
+    # A key that leads nowhere differs from one that leads to a member whose values are null.
+    "fact_marketwatch": f"SELECT DISTINCT {WIDE}, "
+    + ", ".join(
+        f"({fact_key} IN (SELECT {key} FROM next_{name})) IS TRUE"
+        for name, (key, fact_key, _) in DIMENSIONS.items()
+    )
+    + " FROM published"
+}
+_VERSION_SIZES = union(
+    [
+        *(
+            f"""SELECT {version_no} AS version_no, '{name}' AS table_name, count(*) AS n_rows,
+                       max({key}) AS max_key FROM {version}_{name}"""
+            for version_no, version in ((1, "old"), (2, "next"), (4, "next"))
+            for name, key in KEYS.items()
+        ),
+        *(
+            f"SELECT 3, '{name}', count(*), nullif(count(*), 0) - 1 FROM ({rows})"
+            for name, rows in _RENUMBERED_SIZES.items()
+        ),
+    ]
+)
+
+RESTORE_AND_EXPIRE_VERSIONS = f"""
+WITH {merged()} SELECT *, if(version_no = 4, n_rows, NULL) AS rows_after FROM ({_VERSION_SIZES})"""
+
+SQL_OVER_PUBLISHED_STAR = f"WITH {merged()} " + union(
+    f"""SELECT '{stage}' AS stage, loaddate, marketname, shariah, sector, count(*) AS n_facts,
+               count(DISTINCT stockcode) AS n_stocks, max(id) AS max_id
+        FROM published WHERE {shown} GROUP BY ALL"""
+    for stage, shown in (("before", "NOT is_added"), ("after", "true"))
+)
+
 TRUNCATE_WAREHOUSE = union(
     f"""SELECT '{name}' AS table_name, count(*) AS rows_before,
                count(*) * {int(name == "staged_listings")} AS rows_after,

@@ -4,7 +4,23 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """`path`, `uri`, `modificationTime` and `content` of the matching files under a folder.
+
+    A file is opened only if its content is selected.
+    """
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.selectExpr("*", "_metadata.file_path AS uri")
+
+
+def open_on_executor(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path with which a Python task reaches a local, HDFS, S3 or GCS file."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 class FileSystem:
@@ -18,6 +34,18 @@ class FileSystem:
         """The path with its scheme and host, as other tools need it."""
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
+    def qualified(self, path: str) -> str:
+        """The path as Spark spells it when it lists files."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names within a folder; none if it does not exist."""
+        found = self._fs.globStatus(self._path(f"{folder}/*")) or []
+        return [found[at].getPath().getName() for at in range(len(found))]
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -1,56 +1,129 @@
-"""Pages as a folder of HTML files named `PAGE_ID.html`."""
+"""Pages as folders of HTML files."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from posixpath import dirname
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerstar.functions.sql import exprs
+from tickerstar.model import Table
 from tickerstar.operators.sizing import packed, spread
-from tickerstar.sources.files import FileSystem
+from tickerstar.sources.files import FileSystem, list_files, open_on_executor
+from tickerstar.sources.parquet import empty_table, read_parquet
+
+# What a crawler may leave beside its files: where and when each one was fetched.
+FETCH_LOG = Table("fetches", "file string, url string, fetched_at timestamp_ntz")
 
 
 def write_page_files(pages: DataFrame, folder: str, n_subfolders: int = 64) -> int:
-    """Save each non-empty page as its own UTF-8 file, byte for byte, and return their number.
+    """Save each non-empty page as `PAGE_ID.html`, byte for byte, and return their number.
+
+    Files are dealt out to subfolders, so that executors can share the listing when they are read.
+    """
+    file = f"concat(pmod(page_id, {n_subfolders}), '/', page_id, '.html') AS file"
+    return _write_files(pages.where("html <> ''").selectExpr(file, "html"), folder)
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read `PAGE_ID.html` files whole, as a pages table. Path and age stand in for url and time."""
+    return packed(list_files(spark, folder, "*.html")).selectExpr(
+        "CAST(substring_index(substring_index(path, '/', -1), '.', 1) AS bigint) AS page_id",
+        "path AS url",
+        "CAST(content AS string) AS html",
+        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+    )
+
+
+def save_crawls(fetches: DataFrame, folder: str) -> int:
+    """Add rows of `crawl_no`, `url`, `html` and `fetched_at` to a folder of `SavedCrawls`.
+
+    A file is named after its url alone, so a url may occur once in each crawl.
+    """
+    file = "format_string('crawl-%06d/page-%s.html', crawl_no, left(sha2(url, 256), 32)) AS file"
+    named = fetches.selectExpr(file, "url", "html", "fetched_at")
+    named.select(*FETCH_LOG.columns).write.parquet(f"{folder}/{FETCH_LOG.name}", mode="append")
+    return _write_files(named.select("file", "html"), folder)
+
+
+class SavedCrawls:
+    """The HTML files of any names under a folder, usually in a numbered subfolder for each crawl.
+
+    A fetch is known by its `file` within the folder and the time that this was `saved_at`. So the
+    same name in a later crawl, or saved again in place, is a new fetch.
+    """
+
+    IDENTITY = ["file", "saved_at"]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        files, log = FileSystem(spark, folder), f"{folder}/{FETCH_LOG.name}"
+        if files.exists(log):
+            self._log = read_parquet(spark, FETCH_LOG, log)
+        else:
+            self._log = empty_table(spark, FETCH_LOG)
+        self._files = list_files(spark, folder, "*.html")
+        self._identity = (
+            f"substring(path, {len(files.qualified(folder)) + 2}) AS file",
+            "unix_micros(modificationTime) AS saved_at",
+        )
+
+    def fetches(self) -> DataFrame:
+        """Each file's identity, `crawl_no`, `url` and `fetched_at`, without opening any.
+
+        Where the folder's `FETCH_LOG` lacks a file, its path and its age stand in for url and time.
+        """
+        logged = self._log.groupBy("file").agg(*exprs("max(struct(fetched_at, url)) AS logged"))
+        listed = packed(self._files).selectExpr(
+            *self._identity, "path", "CAST(modificationTime AS timestamp_ntz) AS modified"
+        )
+        return listed.join(logged, "file", "left").selectExpr(
+            *self.IDENTITY,
+            "try_cast(regexp_extract(file, '^[^/0-9]*([0-9]+)/') AS int) AS crawl_no",
+            "coalesce(logged.url, path) AS url",
+            "nvl2(logged, logged.fetched_at, modified) AS fetched_at",
+        )
+
+    def with_html(self, fetches: DataFrame) -> DataFrame:
+        """Add `html` to some of the fetches. Files older than all of them are not opened."""
+        (oldest,) = fetches.selectExpr("min(saved_at)").first()
+        recent = "false" if oldest is None else f"modificationTime >= timestamp_micros({oldest})"
+        bodies = packed(self._files.where(recent)).selectExpr(
+            *self._identity, "CAST(content AS string) AS html"
+        )
+        return fetches.join(bodies, self.IDENTITY)
+
+    def pages(self) -> DataFrame:
+        """All files as a pages table, with a hash of each one's identity as its id."""
+        return self.with_html(self.fetches()).selectExpr(
+            "xxhash64(file, saved_at) AS page_id", "url", "html", "fetched_at"
+        )
+
+
+def _write_files(named: DataFrame, folder: str) -> int:
+    """Write each `html` to its `file` as UTF-8.
 
     Spark's writers name their own files and add line ends, so executors write these directly. A
     file gets its name only when it is complete, and a retried task writes the same bytes again.
-    Files are dealt out to subfolders, so that executors can share the listing when they are read.
     """
-    files = FileSystem(pages.sparkSession, folder)
+    files = FileSystem(named.sparkSession, folder)
     files.make_folder(folder)
-    uri = files.uri(folder).replace("s3a://", "s3://", 1)
+    uri = files.uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = pyarrow.fs.FileSystem.from_uri(uri)
+        target, root = open_on_executor(uri)
         for batch in batches:
-            page_ids = batch["page_id"].to_pylist()
-            for subfolder in {page_id % n_subfolders for page_id in page_ids}:
-                target.create_dir(f"{root}/{subfolder}")
-            for page_id, html in zip(page_ids, batch["html"]):
-                path = f"{root}/{page_id % n_subfolders}/{page_id}.html"
+            paths = [f"{root}/{file}" for file in batch["file"].to_pylist()]
+            for subfolder in set(map(dirname, paths)):
+                target.create_dir(subfolder)
+            for path, html in zip(paths, batch["html"]):
                 unfinished = f"{path}.{uuid4().hex}.tmp"
                 with target.open_output_stream(unfinished) as stream:
                     stream.write(html.as_buffer())
                 target.move(unfinished, path)
-            yield pa.record_batch({"n_files": [len(page_ids)]})
+            yield pa.record_batch({"n_files": [len(paths)]})
 
-    filled = spread(pages.where("html <> ''").selectExpr("page_id", "html"), "page_id")
-    written = filled.mapInArrow(write, "n_files bigint")
+    written = spread(named, "file").mapInArrow(write, "n_files bigint")
     return written.agg(*exprs("coalesce(sum(n_files), 0)")).first()[0]
-
-
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file whole, as a pages table. Its path and its age stand in for url and time."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter="*.html", recursiveFileLookup=True)
-    return packed(files).selectExpr(
-        "CAST(substring_index(_metadata.file_name, '.', 1) AS bigint) AS page_id",
-        "path AS url",
-        "CAST(content AS string) AS html",
-        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
-    )

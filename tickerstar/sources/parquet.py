@@ -22,5 +22,10 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table without rows, in a form that the optimizer knows to be empty."""
+    return spark.sql(no_rows(table))
+
+
+def no_rows(table: Table) -> str:
+    """A query with the table's columns and no rows."""
     columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return f"SELECT {columns} WHERE false"

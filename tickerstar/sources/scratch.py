@@ -57,9 +57,11 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_mode_folder()
+    return _local_mode_folder(spark)
 
 
 @cache
-def _local_mode_folder() -> str:
-    return "file://" + tempfile.mkdtemp(prefix="tickerstar-")
+def _local_mode_folder(spark: SparkSession) -> str:
+    folder = "file://" + tempfile.mkdtemp(prefix="tickerstar-")
+    FileSystem(spark, folder).remove_at_exit(folder)
+    return folder

@@ -2,13 +2,14 @@
 
 Each write goes to a new folder, a part. A numbered manifest, written last, lists the parts that
 make up every table, and readers follow the newest manifest. So a load writes only the rows that
-it adds, and the leftovers of a stopped load are never seen. Nothing is overwritten or removed.
-A store has one writer at a time.
+it adds, and the leftovers of a stopped load are never seen. Nothing is overwritten, and only
+`expire` removes anything. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterable
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
@@ -18,27 +19,42 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickerstar.functions.sql import among, listed
+from tickerstar.functions.sql import among, listed, quoted
 from tickerstar.model import Table, Tables
 from tickerstar.operators.sets import union_all
+from tickerstar.operators.sizing import note_size, row_bytes
 from tickerstar.session import for_each
 from tickerstar.sources.files import FileSystem
-from tickerstar.sources.parquet import empty_table, read_parquet, write_parquet
+from tickerstar.sources.parquet import empty_table, no_rows, read_parquet, write_parquet
 from tickerstar.sources.scratch import materialize, working_folder
 
+# The parts and manifests that this process has written. No other path is ever removed.
+_written_here: set[str] = set()
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load published a version after this one had opened the store."""
 
 
+class MissingVersionError(LookupError):
+    """The version was never published, or has expired."""
+
+
 @dataclass
 class _Part:
-    """One written folder. If `superseded`, it also holds periods that it no longer serves."""
+    """One written folder. If `superseded`, it also holds periods that it no longer serves.
+
+    `files` gives the first and last number of the files that hold each period. `n_bytes` is the
+    size of the rows in memory, which the size of compressed files says little about.
+    """
 
     folder: str
     highest_key: int | None
     periods: list[str | None]
     superseded: bool = False
+    files: dict[str, list[int]] = field(default_factory=dict)
+    n_rows: int | None = None
+    n_bytes: int | None = None
 
 
 @dataclass
@@ -52,21 +68,21 @@ class _Entry:
 
 
 class TableStore:
-    """The newest published version at `path`, plus whatever this object has changed since.
+    """A published version at `path`, by default the newest, plus what this object has changed.
 
     Other readers see the changes only after `publish`. `marks` are named numbers published with
     the tables, with which a job records how far it has come. Different tables may be written from
     different threads.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
-        newest = self._files.last_file(f"{self.path}/_versions", ".json")
-        manifest = json.loads(self._files.read_text(newest)) if newest else {}
+        manifest = self._manifest(version)
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
+        self._views: dict[str, str] = manifest.get("views", {})
         self._entries = {
             name: _Entry(**entry | {"parts": [_Part(**part) for part in entry["parts"]]})
             for name, entry in manifest.get("tables", {}).items()
@@ -107,23 +123,26 @@ class TableStore:
         highest = self._entry(table).highest_key
         return first if highest is None else highest + 1
 
-    def periods(self, table: Table) -> set[str | None]:
-        """The periods that the table holds, as text."""
-        return {period for part in self._entry(table).parts for period in part.periods}
+    def periods(self, table: Table, first_key: int | None = None) -> set[str | None]:
+        """The periods that the table holds, as text; or those of its parts from `first_key` on."""
+        parts = self._parts_from(table, first_key)
+        if parts and not self._entry(table).period:
+            return _labels(periods_of(table, self._read_parts(table, parts)))
+        return {period for part in parts for period in part.periods}
 
     def read(self, table: Table, periods: Collection[object] | None = None) -> DataFrame:
-        """The table, or just some of its periods. Parts without those are not even listed."""
-        parts = self._entry(table).parts
+        """The table, or just some of its periods. Files without those are not opened."""
+        entry = self._entry(table)
         if periods is None:
-            return self._read_parts(table, parts)
+            return self._read_parts(table, entry.parts)
         wanted = _labels(periods)
-        holding = [part for part in parts if wanted.intersection(part.periods)]
-        return self._read_parts(table, holding).where(_in_periods(table, wanted))
+        holding = [part for part in entry.parts if not entry.period or wanted & {*part.periods}]
+        return self._read_parts(table, holding, wanted).where(_in_periods(table, wanted))
 
     def read_from(self, table: Table, first_key: int) -> DataFrame:
         """The rows with a key of at least `first_key`, which is what later loads have added."""
-        parts = [part for part in self._entry(table).parts if part.highest_key >= first_key]
-        return self._read_parts(table, parts).where(f"{table.key} >= {first_key}")
+        rows = self._read_parts(table, self._parts_from(table, first_key))
+        return rows.where(f"{table.key} >= {first_key}")
 
     def without_known_keys(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks. If all lie above its keys, nothing is joined."""
@@ -137,26 +156,27 @@ class TableStore:
     def create(self, *tables: Table) -> Self:
         """Declare empty tables. One that exists keeps its rows and types, and may gain columns."""
         for table in tables:
-            entry = self._entries.setdefault(table.name, _Entry(period=table.period))
+            entry = self._entries.setdefault(table.name, _Entry(period=self._layout(table)))
             columns = entry.columns | table.types
             if not entry.columns.items() <= columns.items():
                 raise TypeError(f"{table.name} is stored with other column types: {entry.columns}")
             entry.columns = columns
         return self
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the rows, matching columns by name, and return them as read from their files."""
+    def append(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
+        """Write the rows, matching columns by name, and return them as read from their files.
+
+        The rows of each period are first brought together, unless they already are. Quiet periods
+        then share a file, and a busy one is split over several.
+        """
         entry = self.create(table)._entry(table)
-        folder = f"{table.name}/{uuid4().hex}"
-        observation = Observation()
-        observed = self._shaped(table, rows).observe(observation, F.expr(_summary(table)))
-        self._write(observed, f"{self.path}/{folder}")
-        summary = json.loads(observation.get["summary"])
-        if not summary["n_rows"]:
+        rows = self._shaped(table, rows)
+        if entry.period and not is_clustered:
+            rows = rows.withColumn("_period", F.expr(entry.period)).hint("rebalance", "_period")
+            rows = rows.sortWithinPartitions("_period").drop("_period")
+        part = self._write_part(table, rows, entry.period)
+        if not part.n_rows:
             return empty_table(self.spark, table)
-
-        periods = sorted(summary.get("periods", [])) + ([None] if summary.get("undated") else [])
-        part = _Part(folder, summary.get("highest_key"), periods)
         entry.parts.append(part)
         entry.highest_key = max({entry.highest_key, part.highest_key} - {None}, default=None)
         return self._read_parts(table, [part])
@@ -164,7 +184,12 @@ class TableStore:
     def discard(self, table: Table, periods: Collection[object] | None = None) -> None:
         """Drop all rows, or those of some periods, without rewriting any. Keys are not reused."""
         entry = self.create(table)._entry(table)
-        dropped = self.periods(table) if periods is None else _labels(periods)
+        if periods is None:
+            entry.parts = []
+            return
+        if not entry.period:
+            raise ValueError(f"{table.name} is not stored by period")
+        dropped = _labels(periods)
         for part in entry.parts:
             part.superseded |= not dropped.isdisjoint(part.periods)
             part.periods = [period for period in part.periods if period not in dropped]
@@ -195,28 +220,84 @@ class TableStore:
         return self
 
     def consolidate(self) -> Self:
-        """Rewrite each table that many small loads have built as one part, ordered by period."""
+        """Rewrite each table that many small loads have built as one part."""
 
         def rewrite(table: Table) -> None:
-            order = table.period or table.key
-            self.replace(table, self[table].hint("rebalance", order).sortWithinPartitions(order))
+            rows = self[table]
+            if not table.period:
+                rows = rows.hint("rebalance", table.key).sortWithinPartitions(table.key)
+            self.replace(table, rows)
 
         for_each(self.spark, (t for t in self.definitions() if self._entry(t).parts[1:]), rewrite)
         return self
 
+    def restore(self, version: int) -> Self:
+        """Publish the tables, keys and marks of an earlier version as a new one, copying no row."""
+        earlier = TableStore(self.spark, self.path, version)
+        self._entries, self.marks = earlier._entries, earlier.marks | {"restored from": version}
+        return self.publish()
+
+    def offer_views(self, database: str, tables: Iterable[Table]) -> Self:
+        """Publish, and from now on keep the tables queryable as the catalog's `database.TABLE`."""
+        self._views |= {f"{database}.{table.name}": table.ddl for table in tables}
+        return self.publish()
+
     def publish(self) -> Self:
-        """Show all changes to later readers at once. Without changes no version is added."""
+        """Show all changes to later readers at once. Without changes no version is added.
+
+        The store's views are pointed at the published files. So a session whose catalog lacks them
+        gets them by opening the store and publishing nothing.
+        """
         contents = self._contents()
         if contents != self._published:
             version = self.version + 1
-            manifest = json.dumps({"version": version, **contents})
             try:
-                self._files.write_new_text(f"{self.path}/_versions/{version:012}.json", manifest)
+                self._write_record(f"{version:012}.json", {"version": version, **contents})
             except FileExistsError as error:
                 raise ConcurrentLoadError(f"{self.path} already has version {version}") from error
             self.version, self._published = version, contents
+        for name, ddl in self._views.items():
+            self._point_view(name, ddl)
         return self
 
+    def expire(self, keep: int = 1) -> list[str]:
+        """Make all but the newest `keep` versions unreadable, and remove what no kept one needs.
+
+        Only files that this process wrote are removed. The paths of the others are returned for the
+        store's owner to deal with. A version is closed before it loses a file, so an expiry that
+        stops halfway leaves every readable version whole.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        oldest = self._oldest_version()
+        if self.version - keep >= oldest:
+            oldest = self.version - keep + 1
+            self._write_record(f"{oldest:012}.oldest", {})
+
+        records = self._files.names(f"{self.path}/_versions")
+        kept = [self._manifest(int(n[:12])) for n in records if _is_manifest_from(n, oldest)]
+        needed = {
+            part["folder"]
+            for manifest in (*kept, self._contents())
+            for entry in manifest["tables"].values()
+            for part in entry["parts"]
+        }
+        unneeded = [f"_versions/{name}" for name in records if name < f"{oldest:012}"] + [
+            f"{table}/{name}"
+            for table in self._entries
+            for name in self._files.names(f"{self.path}/{table}")
+            if re.fullmatch("[0-9a-f]{32}", name) and f"{table}/{name}" not in needed
+        ]
+        paths = {f"{self.path}/{name}" for name in unneeded}
+        own = _written_here & paths
+        for path in own:
+            self._files.remove(path)
+        _written_here.difference_update(own)
+        return sorted(paths - own)
+
+    def _layout(self, table: Table) -> str | None:
+        return table.period
+
     def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*table.casts)
 
@@ -229,28 +310,106 @@ class TableStore:
     def _entry(self, table: Table) -> _Entry:
         return self._entries.get(table.name, _Entry())
 
-    def _read_parts(self, table: Table, parts: list[_Part]) -> DataFrame:
+    def _parts_from(self, table: Table, first_key: int | None) -> list[_Part]:
+        parts = self._entry(table).parts
+        return parts if first_key is None else [p for p in parts if p.highest_key >= first_key]
+
+    def _manifest(self, version: int | None) -> dict:
+        if version is None:
+            file = self._files.last_file(f"{self.path}/_versions", ".json")
+        else:
+            file = f"{self.path}/_versions/{version:012}.json"
+            if version < self._oldest_version() or not self._files.exists(file):
+                raise MissingVersionError(f"{self.path} has no version {version}")
+        return json.loads(self._files.read_text(file)) if file else {}
+
+    def _oldest_version(self) -> int:
+        marker = self._files.last_file(f"{self.path}/_versions", ".oldest")
+        return int(marker.removesuffix(".oldest")[-12:]) if marker else 1
+
+    def _write_record(self, name: str, contents: dict) -> None:
+        file = f"{self.path}/_versions/{name}"
+        self._files.write_new_text(file, json.dumps(contents))
+        _written_here.add(file)
+
+    def _write_part(self, table: Table, rows: DataFrame, period: str | None) -> _Part:
+        """What the manifest notes about a part is gathered while the part is written."""
+        figures = ["count(*) AS n_rows"]
+        if table.types[table.key] == "bigint":
+            figures.append(f"max({table.key}) AS highest_key")
+        if period:
+            found = f"collect_set(struct(_file, {period}))"
+            figures.append(f"CAST({found} AS array<struct<file: int, period: string>>) AS found")
+        else:
+            figures.append(f"sum({row_bytes(table.types.items())}) AS n_bytes")
+        observation, folder = Observation(), f"{table.name}/{uuid4().hex}"
+        observed = rows.selectExpr("*", "spark_partition_id() AS _file").observe(
+            observation, F.expr(f"to_json(struct({listed(figures)})) AS summary")
+        )
+        _written_here.add(f"{self.path}/{folder}")
+        self._write(observed.drop("_file"), f"{self.path}/{folder}")
+
+        summary = json.loads(observation.get["summary"])
+        spans: dict[str | None, list[int]] = {}
+        for found in sorted(summary.pop("found", []), key=lambda found: found["file"]):
+            spans.setdefault(found.get("period"), [found["file"]] * 2)[1] = found["file"]
+        files = {str(period): span for period, span in spans.items()}
+        return _Part(folder, summary.pop("highest_key", None), list(spans), files=files, **summary)
+
+    def _read_parts(
+        self, table: Table, parts: list[_Part], wanted: set[str | None] | None = None
+    ) -> DataFrame:
         intact = [part for part in parts if not part.superseded]
-        scans = [self._open(table, intact)] if intact else []
+        scans = [self._open(table, intact, wanted)] if intact else []
         for part in parts:
             if part.superseded:
-                scans.append(self._open(table, [part]).where(_in_periods(table, part.periods)))
-        return union_all(scans) if scans else empty_table(self.spark, table)
+                scan = self._open(table, [part], {*part.periods} if wanted is None else wanted)
+                scans.append(scan.where(_in_periods(table, part.periods)))
+        return union_all(scans) if scans else note_size(empty_table(self.spark, table), 0)
 
-    def _open(self, table: Table, parts: list[_Part]) -> DataFrame:
+    def _open(self, table: Table, parts: list[_Part], wanted: set[str | None] | None) -> DataFrame:
         """Parts never change, so their files are listed only once."""
-        paths = [f"{self.path}/{part.folder}" for part in parts]
+        paths = [self._pattern(part, wanted) for part in parts]
         if (table, *paths) not in self._scans:
-            self._scans[table, *paths] = self._scan(table, paths)
+            self._scans[table, *paths] = scan = self._scan(table, paths)
+            if all(part.n_bytes for part in parts):
+                note_size(scan, sum(part.n_bytes for part in parts))
         return self._scans[table, *paths]
 
+    def _pattern(self, part: _Part, wanted: set[str | None] | None) -> str:
+        """The part's folder, or a glob for just those of its files that hold the wanted periods."""
+        folder = f"{self.path}/{part.folder}"
+        if wanted is None or not part.files:
+            return folder
+        spans = (part.files[str(period)] for period in wanted.intersection(part.periods))
+        numbers = sorted({number for first, last in spans for number in range(first, last + 1)})
+        return f"{folder}/part-{{{','.join(f'{number:05}' for number in numbers)}}}-*"
+
+    def _point_view(self, name: str, ddl: str) -> None:
+        database, _, table_name = name.rpartition(".")
+        entry = self._entries.get(table_name, _Entry())
+        table = Table(table_name, ddl, period=entry.period)
+
+        def select(folder: str) -> str:
+            return f"SELECT {listed(table.columns)} FROM parquet.`{self.path}/{folder}`"
+
+        intact = ",".join(part.folder for part in entry.parts if not part.superseded)
+        selects = [select(f"{{{intact}}}") if intact else no_rows(table)] + [
+            f"{select(part.folder)} WHERE {_in_periods(table, part.periods)}"
+            for part in entry.parts
+            if part.superseded
+        ]
+        location = quoted(f"{self.path}/_views")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+
     def _contents(self) -> dict:
         tables = {name: asdict(entry) for name, entry in self._entries.items()}
-        return {"marks": dict(self.marks), "tables": tables}
+        return {"marks": dict(self.marks), "views": dict(self._views), "tables": tables}
 
 
 def periods_of(table: Table, rows: DataFrame) -> list[object]:
-    """The periods that the rows fall in. Their number is limited by the calendar."""
+    """The periods that the rows fall in. Their number is limited by the calendar or a constant."""
     return [period for (period,) in rows.selectExpr(table.period).distinct().collect()]
 
 
@@ -264,15 +423,8 @@ def revise_periods(
         store.replace(table, combine(store.read(table, periods).unionByName(changes)), periods)
 
 
-def _summary(table: Table) -> str:
-    """What the manifest notes about a part, gathered while the part is written."""
-    figures = ["count(*) AS n_rows"]
-    if table.types[table.key] == "bigint":
-        figures.append(f"max({table.key}) AS highest_key")
-    if table.period:
-        figures.append(f"CAST(collect_set({table.period}) AS array<string>) AS periods")
-        figures.append(f"count(*) > count({table.period}) AS undated")
-    return f"to_json(struct({listed(figures)})) AS summary"
+def _is_manifest_from(name: str, oldest: int) -> bool:
+    return name.endswith(".json") and name >= f"{oldest:012}"
 
 
 def _labels(periods: Iterable[object]) -> set[str | None]:
@@ -280,4 +432,4 @@ def _labels(periods: Iterable[object]) -> set[str | None]:
 
 
 def _in_periods(table: Table, periods: Iterable[object]) -> str:
-    return among(table.period, table.types[table.period], periods)
+    return among(table.period, table.types.get(table.period, "string"), periods)

@@ -21,6 +21,9 @@ from tickerstar.sources.files import FileSystem
 from tickerstar.sources.scratch import working_folder
 from tickerstar.sources.store import TableStore
 
+# A stream expires its store's older versions as it goes, leaving this many for slow readers.
+KEPT_VERSIONS = 20
+
 _MIN_ROWS_PER_FILE = 20_000
 
 
@@ -53,6 +56,8 @@ def each_batch(
         apply(batch, store)
         store.marks[mark] = batch_id
         store.publish()
+        if batch_id and batch_id % KEPT_VERSIONS == 0:
+            store.expire(KEPT_VERSIONS)
 
     progress = f"{path}/_streams/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(step)

@@ -15,11 +15,16 @@ from tickerstar.operators.skew import greatest_before
 from tickerstar.quality.crawl import IS_BLANK
 from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
-from tickerstar.sources.store import TableStore, revise_periods
+from tickerstar.sources.store import TableStore, periods_of, revise_periods
 from tickerstar.streaming.landing import each_batch
 
+# Tables with a row for each stock are kept in buckets, and a batch rewrites only those it touches.
+_STOCK_BUCKET = "pmod(xxhash64(stockcode), 64)"
+
 CURRENT_LISTINGS = Table(
-    "current_listings", f"{STAGING.ddl}, n_rows bigint, first_seen timestamp_ntz"
+    "current_listings",
+    f"{STAGING.ddl}, n_rows bigint, first_seen timestamp_ntz",
+    period=_STOCK_BUCKET,
 )
 # A bar keeps the time and id of its first and last price, so that a late row can take their place.
 HOURLY_BARS = Table(
@@ -30,7 +35,9 @@ HOURLY_BARS = Table(
     period="loaddate",
 )
 LAST_PRICES = Table(
-    "last_prices", "id bigint, stockcode string, loaddatetime timestamp_ntz, price double"
+    "last_prices",
+    "id bigint, stockcode string, loaddatetime timestamp_ntz, price double",
+    period=_STOCK_BUCKET,
 )
 PRICE_ALERTS = Table(
     "price_alerts", f"{LAST_PRICES.ddl}, previous_id bigint, previous_price double"
@@ -51,8 +58,10 @@ def current_listings(staged: DataFrame, path: str) -> DataStreamWriter:
     def upsert(changed: DataFrame, store: TableStore) -> None:
         with working_folder(store.spark) as folder:
             changed = materialize(changed, folder)
-            unchanged = store[CURRENT_LISTINGS].join(changed, "stockcode", "left_anti")
-            store.replace(CURRENT_LISTINGS, changed.unionByName(unchanged))
+            buckets = periods_of(CURRENT_LISTINGS, changed)
+            held = store.read(CURRENT_LISTINGS, buckets)
+            unchanged = held.join(changed, "stockcode", "left_anti")
+            store.replace(CURRENT_LISTINGS, changed.unionByName(unchanged), buckets)
 
     newest = last_per_group(
         identified(staged),
@@ -108,7 +117,8 @@ def price_alerts(staged: DataFrame, path: str, factor: float = 2.0) -> DataStrea
     """
 
     def check(batch: DataFrame, store: TableStore) -> None:
-        lowest, highest = batch.selectExpr("min(id)", "max(id)").first()
+        touched = f"collect_set({_STOCK_BUCKET})"
+        lowest, highest, buckets = batch.selectExpr("min(id)", "max(id)", touched).first()
         if lowest is None:
             return
         if not store.is_empty(LAST_PRICES) and lowest < store.next_key(LAST_PRICES):
@@ -116,12 +126,13 @@ def price_alerts(staged: DataFrame, path: str, factor: float = 2.0) -> DataStrea
         block_width = max(1 << BLOCK_BITS, (highest - lowest) // _MAX_ID_BLOCKS)
         order = ["loaddatetime", "id"]
         with working_folder(store.spark) as folder:
-            prices = materialize(quoted_prices(batch).unionByName(store[LAST_PRICES]), folder)
+            earlier = store.read(LAST_PRICES, buckets)
+            prices = materialize(quoted_prices(batch).unionByName(earlier), folder)
             last = last_per_group(prices, ["stockcode"], order, [*order, "price"])
             in_parallel(
                 store.spark,
                 lambda: store.append(PRICE_ALERTS, _alerts(prices, block_width, factor)),
-                lambda: store.replace(LAST_PRICES, last),
+                lambda: store.replace(LAST_PRICES, last, buckets),
             )
 
     return each_batch(staged, path, "price_alerts", check)
