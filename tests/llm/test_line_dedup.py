@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -66,10 +67,12 @@ def test_full_levels_are_compacted_and_runs_are_merged_without_a_shuffle(spark,
         admitted = index.admit(claims(spark, batch, 0, batch, batch + 1))
         assert admitted.count() == (1 if batch else 2)
     assert [len(runs) for runs in LineIndex(spark, path).levels] == [1, 0, 1]
+    index.release_compacted()
+    assert len(list(Path(path).glob("line_run_*"))) == 2
 
     with index.merging():
         unseen = index.unseen(claims(spark, 9, *range(7)))
         assert tuples(unseen) == [(b"\x06", 9)]
-        plan = unseen._jdf.queryExecution().executedPlan().toString()
+        plan = unseen._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert len(re.findall("SortMergeJoin.*LeftAnti", plan)) == 2
     assert "hashpartitioning(seen" not in plan and "Sort [seen" not in plan

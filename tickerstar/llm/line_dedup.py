@@ -49,6 +49,7 @@ def dedup_lines(
         # With the document in the key, the copies of a common line are spread over all tasks.
         repeats = lines.join(owned, ["hash", "rank"], "left_anti")
         dropped = settle(repeats.groupBy(*IDENTITY).agg(F.collect_set("line_no").alias("dropped")))
+        index.release_compacted()
 
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     return (

@@ -42,12 +42,14 @@ class LineIndex:
         self.version: int = state.get("version", 0)
         self.buckets: int = state.get("buckets", default_buckets)
         self.levels: list[list[str]] = state.get("levels", [[]])
+        self._written: set[str] = set()
 
     @contextmanager
     def merging(self) -> Iterator[None]:
-        """Within the block, shuffles match the buckets and joins rely on the order of the runs."""
+        """Within the block, shuffles match the buckets, and runs are read in their own order."""
         with (
             setting(self.spark, _SHUFFLE_PARTITIONS, str(self.buckets)),
+            setting(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"),
             setting(self.spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
         ):
             yield
@@ -65,7 +67,7 @@ class LineIndex:
         return claims
 
     def admit(self, lines: DataFrame) -> DataFrame:
-        """Add a batch's `unseen` hashes as a new run, and return that run."""
+        """Add a batch's `unseen` hashes as a new run and return them, readable until released."""
         with self.merging():
             run = self._write(self.unseen(lines))
             levels = self._compacted([[*self.levels[0], run], *self.levels[1:]])
@@ -75,6 +77,12 @@ class LineIndex:
         self.version, self.levels = state["version"], levels
         return self._read(run)
 
+    def release_compacted(self) -> None:
+        """Remove the runs that this object wrote and has since compacted into others."""
+        for run in self._written.difference(*self.levels):
+            self._files.remove(f"{self.path}/{run}")
+            self._written.remove(run)
+
     def _compacted(self, levels: list[list[str]]) -> list[list[str]]:
         lowest, *higher = levels
         if len(lowest) < self.fanout:
@@ -86,6 +94,7 @@ class LineIndex:
 
     def _write(self, rows: DataFrame) -> str:
         run = f"line_run_{uuid4().hex}"
+        self._written.add(run)
         writer = rows.write.format("parquet").bucketBy(self.buckets, "hash").sortBy("hash")
         writer.saveAsTable(run, path=f"{self.path}/{run}")
         self.spark.sql(f"DROP TABLE {run}")
