@@ -1,10 +1,13 @@
 """The ready-made plans on realistic tables: against SQL, or on labels that they have not seen."""
 
+import os
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tests.support import assert_same_table
 from tickerstar.llm import plans, plans_sql
@@ -46,6 +49,17 @@ def test_listed_url_rules_match_sql(spark, medium_dir):
     assert_same_table(listed.toArrow(), expected)
 
 
+def test_the_packed_pieces_have_the_tokenizers_ids_and_fill_their_sequences(spark, small_dir):
+    pieces = with_answers(plans.packed_sequences(spark, small_dir), small_dir, "documents")
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{plans.TOKENIZER_FILE}")
+    for (_, text), own in pieces.groupby(["doc_id", "text"]):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        parts = np.split(ids, sorted(own.start)[1:])
+        assert list(own.sort_values("piece").ids_crc32) == list(map(zlib.crc32, parts))
+    filled = pieces.groupby("sequence_id").length.sum()
+    assert filled.max() == 1024 and filled.mean() >= 0.98 * 1024
+
+
 def test_held_out_languages(spark, medium_dir):
     found = with_answers(plans.document_languages(spark, medium_dir), medium_dir, "documents")
     assert (found.held_out == (fold(found.doc_id, 4) == 2)).all()

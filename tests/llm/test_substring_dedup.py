@@ -1,6 +1,7 @@
 import random
+from itertools import batched
 
-from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, near_classes, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 from tickerstar.llm.substring_dedup import dedup_passages
 
@@ -33,6 +34,19 @@ def test_similar_paragraphs_stay_in_their_first_document_only(spark):
     assert_same_rows(left(spark, rows), expected)
 
 
+def test_paragraph_clusters_equal_those_of_all_pairs(spark):
+    rng = random.Random(2)
+    paragraphs = [
+        edited(prose(rng.randrange(25), 70), *rng.sample(range(70), rng.randint(0, 2)))
+        for _ in range(240)
+    ]
+    firsts = near_classes(list(enumerate(paragraphs)))
+    kept = [text if firsts[at] // 3 == at // 3 else "" for at, text in enumerate(paragraphs)]
+    rows, expected = (list(enumerate(map("\n".join, batched(p, 3)))) for p in (paragraphs, kept))
+    found = dedup_passages(documents(spark, rows), passage_words=1000)
+    assert_same_rows(found.select("doc_id", "text"), expected)
+
+
 def test_a_passage_of_fifty_words_is_found_wherever_it_lies_and_nothing_else_is_cut(spark):
     rng, rows, surroundings = random.Random(1), [], {}
     for key in range(300):

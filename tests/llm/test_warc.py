@@ -7,9 +7,11 @@ import io
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
+from tickerstar.llm import warc
 from tickerstar.llm.warc import page_id_of, read_warc, write_warc
 from tickerstar.llm.warc_format import CHUNK_BYTES, read_records, record_member
 
@@ -64,6 +66,19 @@ def test_odd_pages_come_back_from_their_archives(spark, tmp_path):
         write_warc(frame(spark, PAGES, pages), folder)
 
 
+def test_a_writer_that_dies_halfway_leaves_no_record_missing_or_doubled(spark, path, monkeypatch):
+    def dies_once(row, date, level):
+        if row["url"] == "fatal" and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return write_member(row, date, level)
+
+    write_member = warc._member
+    monkeypatch.setattr(warc, "_member", dies_once)
+    pages = [(n, "fatal" if n % 20 == 19 else "u", f"<p>{n}") for n in range(60)]
+    assert write_warc(frame(spark, PAGES, pages), path) == 60
+    assert_same_rows(read_warc(spark, path).selectExpr(page_id_of("record_id")), zip(range(60)))
+
+
 def test_an_empty_table(spark, path):
     assert write_warc(frame(spark, PAGES, []), path) == 0
     assert read_warc(spark, path).isEmpty()

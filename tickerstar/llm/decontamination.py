@@ -143,18 +143,15 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Join prefix shingles, apply the length and position bounds, and compare the words."""
     found = probed.selectExpr(*IDENTITY, "n_words", "inline(found)")
     context_words = words_of("CAST(context AS string)")
+    stretch = f"slice({context_words}, greatest(start - context_at, 0) + 1, size(words))"
     agrees = "n -> slice(stretch, n, shingle_words) = slice(words, n, shingle_words)"
+    n_agreeing = f"size(filter(sequence(1, size(words) - shingle_words + 1), {agrees}))"
     return (
         lookup(found, prefixes, ["shingle"], "inner", salt_by=["rank", "at"])
         .selectExpr("*", "at - place AS start")
         .where("size(words) <= n_words AND start BETWEEN 0 AND n_words - size(words)")
-        .selectExpr(
-            "*", f"array(slice({context_words}, start - context_at + 1, size(words))) AS stretches"
-        )
-        .where(
-            "exists(stretches, stretch -> "
-            f"size(filter(sequence(1, size(words) - shingle_words + 1), {agrees})) >= needed)"
-        )
+        # Binding the stretch to a name keeps it from being cut out again for every shingle.
+        .where(f"exists(array({stretch}), stretch -> {n_agreeing} >= needed)")
     )
 
 

@@ -116,7 +116,7 @@ def _sample(docs: DataFrame, max_rows: int) -> np.ndarray:
     chosen = rows.where(f"text <> '' AND draw * {docs.count()} < {max_rows}")
     describe = text_function(lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
     described = chosen.distinct().select("draw", describe("text").alias("statistics"))
-    sample = described.toArrow().sort_by("draw")[:max_rows]
+    sample = described.orderBy("draw").limit(max_rows).toArrow()
     return pc.list_flatten(sample["statistics"]).to_numpy().reshape(-1, len(STATISTICS))
 
 
