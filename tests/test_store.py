@@ -61,6 +61,13 @@ def test_consolidating_keeps_rows_and_keys_in_fewer_files(store):
     assert len(store[EVENTS].inputFiles()) == 1
 
 
+def test_consolidating_recent_parts_leaves_a_larger_old_one_alone(spark, store):
+    store.append(EVENTS, frame(spark, EVENTS.ddl, [(8, MONDAY)]))
+    before = set(store[EVENTS].inputFiles())
+    after = set(store.consolidate(recent_only=True)[EVENTS].inputFiles())
+    assert (ids(store[EVENTS]), len(after), len(before & after)) == ([1, 2, 3, 7, 8], 2, 1)
+
+
 def test_a_table_keeps_its_definition_when_emptied_and_refuses_other_types(spark, store):
     assert TableStore(spark, store.truncate(EVENTS).publish().path).definitions() == [EVENTS]
     with pytest.raises(TypeError):

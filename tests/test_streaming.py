@@ -123,8 +123,7 @@ def test_a_batch_rewrites_only_the_buckets_of_its_own_stocks(deliver, job, table
     stocks = [quote(n, 0, "1") | {"stockcode": str(n)} for n in range(640)]
     before = set(deliver(job, STAGING, stocks)[table].inputFiles())
     after = deliver(job, STAGING, [quote(700, 1, "9") | {"stockcode": "5"}])[table]
-    (written,) = set(after.inputFiles()) - before
-    assert pq.read_table(written).num_rows < 30
+    assert sum(pq.read_table(file).num_rows for file in set(after.inputFiles()) - before) < 30
     assert_same_rows(after.select("id"), zip({*range(640), 700} - {5}))
 
 

@@ -76,6 +76,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _known_sizes.get(rows, limit + 1) <= limit
 
 
+def kept_from_broadcast(rows: DataFrame) -> DataFrame:
+    """Stop Spark from broadcasting a frame just because its compressed files are small."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows.hint("merge") if estimated_bytes(rows) <= threshold else rows
+
+
 def unsplit(rows: DataFrame) -> DataFrame:
     """Keep a frame of a few kilobytes in one partition, so that grouping it needs no shuffle."""
     is_tiny = estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_limit(rows))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import EARLIER_ROWS, exprs, listed
-from tickerstar.operators.sizing import fits_broadcast
+from tickerstar.operators.sizing import fits_broadcast, kept_from_broadcast
 
 _MIN_TASKS = 32
 _SLOTS_PER_TASK = 16
@@ -56,15 +56,14 @@ def lookup(
     helpers = {column: f"_lookup_{column}" for column in on}
     columns = [f"{column} AS {helpers.get(column, column)}" for column in table.columns]
     tests = [f"{column} {'<=>' if null_safe else '='} {helpers[column]}" for column in on]
-    # Without a hint, Spark would go by the compressed size and might broadcast the table anyway.
     if (taken_from is not None and fits_broadcast(taken_from)) or fits_broadcast(table):
         table = F.broadcast(table.selectExpr(*columns))
     elif adaptive and set(map(rows.sparkSession.conf.get, _ADAPTIVE_SKEW_JOIN)) == {"true"}:
-        table = table.selectExpr(*columns).hint("merge")
+        table = kept_from_broadcast(table.selectExpr(*columns))
     else:
         pieces = pieces_per_key(rows, on)
-        table = table.selectExpr(*columns, f"explode(sequence(0L, {pieces} - 1L)) AS _salt")
-        table = table.hint("merge")
+        salts = f"explode(sequence(0L, {pieces} - 1L)) AS _salt"
+        table = kept_from_broadcast(table.selectExpr(*columns, salts))
         tests.append(f"pmod(xxhash64({listed(salt_by)}), {pieces}) = _salt")
     return rows.join(table, F.expr(" AND ".join(tests)), how).drop(*helpers.values(), "_salt")
 

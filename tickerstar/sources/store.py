@@ -219,16 +219,26 @@ class TableStore:
         for_each(self.spark, tables, fill)
         return self
 
-    def consolidate(self) -> Self:
-        """Rewrite each table that many small loads have built as one part."""
+    def consolidate(self, recent_only: bool = False) -> Self:
+        """Rewrite each table that many small loads have built as one part.
 
-        def rewrite(table: Table) -> None:
-            rows = self[table]
-            if not table.period:
-                rows = rows.hint("rebalance", table.key).sortWithinPartitions(table.key)
-            self.replace(table, rows)
+        With `recent_only`, parts larger than all later ones together stay as they are. Doing that
+        regularly keeps both the number of parts and the rewrites of a row logarithmic.
+        """
 
-        for_each(self.spark, (t for t in self.definitions() if self._entry(t).parts[1:]), rewrite)
+        def rewrite(table: Table) -> None:
+            parts, n_settled = self._entry(table).parts, 0
+            sizes = [part.n_rows or 0 for part in parts]
+            while recent_only and sizes[1:] and sizes.pop(0) > sum(sizes):
+                n_settled += 1
+            if len(parts) - n_settled > 1:
+                rows = self._read_parts(table, parts[n_settled:])
+                if not table.period:
+                    rows = rows.hint("rebalance", table.key).sortWithinPartitions(table.key)
+                del parts[n_settled:]
+                self.append(table, rows)
+
+        for_each(self.spark, self.definitions(), rewrite)
         return self
 
     def restore(self, version: int) -> Self:

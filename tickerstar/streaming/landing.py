@@ -21,7 +21,8 @@ from tickerstar.sources.files import FileSystem
 from tickerstar.sources.scratch import working_folder
 from tickerstar.sources.store import TableStore
 
-# A stream expires its store's older versions as it goes, leaving this many for slow readers.
+# A stream merges its small parts and expires old versions as it goes, but leaves this many of those
+# for slow readers.
 KEPT_VERSIONS = 20
 
 _MIN_ROWS_PER_FILE = 20_000
@@ -57,7 +58,7 @@ def each_batch(
         store.marks[mark] = batch_id
         store.publish()
         if batch_id and batch_id % KEPT_VERSIONS == 0:
-            store.expire(KEPT_VERSIONS)
+            store.consolidate(recent_only=True).publish().expire(KEPT_VERSIONS)
 
     progress = f"{path}/_streams/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(step)
