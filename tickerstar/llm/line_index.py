@@ -49,7 +49,8 @@ class LineIndex:
         """Within the block, shuffles match the buckets, and runs are read in their own order."""
         with (
             setting(self.spark, _SHUFFLE_PARTITIONS, str(self.buckets)),
-            setting(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"),
+            # Spark would take a union of runs to be in buckets already, yet read each run apart.
+            setting(self.spark, "spark.sql.unionOutputPartitioning", "false"),
             setting(self.spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
         ):
             yield
