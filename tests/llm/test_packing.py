@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 from tickerstar.llm.packing import assemble_sequences, best_two_fit, pack_pieces
-from tickerstar.llm.tokenizing import token_ids, token_pieces
+from tickerstar.llm.tokenizing import Encoder, token_pieces
 
 PIECES = "doc_id bigint, piece int, length bigint"
 FRAGMENTS = [*"aZ7.'s é字😀\n\t\x00\x1f\x85\u00a0\u2003", "  ", "'ll", "word", "<|endoftext|>"]
@@ -53,7 +53,7 @@ def one_bin_at_a_time(lengths, capacity):
 def test_encoding_chunks_once_gives_the_tokenizers_own_ids(name):
     rng, tokenizer = random.Random(1), load(name)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(14))) for _ in range(20_000)]
-    ids, bounds = token_ids(tokenizer, pa.array(texts))
+    ids, bounds = Encoder(load(name)).encode(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 

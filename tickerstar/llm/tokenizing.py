@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickerstar.llm.arrays import bounds_of, byte_strings, owners, ranges, slices, utf8
+from tickerstar.llm.arrays import bounds_of, byte_strings, lists, owners, ranges, slices, utf8
 from tickerstar.llm.frames import identified
 from tickerstar.operators.sizing import spread
 
 # Each distinct word of this much text is encoded once. More text would save time but cost memory.
 _SHARED_BYTES = 16 << 20
 _CALL_BYTES = 8 << 10
+# How byte-level vocabularies spell a space.
+_SPACE = "Ġ"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int) -> DataFrame:
@@ -26,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
 
     A document's ids are those of its text, then `end_id`. Only a document of more than `capacity`
     ids is cut: its first piece takes the remainder, and all others are full. `start` counts the ids
-    before a piece. `tokenizer_file` is a `tokenizers` JSON file that the driver can read.
+    before a piece. `tokenizer_file` is a local `tokenizers` JSON file; tasks get its contents.
 
     A null or empty text is just `end_id`. The spelling of a special token in a text is ordinary
     text. Every row is encoded, also if its id is null or repeats.
@@ -34,12 +36,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            tokenizer.encode_special_tokens = True
+            encoder = encoder or Encoder(Tokenizer.from_str(definition))
             for part in slices(pc.binary_length(batch["text"]).to_numpy(), _SHARED_BYTES):
-                ids, bounds = token_ids(tokenizer, batch["text"][part])
+                ids, bounds = encoder.encode(batch["text"][part])
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][part], ids, np.diff(bounds) + 1, capacity)
 
@@ -49,22 +50,53 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
     )
 
 
-def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that `tokenizer.encode` gives each text, and their bounds.
-
-    Texts are cut where the tokenizer would cut them anyway, and equal chunks are encoded only once.
-    """
-    data, text_bounds = utf8(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _splits_at_words(tokenizer):
-        _mark_word_ends(data, is_cut[1:-1])
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pc.dictionary_encode(byte_strings(data, cuts))
-    distinct = chunks.dictionary.cast(pa.large_string())
-    encoded = _encode_each(tokenizer, distinct).take(chunks.indices)
-    bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-    return encoded.values.to_numpy(), bounds.astype(np.int64)
+class Encoder:
+    """Gives the ids of `tokenizer.encode` several times faster, by encoding equal words once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._splits_at_words = _splits_at_words(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[n for token, n in vocabulary.items() if token.startswith(_SPACE)]] = True
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their bounds. Texts are cut only where the tokenizer would."""
+        data, text_bounds = utf8(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._splits_at_words:
+            _mark_word_ends(data, is_cut[1:-1])
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = pc.dictionary_encode(byte_strings(data, cuts))
+
+        distinct = chunks.dictionary.cast(pa.large_string())
+        is_word = pc.match_substring_regex(distinct, r"^ [\pL\pN]+$").to_numpy(zero_copy_only=False)
+        is_word &= self._splits_at_words
+        encoded = pa.concat_arrays(
+            [
+                *_in_calls(self._encode_apart, distinct.filter(~is_word)),
+                *_in_calls(self._encode_words, distinct.filter(is_word)),
+            ]
+        )
+        places = np.argsort(np.argsort(is_word, kind="stable"))
+        encoded = encoded.take(places).take(chunks.indices)
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return encoded.values.to_numpy(), bounds.astype(np.int64)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Words are cheapest as one text. Their only space shows where the ids of each begin."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        return lists(ids, np.append(np.flatnonzero(self._opens_word[ids]), len(ids)))
+
+    def _encode_apart(self, chunks: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
+        return lists(np.array(encoding.ids, "<u4"), bounds_of(counts))
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -74,6 +106,7 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
+        and tokenizer.token_to_id(_SPACE) is not None
         and not splitter.add_prefix_space
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
@@ -93,15 +126,9 @@ def _mark_word_ends(data: np.ndarray, between: np.ndarray) -> None:
     between[:-1] |= is_space[:-1] & is_visible[2:]
 
 
-def _encode_each(tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
-    ids, counts = [], []
+def _in_calls(encode: Callable[[list[str]], pa.Array], chunks: pa.Array) -> Iterator[pa.Array]:
     for part in slices(pc.binary_length(chunks).to_numpy(), _CALL_BYTES):
-        texts = chunks[part].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
-    offsets = pa.array(bounds_of(np.concatenate(counts)), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+        yield encode(chunks[part].to_numpy(zero_copy_only=False).tolist())
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
