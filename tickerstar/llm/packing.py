@@ -46,7 +46,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     before = f"sum(count) OVER (PARTITION BY length ORDER BY shard {EARLIER_ROWS})"
     within = "row_number() OVER (PARTITION BY length, shard ORDER BY row.doc_id, row.piece)"
     starts = sizes.selectExpr("length", "shard", f"coalesce({before}, 0) AS before")
-    queued = rows.join(starts, ["length", "shard"]).selectExpr(
+    # The window needs this shuffle anyway, so a broadcast would save nothing.
+    queued = rows.join(starts.hint("merge"), ["length", "shard"]).selectExpr(
         "row", "length", f"before + {within} - 1 AS turn"
     )
 
