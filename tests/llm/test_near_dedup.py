@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, near_classes, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
+from tickerstar.llm import clustering
 from tickerstar.llm.clustering import similar_texts
 from tickerstar.llm.near_dedup import NEAR_COPIES, drop_near_copies, near_copies
 
@@ -57,6 +58,18 @@ def test_splitting_cells_into_small_blocks_loses_no_link(large_spark, tangled):
     assert found == near_classes(tangled)
 
 
+def test_a_crowd_that_merely_shares_a_template_is_not_compared_across_blocks(spark, monkeypatch):
+    def counted(tiles, similarity):
+        n_compared.append(tiles.count())
+        return verify(tiles, similarity)
+
+    verify, n_compared = clustering._verify, []
+    monkeypatch.setattr(clustering, "_verify", counted)
+    rows = [(n, " ".join([TEXT, *(f"own{n}x{at}" for at in range(15))])) for n in range(600)]
+    assert similar_texts(documents(spark, rows), NEAR_COPIES, (8192, 8192)).isEmpty()
+    assert n_compared[0] >= len(rows) and n_compared[1] == 0
+
+
 def test_the_threshold_is_inclusive_and_repeated_shingles_weigh(spark):
     base = " ".join(f"w{n}" for n in range(14))
     rows = [(1, base), (2, base.removesuffix(" w12 w13")), (3, base.removeprefix("w0 w1 w2 "))]

@@ -6,8 +6,9 @@ buckets, yet a text lands in only a few cells however many bands it shares. One
 cell exactly and returns just the links that connect it.
 
 A cell that is too large for one task is verified in blocks, which is enough to connect a group of
-near copies. Whatever then still lies outside the cell's largest class meets every block, so the
-classes are the same as if no cell had been split.
+near copies. Next, one linear pass rules out the members that have too much text of their own to be
+similar to any other, as pages that merely share a template do. Whatever then still lies outside the
+cell's largest class meets every block, so the classes are the same as if no cell had been split.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickerstar.functions.sql import exprs
-from tickerstar.llm.arrays import bounds_of, slices, text_function
+from tickerstar.llm.arrays import bounds_of, owners, slices, text_function
 from tickerstar.llm.frames import fingerprint, settle, with_totals
 from tickerstar.llm.similarity import Similarity
 from tickerstar.operators.components import component_roots
@@ -61,7 +62,11 @@ def similar_texts(
         roots = component_roots(_verify(_within_blocks(members), similarity))
         if split.isEmpty():
             return roots
-        tiles = _across_blocks(members.where("n_blocks > 1"), roots, block, folder)
+        crowd = members.where("n_blocks > 1").join(roots, "node", "left")
+        crowd = crowd.selectExpr("cell", "tag", "weight", "text", "coalesce(root, node) AS node")
+        profiles = _profiles(members.where("n_blocks > 1"), similarity)
+        crowd = crowd.join(profiles.where(f"shared / size >= {similarity.threshold}D"), "tag")
+        tiles = _across_blocks(settle(crowd, folder), similarity, block, folder)
         missed = settle(_verify(tiles, similarity), folder)
         return roots if missed.isEmpty() else component_roots(roots.union(missed))
 
@@ -85,12 +90,49 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return members.selectExpr("cell", f"explode({blocks}) AS tile", "node", "text")
 
 
-def _across_blocks(members: DataFrame, roots: DataFrame, block: int, folder: str) -> DataFrame:
+def _profiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's `size` in shingles, and how much of that is `shared` with any other member."""
+    texts = members.groupBy("tag").agg(*exprs("min(text) AS text"))
+    held = texts.mapInArrow(
+        partial(_holdings, similarity=similarity),
+        "shingle bigint, tag bigint, weight bigint, size bigint",
+    )
+    # Each text's own row carries its size, and has a key of its own so that it always passes.
+    sole = held.groupBy("shingle", "size").agg(
+        *exprs("IF(count(*) = 1, max(tag), NULL) AS tag", "max(weight) AS weight")
+    )
+    return (
+        sole.where("tag IS NOT NULL")
+        .groupBy("tag")
+        .agg(*exprs("sum(size) AS size", "sum(size) - sum(weight) AS shared"))
+    )
+
+
+def _holdings(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """A row for each text, and one for each distinct shingle of a slice, with its only holder."""
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["text"]).to_numpy()):
+            bags, tags = similarity.bags(batch["text"][part]), batch["tag"][part].to_numpy()
+            text = owners(bags.bounds)
+            sizes = np.add.reduceat(bags.weights, bags.bounds[:-1])
+            yield pa.record_batch({"shingle": tags, "tag": tags, "weight": 0 * tags, "size": sizes})
+            values = bags.values.view(np.int64)
+            shingles, at, holders = np.unique(values, return_index=True, return_counts=True)
+            holder = pa.array(tags[text[at]], mask=holders > 1)
+            yield pa.record_batch(
+                {"shingle": shingles, "tag": holder, "weight": bags.weights[at], "size": 0 * at}
+            )
+
+
+def _across_blocks(crowd: DataFrame, similarity: Similarity, block: int, folder: str) -> DataFrame:
     """Tiles in which each block of outsiders meets every other block of its cell."""
-    classed = members.join(roots, "node", "left").selectExpr(
-        "cell", "tag", "weight", "text", "coalesce(root, node) AS node"
+    smallest = settle(crowd.groupBy("cell").agg(*exprs("min(size) AS smallest")), folder)
+    # At best, a partner holds all that the member shares and is no larger than it has to be.
+    classed = lookup(crowd, smallest, ["cell"], salt_by=["tag"]).where(
+        f"shared / (size + greatest(smallest - shared, 0)) >= {similarity.threshold}D"
     )
-    classed = settle(classed, folder)
     classes = classed.groupBy("cell", "node").agg(*exprs("sum(weight) AS weight"))
     unsettled = classes.groupBy("cell").agg(
         *exprs(
@@ -113,7 +155,7 @@ def _across_blocks(members: DataFrame, roots: DataFrame, block: int, folder: str
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the nodes of similar texts within each tile."""
-    gathered = tiles.repartition("cell", "tile").groupBy("cell", "tile").agg(
+    gathered = tiles.repartitionByRange("cell", "tile").groupBy("cell", "tile").agg(
         *exprs("collect_list(struct(node, text)) AS members", "sum(octet_length(text)) AS bytes")
     )
     gathered = gathered.where("size(members) > 1").select("members", "bytes")
