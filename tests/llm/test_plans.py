@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.support import assert_same_table
 from tickerstar.llm import plans, plans_sql
+from tickerstar.llm.__main__ import main
 
 TABLES = ("documents", "benchmark", "labels", "pages")
 
@@ -42,6 +43,11 @@ def test_plan_matches_sql(spark, medium_dir, name):
     assert_same_table(getattr(plans, name)(spark, medium_dir).toArrow(), expected)
 
 
+def test_a_plan_runs_from_the_command_line(spark, small_dir, path):
+    main(["exact_duplicates", f"--data={small_dir}", f"--output={path}"])
+    assert pq.read_table(path).num_rows == len(read(small_dir, "documents"))
+
+
 def test_listed_url_rules_match_sql(spark, medium_dir):
     found = plans.url_verdicts(spark, medium_dir).where("verdict IN ('allow', 'block')")
     listed = found.selectExpr(*found.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
@@ -49,6 +55,12 @@ def test_listed_url_rules_match_sql(spark, medium_dir):
     assert_same_table(listed.toArrow(), expected)
 
 
+def test_mined_rules_block_spam_hosts_and_few_others(spark, largest_dir):
+    unlisted = plans.url_verdicts(spark, largest_dir).where("rule IS NULL").toArrow().to_pandas()
+    blocked = (unlisted.verdict == "block").groupby(unlisted.host.str.contains("-")).mean()
+    assert blocked[True] == 1 and blocked[False] < 0.1
+
+
 def test_the_packed_pieces_have_the_tokenizers_ids_and_fill_their_sequences(spark, small_dir):
     pieces = with_answers(plans.packed_sequences(spark, small_dir), small_dir, "documents")
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{plans.TOKENIZER_FILE}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickerstar.llm.frames import id_of, identified, keep_rows, settle
 from tickerstar.operators.skew import lookup, pieces_per_key
 
-# The driver samples splitters, so they hold a content's first bytes and its hash, not all of it.
+# Sampled splitters are collected, so they hold a content's first bytes and its hash, and no more.
 _SPLITTER_BYTES = 16
 
 

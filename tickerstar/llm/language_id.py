@@ -93,7 +93,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from rows of `text` and `lang`. Rows that lack either are skipped.
 
-    The driver gets at most `max_examples` excerpts of up to 256 characters, drawn from anywhere in
+    At most `max_examples` excerpts of up to 256 characters are collected, drawn from anywhere in
     any text and equally many for each language. Short excerpts are the hard cases, and they cover
     the lengths at which confidence varies. Those of a fifth of the texts are kept back to calibrate
     the scores, and to learn how unfamiliar a text in a known language can be.

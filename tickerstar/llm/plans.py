@@ -23,6 +23,7 @@ from tickerstar.llm.tokenizing import token_pieces
 from tickerstar.llm.url_filter import (
     ALLOW,
     BLOCK,
+    host_holds,
     judge_urls,
     listed_rules,
     listed_verdicts,
@@ -43,6 +44,9 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# Words of hosts that offer adult content, gambling, drugs, advertising or spam.
+UNWANTED_WORDS = "adult porn xxx bets betting casino poker pills viagra ads spam warez".split()
+
 # The documents whose labels each model never sees, so that it can be measured on them.
 _FOLD = "crc32(CAST(CAST(doc_id AS string) AS binary))"
 LANGUAGE_HELD_OUT = f"({_FOLD} % 4 <=> 2)"
@@ -127,8 +131,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by `URL_RULES` or else by rules mined from labels.
 
-    A URL is labelled by the listed rule that fits it. Failing that, its path ends in the id of the
-    document that the page shows, and it is labelled `block` if that is toxic or of low quality.
+    A URL is labelled `block` if its host holds one of the `UNWANTED_WORDS`. Otherwise its label
+    comes from the listed rule that fits it, or else from the document whose id its path ends in:
+    `block` if that is toxic or of low quality. Labels only teach; verdicts come from rules alone.
     """
     pages, rules = read_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES)
     shown = pages.selectExpr(
@@ -137,14 +142,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
         *exprs("bool_or(toxic = 1 OR quality = 0) AS is_bad")
     )
-    reviewed = f"CASE WHEN is_bad THEN '{BLOCK}' WHEN NOT is_bad THEN '{ALLOW}' END"
-    labelled = (
-        shown.join(reviews, "doc_id")
-        .selectExpr("url", f"{reviewed} AS reviewed")
-        .join(listed_verdicts(pages, rules), "url", "full")
-        .selectExpr("url", "coalesce(verdict, reviewed) AS verdict")
-    )
-    return judge_urls(pages, rules, mine_rules(labelled))
+    label = f"""CASE WHEN {host_holds(UNWANTED_WORDS)} THEN '{BLOCK}'
+                     WHEN verdict IS NOT NULL THEN verdict
+                     WHEN is_bad THEN '{BLOCK}'
+                     WHEN NOT is_bad THEN '{ALLOW}'
+                END AS verdict"""
+    known = shown.join(reviews, "doc_id", "left").join(listed_verdicts(pages, rules), "url", "left")
+    return judge_urls(pages, rules, mine_rules(known.selectExpr("url", label)))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

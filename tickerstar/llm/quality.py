@@ -49,7 +49,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the `text` of trusted `positives` and of `unlabelled` documents.
 
-    The driver gets the statistics of a random sample of at most `max_rows` distinct, whole texts
+    It collects the statistics of a random sample of at most `max_rows` distinct, whole texts
     from each. `prior` is the share of good texts among the unlabelled; by default it is estimated.
     Null and empty texts are skipped. If either side has none left, every text scores one half.
     """

@@ -33,6 +33,11 @@ _TOKENS = "array_distinct(concat({}))".format(
 )
 
 
+def host_holds(words: Iterable[str]) -> str:
+    """The SQL test for whether the host of `url` has one of the lower-case words."""
+    return f"arrays_overlap({words_of(_HOST)}, array({', '.join(map(quoted, words))}))"
+
+
 def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A table of `host`, `path` and `verdict`. A long list can be read from files instead."""
     schema = pa.schema(dict.fromkeys(("host", "path", "verdict"), pa.string()))
