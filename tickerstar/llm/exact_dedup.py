@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickerstar.llm.frames import id_of, identified, keep_rows, settle
+from tickerstar.llm.frames import IDENTITY, id_of, identified, keep_rows, settle
+from tickerstar.operators.sizing import WORTH_SPREADING, spread
 from tickerstar.operators.skew import lookup, pieces_per_key
 
 # Sampled splitters are collected, so they hold a content's first bytes and its hash, and no more.
@@ -28,7 +29,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that `exact_copies` keeps, with all their columns."""
-    return keep_rows(docs, settle(_judged(docs).where("kept").select("rank", "tag")))
+    return keep_rows(docs, settle(_judged(docs).where("kept").select(*IDENTITY)))
 
 
 def normalised(text: str) -> str:
@@ -43,7 +44,8 @@ def normalised(text: str) -> str:
 
 def _judged(docs: DataFrame) -> DataFrame:
     """Sort all rows. A group too large for one task is sorted in pieces, whose heads then meet."""
-    rows = identified(docs).selectExpr("doc_id", "rank", "tag", f"{normalised('text')} AS content")
+    rows = spread(identified(docs), *IDENTITY, least_bytes=WORTH_SPREADING)
+    rows = rows.selectExpr("doc_id", "rank", "tag", f"{normalised('text')} AS content")
     pieces = pieces_per_key(rows, ["content"])
     dealt = rows.selectExpr("*", "1L AS size", f"pmod(xxhash64(rank, tag), {pieces}) AS piece")
     columns = ["doc_id", "rank", "tag", "keep_rank", "group_size", "kept", "text_sha256"]

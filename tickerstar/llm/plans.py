@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerstar.functions.sql import exprs
 from tickerstar.llm.decontamination import find_contamination
 from tickerstar.llm.exact_dedup import exact_copies
+from tickerstar.llm.frames import settle
 from tickerstar.llm.language_id import fit_language_model, identify_languages
 from tickerstar.llm.line_dedup import dedup_lines
 from tickerstar.llm.near_dedup import near_copies
@@ -136,7 +137,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     `block` if that is toxic or of low quality. Labels only teach; verdicts come from rules alone.
     """
     pages, rules = read_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES)
-    shown = pages.selectExpr(
+    urls = settle(pages.select("url").distinct())
+    shown = urls.selectExpr(
         "url", r"try_cast(regexp_extract(url, '/([0-9]+)(/|\\.html)?([?#]|$)') AS bigint) AS doc_id"
     )
     reviews = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
@@ -147,7 +149,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                      WHEN is_bad THEN '{BLOCK}'
                      WHEN NOT is_bad THEN '{ALLOW}'
                 END AS verdict"""
-    known = shown.join(reviews, "doc_id", "left").join(listed_verdicts(pages, rules), "url", "left")
+    known = shown.join(settle(reviews), "doc_id", "left")
+    known = known.join(listed_verdicts(urls, rules), "url", "left")
     return judge_urls(pages, rules, mine_rules(known.selectExpr("url", label)))
 
 

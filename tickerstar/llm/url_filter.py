@@ -59,8 +59,9 @@ def judge_urls(
     """
     rows = pages.selectExpr("page_id", "coalesce(url, '') AS url")
     urls = settle(rows.select("url").distinct())
-    judged = rows.join(listed_verdicts(urls, listed), "url", "left")
-    return judged.join(_mined_verdicts(urls, mined), "url", "left").selectExpr(
+    verdicts = listed_verdicts(urls, listed).join(_mined_verdicts(urls, mined), "url", "full")
+    # Against a stored table, Spark can split the rows of a URL that occurs very often.
+    return rows.join(settle(verdicts), "url", "left").selectExpr(
         "page_id",
         f"{_HOST} AS host",
         f"{_PATH} AS path",
