@@ -22,7 +22,7 @@ from tickerstar.operators.sizing import (
     fits_broadcast,
     is_large,
 )
-from tickerstar.operators.skew import greatest_before, lookup
+from tickerstar.operators.skew import greatest_before, in_ranges, lookup
 from tickerstar.sources.scratch import materialize
 from tickerstar.sources.store import TableStore
 
@@ -129,18 +129,34 @@ def grouped(spark, groups):
     return frame(spark, "name string, x double", rows)
 
 
-def test_exact_median(spark, groups):
+@pytest.fixture
+def finely_cut(spark):
+    """A session that keeps small shuffles in many partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("crowded", [1000, 2])
+def test_exact_median(finely_cut, groups, crowded, monkeypatch):
+    monkeypatch.setattr("tickerstar.operators.ranking.CROWDED_BAND", crowded)
     expected = [(name, statistics.median(values)) for name, values in groups.items()]
-    assert_same_rows(exact_median(grouped(spark, groups), ["name"], "x", "median"), expected)
+    assert_same_rows(exact_median(grouped(finely_cut, groups), ["name"], "x", "median"), expected)
 
 
-def test_value_ranks(spark, groups):
+def test_value_ranks(finely_cut, groups):
     expected = [
         (name, x, sum(v < x for v in values), sum(v > x for v in values), len(values))
         for name, values in groups.items()
         for x in set(values)
     ]
-    assert_same_rows(value_ranks(grouped(spark, groups), ["name"], "x"), expected)
+    assert_same_rows(value_ranks(grouped(finely_cut, groups), ["name"], "x"), expected)
+
+
+def test_ranges_cut_one_group_of_nearly_equal_values_evenly(finely_cut):
+    rows = grouped(finely_cut, {"hot": [1 + n / 1e9 for n in range(4000)]})
+    stretches = [row[2] for row in sorted(tuples(in_ranges(rows, ["name", "x"], "stretch")))]
+    assert stretches == sorted(stretches) and max(Counter(stretches).values()) < 1000
 
 
 @pytest.mark.parametrize("session", ["spark", "large_spark"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tickerstar.etl.star import with_members
 from tickerstar.functions.numbers import cap_amount, finite
 from tickerstar.functions.sql import exprs
-from tickerstar.model import COMPANY, DATE, FACT, MEASURES, Tables
+from tickerstar.model import COMPANY, DIMENSIONS, FACT, MEASURES, Tables
 from tickerstar.operators.sizing import fits_broadcast, measure
 
 STOCK_DAY = ("stockcode", "loaddate")
@@ -36,7 +36,7 @@ def daily_facts(star: Tables, *columns: str, condition: str = "true") -> DataFra
         *dict.fromkeys(["id", *_KEYS, *(name for name in columns if name not in _FIGURES)]),
         *(f"{_FIGURES[name]} AS {name}" for name in columns if name in _FIGURES),
     )
-    measure(star[COMPANY], star[DATE])
+    measure(*(star[dimension] for dimension in DIMENSIONS))
     if not fits_broadcast(star[COMPANY]):
         # The join will shuffle, so a heavily polled stock is reduced by its keys before it.
         facts = _last_of_each(facts, _KEYS, columns)

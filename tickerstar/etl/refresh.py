@@ -23,7 +23,7 @@ from tickerstar.functions.sql import among, exprs
 from tickerstar.model import DATE, DIMENSIONS, FACT, MEASURES, STAGING, STAR, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows
 from tickerstar.operators.sets import first_seen, narrowed_to, unseen
-from tickerstar.operators.sizing import is_known_empty
+from tickerstar.operators.sizing import WORTH_SPREADING, is_known_empty, measure, spread
 from tickerstar.session import in_parallel
 from tickerstar.sources.parquet import read_parquet
 from tickerstar.sources.scratch import materialize, working_folder
@@ -127,7 +127,12 @@ def merge(
 
 def new_wide_rows(staged: DataFrame, star: Tables, days: Days | None = None) -> DataFrame:
     """The distinct wide rows that no stored fact shows, each with its lowest staged id."""
-    wide, facts = cleanse(staged), facts_on_dates_of(staged, star, days)
+    wide = cleanse(spread(staged, "id", least_bytes=WORTH_SPREADING))
+    facts, _ = in_parallel(
+        staged.sparkSession,
+        lambda: facts_on_dates_of(staged, star, days),
+        lambda: measure(*(star[dimension] for dimension in DIMENSIONS)),
+    )
     if is_known_empty(facts):
         return first_seen(wide, WIDE)
     facts = narrowed_to(with_finite_measures(facts), wide, ("marketcap", *MEASURES))

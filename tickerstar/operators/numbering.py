@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.operators.sizing import unsplit
+from tickerstar.operators.sizing import is_tiny
 from tickerstar.sources.scratch import materialize
 
 BLOCK_BITS = 14
@@ -34,9 +34,12 @@ def number_rows(
     Counting the blocks takes an extra pass. `same_order` may give it a cheaper frame that has the
     same order values, such as the rows before their lookups.
     """
-    if same_order is None:
-        rows = same_order = unsplit(rows)
-    return _with_offsets(rows, same_order, order, "1L", name, start, block_bits)
+    if same_order is None and is_tiny(rows):
+        others = (column for column in rows.columns if column != name)
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        return in_order.selectExpr(f"monotonically_increasing_id() + {start}L AS {name}", *others)
+    counted = rows if same_order is None else same_order
+    return _with_offsets(rows, counted, order, "1L", name, start, block_bits)
 
 
 def number_sorted(

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tickerstar.functions.numbers import log_band
 from tickerstar.functions.sql import exprs, listed
-from tickerstar.operators.skew import lookup
+from tickerstar.operators.skew import in_ranges, lookup
 from tickerstar.sources.scratch import materialize
 
 # Neighbouring bands of values differ by about three percent.
 BANDS_PER_UNIT = 32
+# A band with more values than this is ranked by several tasks.
+CROWDED_BAND = 1_000_000
 
 
 def last_per_group(
@@ -46,10 +48,11 @@ def join_groups(
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """For each distinct finite value of a group: `n_below`, `n_above` and the group's `n_values`.
 
-    Equal values collapse before the shuffle. A group is then cut into bands of values that are
-    ranked separately, and only the bands' sizes pass through the group's own task.
+    Equal values collapse before the shuffle. The distinct ones are then cut into bands of equal
+    size that are ranked separately, and only the bands' sizes pass through a group's own task.
     """
-    counts = _value_counts(_banded(rows, value), group, value)
+    counts = _value_counts(rows.where(f"{value} IS NOT NULL"), group, value)
+    counts = in_ranges(counts, [*group, value], "_band")
     bands = _band_offsets(counts, group, "sum(_copies)")
     ranked = _with_n_below(join_groups(counts, bands, [*group, "_band"]), group, value)
     return ranked.selectExpr(
@@ -68,12 +71,21 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
     bands = _band_offsets(banded, group, "count(*)").where(
         f"_before <= {middle[1]} AND _before + _size > {middle[0]}"
     )
-    keys = [*group, "_band"]
-    near = lookup(banded, materialize(bands), keys, "inner", null_safe=True, salt_by=rows.columns)
-    counts = _value_counts(near, [*group, "_before", "n_values"], value)
-    central = _with_n_below(counts, group, value).where(
-        f"n_below <= {middle[1]} AND n_below + _copies > {middle[0]}"
-    )
+    bands = materialize(bands)
+    near = lookup(banded, bands, [*group, "_band"], "inner", null_safe=True, salt_by=rows.columns)
+    if bands.where(f"_size > {CROWDED_BAND}").isEmpty():
+        counts = _value_counts(near, [*group, "_band", "_before", "n_values"], value)
+        ranked = _with_n_below(counts, group, value)
+    else:
+        near = near.withColumnRenamed("n_values", "_total")
+        ranked = value_ranks(near, [*group, "_before", "_total"], value).selectExpr(
+            *group,
+            value,
+            "n_values - n_below - n_above AS _copies",
+            "_before + n_below AS n_below",
+            "_total AS n_values",
+        )
+    central = ranked.where(f"n_below <= {middle[1]} AND n_below + _copies > {middle[0]}")
     return central.groupBy(*group).agg(*exprs(f"min({value}) / 2 + max({value}) / 2 AS {name}"))
 
 
@@ -82,8 +94,8 @@ def _banded(rows: DataFrame, value: str) -> DataFrame:
     return rows.where(f"{value} IS NOT NULL").selectExpr("*", f"{band} AS _band")
 
 
-def _value_counts(banded: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    return banded.groupBy(*group, "_band", value).agg(*exprs("count(*) AS _copies"))
+def _value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*group, value).agg(*exprs("count(*) AS _copies"))
 
 
 def _band_offsets(banded: DataFrame, group: Sequence[str], size: str) -> DataFrame:

@@ -17,6 +17,8 @@ _LEAST_EXPANSION, _MOST_EXPANSION = 4, 128
 # A compressed file with less than this for each core has too few row groups to occupy them all.
 _BYTES_PER_CORE = 8 << 20
 _TINY_BYTES = 64 << 10
+# From this size on, light work on each row gains more from all cores than a shuffle costs.
+WORTH_SPREADING = 2 << 20
 
 # A frame's files are fixed when it is made, so its size holds for as long as the frame lives.
 _known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -60,6 +62,11 @@ def is_known_empty(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().maxRows().toString() == "Some(0)"
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the frame is estimated at a few kilobytes, which one task handles best."""
+    return estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_limit(rows))
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether the estimate alone rules a broadcast out."""
     return estimated_bytes(rows) * _LEAST_EXPANSION > _broadcast_limit(rows)
@@ -84,17 +91,16 @@ def kept_from_broadcast(rows: DataFrame) -> DataFrame:
 
 def unsplit(rows: DataFrame) -> DataFrame:
     """Keep a frame of a few kilobytes in one partition, so that grouping it needs no shuffle."""
-    is_tiny = estimated_bytes(rows) <= min(_TINY_BYTES, _broadcast_limit(rows))
-    return rows.coalesce(1) if is_tiny else rows
+    return rows.coalesce(1) if is_tiny(rows) else rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, least_bytes: int = 0) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
-    A large input already has enough splits and is not shuffled.
+    A large input already has enough splits, and one below `least_bytes` is not worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _BYTES_PER_CORE:
+    if least_bytes <= estimated_bytes(rows) < cores * _BYTES_PER_CORE:
         return rows.repartition(cores, *keys)
     return rows
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import EARLIER_ROWS, exprs, listed
 from tickerstar.operators.sizing import fits_broadcast, kept_from_broadcast
+from tickerstar.sources.scratch import materialize
 
 _MIN_TASKS = 32
 _SLOTS_PER_TASK = 16
@@ -68,6 +69,12 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(tests)), how).drop(*helpers.values(), "_salt")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Write the rows with `name`: the number of their stretch when cut evenly along the order."""
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.selectExpr("*", f"spark_partition_id() AS {name}"))
+
+
 def greatest_before(
     rows: DataFrame, *, key: str, order: Sequence[str], block: str, value: str, name: str
 ) -> DataFrame:

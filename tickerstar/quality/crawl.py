@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout, listing_records
-from tickerstar.functions.dates import date_of, time_slot
+from tickerstar.functions.dates import date_of
 from tickerstar.functions.sql import exprs
 from tickerstar.operators.calendars import observed_calendar
 from tickerstar.operators.markup import html_row_count
 from tickerstar.operators.sizing import spread
-from tickerstar.operators.skew import greatest_before
+from tickerstar.operators.skew import greatest_before, in_ranges
 from tickerstar.sources.scratch import materialize
 
 IS_BLANK = "(html IS NULL OR html = '')"
@@ -76,12 +76,15 @@ def page_changes(pages: DataFrame) -> DataFrame:
             "page_id", "url", "fetched_at", "unhex(sha2(html, 256)) AS digest"
         )
     )
-    along = {"key": "url", "order": ["fetched_at", "page_id"], "block": time_slot("fetched_at", 10)}
+    order = ["fetched_at", "page_id"]
+    fetches = in_ranges(fetches, ["url", *order], "stretch")
+    along = {"key": "url", "order": order, "block": "stretch"}
     previous = "struct(fetched_at, page_id, digest)"
     compared = greatest_before(fetches, **along, value=previous, name="previous").selectExpr(
         "page_id",
         "url",
         "fetched_at",
+        "stretch",
         "previous.page_id AS previous_page_id",
         """CASE WHEN previous IS NULL THEN 'first'
                 WHEN previous.digest = digest THEN 'same'
