@@ -7,14 +7,14 @@ needs a number of steps that grows with the logarithm of a chain's length, and n
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs
-from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """`node` and `root`, the lowest node it is connected to, for edges given as two bigint columns.
+    """`node` and `root`, the lowest node it is connected to, for edges given as two columns.
 
     Roots themselves and nodes without edges are left out.
     """
@@ -22,24 +22,32 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = edges.selectExpr(f"greatest({a}, {b}) AS high", f"least({a}, {b}) AS low")
     edges = materialize(edges.where("high > low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to its lowest neighbour."""
-    lowest = edges.groupBy("high").agg(*exprs("min(low) AS lowest")).toDF("low", "lowest")
-    moved = lookup(edges, lowest, ["low"], salt_by=["high"])
+    moved = _with_lowest_neighbour(edges, "low")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("high").agg(*exprs("min(low) AS lowest"))
-    moved = lookup(edges, lowest, ["high"], salt_by=["low"])
+    moved = _with_lowest_neighbour(edges, "high")
     return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add `lowest`: the lowest neighbour below the given end of each edge, if it has one.
+
+    Spark splits a hub's edges over many tasks only if both sides of the join come straight from a
+    shuffle. The null-safe test ensures that, as it cannot reuse the aggregation's partitioning.
+    """
+    lowest = edges.groupBy("high").agg(*exprs("min(low)")).toDF("node", "lowest")
+    return edges.join(lowest, F.expr(f"{end} <=> node"), "left")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
