@@ -66,9 +66,8 @@ def similar_texts(
         crowd = crowd.selectExpr("cell", "tag", "weight", "text", "coalesce(root, node) AS node")
         profiles = _profiles(members.where("n_blocks > 1"), similarity)
         crowd = crowd.join(profiles.where(f"shared / size >= {similarity.threshold}D"), "tag")
-        tiles = _across_blocks(settle(crowd, folder), similarity, block, folder)
-        missed = settle(_verify(tiles, similarity), folder)
-        return roots if missed.isEmpty() else component_roots(roots.union(missed))
+        tiles = _across_blocks(settle(crowd, folder), split, similarity, block)
+        return component_roots(roots.union(_verify(tiles, similarity)))
 
 
 def _cells(tagged: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -126,11 +125,16 @@ def _holdings(
             )
 
 
-def _across_blocks(crowd: DataFrame, similarity: Similarity, block: int, folder: str) -> DataFrame:
+def _across_blocks(
+    crowd: DataFrame, split: DataFrame, similarity: Similarity, block: int
+) -> DataFrame:
     """Tiles in which each block of outsiders meets every other block of its cell."""
-    smallest = settle(crowd.groupBy("cell").agg(*exprs("min(size) AS smallest")), folder)
+    # Figures about cells take a row of fixed width for each split cell, and no more.
+    bound = split.selectExpr("cell", "space(64) AS figures")
+    with_cell = partial(lookup, on=["cell"], how="inner", salt_by=["tag"], taken_from=bound)
+    smallest = crowd.groupBy("cell").agg(*exprs("min(size) AS smallest"))
     # At best, a partner holds all that the member shares and is no larger than it has to be.
-    classed = lookup(crowd, smallest, ["cell"], salt_by=["tag"]).where(
+    classed = with_cell(crowd, smallest).where(
         f"shared / (size + greatest(smallest - shared, 0)) >= {similarity.threshold}D"
     )
     classes = classed.groupBy("cell", "node").agg(*exprs("sum(weight) AS weight"))
@@ -141,11 +145,10 @@ def _across_blocks(crowd: DataFrame, similarity: Similarity, block: int, folder:
             f"ceil((sum(weight) - max(weight)) / {block}) AS n_outer",
         )
     )
-    unsettled = settle(unsettled.where("n_outer > 0"), folder)
     own = "IF(node = largest, n_outer + pmod(tag, n_inner), pmod(tag, n_outer))"
     n_met = "IF(node = largest, n_outer, n_outer + n_inner)"
     return (
-        lookup(classed, unsettled, ["cell"], "inner", salt_by=["tag"])
+        with_cell(classed, unsettled.where("n_outer > 0"))
         .selectExpr("*", f"{own} AS own", f"explode(sequence(0L, {n_met} - 1)) AS met")
         .selectExpr(
             "cell", "shiftleft(least(own, met), 32) + greatest(own, met) AS tile", "node", "text"
@@ -154,12 +157,12 @@ def _across_blocks(crowd: DataFrame, similarity: Similarity, block: int, folder:
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the nodes of similar texts within each tile."""
+    """Links from each node to the lowest one that it is connected to within a tile."""
     gathered = tiles.repartitionByRange("cell", "tile").groupBy("cell", "tile").agg(
         *exprs("collect_list(struct(node, text)) AS members", "sum(octet_length(text)) AS bytes")
     )
     gathered = gathered.where("size(members) > 1").select("members", "bytes")
-    return gathered.mapInArrow(partial(_links, similarity=similarity), "a binary, b binary")
+    return gathered.mapInArrow(partial(_links, similarity=similarity), "node binary, root binary")
 
 
 def _links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -167,11 +170,11 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
         for part in slices(batch["bytes"].to_numpy()):
             tiles = batch["members"][part]
             nodes, texts = tiles.flatten().flatten()
-            classes = pc.dictionary_encode(nodes).indices.to_numpy()
-            bags, pairs = similarity.bags(texts), []
+            in_order = nodes.unique().sort()
+            before = pc.index_in(nodes, in_order).to_numpy()
+            bags, classes = similarity.bags(texts), before.copy()
             for start, end in pairwise(bounds_of(tiles.value_lengths().to_numpy())):
                 tile = bags._replace(bounds=bags.bounds[start : end + 1])
-                links = similarity.links(tile, classes[start:end])
-                pairs.extend((start + a, start + b) for a, b in links)
-            a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"a": nodes.take(a), "b": nodes.take(b)})
+                similarity.merge_classes(tile, classes[start:end])
+            links = pa.record_batch({"node": nodes, "root": in_order.take(classes)})
+            yield links.filter(classes != before)

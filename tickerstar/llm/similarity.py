@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -61,12 +60,11 @@ class Similarity:
         bags = Words(texts).bags(self.shingle_words)
         return bags if self.weighted else bags._replace(weights=np.ones_like(bags.weights))
 
-    def links(self, bags: Bags, classes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Just enough pairs of similar bags to connect all that are similar, directly or not.
+    def merge_classes(self, bags: Bags, classes: np.ndarray) -> None:
+        """Give all bags that are similar, directly or not, the lowest of their `classes`, in place.
 
-        `classes` numbers the bags that are known to be connected already. The most typical bag is
-        compared with all others first. Bags that have joined its class need no turn of their own,
-        so a group of near copies costs one pass instead of a pass for each member.
+        The most typical bag is compared with all others first. Bags that have joined its class need
+        no turn of their own, so a group of near copies costs one pass, not one for each member.
         """
         n_bags, bag = len(classes), owners(bags.bounds)
         held = slice(bags.bounds[0], bags.bounds[-1])
@@ -82,19 +80,18 @@ class Similarity:
         useful = np.flatnonzero(is_shared & is_able[bag])
         bag, shingle, weights = bag[useful], shingle[useful], weights[useful]
         able = np.flatnonzero(is_able)
-        bounds, sizes, classes = np.searchsorted(bag, [*able, n_bags]), sizes[able], classes[able]
+        bounds, sizes = np.searchsorted(bag, [*able, n_bags]), sizes[able]
         order = np.argsort(-np.add.reduceat(holders[shingle], bounds[:-1]) / sizes, kind="stable")
 
-        probe = np.zeros(len(holders), weights.dtype)
+        probe, typical = np.zeros(len(holders), weights.dtype), order[0]
         for turn in order:
-            if turn != order[0] and classes[turn] == classes[order[0]]:
+            if turn != typical and classes[able[turn]] == classes[able[typical]]:
                 continue
             own = slice(bounds[turn], bounds[turn + 1])
             probe[shingle[own]] = weights[own]
             overlap = np.add.reduceat(np.minimum(probe[shingle], weights), bounds[:-1])
             probe[shingle[own]] = 0
             is_similar = overlap / (sizes + sizes[turn] - overlap) >= self.threshold
-            partners = np.flatnonzero(is_similar & (classes != classes[turn]))
-            joined, one_of_each = np.unique(classes[partners], return_index=True)
-            classes[np.isin(classes, joined)] = classes[turn]
-            yield from ((able[turn], partner) for partner in able[partners[one_of_each]])
+            is_similar[turn] = True
+            joined = classes[able[is_similar]]
+            classes[np.isin(classes, joined)] = joined.min()
