@@ -77,12 +77,12 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
         counts = _value_counts(near, [*group, "_band", "_before", "n_values"], value)
         ranked = _with_n_below(counts, group, value)
     else:
-        near = near.withColumnRenamed("n_values", "_total")
-        ranked = value_ranks(near, [*group, "_before", "_total"], value).selectExpr(
+        near = near.withColumnsRenamed({"_before": "_lower", "n_values": "_total"})
+        ranked = value_ranks(near, [*group, "_lower", "_total"], value).selectExpr(
             *group,
             value,
             "n_values - n_below - n_above AS _copies",
-            "_before + n_below AS n_below",
+            "_lower + n_below AS n_below",
             "_total AS n_values",
         )
     central = ranked.where(f"n_below <= {middle[1]} AND n_below + _copies > {middle[0]}")
