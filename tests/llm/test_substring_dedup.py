@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import batched
 
 from tests.llm.corpus import documents, edited, near_classes, prose, with_clashing_columns
@@ -63,7 +64,35 @@ def test_a_passage_of_fifty_words_is_found_wherever_it_lies_and_nothing_else_is_
             (span,), original = removed, rows[key][1].encode()
             assert text.encode() == original[: span["start"]] + original[span["end"] :]
             assert {source % 100 for source in sources} == {sources[0]} == {key % 100}
-            assert text.count(f"p{key % 100}w") <= 18
+            assert f"p{key % 100}w" not in text
+
+
+def test_cuts_equal_those_of_a_dictionary_of_all_stretches(large_spark):
+    rng, rows = random.Random(3), []
+    sources = [prose(seed, 150).split() for seed in range(12)] + [["la", "lé"] * 75]
+    for key in range(150):
+        words = []
+        for part in range(rng.randint(1, 3)):
+            at, length = rng.randrange(90), rng.choice([49, 50, 51, 90])
+            words += [*rng.choice(sources)[at : at + length], f"é{key}x{part}"]
+        # Lines of ten words are no paragraphs.
+        rows.append((key, "\n".join(map(" ".join, batched(words, 10)))))
+
+    def stretches(text):
+        words = text.split()
+        return [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+
+    holders, expected = defaultdict(set), {}
+    for key, text in rows:
+        for stretch in stretches(text):
+            holders[stretch].add(key)
+    for key, text in rows:
+        held = [holders[stretch] for stretch in stretches(text)]
+        cut = {at + n for at, keys in enumerate(held) if min(keys) < key for n in range(50)}
+        kept = [word for at, word in enumerate(text.split()) if at not in cut]
+        expected[key] = (kept, any(len(keys) > 1 for keys in held))
+    found = tuples(left(large_spark, rows))
+    assert {key: (text.split(), is_shared) for key, text, _, is_shared in found} == expected
 
 
 def test_odd_rows_and_a_paragraph_in_most_documents_have_their_stated_results(spark):

@@ -3,7 +3,8 @@
 Paragraphs are matched by MinHash banding and an exact Jaccard test, and clustered by connected
 components. A copied passage need not begin or end at a line break, so every stretch of
 `passage_words` words is signed as well, with a single min-hash over its long shingles. Neighbouring
-stretches mostly share that minimum, which leaves few distinct ones.
+stretches mostly share that minimum, their *anchor*, and travel as one *bundle*. Bundles that collide
+on their anchor are compared whole, and stretch by stretch only where they differ.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ NEAR_PARAGRAPHS = Similarity(
 )
 
 _UNITS = "array<struct<start: int, end: int, node: binary>>"
+_BUNDLES = "array<struct<start: int, end: int, anchor: bigint, wording: bigint>>"
+_HOLDERS = {"first": "min(rank)", "last": "max(rank)"}
+_PLACE = [*IDENTITY, "start", "end"]
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT_TEXT = pa.struct({"text": pa.binary(), "removed": _SPANS})
 
@@ -42,11 +46,10 @@ def dedup_passages(
     """`doc_id`, the `text` that is left, the `removed` byte spans, `source_ids` and `is_shared`.
 
     A paragraph is a line of at least `similarity.min_words` words. Each cluster of similar
-    paragraphs stays in its document with the smallest id and is cut out of all others. An exact
-    repeat of `passage_words` words or more is found wherever it lies, and is cut out but for at
-    most `passage_words - similarity.min_words` words at either end. Nothing shorter than a
-    paragraph is ever touched. `source_ids` are the first documents of the repeats that were cut,
-    and `is_shared` is true on both sides of a repeat.
+    paragraphs stays in its document with the smallest id and is cut out of all others. So is every
+    stretch of `passage_words` words, wherever it lies, from its first word to its last. Nothing
+    else is touched. `source_ids` are earlier documents that hold what was cut, and `is_shared` is
+    true on both sides of a repeat.
 
     A null text is empty. Repeats within one document stay. Rows with the same id, or with null ids,
     count as one document, and null ids come last. Every row is returned.
@@ -60,16 +63,13 @@ def dedup_passages(
     roots = similar_texts(long_lines, similarity)
 
     find_paragraphs = text_function(partial(_paragraphs, min_words=similarity.min_words), _UNITS)
-    find_anchors = text_function(
-        partial(_anchors, shingle_words=similarity.min_words, passage_words=passage_words), _UNITS
-    )
     paragraphs = rows.select(*IDENTITY, F.inline(find_paragraphs("text")))
     paragraphs = paragraphs.join(roots, "node", "left").selectExpr(
         *IDENTITY, "start", "end", "coalesce(root, node) AS node"
     )
-    anchors = rows.select(*IDENTITY, F.inline(find_anchors("text")))
+    passages = _repeated_stretches(docs, similarity.min_words, passage_words)
 
-    repeats = _repeats(paragraphs).unionByName(_repeats(anchors)).groupBy(*IDENTITY).agg(
+    repeats = _repeats(paragraphs).unionByName(passages).groupBy(*IDENTITY).agg(
         *exprs(
             "array_sort(collect_set(IF(first < rank, struct(start, end), NULL))) AS spans",
             "array_sort(collect_set(IF(first < rank, first, NULL))) AS source_ids",
@@ -90,9 +90,43 @@ def dedup_passages(
 def _repeats(units: DataFrame) -> DataFrame:
     """The units whose `node` is in several documents, with the `first` of those."""
     with working_folder(units.sparkSession) as folder:
-        totals = {"first": "min(rank)", "last": "max(rank)"}
-        counted = with_totals(settle(units, folder), "node", totals, ["rank", "start"])
-        return settle(counted.where("first < last").select(*IDENTITY, "start", "end", "first"))
+        counted = with_totals(settle(units, folder), "node", _HOLDERS, _PLACE)
+        return settle(counted.where("first < last").select(*_PLACE, "first"))
+
+
+def _repeated_stretches(docs: DataFrame, shingle_words: int, passage_words: int) -> DataFrame:
+    """Spans that cover exactly the stretches held by several documents, with a `first` holder."""
+    rows = identified(docs)
+    find_bundles = text_function(
+        partial(_bundles, shingle_words=shingle_words, passage_words=passage_words), _BUNDLES
+    )
+    with working_folder(docs.sparkSession) as folder:
+        bundles = settle(spread(rows).select(*IDENTITY, F.inline(find_bundles("text"))), folder)
+        wordings = {"lowest": "min(wording)", "highest": "max(wording)"}
+        colliding = with_totals(bundles, "anchor", _HOLDERS | wordings, _PLACE)
+        colliding = colliding.where("first < last").selectExpr(
+            *_PLACE, "struct(anchor, wording) AS node", "lowest < highest AS has_variants"
+        )
+        compared = settle(with_totals(settle(colliding, folder), "node", _HOLDERS, _PLACE))
+
+    # Later copies of a bundle go whole, so only its first holder has to be looked at more closely.
+    excerpts = _excerpts(rows, compared.where("has_variants AND first = rank"))
+    find_stretches = text_function(partial(_stretches, passage_words=passage_words), _UNITS)
+    stretches = excerpts.select(*IDENTITY, "origin", F.inline(find_stretches("text"))).selectExpr(
+        *IDENTITY, "origin + start AS start", "origin + end AS end", "node"
+    )
+    return compared.where("first < last").select(*_PLACE, "first").union(_repeats(stretches))
+
+
+def _excerpts(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The `text` at each of the places, and the `origin` of that text in its document."""
+    spans = places.groupBy(*IDENTITY).agg(*exprs("collect_set(struct(start, end)) AS spans"))
+    text = "CAST(substring(bytes, span.start + 1, span.end - span.start) AS string)"
+    each = f"transform(spans, span -> struct(span.start AS origin, {text} AS text))"
+    # Binding the bytes to a name keeps a long text from being copied again for every span.
+    return rows.join(spans, IDENTITY).selectExpr(
+        *IDENTITY, f"inline(flatten(transform(array(CAST(text AS binary)), bytes -> {each})))"
+    )
 
 
 def _paragraphs(texts: pa.Array, min_words: int) -> pa.Array:
@@ -112,8 +146,8 @@ def _paragraphs(texts: pa.Array, min_words: int) -> pa.Array:
     )
 
 
-def _anchors(texts: pa.Array, shingle_words: int, passage_words: int) -> pa.Array:
-    """The byte span and 128-bit hash of each shingle that is the min-hash of some stretch."""
+def _bundles(texts: pa.Array, shingle_words: int, passage_words: int) -> pa.Array:
+    """Each run of stretches with one min-hash: its byte span, that `anchor`, and its own hash."""
     words = Words(texts)
     every = np.arange(max(len(words.starts) - shingle_words + 1, 0))
     hashes = words.hash_runs(every, shingle_words)
@@ -123,18 +157,32 @@ def _anchors(texts: pa.Array, shingle_words: int, passage_words: int) -> pa.Arra
     while (step := min(reach, passage_words - shingle_words + 1 - reach)) > 0:
         minima, reach = np.minimum(minima[:-step], minima[step:]), reach + step
     stretches, _ = words.runs(passage_words)
-    first = minima[stretches].astype(np.uint32).astype(np.int64)
-    first = first[np.diff(first, prepend=-1) > 0]
+    anchors = minima[stretches].astype(np.uint32).astype(np.int64)
+    opens = np.flatnonzero(np.diff(anchors, prepend=-1))
+    first = stretches[opens]
+    lengths = np.diff(opens, append=len(stretches)) + passage_words - 1
+    anchor = hashes[anchors[opens]].view(np.int64)
+    wording = words.hash_runs(first, lengths, seed=1).view(np.int64)
+    return _spans(words, first, lengths, anchor=anchor, wording=wording)
+
+
+def _stretches(texts: pa.Array, passage_words: int) -> pa.Array:
+    """The byte span and 128-bit hash of every stretch."""
+    words = Words(texts)
+    first, _ = words.runs(passage_words)
+    halves = np.column_stack([words.hash_runs(first, passage_words, seed) for seed in (0, 1)])
+    node = byte_strings(halves.ravel(), 2 * np.arange(len(first) + 1))
+    return _spans(words, first, passage_words, node=node)
 
+
+def _spans(
+    words: Words, first: np.ndarray, lengths: np.ndarray | int, **fields: np.ndarray | pa.Array
+) -> pa.Array:
+    """For each text, the `start` and `end` in bytes of its runs of words, with their `fields`."""
     bounds = np.searchsorted(first, words.bounds)
     origin = words.text_starts[owners(bounds)]
-    halves = np.column_stack([hashes[first], words.hash_runs(first, shingle_words, seed=1)])
-    return struct_lists(
-        bounds,
-        start=words.starts[first] - origin,
-        end=words.ends[first + shingle_words - 1] - origin,
-        node=byte_strings(halves.ravel(), 2 * np.arange(len(first) + 1)),
-    )
+    start, end = words.starts[first] - origin, words.ends[first + lengths - 1] - origin
+    return struct_lists(bounds, start=start, end=end, **fields)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
