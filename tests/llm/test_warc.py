@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 from pyspark import TaskContext
@@ -112,6 +113,22 @@ def test_a_damaged_record_is_reported_and_hides_no_other(damaged, error):
     assert outcomes(member(b"first"), damaged) == [b"first", error]
 
 
+@pytest.mark.parametrize(
+    ("start", "error"), [(b"", "wrong content length"), (b"x", "not a WARC record")]
+)
+def test_a_member_that_overruns_its_record_is_not_held_in_memory(start, error):
+    record = gzip.decompress(member(random.Random(2).randbytes(1 << 16)))
+    stream = io.BytesIO(gzip.compress(start + record * 256, 0) + member(b"last"))
+    tracemalloc.start()
+    try:
+        found = [record.get("error") or record["payload"] for record in read_records(stream)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [error, b"last"]
+    assert peak < 16 * len(record)
+
+
 def test_a_record_of_another_writer_with_a_base_32_digest_and_a_folded_field():
     block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>"
     head = (

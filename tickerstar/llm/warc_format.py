@@ -12,7 +12,10 @@ CHUNK_BYTES = 1 << 14
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_WARC_MAGIC = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
+# How far into a member the end of its head is looked for while the member is still inflating.
+_HEAD_BYTES = 1 << 20
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 # A control character in a value would break the framing, so it is percent-encoded.
 _ESCAPES = {code: f"%{code:02X}" for code in (*range(0x20), 0x7F)}
@@ -41,19 +44,25 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """Each member's offset and content. A stretch that does not inflate is reported once."""
+    """Each member's offset and content. A stretch that does not inflate is reported once.
+
+    A member that overruns its record, such as a whole archive compressed at once, is inflated to
+    its end, but only as much is kept as shows the fault.
+    """
     offset, pending, in_damage = 0, b"", False
     while pending := pending or stream.read(CHUNK_BYTES):
-        inflater, parts, fed = zlib.decompressobj(_GZIP), [], 0
+        inflater, content, fed = zlib.decompressobj(_GZIP), bytearray(), 0
         try:
             while not inflater.eof and (pending := pending or stream.read(CHUNK_BYTES)):
                 fed += len(pending)
-                parts.append(inflater.decompress(pending))
+                inflated = inflater.decompress(pending)
+                if not (content and _is_misframed(content)):
+                    content += inflated
                 pending = inflater.unused_data
         except zlib.error:
-            parts.clear()
+            content.clear()
         if inflater.eof:
-            yield offset, b"".join(parts)
+            yield offset, bytes(content)
             offset += fed - len(pending)
         else:
             if not in_damage:
@@ -62,6 +71,16 @@ def _members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
         in_damage = not inflater.eof
 
 
+def _is_misframed(start: bytearray) -> bool:
+    """Whether the start of a member already shows that it is not exactly one record."""
+    if not _WARC_MAGIC.startswith(start[: len(_WARC_MAGIC)]):
+        return True
+    if (head_end := start.find(_BLANK_LINE, 0, _HEAD_BYTES)) < 0:
+        return False
+    length = _count(_header_fields(start[:head_end]).get("content-length"))
+    return length is None or len(start) > head_end + length + 2 * len(_BLANK_LINE)
+
+
 def _next_member(stream: BinaryIO, offset: int) -> tuple[int, bytes]:
     """Where the next gzip header from `offset` on begins, and the bytes read from there."""
     stream.seek(offset)
@@ -77,7 +96,7 @@ def _next_member(stream: BinaryIO, offset: int) -> tuple[int, bytes]:
 
 def _parse(member: bytes) -> dict:
     head, _, rest = member.partition(_BLANK_LINE)
-    if not head.startswith(b"WARC/"):
+    if not head.startswith(_WARC_MAGIC):
         return {"error": "not a WARC record"}
     fields = _header_fields(head)
     record = {
