@@ -75,6 +75,16 @@ def test_urls_that_share_very_many_tokens_do_not_blow_up(spark):
     assert mine_rules(frame(spark, LABELLED, rows), basket_tokens=6).count() == 6
 
 
+def test_a_rule_is_judged_on_the_tokens_that_full_baskets_leave_out(spark):
+    # The allowed URLs hold `shop` too, but two more telling tokens fill their baskets.
+    rows = [(f"http://b{n}/shop/pills", "block") for n in range(10)]
+    rows += [(f"http://a{n}/shop/books/maps", "allow") for n in range(10)]
+    rules = mine_rules(frame(spark, LABELLED, rows), basket_tokens=2)
+    verdicts = {"path:pills": "block", "path:books": "allow", "path:maps": "allow"}
+    expected = [([token], verdict, 1.0, 10, token) for token, verdict in verdicts.items()]
+    assert_same_rows(rules, expected)
+
+
 def test_empty_tables(spark, mined):
     assert judge_urls(frame(spark, PAGES, []), listed_rules(spark, URL_RULES), mined).isEmpty()
     pages, nothing = frame(spark, PAGES, [(1, "a://b/c")]), mine_rules(frame(spark, LABELLED, []))

@@ -107,8 +107,10 @@ def mine_rules(
     behind it. It is pruned if it is no more confident than the same rule with one token less.
 
     Itemsets grow exponentially with the basket, so each URL contributes its `basket_tokens`
-    frequent tokens that say most about the verdict. Matching later uses all tokens. Rows with a
-    null are skipped, repeats count once, and a URL with both verdicts counts for both.
+    frequent tokens that say most about the verdict. The rules that this proposes are then matched
+    against all tokens of all labelled URLs, and must be confident there too: their `confidence` and
+    `support` are exact. Rows with a null are skipped, repeats count once, and a URL with both
+    verdicts counts for both.
     """
     spark = labelled.sparkSession
     examples = labelled.where(f"url IS NOT NULL AND verdict IN ('{ALLOW}', '{BLOCK}')")
@@ -142,7 +144,8 @@ def mine_rules(
         "confidence",
         f"CAST(round(support * {n_baskets}) AS bigint) AS support",
     )
-    return settle(_with_rarest_token(_pruned(settle(rules)), frequent))
+    proposed = settle(_with_rarest_token(_pruned(settle(rules)), frequent))
+    return settle(_recounted(proposed, examples).where(f"confidence >= {min_confidence}D"))
 
 
 def _pruned(rules: DataFrame) -> DataFrame:
@@ -163,13 +166,25 @@ def _with_rarest_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     return counted.groupBy(*rules.columns).agg(*exprs("min(struct(n_urls, token)).token AS rarest"))
 
 
+def _recounted(rules: DataFrame, examples: DataFrame) -> DataFrame:
+    """The rules with the confidence and support that they have on whole URLs."""
+    n_agreeing = "count_if(label = verdict)"
+    return (
+        _matches(examples.selectExpr("url", "verdict AS label"), rules)
+        .groupBy("antecedent", "verdict", "rarest")
+        .agg(*exprs(f"{n_agreeing} / count(*) AS confidence", f"{n_agreeing} AS support"))
+        .select(*rules.columns)
+    )
+
+
 def _mined_verdicts(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    best = "max(struct(confidence, verdict, support, antecedent)) AS mined"
+    return _matches(urls, mined).groupBy("url").agg(*exprs(best))
+
+
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Match through an inverted index, which lists each rule under its rarest token."""
-    held = urls.selectExpr("url", f"{_TOKENS} AS tokens")
+    held = urls.selectExpr("*", f"{_TOKENS} AS tokens")
     held = held.selectExpr("*", "explode(tokens) AS rarest")
-    return (
-        lookup(held, mined, ["rarest"], "inner", salt_by=["url"])
-        .where("forall(antecedent, token -> array_contains(tokens, token))")
-        .groupBy("url")
-        .agg(*exprs("max(struct(confidence, verdict, support, antecedent)) AS mined"))
-    )
+    indexed = lookup(held, rules, ["rarest"], "inner", salt_by=["url"])
+    return indexed.where("forall(antecedent, token -> array_contains(tokens, token))")
