@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickerstar.llm.frames import IDENTITY, id_of, identified, keep_rows, settle
+from tickerstar.llm.frames import IDENTITY, drop_copies, id_of, identified, settle
 from tickerstar.operators.sizing import WORTH_SPREADING, spread
 from tickerstar.operators.skew import lookup, pieces_per_key
 
@@ -29,7 +29,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that `exact_copies` keeps, with all their columns."""
-    return keep_rows(docs, settle(_judged(docs).where("kept").select(*IDENTITY)))
+    return drop_copies(docs, _judged(docs).where("group_size > 1"))
 
 
 def normalised(text: str) -> str:

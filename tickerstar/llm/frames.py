@@ -43,18 +43,31 @@ def draw(*seeds: str) -> str:
     return f"(shiftrightunsigned(xxhash64({listed(seeds)}), 11) / {2**53}D)"
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose `IDENTITY` is in `kept`, with all their columns.
+def drop_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The documents without those `copies` that are not `kept`, with all their columns.
 
-    Of rows that agree in both id and text, one stays.
+    `copies` has a row with the `IDENTITY` of each document that is not alone in its group. Of rows
+    that agree in both id and text, at most one stays.
     """
-    packed = docs.selectExpr("struct(*) AS row", *_IDENTITY_COLUMNS).dropDuplicates(IDENTITY)
-    return packed.join(kept.select(*IDENTITY), IDENTITY, "left_semi").select("row.*")
+    verdicts = copies.groupBy(*IDENTITY).agg(*exprs("bool_or(kept) AS kept", "count(*) AS n_rows"))
+    surplus = settle(verdicts.where("NOT kept OR n_rows > 1"))
+    # Collapsing whole rows sorts the corpus twice, which a table with unique ids is spared.
+    if not surplus.where("n_rows > 1").isEmpty():
+        return _without(_packed(docs).dropDuplicates(IDENTITY), surplus.where("NOT kept"))
+    return drop_rows(docs, surplus)
 
 
 def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose `IDENTITY` is not in `dropped`, with all their columns."""
-    packed = docs.selectExpr("struct(*) AS row", *_IDENTITY_COLUMNS)
+    return _without(_packed(docs), dropped)
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """`IDENTITY` and the whole `row`, whose column names can then clash with nothing."""
+    return docs.selectExpr("struct(*) AS row", *_IDENTITY_COLUMNS)
+
+
+def _without(packed: DataFrame, dropped: DataFrame) -> DataFrame:
     return packed.join(dropped.select(*IDENTITY), IDENTITY, "left_anti").select("row.*")
 
 

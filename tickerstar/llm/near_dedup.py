@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tickerstar.llm.clustering import similar_texts
 from tickerstar.llm.frames import (
     IDENTITY,
+    drop_copies,
     fingerprint,
     id_of,
     identified,
-    keep_rows,
     settle,
     with_totals,
 )
@@ -37,7 +37,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFr
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Exactly one row of each class of `near_copies`, with all its columns."""
-    return keep_rows(docs, _classed(docs, similarity).where("kept"))
+    return drop_copies(docs, _classed(docs, similarity).where("class_size > 1"))
 
 
 def _classed(docs: DataFrame, similarity: Similarity) -> DataFrame:
