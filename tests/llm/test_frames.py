@@ -1,0 +1,42 @@
+from collections import defaultdict
+
+import pytest
+
+from tests.support import assert_same_rows, frame
+from tickerstar.llm import frames
+from tickerstar.llm.frames import with_totals
+
+KEYED = "value bigint, key bigint"
+TOTALS = {"lowest": "min(value)", "size": "count(*)"}
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([], id="no rows"),
+        pytest.param([(1, 1), (None, 1), (2, 2)], id="only hot keys"),
+        pytest.param([(n, n // 2) for n in range(6000)], id="no hot key"),
+        pytest.param([(n, n // 2 if n % 3 else -1) for n in range(6000)], id="a hot key"),
+        pytest.param([(n, n) if n % 3 else (7, -1) for n in range(6000)], id="a repeated row"),
+    ],
+)
+def test_totals_equal_those_of_a_dictionary(large_spark, rows):
+    values = defaultdict(list)
+    for value, key in rows:
+        values[key].append(value)
+    totals = {key: (min(set(held) - {None}), len(held)) for key, held in values.items()}
+    found = with_totals(frame(large_spark, KEYED, rows), "key", TOTALS)
+    assert_same_rows(found, [(value, key, *totals[key]) for value, key in rows])
+
+
+def test_only_the_totals_of_hot_keys_are_broadcast(large_spark, monkeypatch):
+    def recorded(rows):
+        stored.append(settle(rows))
+        return stored[-1]
+
+    settle, stored = frames.settle, []
+    monkeypatch.setattr(frames, "settle", recorded)
+    rows = large_spark.range(90_000).selectExpr("id AS value", "IF(id % 3 = 0, -1, id) AS key")
+    with_totals(rows, "key", TOTALS)
+    (broadcast,) = stored
+    assert_same_rows(broadcast, [(-1, 0, 30_000)])

@@ -76,7 +76,7 @@ def _cells(tagged: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     with working_folder(tagged.sparkSession) as scratch:
         signed = tagged.select("tag", band_keys("text").alias("keys")).dropDuplicates(["tag"])
         banded = settle(signed, scratch).selectExpr("tag", "explode(keys) AS key")
-        buckets = with_totals(banded, "key", {"cell": "min(tag)", "last": "max(tag)"}, ["tag"])
+        buckets = with_totals(banded, "key", {"cell": "min(tag)", "last": "max(tag)"})
         return settle(buckets.where("cell < last").select("cell", "tag").distinct(), folder)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerstar.functions.sql import exprs, listed
 from tickerstar.operators.skew import pieces_per_key
@@ -19,6 +20,7 @@ TEXT = "coalesce(text, '')"
 IDENTITY = ["rank", "tag"]
 _IDENTITY_COLUMNS = (f"coalesce(doc_id, {LAST_RANK}) AS rank", f"xxhash64({TEXT}) AS tag")
 
+_HOT_KEYS_PER_TASK = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,27 +73,29 @@ def _without(packed: DataFrame, dropped: DataFrame) -> DataFrame:
     return packed.join(dropped.select(*IDENTITY), IDENTITY, "left_anti").select("row.*")
 
 
-def with_totals(
-    rows: DataFrame, key: str, totals: Mapping[str, str], salt_by: Sequence[str]
-) -> DataFrame:
+def with_totals(rows: DataFrame, key: str, totals: Mapping[str, str]) -> DataFrame:
     """Add aggregates over all rows of the same non-null `key`, however many those are.
 
-    Ordinary keys take one shuffle and a window. The rows of a hot key are aggregated where they
-    lie, then dealt out by `salt_by` to meet their totals. `rows` should be a stored table, because
-    it is read more than once.
+    Ordinary keys take one shuffle and a window. The rows of a hot key never move: they are
+    aggregated where they lie, and their totals are broadcast back. Keys and totals must be of fixed
+    width. `rows` should be a stored table, because it is read more than once.
     """
+    windows = [f"{total} OVER (PARTITION BY {key}) AS {name}" for name, total in totals.items()]
     pieces = pieces_per_key(rows, [key])
-    windowed = rows.where(f"{pieces} = 1").selectExpr(
-        "*", *(f"{total} OVER (PARTITION BY {key}) AS {name}" for name, total in totals.items())
+    if pieces == "1":
+        return rows.selectExpr("*", *windows)
+
+    # Fewer than `most_keys` keys can each hold more than one part in `most_keys` of the rows.
+    most_keys = _HOT_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = settle(
+        rows.where(f"{pieces} > 1")
+        .groupBy(key)
+        .agg(*exprs("count(*) AS _size", *(f"{total} AS {name}" for name, total in totals.items())))
+        .where(f"_size > {rows.count() // most_keys}")
+        .drop("_size")
     )
-    hot = rows.where(f"{pieces} > 1")
-    summed = (
-        hot.groupBy(key)
-        .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
-        .selectExpr("*", f"explode(sequence(0L, {pieces} - 1L)) AS _salt")
-    )
-    salted = hot.selectExpr("*", f"pmod(xxhash64({listed(salt_by)}), {pieces}) AS _salt")
-    return windowed.unionByName(salted.join(summed, [key, "_salt"]).drop("_salt"))
+    ordinary = rows.join(F.broadcast(hot), key, "left_anti").selectExpr(*rows.columns, *windows)
+    return ordinary.unionByName(rows.join(F.broadcast(hot), key))
 
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -46,5 +46,5 @@ def _classed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rooted = nodes.join(similar_texts(rows, similarity), "node", "left")
     rooted = settle(rooted.selectExpr("doc_id", *IDENTITY, "coalesce(root, node) AS root"))
     totals = {"first": "min(struct(rank, tag))", "class_size": "count(*)"}
-    classed = with_totals(rooted, "root", totals, IDENTITY)
+    classed = with_totals(rooted, "root", totals)
     return classed.selectExpr("*", "rank = first.rank AND tag = first.tag AS kept")

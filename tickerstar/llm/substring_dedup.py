@@ -90,7 +90,7 @@ def dedup_passages(
 def _repeats(units: DataFrame) -> DataFrame:
     """The units whose `node` is in several documents, with the `first` of those."""
     with working_folder(units.sparkSession) as folder:
-        counted = with_totals(settle(units, folder), "node", _HOLDERS, _PLACE)
+        counted = with_totals(settle(units, folder), "node", _HOLDERS)
         return settle(counted.where("first < last").select(*_PLACE, "first"))
 
 
@@ -103,11 +103,11 @@ def _repeated_stretches(docs: DataFrame, shingle_words: int, passage_words: int)
     with working_folder(docs.sparkSession) as folder:
         bundles = settle(spread(rows).select(*IDENTITY, F.inline(find_bundles("text"))), folder)
         wordings = {"lowest": "min(wording)", "highest": "max(wording)"}
-        colliding = with_totals(bundles, "anchor", _HOLDERS | wordings, _PLACE)
+        colliding = with_totals(bundles, "anchor", _HOLDERS | wordings)
         colliding = colliding.where("first < last").selectExpr(
             *_PLACE, "struct(anchor, wording) AS node", "lowest < highest AS has_variants"
         )
-        compared = settle(with_totals(settle(colliding, folder), "node", _HOLDERS, _PLACE))
+        compared = settle(with_totals(settle(colliding, folder), "node", _HOLDERS))
 
     # Later copies of a bundle go whole, so only its first holder has to be looked at more closely.
     excerpts = _excerpts(rows, compared.where("has_variants AND first = rank"))

@@ -84,7 +84,7 @@ def write_warc(
     with working_folder(spark) as scratch:
         large = rows.where(f"size >= {min_revisit_bytes}")
         digests = settle(large.select("rank", "digest"), scratch)
-        firsts = with_totals(digests, "digest", {"original": "min(rank)"}, ["rank"])
+        firsts = with_totals(digests, "digest", {"original": "min(rank)"})
         revisits = settle(firsts.where("original < rank").distinct(), scratch)
         records = rows.join(revisits, ["rank", "digest"], "left").selectExpr(
             f"{_record_id('rank')} AS record_id",
