@@ -1,5 +1,6 @@
 """The addresses and their verdicts are made up for the tests."""
 
+import random
 from collections import Counter
 from itertools import combinations, product
 
@@ -72,11 +73,12 @@ def test_listed_rules_go_first_and_odd_rows_have_their_stated_results(spark, min
 def test_urls_that_share_very_many_tokens_do_not_blow_up(spark):
     path = "/".join(f"t{n}" for n in range(200))
     rows = [(f"http://h{n}/{path}", "block") for n in range(10)]
-    assert mine_rules(frame(spark, LABELLED, rows), basket_tokens=6).count() == 6
+    expected = [([f"path:t{n}"], "block", 1.0, 10, f"path:t{n}") for n in range(200)]
+    assert_same_rows(mine_rules(frame(spark, LABELLED, rows), basket_tokens=6), expected)
 
 
-def test_a_rule_is_judged_on_the_tokens_that_full_baskets_leave_out(spark):
-    # The allowed URLs hold `shop` too, but two more telling tokens fill their baskets.
+def test_a_rule_is_judged_on_all_tokens_of_a_url(spark):
+    # The allowed URLs hold `shop` too, beside two more telling tokens.
     rows = [(f"http://b{n}/shop/pills", "block") for n in range(10)]
     rows += [(f"http://a{n}/shop/books/maps", "allow") for n in range(10)]
     rules = mine_rules(frame(spark, LABELLED, rows), basket_tokens=2)
@@ -85,6 +87,44 @@ def test_a_rule_is_judged_on_the_tokens_that_full_baskets_leave_out(spark):
     assert_same_rows(rules, expected)
 
 
+def test_tokens_that_decide_only_together_are_found_in_long_urls(spark):
+    # Each token of the template leans towards `allow`, while `free` and `pills` alone are neutral.
+    template = "/".join(f"t{n}" for n in range(12))
+    paths = {f"{template}/{pair}": "block" for pair in ("free/pills", "paid/maps")}
+    paths |= {f"{template}/{pair}": "allow" for pair in ("free/maps", "paid/pills")}
+    paths |= {template: "allow", "other": "block"}
+    rows = [(f"http://a/{path}#{n}", verdict) for path, verdict in paths.items() for n in range(10)]
+    rules = mine_rules(frame(spark, LABELLED, rows))
+    pages = frame(spark, PAGES, [(1, f"http://b/{template}/free/pills")])
+    found = judge_urls(pages, listed_rules(spark, []), rules).select("verdict", "mined_rule")
+    assert tuples(found) == [("block", "path:free path:pills")]
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_rules_of_long_urls_equal_those_of_counting_every_combination(request, session):
+    rng, rows, holding, agreeing = random.Random(1), [], Counter(), Counter()
+    for n in range(90):
+        words = {f"w{at}" for at in rng.sample(range(13), rng.choice([3, 6, 6, 11]))}
+        words |= {f"{word}twin" for word in words & {"w0", "w1"}}
+        is_bad = ("w0" in words) == ("w1" in words) or rng.random() < 0.1
+        verdict = "block" if is_bad else "allow"
+        rows.append((f"http://h{n}/{'/'.join(sorted(words))}", verdict))
+        tokens = sorted(f"path:{word}" for word in words)
+        parts = [part for size in range(len(tokens)) for part in combinations(tokens, size + 1)]
+        holding.update(parts)
+        agreeing.update((part, verdict) for part in parts)
+    confidence = Counter({rule: n / holding[rule[0]] for rule, n in agreeing.items() if n >= 8})
+    expected = [
+        (list(tokens), verdict, share, agreeing[tokens, verdict])
+        for (tokens, verdict), share in confidence.items()
+        if share >= 0.9
+        and all(confidence[part, verdict] < share for part in combinations(tokens, len(tokens) - 1))
+    ]
+    assert max(len(tokens) for tokens, *_ in expected) >= 4
+    rules = mine_rules(frame(request.getfixturevalue(session), LABELLED, rows))
+    assert_same_rows(rules.drop("rarest"), expected)
+
+
 def test_empty_tables(spark, mined):
     assert judge_urls(frame(spark, PAGES, []), listed_rules(spark, URL_RULES), mined).isEmpty()
     pages, nothing = frame(spark, PAGES, [(1, "a://b/c")]), mine_rules(frame(spark, LABELLED, []))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerstar.functions.sql import exprs, quoted
 from tickerstar.llm.frames import settle
 from tickerstar.llm.words import ascii_lower, words_of
+from tickerstar.operators.sets import union_all
 from tickerstar.operators.skew import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -31,6 +32,7 @@ _TOKENS = "array_distinct(concat({}))".format(
         for name, part in {"host": _HOST, "path": _PATH, "query": _QUERY}.items()
     )
 )
+_EACH_SHORTER = "explode(transform(antecedent, item -> array_remove(antecedent, item))) AS shorter"
 
 
 def host_holds(words: Iterable[str]) -> str:
@@ -101,58 +103,121 @@ def mine_rules(
     min_confidence: float = 0.9,
     basket_tokens: int = 10,
 ) -> DataFrame:
-    """The `MINED_RULES` that FP-growth finds in rows of `url` and `verdict`.
+    """All `MINED_RULES` that hold in rows of `url` and `verdict`.
 
     A rule needs a share of `min_support`, and at least `min_urls`, of the distinct labelled URLs
     behind it. It is pruned if it is no more confident than the same rule with one token less.
 
-    Itemsets grow exponentially with the basket, so each URL contributes its `basket_tokens`
-    frequent tokens that say most about the verdict. The rules that this proposes are then matched
-    against all tokens of all labelled URLs, and must be confident there too: their `confidence` and
-    `support` are exact. Rows with a null are skipped, repeats count once, and a URL with both
-    verdicts counts for both.
+    A URL's basket holds all its frequent tokens, with those that always occur together as one item.
+    FP-growth lists every frequent itemset, and their number grows exponentially with the basket. So
+    if a basket has more than `basket_tokens` items, combinations are counted level by level
+    instead, which gives the same rules. Rows with a null are skipped, repeats count once, and a URL
+    with both verdicts counts for both.
     """
     spark = labelled.sparkSession
     examples = labelled.where(f"url IS NOT NULL AND verdict IN ('{ALLOW}', '{BLOCK}')")
     examples = settle(examples.select("url", "verdict").distinct())
-    is_blocked = f"CAST(verdict = '{BLOCK}' AS int)"
-    n_examples, blocked_share = examples.agg(*exprs("count(*)", f"avg({is_blocked})")).first()
+    n_examples = examples.count()
     least = max(ceil(min_support * n_examples), min_urls)
     if n_examples < least:
         return spark.createDataFrame([], MINED_RULES)
 
     held = examples.selectExpr("url", "verdict", f"explode({_TOKENS}) AS token")
-    frequent = held.groupBy("token").agg(
-        *exprs("count(*) AS n_urls", f"abs(avg({is_blocked}) - {blocked_share}D) AS leaning")
-    )
-    frequent = settle(frequent.where(f"n_urls >= {least}"))
-    telling = f"slice(sort_array(collect_list(struct(leaning, token)), false), 1, {basket_tokens})"
+    frequent = _frequent_tokens(held, least)
     baskets = settle(
         lookup(held, frequent, ["token"], "inner", salt_by=["url"])
         .groupBy("url", "verdict")
-        .agg(*exprs(f"array_append({telling}.token, verdict) AS items"))
-        .select("items")
+        .agg(*exprs("array_sort(collect_set(item)) AS items"))
+        .select("items", "verdict")
     )
-    if (n_baskets := baskets.count()) < least:
+    n_baskets, fullest = baskets.agg(*exprs("count(*)", "max(size(items))")).first()
+    if n_baskets < least:
         return spark.createDataFrame([], MINED_RULES)
 
+    if fullest <= basket_tokens:
+        rules = _rules_by_growth(baskets, n_baskets, least, min_confidence)
+    else:
+        rules = _rules_by_level(baskets, least, min_confidence)
+    rules = _spelled_out(settle(_pruned(settle(rules))), frequent)
+    return settle(_with_rarest_token(rules, frequent))
+
+
+def _frequent_tokens(held: DataFrame, least: int) -> DataFrame:
+    """`token`, `n_urls` and `item`: the lowest of the tokens that the very same URLs hold."""
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, url, verdict))" for seed in (0, 1))
+    counted = held.groupBy("token").agg(*exprs("count(*) AS n_urls", f"array({halves}) AS holders"))
+    item = "min(token) OVER (PARTITION BY n_urls, holders) AS item"
+    return settle(counted.where(f"n_urls >= {least}").selectExpr("token", "n_urls", item))
+
+
+def _rules_by_growth(
+    baskets: DataFrame, n_baskets: int, least: int, min_confidence: float
+) -> DataFrame:
+    """Every frequent and confident rule."""
     growth = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence)
-    rules = growth.fit(baskets).associationRules.where(f"consequent[0] IN ('{ALLOW}', '{BLOCK}')")
-    rules = rules.selectExpr(
+    model = growth.fit(baskets.selectExpr("array_append(items, verdict) AS items"))
+    return model.associationRules.where(f"consequent[0] IN ('{ALLOW}', '{BLOCK}')").selectExpr(
         "array_sort(antecedent) AS antecedent",
         "consequent[0] AS verdict",
         "confidence",
         f"CAST(round(support * {n_baskets}) AS bigint) AS support",
     )
-    proposed = settle(_with_rarest_token(_pruned(settle(rules)), frequent))
-    return settle(_recounted(proposed, examples).where(f"confidence >= {min_confidence}D"))
+
+
+def _rules_by_level(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The frequent and confident rules that have no idle item, found one length after another.
+
+    An item is idle if the rule has no more counterexamples without it. It then adds no confidence,
+    to that rule or to any longer one, so all of those would be pruned and need not be counted.
+    """
+    sides = f"stack(2, '{ALLOW}', n_allowed, n_blocked, '{BLOCK}', n_blocked, n_allowed)"
+    sums = exprs("sum(n_allowed) AS n_allowed", "sum(n_blocked) AS n_blocked")
+    # Each row is a combination that a basket holds, with the basket's later items.
+    held = baskets.selectExpr(
+        "CAST(array() AS array<string>) AS antecedent",
+        "items AS later",
+        f"IF(verdict = '{ALLOW}', 1, 0) AS n_allowed",
+        f"IF(verdict = '{BLOCK}', 1, 0) AS n_blocked",
+    )
+    levels: list[DataFrame] = []
+    while True:
+        held = settle(held.where("size(later) > 0").groupBy("antecedent", "later").agg(*sums))
+        held = held.selectExpr("*", "posexplode(later) AS (at, item)").selectExpr(
+            "array_append(antecedent, item) AS antecedent",
+            "slice(later, at + 2, size(later)) AS later",
+            "n_allowed",
+            "n_blocked",
+        )
+        counted = held.groupBy("antecedent").agg(*sums)
+        rules = counted.selectExpr("antecedent", f"{sides} AS (verdict, support, n_against)")
+        rules = rules.where(f"support >= {least}")
+        levels.append(settle(_without_idle_items(rules, levels[-1]) if levels else rules))
+        improvable = levels[-1].where("n_against > 0").select("antecedent")
+        if improvable.isEmpty():
+            break
+        held = lookup(held, improvable.distinct(), ["antecedent"], "inner", salt_by=["later"])
+    confidence = "support / (support + n_against) AS confidence"
+    rules = union_all(levels).selectExpr("antecedent", "verdict", confidence, "support")
+    return rules.where(f"confidence >= {min_confidence}D")
+
+
+def _without_idle_items(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that, less any one item, are a `shorter` rule with more counterexamples."""
+    rivals = shorter.selectExpr("antecedent AS shorter", "verdict", "n_against AS rival")
+    return (
+        rules.selectExpr("*", _EACH_SHORTER)
+        .join(rivals, ["shorter", "verdict"])
+        .groupBy(*rules.columns)
+        .agg(*exprs("count_if(n_against < rival) AS n_useful"))
+        .where("n_useful = size(antecedent)")
+        .drop("n_useful")
+    )
 
 
 def _pruned(rules: DataFrame) -> DataFrame:
-    shortened = "transform(antecedent, token -> array_remove(antecedent, token))"
     rivals = rules.selectExpr("antecedent AS shorter", "verdict", "confidence AS rival")
     return (
-        rules.selectExpr("*", f"explode({shortened}) AS shorter")
+        rules.selectExpr("*", _EACH_SHORTER)
         .join(rivals, ["shorter", "verdict"], "left")
         .groupBy(*rules.columns)
         .agg(*exprs("coalesce(max(rival), 0) AS rival"))
@@ -161,22 +226,28 @@ def _pruned(rules: DataFrame) -> DataFrame:
     )
 
 
+def _spelled_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A rule of tokens for each way to pick one token from every item of a rule."""
+    longest = rules.agg(*exprs("coalesce(max(size(antecedent)), 1)")).first()[0]
+    members = frequent.groupBy("item").agg(*exprs("collect_list(token) AS tokens"))
+    spelled = (
+        rules.selectExpr("*", "explode(antecedent) AS item")
+        .join(members, "item")
+        .groupBy(*rules.columns)
+        .agg(*exprs("collect_list(tokens) AS choices"))
+    )
+    picks = [f"pick_{at}" for at in range(longest)]
+    for at, pick in enumerate(picks):
+        spelled = spelled.selectExpr("*", f"explode_outer(get(choices, {at})) AS {pick}")
+    antecedent = f"array_sort(array_compact(array({', '.join(picks)}))) AS antecedent"
+    return spelled.selectExpr(antecedent, "verdict", "confidence", "support")
+
+
 def _with_rarest_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     counted = rules.selectExpr("*", "explode(antecedent) AS token").join(frequent, "token")
     return counted.groupBy(*rules.columns).agg(*exprs("min(struct(n_urls, token)).token AS rarest"))
 
 
-def _recounted(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    """The rules with the confidence and support that they have on whole URLs."""
-    n_agreeing = "count_if(label = verdict)"
-    return (
-        _matches(examples.selectExpr("url", "verdict AS label"), rules)
-        .groupBy("antecedent", "verdict", "rarest")
-        .agg(*exprs(f"{n_agreeing} / count(*) AS confidence", f"{n_agreeing} AS support"))
-        .select(*rules.columns)
-    )
-
-
 def _mined_verdicts(urls: DataFrame, mined: DataFrame) -> DataFrame:
     best = "max(struct(confidence, verdict, support, antecedent)) AS mined"
     return _matches(urls, mined).groupBy("url").agg(*exprs(best))
