@@ -50,9 +50,11 @@ def weighted_jaccard(a, b):
     return (a & b).total() / max((a | b).total(), 1)
 
 
-def near_classes(rows, threshold=0.8):
+def near_classes(rows, threshold=0.8, weighted=True):
     """Each id's smallest connected id, from all pairs."""
     bags, texts = {key: shingles(text) for key, text in rows}, dict(rows)
+    if not weighted:
+        bags = {key: Counter(set(bag)) for key, bag in bags.items()}
     classes = {key: key for key in bags}
     for a, b in combinations(bags, 2):
         if texts[a] == texts[b] or weighted_jaccard(bags[a], bags[b]) >= threshold:

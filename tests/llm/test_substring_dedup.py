@@ -14,6 +14,10 @@ def left(spark, rows):
     return found.select("doc_id", "text", "source_ids", "is_shared")
 
 
+def wrap(text, width, gap="\n"):
+    return gap.join(map(" ".join, batched(text.split(), width)))
+
+
 def test_similar_paragraphs_stay_in_their_first_document_only(spark):
     # No edit leaves 50 words intact, and the second is similar only to the first.
     near = edited(PARAGRAPH, 30)
@@ -35,6 +39,29 @@ def test_similar_paragraphs_stay_in_their_first_document_only(spark):
     assert_same_rows(left(spark, rows), expected)
 
 
+def test_a_similar_paragraph_is_found_when_it_is_wrapped_over_short_lines(spark):
+    # Each copy has an edit of its own, so no two documents share 50 words in a row.
+    near = {key: edited(PARAGRAPH, 26 + key) for key in range(2, 7)}
+    own, line, halves = wrap(prose(6, 40), 8), prose(7, 40), wrap(PARAGRAPH, 30).split("\n")
+    rows = [
+        (1, wrap(PARAGRAPH, 10)),
+        (2, wrap(near[2], 7)),
+        (3, near[3]),
+        (4, f"é title\n\n{wrap(near[4], 12)}\n \n{own}"),
+        (5, f"{line}\n{wrap(near[5], 31)}\n"),
+        (6, wrap(near[6], 10, gap="\r\n\r\n")),
+        *enumerate(halves, 7),
+    ]
+    expected = [
+        (*rows[0], [], True),
+        *((key, "", [1], True) for key in (2, 3, 6)),
+        (4, f"é title\n\n\n \n{own}", [1], True),
+        (5, f"{line}\n\n", [1], True),
+        *((*row, [], False) for row in rows[6:]),
+    ]
+    assert_same_rows(left(spark, rows), expected)
+
+
 def test_paragraph_clusters_equal_those_of_all_pairs(spark):
     rng = random.Random(2)
     paragraphs = [
@@ -75,7 +102,7 @@ def test_cuts_equal_those_of_a_dictionary_of_all_stretches(large_spark):
         for part in range(rng.randint(1, 3)):
             at, length = rng.randrange(90), rng.choice([49, 50, 51, 90])
             words += [*rng.choice(sources)[at : at + length], f"é{key}x{part}"]
-        # Lines of ten words are no paragraphs.
+        # Lines of ten words make each document one wrapped paragraph.
         rows.append((key, "\n".join(map(" ".join, batched(words, 10)))))
 
     def stretches(text):
@@ -91,6 +118,9 @@ def test_cuts_equal_those_of_a_dictionary_of_all_stretches(large_spark):
         cut = {at + n for at, keys in enumerate(held) if min(keys) < key for n in range(50)}
         kept = [word for at, word in enumerate(text.split()) if at not in cut]
         expected[key] = (kept, any(len(keys) > 1 for keys in held))
+    for key, first in near_classes(rows, weighted=False).items():
+        if first < key:
+            expected[key], expected[first] = ([], True), (expected[first][0], True)
     found = tuples(left(large_spark, rows))
     assert {key: (text.split(), is_shared) for key, text, _, is_shared in found} == expected
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tickerstar.functions.sql import exprs
-from tickerstar.llm.arrays import bounds_of, byte_strings, owners, struct_lists, text_function
+from tickerstar.llm.arrays import bounds_of, byte_strings, owners, struct_lists, text_function, utf8
 from tickerstar.llm.clustering import similar_texts
 from tickerstar.llm.frames import IDENTITY, identified, settle, with_totals
 from tickerstar.llm.similarity import Similarity
@@ -33,6 +33,7 @@ NEAR_PARAGRAPHS = Similarity(
 )
 
 _UNITS = "array<struct<start: int, end: int, node: binary>>"
+_PARAGRAPHS = "array<struct<start: int, end: int, node: binary, wrapped: binary>>"
 _BUNDLES = "array<struct<start: int, end: int, anchor: bigint, wording: bigint>>"
 _HOLDERS = {"first": "min(rank)", "last": "max(rank)"}
 _PLACE = [*IDENTITY, "start", "end"]
@@ -45,11 +46,13 @@ def dedup_passages(
 ) -> DataFrame:
     """`doc_id`, the `text` that is left, the `removed` byte spans, `source_ids` and `is_shared`.
 
-    A paragraph is a line of at least `similarity.min_words` words. Each cluster of similar
-    paragraphs stays in its document with the smallest id and is cut out of all others. So is every
-    stretch of `passage_words` words, wherever it lies, from its first word to its last. Nothing
-    else is touched. `source_ids` are earlier documents that hold what was cut, and `is_shared` is
-    true on both sides of a repeat.
+    A paragraph has at least `similarity.min_words` words, on one line or on a run of shorter lines.
+    A line without words ends a run, unless the runs on both its sides are too short by themselves.
+
+    Each cluster of similar paragraphs stays in its document with the smallest id and is cut out of
+    all others. So is every stretch of `passage_words` words, wherever it lies, from its first word
+    to its last. Nothing else is touched. `source_ids` are earlier documents that hold what was cut,
+    and `is_shared` is true on both sides of a repeat.
 
     A null text is empty. Repeats within one document stay. Rows with the same id, or with null ids,
     count as one document, and null ids come last. Every row is returned.
@@ -60,10 +63,13 @@ def dedup_passages(
     lines = rows.selectExpr(r"explode(split(text, '\n')) AS text")
     # Each word takes at least a byte and a separator.
     long_lines = lines.where(f"octet_length(text) >= {2 * similarity.min_words - 1}")
-    roots = similar_texts(long_lines, similarity)
+    find_paragraphs = text_function(
+        partial(_paragraphs, min_words=similarity.min_words), _PARAGRAPHS
+    )
+    paragraphs = settle(rows.select(*IDENTITY, F.inline(find_paragraphs("text"))))
+    wrapped = paragraphs.where("wrapped IS NOT NULL").selectExpr("CAST(wrapped AS string) AS text")
+    roots = similar_texts(long_lines.union(wrapped), similarity)
 
-    find_paragraphs = text_function(partial(_paragraphs, min_words=similarity.min_words), _UNITS)
-    paragraphs = rows.select(*IDENTITY, F.inline(find_paragraphs("text")))
     paragraphs = paragraphs.join(roots, "node", "left").selectExpr(
         *IDENTITY, "start", "end", "coalesce(root, node) AS node"
     )
@@ -130,22 +136,43 @@ def _excerpts(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _paragraphs(texts: pa.Array, min_words: int) -> pa.Array:
-    """Each paragraph's byte span and fingerprint."""
+    """Each paragraph's byte span and fingerprint, and its text if it is `wrapped` over lines."""
     split = pc.split_pattern(texts, "\n")
     lines, line_bounds = split.flatten(), split.offsets.to_numpy()
     places = bounds_of(pc.binary_length(lines).to_numpy() + 1)
-    chosen = np.flatnonzero(Words(lines).counts >= min_words)
-    bounds = np.searchsorted(chosen, line_bounds)
-    origin = places[line_bounds[owners(bounds)]]
-    contents = lines.take(chosen).cast(pa.binary()).to_pylist()
+    first, last = _paragraph_lines(Words(lines).counts, owners(line_bounds), min_words)
+    bounds = np.searchsorted(first, line_bounds)
+    text = owners(bounds)
+    origin = places[line_bounds[text]]
+    start, end = places[first] - origin, places[last + 1] - 1 - origin
+    data, text_bounds = utf8(texts)
+    spans = zip((text_bounds[text] + start).tolist(), (text_bounds[text] + end).tolist())
+    contents = [data[low:high].tobytes() for low, high in spans]
     return struct_lists(
         bounds,
-        start=places[chosen] - origin,
-        end=places[chosen + 1] - 1 - origin,
-        node=pa.array([hashlib.sha256(line).digest()[:16] for line in contents], pa.binary()),
+        start=start,
+        end=end,
+        node=pa.array([hashlib.sha256(content).digest()[:16] for content in contents], pa.binary()),
+        wrapped=pa.array(contents, pa.binary(), mask=first == last),
     )
 
 
+def _paragraph_lines(
+    n_words: np.ndarray, text: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last line of each paragraph, given each line's number of words and its text."""
+    words_before = bounds_of(n_words)
+    first = last = np.flatnonzero(n_words)
+    # Adjacent short lines are joined first, then what is still short, across lines without words.
+    for reach in (1, len(n_words)):
+        is_short = words_before[last + 1] - words_before[first] < min_words
+        is_near = (first[1:] - last[:-1] <= reach) & (text[first[1:]] == text[last[:-1]])
+        joined = np.flatnonzero(is_short[:-1] & is_short[1:] & is_near)
+        first, last = np.delete(first, joined + 1), np.delete(last, joined)
+    is_long = words_before[last + 1] - words_before[first] >= min_words
+    return first[is_long], last[is_long]
+
+
 def _bundles(texts: pa.Array, shingle_words: int, passage_words: int) -> pa.Array:
     """Each run of stretches with one min-hash: its byte span, that `anchor`, and its own hash."""
     words = Words(texts)
