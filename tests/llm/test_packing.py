@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -116,3 +117,16 @@ def test_an_empty_table(spark):
 def test_pieces_that_fit_no_sequence_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(frame(spark, PIECES, [(1, 0, 9), (2, 0, 0), (3, 0, None), (4, 0, 8)]), 8)
+
+
+def test_encoding_by_slices_needs_no_array_as_large_as_the_texts():
+    text = "made-up words, over and over. " * 100
+    texts, encoder = pa.array([text] * 4_000), Encoder(load())
+    expected, n_texts = load().encode(text, add_special_tokens=False).ids, 0
+    tracemalloc.start()
+    for ids, bounds in encoder.encode_slices(texts):
+        assert (ids.reshape(len(bounds) - 1, -1) == expected).all()
+        n_texts += len(bounds) - 1
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_texts == len(texts) and peak < texts.nbytes / 2

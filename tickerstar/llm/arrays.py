@@ -6,6 +6,8 @@ Lists of uneven length are held as one flat array and its `bounds`: list `i` is
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -34,11 +36,20 @@ def text_function(
     def over_slices(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         parts = slices(pc.binary_length(texts).to_numpy())
-        return pa.concat_arrays([work(texts[part]).cast(arrow_type) for part in parts])
+        results = pa.concat_arrays([work(texts[part]).cast(arrow_type) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(over_slices, spark_type)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of items of about `limit` bytes in all. No item is split."""
     piece = bounds_of(sizes)[:-1] // limit

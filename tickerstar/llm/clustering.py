@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickerstar.functions.sql import exprs
-from tickerstar.llm.arrays import bounds_of, owners, slices, text_function
+from tickerstar.llm.arrays import bounds_of, owners, release_memory, slices, text_function
 from tickerstar.llm.frames import fingerprint, settle, with_totals
 from tickerstar.llm.similarity import Similarity
 from tickerstar.operators.components import component_roots
@@ -178,3 +178,4 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
                 similarity.merge_classes(tile, classes[start:end])
             links = pa.record_batch({"node": nodes, "root": in_order.take(classes)})
             yield links.filter(classes != before)
+    release_memory()

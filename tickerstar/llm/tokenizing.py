@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickerstar.llm.arrays import bounds_of, byte_strings, lists, owners, ranges, slices, utf8
+from tickerstar.llm.arrays import (
+    bounds_of,
+    byte_strings,
+    lists,
+    owners,
+    ranges,
+    release_memory,
+    slices,
+    utf8,
+)
 from tickerstar.llm.frames import identified
 from tickerstar.operators.sizing import spread
 
@@ -40,9 +49,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
         for batch in batches:
             encoder = encoder or Encoder(Tokenizer.from_str(definition))
             for part in slices(pc.binary_length(batch["text"]).to_numpy(), _SHARED_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
-                ids = np.insert(ids, bounds[1:], end_id)
-                yield _cut(batch["doc_id"][part], ids, np.diff(bounds) + 1, capacity)
+                doc_ids = batch["doc_id"][part]
+                for ids, bounds in encoder.encode_slices(batch["text"][part]):
+                    sizes = np.diff(bounds) + 1
+                    yield _cut(doc_ids, np.insert(ids, bounds[1:], end_id), sizes, capacity)
+                    doc_ids = doc_ids[len(sizes) :]
+        del encoder
+        release_memory()
 
     rows = spread(identified(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text"))
     return rows.mapInArrow(
@@ -64,16 +77,36 @@ class Encoder:
         self._opens_word[[n for token, n in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their bounds. Texts are cut only where the tokenizer would."""
+        """The ids of all texts and their bounds."""
+        ids, bounds = zip(*self.encode_slices(texts))
+        return np.concatenate(ids), bounds_of(np.concatenate([*map(np.diff, bounds)]))
+
+    def encode_slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like `encode`, for one slice of the texts after another, which needs far less memory.
+
+        Only the distinct words of all slices, and a small number for each word, are held at once.
+        """
+        parts = [self._split(texts[part]) for part in slices(pc.binary_length(texts).to_numpy())]
+        shared = pa.concat_arrays([chunks.dictionary for chunks, _ in parts]).dictionary_encode()
+        release_memory()
+        encoded = self._encode_distinct(shared.dictionary.cast(pa.large_string()))
+        places = shared.indices
+        for chunks, firsts in parts:
+            own, places = places[: len(chunks.dictionary)], places[len(chunks.dictionary) :]
+            ids = encoded.take(own.take(chunks.indices))
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts in chunks, cut only where the tokenizer would, and each text's bounds."""
         data, text_bounds = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
             _mark_word_ends(data, is_cut[1:-1])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pc.dictionary_encode(byte_strings(data, cuts))
+        return pc.dictionary_encode(byte_strings(data, cuts)), np.searchsorted(cuts, text_bounds)
 
-        distinct = chunks.dictionary.cast(pa.large_string())
+    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
         is_word = pc.match_substring_regex(distinct, r"^ [\pL\pN]+$").to_numpy(zero_copy_only=False)
         is_word &= self._splits_at_words
         encoded = pa.concat_arrays(
@@ -82,10 +115,7 @@ class Encoder:
                 *_in_calls(self._encode_words, distinct.filter(is_word)),
             ]
         )
-        places = np.argsort(np.argsort(is_word, kind="stable"))
-        encoded = encoded.take(places).take(chunks.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        return encoded.values.to_numpy(), bounds.astype(np.int64)
+        return encoded.take(np.argsort(np.argsort(is_word, kind="stable")))
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """Words are cheapest as one text. Their only space shows where the ids of each begin."""
