@@ -83,10 +83,11 @@ def ingest_crawls(
     Ids continue by crawl, url and row. `INGESTED_FILES` is published with the records and names the
     file behind each page id, so every fetch counts exactly once, whatever its name or content.
     """
-    store, crawls = TableStore(spark, path), SavedCrawls(spark, folder)
-    unseen = crawls.fetches().join(store[INGESTED_FILES], crawls.IDENTITY, "left_anti")
+    store = TableStore(spark, path)
     first_id = store.next_key(INGESTED_FILES, _FIRST_FILE_ID)
     with working_folder(spark) as scratch:
+        crawls = SavedCrawls(spark, folder, scratch)
+        unseen = crawls.fetches().join(store[INGESTED_FILES], crawls.IDENTITY, "left_anti")
         order = ["crawl_no", "url", "file"]
         numbered = number_sorted(materialize(unseen, scratch), order, "page_id", first_id, scratch)
         files = store.append(INGESTED_FILES, numbered)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerstar.functions.sql import exprs
 from tickerstar.model import Table
 from tickerstar.operators.sizing import packed, spread
+from tickerstar.sources.file_tree import FileTree
 from tickerstar.sources.files import FileSystem, list_files, open_on_executor
 from tickerstar.sources.parquet import empty_table, read_parquet
 
@@ -58,17 +59,13 @@ class SavedCrawls:
 
     IDENTITY = ["file", "saved_at"]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, scratch: str | None = None):
         files, log = FileSystem(spark, folder), f"{folder}/{FETCH_LOG.name}"
         if files.exists(log):
             self._log = read_parquet(spark, FETCH_LOG, log)
         else:
             self._log = empty_table(spark, FETCH_LOG)
-        self._files = list_files(spark, folder, "*.html")
-        self._identity = (
-            f"substring(path, {len(files.qualified(folder)) + 2}) AS file",
-            "unix_micros(modificationTime) AS saved_at",
-        )
+        self._tree = FileTree(spark, folder, ".html", scratch)
 
     def fetches(self) -> DataFrame:
         """Each file's identity, `crawl_no`, `url` and `fetched_at`, without opening any.
@@ -76,8 +73,8 @@ class SavedCrawls:
         Where the folder's `FETCH_LOG` lacks a file, its path and its age stand in for url and time.
         """
         logged = self._log.groupBy("file").agg(*exprs("max(struct(fetched_at, url)) AS logged"))
-        listed = packed(self._files).selectExpr(
-            *self._identity, "path", "CAST(modificationTime AS timestamp_ntz) AS modified"
+        listed = self._tree.files.selectExpr(
+            "*", "CAST(timestamp_micros(saved_at) AS timestamp_ntz) AS modified"
         )
         return listed.join(logged, "file", "left").selectExpr(
             *self.IDENTITY,
@@ -88,12 +85,8 @@ class SavedCrawls:
 
     def with_html(self, fetches: DataFrame) -> DataFrame:
         """Add `html` to some of the fetches. Files older than all of them are not opened."""
-        (oldest,) = fetches.selectExpr("min(saved_at)").first()
-        recent = "false" if oldest is None else f"modificationTime >= timestamp_micros({oldest})"
-        bodies = packed(self._files.where(recent)).selectExpr(
-            *self._identity, "CAST(content AS string) AS html"
-        )
-        return fetches.join(bodies, self.IDENTITY)
+        bodies = self._tree.with_content(fetches)
+        return bodies.selectExpr("* EXCEPT (content)", "CAST(content AS string) AS html")
 
     def pages(self) -> DataFrame:
         """All files as a pages table, with a hash of each one's identity as its id."""
