@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -79,6 +80,24 @@ def assert_same_table(actual, expected):
     assert_same_rows(actual, expected)
 
 
+def rows_shuffled(spark, job):
+    """How many rows all stages of `job()` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for at in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(at).stageIds}
+    return sum(
+        figures.lastStageAttempt(stage).shuffleWriteRecords()
+        for stage in stages
+        if tracker.getStageInfo(stage)
+    )
+
+
 def _signature(table):
     return [(f.name, str(getattr(f.type, "value_type", f.type))) for f in table.schema]
 

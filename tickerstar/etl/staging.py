@@ -11,9 +11,10 @@ from tickerstar.etl.cleansing import cleanse, cleansed
 from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout, listing_records
 from tickerstar.etl.star import Days, denormalize, facts_on_dates_of
 from tickerstar.functions.dates import date_of
-from tickerstar.functions.sql import exprs, listed
-from tickerstar.model import NAMES, STAGING, WIDE, Table, Tables
+from tickerstar.functions.sql import listed
+from tickerstar.model import NAMES, RECORD, STAGING, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows, number_sorted
+from tickerstar.operators.periods import group_by_period
 from tickerstar.operators.sets import first_seen
 from tickerstar.operators.sizing import is_known_empty
 from tickerstar.operators.skew import lookup
@@ -178,18 +179,11 @@ def compact(staged: DataFrame, path: str) -> DataFrame:
 
     The first copy of each record on each date stays, so a refresh gives the same keys as before.
     """
-    kept = (
-        staged.selectExpr("*", *cleansed("loaddate"))
-        .groupBy(*WIDE)
-        .agg(
-            *exprs(
-                "min(id) AS id", "min_by(loaddatetime, id) AS loaddatetime", "count(*) AS n_copies"
-            )
-        )
-        .selectExpr(*STAGING.columns, "loaddate", "n_copies")
-    )
-    # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-    kept.hint("rebalance", "loaddate").write.partitionBy("loaddate").parquet(path)
+    dated = staged.selectExpr(*STAGING.columns, *cleansed("loaddate"))
+    figures = ["min(id) AS id", "min_by(loaddatetime, id) AS loaddatetime", "count(*) AS n_copies"]
+    groups = group_by_period(dated, "loaddate", RECORD, figures)
+    kept = groups.selectExpr(*STAGING.columns, "loaddate", "n_copies")
+    kept.write.partitionBy("loaddate").parquet(path)
     return staged.sparkSession.read.schema(kept.schema).parquet(path).selectExpr(*kept.columns)
 
 
