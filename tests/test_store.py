@@ -145,3 +145,11 @@ def test_a_working_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), working_folder(spark) as folder:
         materialize(spark.range(3), folder).count() / 0
     assert not Path(folder.removeprefix("file://")).exists()
+
+
+def test_a_period_in_files_far_apart_opens_none_between_them(spark, path):
+    day = f"IF(id = 1, DATE '{TUESDAY}', DATE '{MONDAY}') AS day"
+    store = TableStore(spark, path)
+    store.append(EVENTS, spark.range(0, 3, 1, 3).selectExpr("id", day), is_clustered=True)
+    monday = TableStore(spark, store.publish().path).read(EVENTS, [MONDAY])
+    assert ids(monday) == [0, 2] and len(monday.inputFiles()) == 2

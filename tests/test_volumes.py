@@ -7,10 +7,11 @@ import pytest
 from tests import golden
 from tests.support import assert_same_rows, frame, rows_shuffled, tuples, write_folder
 from tickerstar.etl.refresh import refresh
-from tickerstar.etl.staging import compact
-from tickerstar.model import STAGING
+from tickerstar.etl.staging import ARCHIVE, archive_loaded, compact
+from tickerstar.model import FACT, STAGING, STAR
 from tickerstar.operators import periods
 from tickerstar.sources.folder import Folder
+from tickerstar.sources.store import TableStore
 
 N_ROWS = 30_000
 ONCE, HARDLY = 1.2 * N_ROWS, 0.2 * N_ROWS
@@ -45,3 +46,19 @@ def test_tasks_stay_bounded_and_a_very_common_row_collapses_first(spark, monkeyp
 
 def test_compacting_shuffles_a_row_once(spark, staged, path):
     assert N_ROWS <= rows_shuffled(spark, lambda: compact(staged, path)) < ONCE
+
+
+def test_archiving_shuffles_each_side_once_without_a_broadcast(large_spark, staged, star, path):
+    rows, held = large_spark.read.parquet(*staged.inputFiles()), TableStore(large_spark, star.path)
+    some = {table: held[table] for table in STAR} | {FACT: held[FACT].where("id < 100")}
+    assert rows_shuffled(large_spark, lambda: archive_loaded(rows, some, path)) < ONCE
+    archived = TableStore(large_spark, path)[ARCHIVE].select("id", "fact_id")
+    assert_same_rows(archived, [(3 * n, n) for n in range(100)])
+
+
+def test_very_common_rows_are_archived_alike(spark, path, monkeypatch):
+    monkeypatch.setattr(periods, "ROWS_PER_TASK", 1)
+    held = golden.star(spark, golden.EXPECTED | {FACT: golden.EXPECTED[FACT][:2]})
+    store = archive_loaded(golden.staged(spark), held, path)
+    assert tuples(store[ARCHIVE].select("id", "fact_id")) == [(1, 0), (2, 1), (3, 0)]
+    assert_same_rows(store[STAGING], golden.STAGED[3:])

@@ -7,15 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerstar.etl.cleansing import cleanse, cleansed
+from tickerstar.etl.cleansing import RULES, cleanse, cleansed
 from tickerstar.etl.extraction import DEFAULT_LAYOUT, Layout, listing_records
 from tickerstar.etl.star import Days, denormalize, facts_on_dates_of
 from tickerstar.functions.dates import date_of
-from tickerstar.functions.sql import listed
+from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import NAMES, RECORD, STAGING, WIDE, Table, Tables
 from tickerstar.operators.numbering import number_rows, number_sorted
-from tickerstar.operators.periods import group_by_period
-from tickerstar.operators.sets import first_seen
+from tickerstar.operators.periods import TASK, deal_by_period, group_by_period
+from tickerstar.operators.sets import first_seen, union_all
 from tickerstar.operators.sizing import is_known_empty
 from tickerstar.operators.skew import lookup
 from tickerstar.session import in_parallel
@@ -196,16 +196,41 @@ def archive_loaded(staged: DataFrame, star: Tables, path: str) -> TableStore:
     spark = staged.sparkSession
     store = TableStore(spark, path)
     staged = store.without_known_keys(ARCHIVE, staged)
-    stored = first_seen(denormalize(star, facts_on_dates_of(staged, star)), WIDE)
-    raw = [column for column in STAGING.columns if column not in ("id", *NAMES)]
-    wide = cleanse(staged, f"struct({listed(raw)}) AS raw")
+    shown = denormalize(star, facts_on_dates_of(staged, star))
     with working_folder(spark) as folder:
-        stored = materialize(stored.withColumnRenamed("id", "fact_id"), folder)
-        matched = lookup(wide, stored, WIDE, null_safe=True)
-        rows = materialize(matched.selectExpr("id", *NAMES, "raw.*", "fact_id"), folder)
+        shown = materialize(shown, folder)
+        matched = _matched_by_date(staged, shown) or _matched_by_lookup(staged, shown, folder)
+        rows = materialize(matched, folder)
+        store.discard(STAGING)
         in_parallel(
             spark,
-            lambda: store.append(ARCHIVE, rows.where("fact_id IS NOT NULL")),
-            lambda: store.replace(STAGING, rows.where("fact_id IS NULL")),
+            lambda: store.append(ARCHIVE, rows.where("fact_id IS NOT NULL"), is_clustered=True),
+            lambda: store.append(STAGING, rows.where("fact_id IS NULL"), is_clustered=True),
         )
     return store.publish()
+
+
+def _matched_by_date(staged: DataFrame, shown: DataFrame) -> DataFrame | None:
+    """Staged rows by date, each with the lowest id of the wide rows in `shown` that equal it.
+
+    They are shuffled once, and cleansed only after that. The result is None if one is very common.
+    """
+    wide = f"coalesce(shown, struct({listed(cleansed(*RECORD))}))"
+    facts = shown.selectExpr("id AS fact_id", f"struct({listed(RECORD)}) AS shown", "loaddate")
+    both = union_all([staged.selectExpr(*STAGING.columns, *cleansed("loaddate")), facts])
+    marks = (f"nvl2(shown, shown.{name}, {RULES[name]})" for name in ("stockcode", "marketcap"))
+    dealt = deal_by_period(both, "loaddate", f"xxhash64({listed(marks)})")
+    if dealt is None:
+        return None
+    lowest = f"min(fact_id) OVER (PARTITION BY loaddate, {TASK}, {wide}) AS fact_id"
+    matched = dealt.selectExpr(*STAGING.columns, "shown IS NULL AS is_staged", lowest)
+    return matched.where("is_staged").drop("is_staged")
+
+
+def _matched_by_lookup(staged: DataFrame, shown: DataFrame, folder: str) -> DataFrame:
+    """The rows of `_matched_by_date`, by a join that spreads the copies of a very common row."""
+    lowest = materialize(first_seen(shown, WIDE).withColumnRenamed("id", "fact_id"), folder)
+    raw = [column for column in STAGING.columns if column not in ("id", *NAMES)]
+    matched = lookup(cleanse(staged, f"struct({listed(raw)}) AS raw"), lowest, WIDE, null_safe=True)
+    rows = matched.selectExpr("id", *NAMES, "raw.*", "fact_id", "loaddate")
+    return rows.hint("rebalance", "loaddate").sortWithinPartitions("loaddate").drop("loaddate")
