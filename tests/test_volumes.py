@@ -12,6 +12,7 @@ from tickerstar.model import FACT, STAGING, STAR
 from tickerstar.operators import periods
 from tickerstar.sources.folder import Folder
 from tickerstar.sources.store import TableStore
+from tickerstar.streaming import loads
 
 N_ROWS = 30_000
 ONCE, HARDLY = 1.2 * N_ROWS, 0.2 * N_ROWS
@@ -62,3 +63,10 @@ def test_very_common_rows_are_archived_alike(spark, path, monkeypatch):
     store = archive_loaded(golden.staged(spark), held, path)
     assert tuples(store[ARCHIVE].select("id", "fact_id")) == [(1, 0), (2, 1), (3, 0)]
     assert_same_rows(store[STAGING], golden.STAGED[3:])
+
+
+def test_a_batch_of_records_is_shuffled_once(spark, staged, path, monkeypatch):
+    store = TableStore(spark, path)
+    monkeypatch.setattr(loads, "each_batch", lambda rows, path, name, apply: apply(rows, store))
+    assert rows_shuffled(spark, lambda: loads.distinct_records(staged, path)) < ONCE
+    assert store[loads.DISTINCT_RECORDS].count() == N_ROWS

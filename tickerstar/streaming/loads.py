@@ -13,7 +13,7 @@ from tickerstar.etl.refresh import merge
 from tickerstar.etl.staging import append_pages
 from tickerstar.etl.star import with_keys
 from tickerstar.model import FACT_KEYS, RECORD, WIDE, Table, Tables, typed
-from tickerstar.operators.sets import narrowed_to, unseen
+from tickerstar.operators.sets import narrowed_to, unseen_by_period
 from tickerstar.session import in_parallel
 from tickerstar.sources.scratch import materialize, working_folder
 from tickerstar.sources.store import TableStore, periods_of
@@ -44,7 +44,8 @@ def distinct_records(staged: DataFrame, path: str) -> DataStreamWriter:
     def append_unseen(batch: DataFrame, store: TableStore) -> None:
         records = batch.selectExpr("id", *RECORD, *cleansed("loaddate"))
         passed = store.read(DISTINCT_RECORDS, periods_of(DISTINCT_RECORDS, records))
-        store.append(DISTINCT_RECORDS, unseen(records, narrowed_to(passed, records, WIDE), WIDE))
+        unseen = unseen_by_period(records, narrowed_to(passed, records, WIDE), "loaddate", RECORD)
+        store.append(DISTINCT_RECORDS, unseen, is_clustered=True)
 
     return each_batch(staged, path, "distinct_records", append_unseen)
 
