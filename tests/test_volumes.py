@@ -10,6 +10,7 @@ from tickerstar.etl.refresh import refresh
 from tickerstar.etl.staging import ARCHIVE, archive_loaded, compact
 from tickerstar.model import FACT, STAGING, STAR
 from tickerstar.operators import periods
+from tickerstar.operators.numbering import number_in_place
 from tickerstar.sources.folder import Folder
 from tickerstar.sources.store import TableStore
 from tickerstar.streaming import loads
@@ -32,6 +33,14 @@ def star(staged, tmp_path_factory):
     return refresh(staged, str(tmp_path_factory.mktemp("star"))).star
 
 
+def test_rows_are_numbered_where_they_lie_unless_a_key_is_null_or_repeats(spark):
+    keys = sorted({n * n % 100_003 - 50_000 for n in range(9_000)} | {-(2**63), 2**63 - 1})
+    numbered = number_in_place(frame(spark, "id bigint", zip(keys[::-1])), "id", "place", 5)
+    assert_same_rows(numbered, list(enumerate(keys, 5)))
+    for fault in (None, keys[9]):
+        assert number_in_place(frame(spark, "id bigint", zip([*keys, fault])), "id", "n") is None
+
+
 def test_tasks_stay_bounded_and_a_very_common_row_collapses_first(spark, monkeypatch):
     monkeypatch.setattr(periods, "ROWS_PER_TASK", 500)
     rows = [(n, date(2024, 1, 1) if n % 10 else None) for n in range(5_000)]
@@ -65,6 +74,16 @@ def test_very_common_rows_are_archived_alike(spark, path, monkeypatch):
     assert_same_rows(store[STAGING], golden.STAGED[3:])
 
 
+def test_a_refresh_shuffles_a_row_once(spark, staged, path):
+    assert rows_shuffled(spark, lambda: refresh(staged, path)) < ONCE
+    assert TableStore(spark, path)[FACT].where("marketcap = concat(id, 'm')").count() == N_ROWS
+
+
+def test_companies_that_share_a_hash_keep_their_own_keys(large_spark, path, monkeypatch):
+    monkeypatch.setattr("tickerstar.etl.star._COMPANY_HASH", "0L AS _company")
+    assert_same_rows(refresh(golden.staged(large_spark), path).star[FACT], golden.EXPECTED[FACT])
+
+
 def test_a_batch_of_records_is_shuffled_once(spark, staged, path, monkeypatch):
     store = TableStore(spark, path)
     monkeypatch.setattr(loads, "each_batch", lambda rows, path, name, apply: apply(rows, store))

@@ -16,13 +16,13 @@ from tickerstar.etl.cleansing import with_finite_measures
 from tickerstar.etl.constraints import Audit, enforce
 from tickerstar.etl.dimensions import append_members, unseen_members
 from tickerstar.etl.loading import copy_star
-from tickerstar.etl.refresh import Load, as_facts, new_wide_rows
-from tickerstar.etl.star import denormalize
+from tickerstar.etl.refresh import Load, new_facts
+from tickerstar.etl.star import denormalize, facts_on_dates_of
 from tickerstar.model import DIMENSIONS, FACT, STAGING, STAR, WIDE_FACTS, Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.session import in_parallel
-from tickerstar.sources.csv import INDEX, Handoff
-from tickerstar.sources.scratch import materialize, working_folder
+from tickerstar.sources.csv import INDEX, Handoff, indexed
+from tickerstar.sources.scratch import working_folder
 from tickerstar.sources.store import TableStore
 
 STORED_FACTS_WRITTEN = "stored facts written"
@@ -68,7 +68,7 @@ def fact_task(
 ) -> Load:
     """Hand off the extract's facts and the new ones, keyed by the merged `dimensions`.
 
-    Without those, the task merges the dimensions for itself while it looks for the new rows.
+    Without those, the task merges the dimensions for itself while it writes the stored facts.
     """
     spark = extract[STAGING].sparkSession
     handoff = Handoff(spark, path)
@@ -77,17 +77,19 @@ def fact_task(
         return dimensions or merge_dimensions_into(TableStore(spark, folder), extract).star
 
     with working_folder(spark) as folder:
-        members, new_rows, _ = in_parallel(
+        members, held, _ = in_parallel(
             spark,
             merged_dimensions,
-            lambda: materialize(new_wide_rows(extract[STAGING], extract), folder),
+            lambda: facts_on_dates_of(extract[STAGING], extract),
             lambda: handoff.truncate(FACT).append(FACT, with_finite_measures(extract[FACT])),
         )
         on_progress(STORED_FACTS_WRITTEN)
         first_id = handoff.next_key(FACT)
-        # New ids have no gaps, so the index follows from them without a second numbering.
-        index = f"id + {handoff.n_rows(FACT) - first_id}L AS {INDEX}"
-        handoff.append(FACT, as_facts(new_rows, members, first_id).selectExpr("*", index))
+        n_stored = handoff.n_rows(FACT)
+        facts = indexed(new_facts(extract[STAGING], held, extract, members, folder), "id", n_stored)
+        # New ids have no gaps, so they follow from the index without a second numbering.
+        ids = f"{INDEX} + {first_id - n_stored}L AS id"
+        handoff.append(FACT, facts.selectExpr(INDEX, ids, *FACT.columns[1:]))
     return _hand_off(Load(handoff, {FACT: first_id}))
 
 
