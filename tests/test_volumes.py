@@ -7,6 +7,7 @@ import pytest
 from tests import golden
 from tests.support import assert_same_rows, frame, rows_shuffled, tuples, write_folder
 from tickerstar.etl.refresh import refresh
+from tickerstar.etl.renumbering import renumber
 from tickerstar.etl.staging import ARCHIVE, archive_loaded, compact
 from tickerstar.model import FACT, STAGING, STAR
 from tickerstar.operators import periods
@@ -84,6 +85,11 @@ def test_companies_that_share_a_hash_keep_their_own_keys(large_spark, path, monk
     assert_same_rows(refresh(golden.staged(large_spark), path).star[FACT], golden.EXPECTED[FACT])
 
 
+def test_renumbering_shuffles_a_fact_once(spark, star, path):
+    assert rows_shuffled(spark, lambda: renumber(star, path)) < ONCE
+    assert_same_rows(TableStore(spark, path)[FACT], star[FACT])
+
+
 def test_a_batch_of_records_is_shuffled_once(spark, staged, path, monkeypatch):
     store = TableStore(spark, path)
     monkeypatch.setattr(loads, "each_batch", lambda rows, path, name, apply: apply(rows, store))

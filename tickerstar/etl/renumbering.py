@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from tickerstar.etl.cleansing import with_finite_measures
 from tickerstar.etl.constraints import enforce
+from tickerstar.etl.loading import append_numbered
 from tickerstar.functions.sql import exprs
 from tickerstar.model import DIMENSIONS, FACT, FACT_KEYS, STAR, Dimension, Table, Tables
 from tickerstar.operators.numbering import number_rows
+from tickerstar.operators.periods import group_by_period
 from tickerstar.operators.skew import lookup
 from tickerstar.session import for_each
 from tickerstar.sources.scratch import materialize, working_folder
@@ -33,12 +35,11 @@ def renumber(star: Tables, path: str) -> TableStore:
         for dimension, key_map in key_maps.items():
             facts = lookup(facts, key_map, [dimension.fact_key])
         columns = [f"new_{name} AS {name}" if name in FACT_KEYS else name for name in FACT.columns]
-        merged = (
-            facts.selectExpr(*columns)
-            .groupBy(*FACT.columns[1:])
-            .agg(*exprs("min(id) AS old_id", "count(*) AS n_merged"))
-        )
-        store.append(TRACED_FACT, number_rows(materialize(merged, folder), ["old_id"], "id"))
+        facts = facts.selectExpr(*columns)
+        others = [name for name in FACT.columns[1:] if name != FACT.period]
+        figures = ["min(id) AS old_id", "count(*) AS n_merged"]
+        merged = materialize(group_by_period(facts, FACT.period, others, figures), folder)
+        append_numbered(store, TRACED_FACT, merged, "old_id", folder)
     renumbered = for_each(spark, STAR, store.read)
     enforce(renumbered, renumbered)
     return store.publish()
