@@ -6,12 +6,14 @@ import pytest
 
 from tests import golden
 from tests.support import assert_same_rows, frame, rows_shuffled, tuples, write_folder
+from tickerstar.etl import handoffs
 from tickerstar.etl.refresh import refresh
 from tickerstar.etl.renumbering import renumber
 from tickerstar.etl.staging import ARCHIVE, archive_loaded, compact
-from tickerstar.model import FACT, STAGING, STAR
+from tickerstar.model import FACT, STAGING, STAR, WIDE_FACTS
 from tickerstar.operators import periods
 from tickerstar.operators.numbering import number_in_place
+from tickerstar.sources.csv import Handoff
 from tickerstar.sources.folder import Folder
 from tickerstar.sources.store import TableStore
 from tickerstar.streaming import loads
@@ -42,6 +44,12 @@ def test_rows_are_numbered_where_they_lie_unless_a_key_is_null_or_repeats(spark)
         assert number_in_place(frame(spark, "id bigint", zip([*keys, fault])), "id", "n") is None
 
 
+def test_an_export_is_indexed_in_key_order_without_a_shuffle(spark, staged, star, path):
+    assert rows_shuffled(spark, lambda: handoffs.export_sources(staged, star, path)) < HARDLY
+    assert Handoff(spark, path).with_index(STAGING).where("id = 3 * row_index").count() == N_ROWS
+    assert Handoff(spark, path).with_index(WIDE_FACTS).where("id = row_index").count() == N_ROWS
+
+
 def test_tasks_stay_bounded_and_a_very_common_row_collapses_first(spark, monkeypatch):
     monkeypatch.setattr(periods, "ROWS_PER_TASK", 500)
     rows = [(n, date(2024, 1, 1) if n % 10 else None) for n in range(5_000)]

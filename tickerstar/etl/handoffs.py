@@ -17,7 +17,7 @@ from tickerstar.etl.constraints import Audit, enforce
 from tickerstar.etl.dimensions import append_members, unseen_members
 from tickerstar.etl.loading import copy_star
 from tickerstar.etl.refresh import Load, new_facts
-from tickerstar.etl.star import denormalize, facts_on_dates_of
+from tickerstar.etl.star import facts_on_dates_of, with_members
 from tickerstar.model import DIMENSIONS, FACT, STAGING, STAR, WIDE_FACTS, Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.session import in_parallel
@@ -32,7 +32,8 @@ _log = logging.getLogger(__name__)
 
 def export_sources(staged: DataFrame, star: Tables, path: str) -> Handoff:
     """Write staging, the fact joined to its dimensions, and the five dimensions for other tools."""
-    extracts = {STAGING: staged, WIDE_FACTS: denormalize(star)} | {d: star[d] for d in DIMENSIONS}
+    wide = with_members(indexed(with_finite_measures(star[FACT]), FACT.key), star)
+    extracts = {STAGING: staged, WIDE_FACTS: wide} | {d: star[d] for d in DIMENSIONS}
     return Handoff(staged.sparkSession, path).copy_from(extracts, extracts).publish()
 
 
