@@ -98,6 +98,16 @@ def test_renumbering_shuffles_a_fact_once(spark, star, path):
     assert_same_rows(TableStore(spark, path)[FACT], star[FACT])
 
 
+def test_a_compressed_handoff_is_smaller_and_reads_back_alike(spark, staged, star, tmp_path):
+    handoffs.extract_task(staged, star, str(tmp_path / "plain"))
+    handoffs.extract_task(staged, star, str(tmp_path / "packed"), compressed=True)
+    plain, packed = (
+        sum(file.stat().st_size for file in tmp_path.rglob(name)) for name in ("*.csv", "*.csv.gz")
+    )
+    assert 0 < packed < plain / 2
+    assert_same_rows(Handoff(spark, str(tmp_path / "packed"))[STAGING], staged)
+
+
 def test_a_batch_of_records_is_shuffled_once(spark, staged, path, monkeypatch):
     store = TableStore(spark, path)
     monkeypatch.setattr(loads, "each_batch", lambda rows, path, name, apply: apply(rows, store))

@@ -37,15 +37,17 @@ def export_sources(staged: DataFrame, star: Tables, path: str) -> Handoff:
     return Handoff(staged.sparkSession, path).copy_from(extracts, extracts).publish()
 
 
-def extract_task(staged: DataFrame, star: Tables, path: str) -> Handoff:
+def extract_task(staged: DataFrame, star: Tables, path: str, compressed: bool = False) -> Handoff:
     """Hand off staging, the stored facts with their keys, and the five dimensions."""
     extracts = {STAGING: staged} | {table: star[table] for table in STAR}
-    return Handoff(staged.sparkSession, path).copy_from(extracts, extracts).publish()
+    handoff = Handoff(staged.sparkSession, path, compressed=compressed)
+    return handoff.copy_from(extracts, extracts).publish()
 
 
-def dimension_task(extract: Tables, path: str) -> Load:
+def dimension_task(extract: Tables, path: str, compressed: bool = False) -> Load:
     """Hand off the extract's dimensions plus the members that only its staging has."""
-    return _hand_off(merge_dimensions_into(Handoff(extract[STAGING].sparkSession, path), extract))
+    handoff = Handoff(extract[STAGING].sparkSession, path, compressed=compressed)
+    return _hand_off(merge_dimensions_into(handoff, extract))
 
 
 def merge_dimensions_into(target: TableStore, extract: Tables) -> Load:
@@ -66,13 +68,14 @@ def fact_task(
     dimensions: Tables | None,
     path: str,
     on_progress: Callable[[str], None] = _log.info,
+    compressed: bool = False,
 ) -> Load:
     """Hand off the extract's facts and the new ones, keyed by the merged `dimensions`.
 
     Without those, the task merges the dimensions for itself while it writes the stored facts.
     """
     spark = extract[STAGING].sparkSession
-    handoff = Handoff(spark, path)
+    handoff = Handoff(spark, path, compressed=compressed)
 
     def merged_dimensions() -> Tables:
         return dimensions or merge_dimensions_into(TableStore(spark, folder), extract).star
