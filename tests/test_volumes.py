@@ -108,6 +108,12 @@ def test_a_compressed_handoff_is_smaller_and_reads_back_alike(spark, staged, sta
     assert_same_rows(Handoff(spark, str(tmp_path / "packed"))[STAGING], staged)
 
 
+def test_the_four_tasks_shuffle_a_row_twice_at_most(spark, staged, star, path):
+    empty = golden.star(spark, dict.fromkeys(STAR, []))
+    assert rows_shuffled(spark, lambda: handoffs.run_tasks(staged, empty, path)) < ONCE + N_ROWS
+    assert_same_rows(TableStore(spark, path)[FACT], star[FACT])
+
+
 def test_a_batch_of_records_is_shuffled_once(spark, staged, path, monkeypatch):
     store = TableStore(spark, path)
     monkeypatch.setattr(loads, "each_batch", lambda rows, path, name, apply: apply(rows, store))

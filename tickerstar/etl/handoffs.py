@@ -113,9 +113,10 @@ def run_tasks(staged: DataFrame, star: Tables, path: str) -> TableStore:
     """Run the four tasks in turn, with hand-offs in scratch, and return the warehouse at `path`."""
     spark = staged.sparkSession
     with working_folder(spark) as folder:
-        extract = extract_task(staged, star, f"{folder}/extract")
-        dimensions = dimension_task(extract, f"{folder}/dimensions").star
-        load_task(dimensions, fact_task(extract, dimensions, f"{folder}/facts").star, path)
+        extract = extract_task(staged, star, f"{folder}/extract", compressed=True)
+        dimensions = dimension_task(extract, f"{folder}/dimensions", compressed=True).star
+        facts = fact_task(extract, dimensions, f"{folder}/facts", compressed=True).star
+        load_task(dimensions, facts, path)
     return TableStore(spark, path)
 
 
