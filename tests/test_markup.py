@@ -1,12 +1,15 @@
 """The page scanner. All markup, the deliberately broken kind too, is made up for the tests."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.awkward import listing_page, listing_row
-from tickerstar.operators.markup import RowSelector, scan_page
+from tickerstar.operators.markup import RowSelector, scan_page, scan_pages
 
 SELECTOR = RowSelector("companyInfo")
 CELLS = RowSelector("companyInfo", text_tags=("td",), attributes=())
@@ -71,3 +74,14 @@ def test_a_page_cut_off_anywhere_reads_as_its_tree_does(record, length):
 )
 def test_long_runs_of_broken_markup_take_linear_time(junk):
     assert len(scan_page(junk * 200_000, SELECTOR)) == 0
+
+
+def test_a_batch_of_pages_is_never_held_whole_as_python_objects():
+    pages = pa.array([None, *(table(f"<tr><td>{n:060}</td></tr>" * 20) for n in range(1_000))])
+    tracemalloc.start()
+    rows = scan_pages(pages, SELECTOR)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 << 20
+    cells = [[row["td_texts"] for row in page] for page in rows.to_pylist()]
+    assert cells == [[], *([[f"{n:060}"]] * 20 for n in range(1_000))]
