@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, rows_shuffled, tuples
+from tickerstar.etl.constraints import primary_key_violations
 from tickerstar.etl.star import with_members
 from tickerstar.model import COMPANY, NAMES
 from tickerstar.operators.clipping import sigma_clip
@@ -218,3 +219,14 @@ def test_similar_pairs(spark, rng, limits):
     ]
     pairs = similar_pairs(frame(spark, "key bigint, name string", enumerate(names)), **limits)
     assert_same_rows(pairs, expected)
+
+
+def test_sound_keys_are_not_counted_one_by_one(spark):
+    keys, found = [*range(-100, 20_000), -1, 63, 63, None], []
+    tables = {COMPANY: frame(spark, "company_key bigint", zip(keys))}
+
+    def check():
+        found.extend(tuples(primary_key_violations(tables, [COMPANY]).drop("table_name")))
+
+    assert rows_shuffled(spark, check) < 2_000
+    assert_same_rows(found, [(-1, 2), (63, 3), (None, 1)])

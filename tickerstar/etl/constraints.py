@@ -12,6 +12,7 @@ from tickerstar.model import DIMENSIONS, FACT, FACT_KEYS, STAR, Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.operators.sizing import unsplit
 from tickerstar.operators.skew import lookup
+from tickerstar.sources.scratch import materialize
 
 
 class Audit(NamedTuple):
@@ -31,12 +32,23 @@ class ConstraintError(ValueError):
 
 
 def primary_key_violations(source: Tables, tables: Iterable[Table]) -> DataFrame:
-    """Each null or repeated key of the tables, with the number of rows that have it."""
+    """Each null or repeated key of the tables, with the number of rows that have it.
+
+    Keys first become bits of 64-bit words, which merge before the shuffle. Only the keys of words
+    with fewer bits than rows are then counted one by one.
+    """
     keys = union_all(
         source[table].selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key_value")
         for table in tables
+    ).selectExpr("*", "shiftright(key_value, 6) AS word")
+    word = ["table_name", "word"]
+    n_bits = "coalesce(bit_count(bit_or(shiftleft(1L, CAST(key_value & 63 AS int)))), 0)"
+    words = keys.groupBy(*word).agg(*exprs(f"count(*) > {n_bits} AS is_faulty"))
+    faulty = materialize(words.where("is_faulty").select(*word))
+    suspects = lookup(
+        keys, faulty, word, "left_semi", null_safe=True, salt_by=["key_value"], adaptive=True
     )
-    counted = keys.groupBy("table_name", "key_value").agg(*exprs("count(*) AS n_rows"))
+    counted = suspects.groupBy("table_name", "key_value").agg(*exprs("count(*) AS n_rows"))
     return counted.where("key_value IS NULL OR n_rows > 1")
 
 
