@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward import listing_page, listing_row
-from tickerstar.operators.markup import RowSelector, scan_page, scan_pages
+from tickerstar.operators.markup import RowSelector, html_rows, scan_page, scan_pages
 
 SELECTOR = RowSelector("companyInfo")
 CELLS = RowSelector("companyInfo", text_tags=("td",), attributes=())
@@ -85,3 +86,16 @@ def test_a_batch_of_pages_is_never_held_whole_as_python_objects():
     assert peak < 4 << 20
     cells = [[row["td_texts"] for row in page] for page in rows.to_pylist()]
     assert cells == [[], *([[f"{n:060}"]] * 20 for n in range(1_000))]
+
+
+def test_a_worker_never_holds_the_rows_of_a_whole_batch(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda schema: lambda work: lambda column: work)
+    texts = [f"{n:02000}" for n in range(2_000)]
+    pages = pa.array([None, *(table(f"<tr><td>{text}</td></tr>" * 5) for text in texts), ""])
+    before, peak, cells = pa.total_allocated_bytes(), 0, []
+    for rows in html_rows("html", CELLS)(iter([pages, pages[:0], pages[:2]])):
+        peak = max(peak, pa.total_allocated_bytes() - before)
+        cells += [[row["td_texts"] for row in page] for page in rows.to_pylist()]
+    assert peak < pages.nbytes / 10
+    expected = [[], *([[text]] * 5 for text in texts), []]
+    assert cells == expected + expected[:2]
