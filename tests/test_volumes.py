@@ -13,6 +13,7 @@ from tickerstar.etl.staging import ARCHIVE, archive_loaded, compact
 from tickerstar.model import FACT, STAGING, STAR, WIDE_FACTS
 from tickerstar.operators import periods
 from tickerstar.operators.numbering import number_in_place
+from tickerstar.operators.sizing import BROADCAST_LIMIT_SETTING
 from tickerstar.sources.csv import Handoff
 from tickerstar.sources.folder import Folder
 from tickerstar.sources.store import TableStore
@@ -119,3 +120,37 @@ def test_a_batch_of_records_is_shuffled_once(spark, staged, path, monkeypatch):
     monkeypatch.setattr(loads, "each_batch", lambda rows, path, name, apply: apply(rows, store))
     assert rows_shuffled(spark, lambda: loads.distinct_records(staged, path)) < ONCE
     assert store[loads.DISTINCT_RECORDS].count() == N_ROWS
+
+
+def test_a_batch_is_merged_in_two_passes(spark, staged, star, path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    load = refresh(staged.mapInArrow(counted, STAGING.ddl), path, start_from=star)
+    assert n_read.value == 2 * N_ROWS
+    assert_same_rows(load.star[FACT], star[FACT])
+
+
+def test_a_late_row_does_not_move_the_facts_of_other_companies(spark, tmp_path, path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "50000")
+
+    def listing(n, day):
+        names = ("MADE UP BERHAD", "MADE", str(n % 100))
+        return (*names, "MAIN", "Yes", "Energy", f"{n}m", str(n / 7), "1", "2", "3", day)
+
+    def load(first_id, records):
+        rows = [(n, *record) for n, record in enumerate(records, first_id)]
+        folder = write_folder(tmp_path / str(first_id), {STAGING: rows})
+        refresh(Folder(session, folder)[STAGING], path)
+
+    old = [listing(n, datetime(2024, 1, 1)) for n in range(N_ROWS)] + [listing(5, None)]
+    new = [listing(n, datetime(2024, 1, 2)) for n in range(N_ROWS)]
+    late = [old[7], old[-1], listing(N_ROWS, datetime(2024, 1, 1))]
+    load(0, old)
+    assert rows_shuffled(session, lambda: load(len(old), new + late)) < ONCE
+    assert TableStore(session, path)[FACT].count() == len(old) + len(new) + 1

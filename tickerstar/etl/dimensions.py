@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 
-from tickerstar.etl.cleansing import cleanse
+from tickerstar.etl.tally import Tally
 from tickerstar.functions.dates import calendar_attributes
 from tickerstar.functions.sql import exprs, listed
 from tickerstar.model import DATE, DIMENSIONS, Dimension, Tables
@@ -20,16 +20,17 @@ _IDENTITIES = {name: d.types[name] for d in DIMENSIONS for name in d.identity}
 _COUNTS = [f"count_if(dimension_no = {at}) AS {d.name}" for at, d in enumerate(DIMENSIONS)]
 
 
-def unseen_members(staged: DataFrame, stored: Tables, folder: str) -> dict[Dimension, DataFrame]:
+def unseen_members(tally: Tally, stored: Tables, folder: str) -> dict[Dimension, DataFrame]:
     """The staged members that each stored dimension lacks, written to `folder`, still without keys.
 
-    One scan of staging and one shuffle, of distinct members only, serve all five dimensions.
+    One shuffle, of distinct members only, serves all five dimensions.
     A dimension that gains nothing is left out.
     """
-    wide = cleanse(staged)
-    offered = wide.selectExpr("id", _stacked(*DIMENSIONS))
+    shown = {d: tally.dates if d is DATE else tally.listings for d in DIMENSIONS}
+    offered = tally.listings.selectExpr("id", _stacked(*(d for d in DIMENSIONS if d is not DATE)))
+    offered = offered.union(tally.dates.selectExpr("id", _stacked(DATE)))
     held = union_all(
-        narrowed_to(stored[d], wide, d.identity).selectExpr(_stacked(d)) for d in DIMENSIONS
+        narrowed_to(stored[d], shown[d], d.identity).selectExpr(_stacked(d)) for d in DIMENSIONS
     )
     members = unseen(offered, held, ["dimension_no", *_IDENTITIES]).where(
         f"dimension_no <> {DIMENSIONS.index(DATE)} OR loaddate IS NOT NULL"

@@ -18,6 +18,7 @@ from tickerstar.etl.dimensions import append_members, unseen_members
 from tickerstar.etl.loading import copy_star
 from tickerstar.etl.refresh import Load, new_facts
 from tickerstar.etl.star import facts_on_dates_of, with_members
+from tickerstar.etl.tally import tally_of
 from tickerstar.model import DIMENSIONS, FACT, STAGING, STAR, WIDE_FACTS, Table, Tables
 from tickerstar.operators.sets import union_all
 from tickerstar.session import in_parallel
@@ -55,7 +56,7 @@ def merge_dimensions_into(target: TableStore, extract: Tables) -> Load:
     with working_folder(target.spark) as folder:
         members, _ = in_parallel(
             target.spark,
-            lambda: unseen_members(extract[STAGING], extract, folder),
+            lambda: unseen_members(tally_of(extract[STAGING], folder), extract, folder),
             lambda: target.copy_from(extract, DIMENSIONS),
         )
         load = Load(target, {dimension: target.next_key(dimension) for dimension in DIMENSIONS})
@@ -81,16 +82,17 @@ def fact_task(
         return dimensions or merge_dimensions_into(TableStore(spark, folder), extract).star
 
     with working_folder(spark) as folder:
-        members, held, _ = in_parallel(
+        members, tally, _ = in_parallel(
             spark,
             merged_dimensions,
-            lambda: facts_on_dates_of(extract[STAGING], extract),
+            lambda: tally_of(extract[STAGING], folder),
             lambda: handoff.truncate(FACT).append(FACT, with_finite_measures(extract[FACT])),
         )
         on_progress(STORED_FACTS_WRITTEN)
         first_id = handoff.next_key(FACT)
         n_stored = handoff.n_rows(FACT)
-        facts = indexed(new_facts(extract[STAGING], held, extract, members, folder), "id", n_stored)
+        held = facts_on_dates_of(tally.dates, extract)
+        facts = indexed(new_facts(tally, held, extract, members, folder), "id", n_stored)
         # New ids have no gaps, so they follow from the index without a second numbering.
         ids = f"{INDEX} + {first_id - n_stored}L AS id"
         handoff.append(FACT, facts.selectExpr(INDEX, ids, *FACT.columns[1:]))

@@ -23,10 +23,12 @@ from tickerstar.etl.star import (
     date_keys_of,
     denormalize,
     facts_on_dates_of,
+    facts_since_staged,
     keyed_by_hash,
     with_keys,
     with_members,
 )
+from tickerstar.etl.tally import Tally, tally_of
 from tickerstar.functions.sql import among, exprs
 from tickerstar.model import COMPANY, DATE, DIMENSIONS, FACT, MEASURES, STAGING, STAR, Table, Tables
 from tickerstar.operators.sets import is_far_larger, narrowed_to, unseen_by_period
@@ -106,7 +108,8 @@ def merge(
     """The writes and checks of `refresh`, for callers that publish the store themselves.
 
     Copying the star and finding the new members do not depend on each other, so they run side by
-    side. The facts follow, because they are compared by their keys.
+    side. The facts follow, because they are compared by their keys. The staged rows are read twice:
+    for their tally, and to be keyed.
     """
     store.create(*STAR)
     stored = start_from or store.snapshot()
@@ -117,21 +120,21 @@ def merge(
             copy_star(start_from, store, tables)
         load.first_keys.update({table: store.next_key(table) for table in tables})
 
-    def write_dimensions() -> dict[Table, DataFrame]:
-        members, _ = in_parallel(
-            store.spark, lambda: unseen_members(staged, stored, folder), lambda: start(*DIMENSIONS)
+    def prepare() -> tuple[Tally, dict[Table, DataFrame], DataFrame]:
+        tally, _ = in_parallel(
+            store.spark, lambda: tally_of(staged, folder), lambda: start(*DIMENSIONS)
         )
-        return append_members(members, store)
-
-    with working_folder(store.spark) as folder:
-        added, held, _ = in_parallel(
+        members, held = in_parallel(
             store.spark,
-            write_dimensions,
-            lambda: facts_on_dates_of(staged, stored, days),
-            lambda: start(FACT),
+            lambda: append_members(unseen_members(tally, stored, folder), store),
+            lambda: facts_on_dates_of(tally.dates, stored, days),
         )
+        return tally, members, held
+
+    with working_folder(store.spark) as folder:
+        (tally, added, held), _ = in_parallel(store.spark, prepare, lambda: start(FACT))
         on_progress(DIMENSIONS_WRITTEN)
-        facts = new_facts(staged, held, stored, store, folder)
+        facts = new_facts(tally, held, stored, store, folder)
         added[FACT] = append_numbered(store, FACT, facts, "id", folder)
         on_progress(FACTS_WRITTEN)
     enforce(added, store, load.first_keys)
@@ -140,7 +143,7 @@ def merge(
 
 
 def new_facts(
-    staged: DataFrame, held: DataFrame, stored: Tables, merged: Tables, folder: str
+    tally: Tally, held: DataFrame, stored: Tables, merged: Tables, folder: str
 ) -> DataFrame:
     """A fact, with its lowest staged id, for each distinct wide row that no fact of `held` shows.
 
@@ -148,13 +151,15 @@ def new_facts(
     Both sides get the lowest keys of their members first. Equal keys then stand for equal texts, so
     only narrow rows are shuffled. The result is written to `folder` and lies by date.
     """
+    staged = tally.staged
     wide = cleanse(staged)
-    dates = wide.selectExpr("loaddate", "xxhash64(stockcode, marketcap)")
+    dates = tally.dates.selectExpr("loaddate", "slot", "n_rows")
     if not is_known_empty(held):
         held = narrowed_to(with_finite_measures(held), wide, ("marketcap", *MEASURES))
+        held = facts_since_staged(tally, held, stored, folder)
     measure(*(star[dimension] for star in (stored, merged) for dimension in DIMENSIONS))
     dated = with_members(held, stored, ["loaddate"])
-    dates = dates.union(dated.selectExpr("loaddate", "xxhash64(company_key, marketcap)"))
+    dates = dates.union(dated.selectExpr("loaddate", "xxhash64(company_key, marketcap)", "1L"))
 
     if not is_large(staged):
         wide = cleanse(spread(staged, "id", least_bytes=WORTH_SPREADING))

@@ -6,11 +6,19 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickerstar.etl.cleansing import cleansed, with_finite_measures
+from tickerstar.etl.cleansing import RULES, cleansed, with_finite_measures
+from tickerstar.etl.tally import Tally
 from tickerstar.functions.sql import among, exprs, listed
 from tickerstar.model import COMPANY, DATE, DIMENSIONS, FACT, NAMES, WIDE, Dimension, Table, Tables
-from tickerstar.operators.sets import narrowed_to, union_all
-from tickerstar.operators.sizing import measure, note_size, row_bytes, unsplit
+from tickerstar.operators.sets import is_far_larger, narrowed_to, union_all
+from tickerstar.operators.sizing import (
+    fits_broadcast,
+    is_large,
+    measure,
+    note_size,
+    row_bytes,
+    unsplit,
+)
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 from tickerstar.sources.store import TableStore
@@ -159,3 +167,25 @@ def facts_on_dates_of(staged: DataFrame, star: Tables, days: Days | None = None)
         elsewhere = among("loaddate_key", "bigint", others)
         return star[FACT].where(f"loaddate_key IS NULL OR NOT {elsewhere}")
     return star[FACT].where(among("loaddate_key", "bigint", covered))
+
+
+def facts_since_staged(tally: Tally, facts: DataFrame, star: Tables, folder: str) -> DataFrame:
+    """At least those of the star's facts that are not older than all staged rows of their company.
+
+    One late row brings in every fact of its date; this drops those of the other companies as they
+    are scanned. Facts without a date or a known company stay. All stay if they are few, or if the
+    companies are too many.
+    """
+    if not is_large(facts) or is_far_larger(star[COMPANY], tally.staged):
+        return facts
+    shown = tally.listings.selectExpr(_COMPANY_HASH, f"{RULES['loaddate']} AS _since")
+    firsts = shown.groupBy("_company").agg(*exprs("min(_since) AS _since"))
+    companies = star[COMPANY].selectExpr(_COMPANY_HASH, "company_key AS id")
+    starts = lookup(
+        companies, firsts, ["_company"], null_safe=True, taken_from=tally.listings, adaptive=True
+    ).selectExpr("id AS company_key", "coalesce(_since, DATE '9999-12-31') AS _since")
+    starts = materialize(starts, folder)
+    if not fits_broadcast(starts):
+        return facts
+    dated = lookup(with_members(facts, star, ["loaddate"]), starts, ["company_key"])
+    return dated.where("(loaddate < _since) IS NOT TRUE").select(*facts.columns)

@@ -23,6 +23,11 @@ _LEAST_ROWS_PER_TASK = 1_000
 _SLOTS = 64
 
 
+def slot_of(mark: str) -> str:
+    """The slot in which the rows of a period with this hash are counted."""
+    return f"pmod({mark}, {_SLOTS})"
+
+
 def deal_by_period(
     rows: DataFrame, period: str, mark: str, like: DataFrame | None = None
 ) -> DataFrame | None:
@@ -32,12 +37,13 @@ def deal_by_period(
     agree in period and mark stay together. The result is None if so many agree that they could
     swamp a task.
 
-    Counting takes an extra pass. `like` may give it a cheaper frame of two columns: the same
-    periods, and a hash that is equal at least where `mark` is.
+    Counting takes an extra pass. `like` may give it a cheaper frame of three columns: the same
+    periods, a hash or slot that is equal at least where `mark` is, and the number of such rows.
     """
     spark = rows.sparkSession
-    marked = rows.selectExpr(period, mark) if like is None else like
-    slots = marked.toDF("period", "mark").groupBy(*exprs("period", f"pmod(mark, {_SLOTS})")).count()
+    marked = rows.selectExpr(period, mark, "1L") if like is None else like
+    by_slot = marked.toDF("period", "mark", "n_rows").groupBy(*exprs("period", slot_of("mark")))
+    slots = by_slot.agg(*exprs("sum(n_rows) AS count"))
     figures = exprs("sum(count) AS size", f"max(count) - sum(count) DIV {_SLOTS} AS excess")
     periods = slots.groupBy("period").agg(*figures).collect()
     if not periods:
