@@ -230,3 +230,15 @@ def test_sound_keys_are_not_counted_one_by_one(spark):
 
     assert rows_shuffled(spark, check) < 2_000
     assert_same_rows(found, [(-1, 2), (63, 3), (None, 1)])
+
+
+def test_scattered_repeats_do_not_give_every_key_a_row(spark):
+    ends, repeated = [-(2**63), 2**63 - 1], range(-10_000, 10_000, 51)
+    keys, found = [*range(-10_000, 10_000), *repeated, *ends * 3], []
+    tables = {COMPANY: frame(spark, "company_key bigint", zip([*sorted(keys), None, None]))}
+
+    def check():
+        found.extend(tuples(primary_key_violations(tables, [COMPANY]).drop("table_name")))
+
+    assert rows_shuffled(spark, check) < 2_500
+    assert_same_rows(found, [*((n, 2) for n in repeated), *((n, 3) for n in ends), (None, 2)])

@@ -14,6 +14,9 @@ from tickerstar.operators.sizing import unsplit
 from tickerstar.operators.skew import lookup
 from tickerstar.sources.scratch import materialize
 
+# Neighbouring keys that share a row of counters. More would waste memory where keys are sparse.
+_RUN_BITS = 4
+
 
 class Audit(NamedTuple):
     """How many rows of one table were offered, and how many of them break a constraint."""
@@ -35,7 +38,8 @@ def primary_key_violations(source: Tables, tables: Iterable[Table]) -> DataFrame
     """Each null or repeated key of the tables, with the number of rows that have it.
 
     Keys first become bits of 64-bit words, which merge before the shuffle. Only the keys of words
-    with fewer bits than rows are then counted one by one.
+    with fewer bits than rows are then counted. A few scattered repeats spoil most words, so even
+    then a key gets no row of its own, only a counter in the row of its run of neighbours.
     """
     keys = union_all(
         source[table].selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key_value")
@@ -48,8 +52,20 @@ def primary_key_violations(source: Tables, tables: Iterable[Table]) -> DataFrame
     suspects = lookup(
         keys, faulty, word, "left_semi", null_safe=True, salt_by=["key_value"], adaptive=True
     )
-    counted = suspects.groupBy("table_name", "key_value").agg(*exprs("count(*) AS n_rows"))
-    return counted.where("key_value IS NULL OR n_rows > 1")
+    places = range(1 << _RUN_BITS)
+    placed = suspects.selectExpr(
+        "table_name",
+        f"shiftright(key_value, {_RUN_BITS}) AS run",
+        f"coalesce(key_value & {places[-1]}, 0) AS place",
+    )
+    counters = listed(f"count_if(place = {place})" for place in places)
+    return (
+        placed.groupBy("table_name", "run")
+        .agg(*exprs(f"array({counters}) AS counts"))
+        .selectExpr("table_name", "run", "posexplode(counts) AS (place, n_rows)")
+        .selectExpr("table_name", f"shiftleft(run, {_RUN_BITS}) + place AS key_value", "n_rows")
+        .where("n_rows > IF(key_value IS NULL, 0, 1)")
+    )
 
 
 def null_counts(source: Tables, required: Mapping[Table, Sequence[str]]) -> DataFrame:
